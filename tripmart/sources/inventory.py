@@ -1,0 +1,32 @@
+"""What the raw table holds, month by month, for reconciling it with the publisher's files."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.plans.staging import DUPLICATE_KEY
+from tripmart.sources.loading import rows_with_their_load
+from tripmart.sources.tables import WRITE_ID, ParquetTable
+
+
+def control_totals(raw: ParquetTable) -> DataFrame:
+    """For each month and the run that loaded it: rows, first and last raw pickup, and the amounts' sum."""
+    return (
+        rows_with_their_load(raw)
+        .groupBy("source_month", F.col("run").alias("loaded_in_run"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("tpep_pickup_datetime").alias("first_pickup"),
+            F.max("tpep_pickup_datetime").alias("last_pickup"),
+            F.sum("total_amount").alias("amount_sum"),
+        )
+    )
+
+
+def edition_counts(raw: ParquetTable) -> DataFrame:
+    """For each month: the editions loaded, their rows together, and the distinct trips among these."""
+    rows = raw.read(with_write_id=True)
+    editions = rows.groupBy("source_month").agg(
+        F.count_distinct(WRITE_ID).alias("editions"), F.count("*").alias("row_count")
+    )
+    trips = rows.select("source_month", *DUPLICATE_KEY).distinct().groupBy("source_month")
+    return editions.join(trips.agg(F.count("*").alias("distinct_trips")), "source_month")

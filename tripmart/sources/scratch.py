@@ -1,0 +1,34 @@
+"""Working space on the storage that all executors share."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing uses yet, under the folder named by `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave that setting out; it then gets a temporary folder.
+    """
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return f"{shared.rstrip('/')}/tripmart/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write `rows` to shared storage and read them back.
+
+    This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the
+    true size of the rows, so that it broadcasts them only if they really are small.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
