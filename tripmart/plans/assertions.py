@@ -35,4 +35,5 @@ def lenient(assertions: Sequence[Assertion]) -> list[Assertion]:
     return [it if it.check == "not_null" else replace(it, severity="warn") for it in assertions]
 
 
-POLICIES = {"strict": TRIP_ASSERTIONS, "lenient": tuple(lenient(TRIP_ASSERTIONS))}
+# How each policy adjusts a list of assertions. The strict one takes them as they are declared.
+POLICIES = {"strict": list, "lenient": lenient}

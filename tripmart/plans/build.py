@@ -18,6 +18,7 @@ from tripmart.sources.warehouse import Layer, Warehouse
 STAGING_MODEL = "stg_trips"
 FACT_MODEL = "fact_trips"
 MARTS = (FACT_MODEL, *SUMMARIES)
+MODELS = (STAGING_MODEL, *MARTS)
 
 
 def publish_staging(raw_trips: str, layer: Layer) -> DataFrame:
@@ -48,12 +49,12 @@ def refresh(raw_trips: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     return {STAGING_MODEL: staged} | publish_marts(staged, warehouse.final)
 
 
-def describe_models(warehouse: Warehouse) -> DataFrame:
+def describe_models(warehouse: Warehouse, models: Sequence[str] = MODELS) -> DataFrame:
     """For each model as the catalog has it: its layer, how it is stored, its rows and its trips."""
     spark = warehouse.final.spark
-    places = [(STAGING_MODEL, "staging", warehouse.staging), *((mart, "final", warehouse.final) for mart in MARTS)]
     lines = []
-    for model, role, layer in places:
+    for model in models:
+        role, layer = ("final", warehouse.final) if model in MARTS else ("staging", warehouse.staging)
         name = layer.qualified(model)
         trips = F.sum(SUMMARIES[model].trip_count) if model in SUMMARIES else F.count("*")
         line = spark.table(name).agg(
@@ -79,7 +80,7 @@ class BuildReport:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         lines = []
-        for model in (STAGING_MODEL, *MARTS):
+        for model in MODELS:
             statuses = [it.status for it in self.checks.outcomes if it.assertion.model == model]
             if model in self.checks.row_counts:
                 status = next((grade for grade in ("error", "warn") if grade in statuses), "pass")

@@ -26,6 +26,7 @@ from tripmart.plans.staging import (
 from tripmart.sources.tables import ParquetTable
 from tripmart.sources.warehouse import Layer
 
+FACT_TABLE, DAILY_TABLE = "fact_trips_live", "daily_summary_live"
 PERIOD = "pickup_period"
 KEY = [STAGED_NAME[name] for name in DUPLICATE_KEY]
 
@@ -49,7 +50,7 @@ class IncrementalFact:
     more files.
     """
 
-    def __init__(self, layer: Layer, name: str = "fact_trips_live", grain: str = "day"):
+    def __init__(self, layer: Layer, name: str = FACT_TABLE, grain: str = "day"):
         self.layer, self.name = layer, name
         self.clean = layer.table(name, PERIOD)
         self.invalid = layer.table(f"{name}_invalid", PERIOD)
@@ -117,7 +118,7 @@ class IncrementalFact:
         table.append(rows, replacing=rewritten, progress={"grain": self.grain})
 
 
-def update_daily_summary(fact: IncrementalFact, periods: set[str], name: str = "daily_summary_live") -> None:
+def update_daily_summary(fact: IncrementalFact, periods: set[str], name: str = DAILY_TABLE) -> None:
     """Recompute the days of `periods` from the stored trips. A day left without trips disappears."""
     table = fact.layer.table(name)
     if table.exists():

@@ -11,7 +11,7 @@ from tripmart.operators.unions import stack
 from tripmart.plans import build, marts, staging
 from tripmart.plans.assertions import POLICIES, TRIP_ASSERTIONS
 from tripmart.plans.incremental import IncrementalFact
-from tripmart.plans.rejects import rejected_records
+from tripmart.plans.rejects import publish_rejected
 from tripmart.quality.suite import run_suite
 from tripmart.session import concurrently
 from tripmart.sources.datasets import RAW_COLUMNS, read_table
@@ -98,7 +98,7 @@ def builds_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build_under(policy: str) -> DataFrame:
         warehouse = Warehouse.scratch(spark)
-        report = build.build(declare_raw_trips(warehouse, data_dir), warehouse, POLICIES[policy])
+        report = build.build(declare_raw_trips(warehouse, data_dir), warehouse, POLICIES[policy](TRIP_ASSERTIONS))
         return report.to_frame(spark).select(F.lit(policy).alias("policy"), "*")
 
     return stack(list(concurrently(spark, build_under, POLICIES)))
@@ -116,8 +116,7 @@ def merged_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw record that staging drops, with the reason, for review."""
-    rejected = rejected_records(read_table(spark, data_dir, "raw_trips"))
-    return Warehouse.scratch(spark).staging.publish("rejected_trips", rejected)
+    return publish_rejected(read_table(spark, data_dir, "raw_trips"), Warehouse.scratch(spark).staging)
 
 
 def trips_with_copy_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.deduplication import mark_first
 from tripmart.plans.staging import DUPLICATE_KEY, FAULTS, copy_order
 from tripmart.sources.datasets import RAW_COLUMNS
+from tripmart.sources.warehouse import Layer
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
@@ -19,3 +20,8 @@ def rejected_records(raw: DataFrame) -> DataFrame:
     for name, fault in FAULTS.items():
         reason = reason.when(F.expr(fault), name)
     return records.select(*RAW_COLUMNS, reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def publish_rejected(raw: DataFrame, layer: Layer) -> DataFrame:
+    """Replace the table `rejected_trips`, where the dropped records wait for review, and return its rows."""
+    return layer.publish("rejected_trips", rejected_records(raw))

@@ -2,6 +2,7 @@
 
 import operator
 import re
+import tomllib
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -150,6 +151,11 @@ class SuiteReport:
         return small_frame(spark, lines, f"{schema}, problem string")
 
 
+def parse_assertions(toml: str) -> list[Assertion]:
+    """Read `[[assertion]]` tables whose keys are the fields of `Assertion`."""
+    return [Assertion(**fields) for fields in tomllib.loads(toml)["assertion"]]
+
+
 def run_suite(models: Models, assertions: Sequence[Assertion], count_rows: Sequence[str] = ()) -> SuiteReport:
     """Score and grade every assertion, and count the rows of the models in `count_rows` on the way.
 

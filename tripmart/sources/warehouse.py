@@ -132,8 +132,12 @@ class Warehouse:
         """A new, empty warehouse in the session's shared working space."""
         return cls.at(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
 
+    @property
+    def layers(self) -> tuple[Layer, ...]:
+        return self.raw, self.staging, self.final
+
     def attach(self) -> None:
         """Register every stored table in this session's catalog."""
-        for layer in (self.raw, self.staging, self.final):
+        for layer in self.layers:
             for name in layer.stored_tables():
                 layer.register(name)
