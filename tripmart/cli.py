@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.functions.times import GRAINS
 from tripmart.plans import build
 from tripmart.plans.assertions import POLICIES, TRIP_ASSERTIONS
 from tripmart.plans.incremental import DAILY_TABLE, IncrementalFact
@@ -168,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--raw-table", help="catalog table to read instead of the warehouse's raw table")
     checks.add_argument("--assertions", help="TOML file to use instead of the standing assertions")
     checks.add_argument("--policy", choices=POLICIES, default="strict")
-    periods.add_argument("--grain", choices=("day", "week", "month"), default="day", help="of a new table")
+    periods.add_argument("--grain", choices=GRAINS, default="day", help="of a new table")
 
     parser = argparse.ArgumentParser(prog="tripmart", description="Load, clean, publish and check taxi trips.")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -13,6 +13,7 @@ from tripmart.identifiers import as_column
 
 EPOCH = datetime(1970, 1, 1)
 TIME_UNITS = ("microsecond", "millisecond", "second", "minute", "hour", "day", "week", "month", "quarter", "year")
+GRAINS = ("day", "week", "month")
 
 
 def wall_clock(moment: date | datetime | str) -> Column:
@@ -36,6 +37,14 @@ def midnight(moment: Column | str) -> Column:
     return as_column(moment).cast("date").cast("timestamp_ntz")
 
 
+def period_start(moment: Column | str, grain: str) -> Column:
+    """The first date of the day, week or month that holds `moment`. Weeks begin on Monday."""
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+    day = as_column(moment).cast("date")
+    return day if grain == "day" else F.trunc(day, grain)
+
+
 def month_number(moment: Column | str) -> Column:
     """A running count of calendar months, so that neighbouring months differ by 1."""
     moment = as_column(moment)

@@ -15,7 +15,8 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Each pickup zone's `total_trips` and its `profile`: the 24 shares of these by pickup hour."""
     hours = trips.groupBy(F.col("pickup_location_id").alias("pickup_zone"), F.hour("pickup_datetime").alias("hour"))
     shares = (F.expr(f"sum(IF(hour = {hour}, count, 0)) / sum(count)") for hour in range(24))
-    return hours.count().groupBy("pickup_zone").agg(F.sum("count").alias("total_trips"), F.array(*shares).alias("profile"))
+    zones = hours.count().groupBy("pickup_zone")
+    return zones.agg(F.sum("count").alias("total_trips"), F.array(*shares).alias("profile"))
 
 
 def cluster_zones(trips: DataFrame, types: int = 4, seed: int = 1) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
+from tripmart.session import shuffle_partitions
 
 NEXT = "next_row"
 _SEAM = -1
@@ -30,9 +31,10 @@ def with_next_row(
 
     # The input split breaks ties, so that even a run of equal rows is spread over several slices.
     spread = rows.withColumn("_split", F.spark_partition_id())
-    ranges = spread.repartitionByRange(*([slices] if slices else []), *full_order, "_split")
+    slices = slices or shuffle_partitions(rows.sparkSession)
+    ranges = spread.repartitionByRange(slices, *full_order, "_split").withColumn("_slice", F.spark_partition_id())
     inside = Window.partitionBy("_slice").orderBy(*full_order)
-    paired = ranges.withColumn("_slice", F.spark_partition_id()).withColumns(
+    paired = ranges.repartitionById(slices, "_slice").withColumns(
         {"_after": F.lead(row).over(inside), "_place": F.row_number().over(inside)}
     )
 

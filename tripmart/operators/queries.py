@@ -89,7 +89,15 @@ def paid_records_of_all_sources(spark: SparkSession, data_dir: str) -> DataFrame
     """Some columns of the paid records in the raw, the landed and the reissued table, which differ in layout."""
     return union_relations(
         {name: read_table(spark, data_dir, name) for name in ("raw_trips", "landing_typed", "reissued_trips")},
-        include=["vendorid", "passenger_count", "payment_type", "total_amount", "airport_fee", "source_month", "cordon_fee"],
+        include=[
+            "vendorid",
+            "passenger_count",
+            "payment_type",
+            "total_amount",
+            "airport_fee",
+            "source_month",
+            "cordon_fee",
+        ],
         column_types={"payment_type": "string"},
         where="total_amount > 0",
     )

@@ -6,12 +6,11 @@ finds its twin; nothing is cut off by a watermark.
 """
 
 from collections.abc import Collection
-from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.unions import stack
+from tripmart.functions.times import from_epoch_micros, period_start
 from tripmart.plans.marts import daily_summary, fact_trips
 from tripmart.plans.staging import (
     DUPLICATE_KEY,
@@ -23,111 +22,72 @@ from tripmart.plans.staging import (
     copy_rank,
     staged_columns,
 )
-from tripmart.sources.tables import ParquetTable
+from tripmart.session import small_frame
+from tripmart.sources.datasets import RAW_SCHEMA
+from tripmart.sources.merging import laid_out, merge_rows
 from tripmart.sources.warehouse import Layer
 
 FACT_TABLE, DAILY_TABLE = "fact_trips_live", "daily_summary_live"
-PERIOD = "pickup_period"
-KEY = [STAGED_NAME[name] for name in DUPLICATE_KEY]
-
-# A period is compacted once this many batches have each added their own files to it.
-MAX_PIECES_PER_PERIOD = 16
-
-
-def period_of(moment: str, grain: str) -> Column:
-    """The first date of the day, week or month that holds `moment`, as text."""
-    if grain not in ("day", "week", "month"):
-        raise ValueError(f"grain must be 'day', 'week' or 'month', not {grain!r}")
-    day = F.col(moment).cast("date")
-    return (day if grain == "day" else F.trunc(day, grain)).cast("string")
+PERIOD, WITHDRAWN = "pickup_period", "is_withdrawn"
 
 
 class IncrementalFact:
-    """The table `name` of clean trips, and beside it the invalid copies that currently outrank theirs.
+    """The fact table `name`, which is created empty if it is not there.
+
+    A trip whose best copy is invalid stays in storage, marked as withdrawn, so that a worse but valid
+    copy cannot bring it back. `read` and the catalog's `name` leave such rows out.
 
-    The second table is what keeps a worse but valid copy from bringing a withdrawn trip back.
     `grain` sets the period of a new table: a finer one means less to rewrite for a late copy, but
     more files.
     """
 
     def __init__(self, layer: Layer, name: str = FACT_TABLE, grain: str = "day"):
         self.layer, self.name = layer, name
-        self.clean = layer.table(name, PERIOD)
-        self.invalid = layer.table(f"{name}_invalid", PERIOD)
-        self.grain = self.invalid.latest().progress.get("grain", grain)
+        self._stored_name = f"{name}_stored"
+        self.table = layer.table(self._stored_name, PERIOD)
+        self.grain = self.table.latest().notes.get("grain", grain)
+        if not self.table.exists():
+            nothing = self._candidates(small_frame(layer.spark, [], RAW_SCHEMA))
+            self.table.create_if_missing(nothing.schema, notes={"grain": grain})
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        return self.clean.read(periods).drop(PERIOD)
+        """The clean trips, or those of the periods that begin on the given dates."""
+        return self.table.read(periods).where(~F.col(WITHDRAWN)).drop(WITHDRAWN, PERIOD)
 
     def merge(self, batch: DataFrame) -> set[str]:
-        """Merge raw records, and return the periods that they could have changed.
+        """Merge raw records in one commit, and return the periods that they could have changed.
 
-        New trips are appended, and only periods in which a stored trip is outranked are rewritten.
-        A copy that is no better than the stored one changes nothing, so a batch can be merged again,
-        also after a stop between the two tables' commits.
+        New trips are appended. A better copy replaces or withdraws the stored trip, and any other
+        changes nothing, so a batch can be merged again after a stop.
         """
-        with ExitStack() as cached:
-
-            def kept_for_now(rows: DataFrame) -> DataFrame:
-                cached.callback(rows.unpersist)
-                return rows.persist()
-
-            arrivals = kept_for_now(self._candidates(batch))
-            periods = _periods(arrivals)
-            winners, outranked, changed = arrivals, None, set()
-            if (stored := self._stored_ranks(periods)) is not None:
-                offers = arrivals.select(*KEY, copy_rank(staged_names=True).alias("offer"))
-                contests = stored.join(offers, KEY).selectExpr(*KEY, PERIOD, "is_clean", "offer > rank AS lost")
-                contests = kept_for_now(contests)
-                winners = arrivals.join(contests.where("NOT lost"), KEY, "left_anti").select(*arrivals.columns)
-                outranked = contests.where("lost")
-                changed = set(outranked.select("is_clean", PERIOD).distinct().collect())
-
-            for table, is_clean in ((self.invalid, False), (self.clean, True)):
-                rewritten = {period for flag, period in changed if flag == is_clean}
-                rows = winners.where(F.col("is_clean") == is_clean).drop("is_clean")
-                self._store(table, rows, rewritten, outranked)
-        self.layer.register(self.name)
+        key = [STAGED_NAME[name] for name in DUPLICATE_KEY]
+        periods = merge_rows(self.table, self._candidates(batch), key, copy_rank(staged_names=True))
+        self.register()
         return periods
 
+    def register(self) -> None:
+        """Show SQL users the clean trips of the latest commit."""
+        columns = ", ".join(name for name in self.table.schema().names if name != WITHDRAWN)
+        stored = self.layer.register(self._stored_name)
+        self.layer.publish_view(self.name, f"SELECT {columns} FROM {stored} WHERE NOT {WITHDRAWN}")
+
     def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's best copy of each trip that could ever be clean, shaped as a fact row."""
-        staged = staged_columns(best_copies(batch.where(HAS_VALID_KEY)), {**STAGED_COLUMNS, "is_clean": IS_VALID})
-        trips = fact_trips(staged, "is_clean")
-        return trips.withColumn(PERIOD, period_of("pickup_datetime", self.grain))
-
-    def _stored_ranks(self, periods: set[str]) -> DataFrame | None:
-        ranks = [
-            table.read(periods).select(
-                *KEY, PERIOD, copy_rank(staged_names=True).alias("rank"), F.lit(is_clean).alias("is_clean")
-            )
-            for table, is_clean in ((self.invalid, False), (self.clean, True))
-            if periods & table.partitions()
-        ]
-        return stack(ranks) if ranks else None
-
-    def _store(self, table: ParquetTable, added: DataFrame, rewritten: set[str], outranked: DataFrame | None) -> None:
-        # Rebalancing gives each period files of a good size, and several tasks if it is large.
-        rows = added.hint("rebalance", PERIOD)
-        rewritten = rewritten | table.fragmented(MAX_PIECES_PER_PERIOD)
-        if rewritten:
-            survivors = table.read(rewritten)
-            if outranked is not None:
-                survivors = survivors.join(outranked, KEY, "left_anti")
-            rows = rows.unionByName(survivors)
-        table.append(rows, replacing=rewritten, progress={"grain": self.grain})
-
-
-def update_daily_summary(fact: IncrementalFact, periods: set[str], name: str = DAILY_TABLE) -> None:
+        """The batch's best copy of each trip that could ever be clean, as a stored row.
+
+        Records are shuffled while they are still narrow; the fact columns are derived last.
+        """
+        period = period_start(from_epoch_micros("tpep_pickup_datetime"), self.grain)
+        records = laid_out(best_copies(batch.where(HAS_VALID_KEY)).withColumn(PERIOD, period), PERIOD)
+        staged = staged_columns(records, STAGED_COLUMNS | {WITHDRAWN: f"NOT ({IS_VALID})", PERIOD: PERIOD})
+        return fact_trips(staged, WITHDRAWN, PERIOD)
+
+
+def update_daily_summary(fact: IncrementalFact, periods: Collection[str], name: str = DAILY_TABLE) -> None:
     """Recompute the days of `periods` from the stored trips. A day left without trips disappears."""
     table = fact.layer.table(name)
     if table.exists():
-        untouched = table.read().where(~period_of("trip_date", fact.grain).isin(list(periods)))
+        untouched = table.read().where(~period_start("trip_date", fact.grain).cast("string").isin(list(periods)))
         days = untouched.union(daily_summary(fact.read(periods)))
     else:
         days = daily_summary(fact.read())
     fact.layer.publish(name, days.hint("rebalance"))
-
-
-def _periods(trips: DataFrame) -> set[str]:
-    return {row[PERIOD] for row in trips.select(PERIOD).distinct().collect()}

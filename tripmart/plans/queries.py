@@ -64,7 +64,8 @@ def zone_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_mart_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four marts from staged trips that have no catalog table behind them, and count their rows."""
     tables = build.publish_marts(clean_trips(spark, data_dir), Warehouse.scratch(spark).final)
-    return stack([rows.agg(F.lit(name).alias("model"), F.count("*").alias("row_count")) for name, rows in tables.items()])
+    row_count = F.count("*").alias("row_count")
+    return stack([rows.agg(F.lit(name).alias("model"), row_count) for name, rows in tables.items()])
 
 
 def summary_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +73,10 @@ def summary_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = clean_trips(spark, data_dir)
     places = []
     for name, summary in marts.SUMMARIES.items():
-        rows = summary.compute(trips).withColumn("model", F.lit(name))
+        rows = summary.compute(trips)
         position = F.row_number().over(Window.orderBy(*summary.sort_keys())).cast("bigint")
-        places.append(rows.select("model", position.alias("position"), F.col(rows.columns[0]).cast("string").alias("row_key")))
+        row_key = F.col(rows.columns[0]).cast("string")
+        places.append(rows.select(F.lit(name).alias("model"), position.alias("position"), row_key.alias("row_key")))
     return stack(places)
 
 
@@ -175,8 +177,7 @@ def _derived(spark: SparkSession, data_dir: str, inputs: list[str], outputs: lis
 
 
 def _label_spread(spark: SparkSession, data_dir: str, label: str, measure: Column, unit: str) -> DataFrame:
-    return (
-        marts.fact_trips(clean_trips(spark, data_dir))
-        .groupBy(label)
-        .agg(F.count("*").alias("total_trips"), F.min(measure).alias(f"min_{unit}"), F.max(measure).alias(f"max_{unit}"))
+    labelled = marts.fact_trips(clean_trips(spark, data_dir)).groupBy(label)
+    return labelled.agg(
+        F.count("*").alias("total_trips"), F.min(measure).alias(f"min_{unit}"), F.max(measure).alias(f"max_{unit}")
     )

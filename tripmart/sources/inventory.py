@@ -24,7 +24,7 @@ def control_totals(raw: ParquetTable) -> DataFrame:
 
 def edition_counts(raw: ParquetTable) -> DataFrame:
     """For each month: the editions loaded, their rows together, and the distinct trips among these."""
-    rows = raw.read(with_write_id=True)
+    rows = raw.read_pieces(raw.pieces())
     editions = rows.groupBy("source_month").agg(
         F.count_distinct(WRITE_ID).alias("editions"), F.count("*").alias("row_count")
     )

@@ -30,7 +30,13 @@ FIRST_MONTH = "2024-01"
 RAW_TRIPS = "trips"
 
 # Spark's error conditions for input that cannot be read. Any other failure is not the file's fault.
-_DAMAGE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "PARQUET_TYPE_", "COLUMN_ALREADY_EXISTS")
+_DAMAGE = (
+    "FAILED_READ_FILE",
+    "CANNOT_READ_FILE_FOOTER",
+    "UNABLE_TO_INFER_SCHEMA",
+    "PARQUET_TYPE_",
+    "COLUMN_ALREADY_EXISTS",
+)
 
 
 @dataclass(frozen=True)
@@ -108,8 +114,7 @@ def load_files(files: Sequence[LandingFile], raw: ParquetTable, run: str | None
     reported instead of raised, and is tried again by the next run. `run` labels this run's loads.
     """
     run = run or f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    schema = StructType.fromDDL(RAW_SCHEMA)
-    raw.create_if_missing(schema)
+    raw.create_if_missing(StructType.fromDDL(RAW_SCHEMA))
     history = loaded_files(raw)
     outcomes = {(load.file_name, load.edition): load for load in history}
     pending = [file for file in files if (file.name, file.edition) not in outcomes]
@@ -120,20 +125,20 @@ def load_files(files: Sequence[LandingFile], raw: ParquetTable, run: str | None
             log.warning("%s could not be read: %s", load.file_name, load.error)
             continue
         history.append(load)
-        raw.commit(schema, pieces, progress={"files": [asdict(done) for done in history]})
+        raw.commit(pieces, notes={"files": [asdict(done) for done in history]})
         log.info("%s: %d rows loaded, %d rejected", load.file_name, load.rows_loaded, load.rows_rejected)
     return [outcomes[file.name, file.edition] for file in files]
 
 
 def loaded_files(raw: ParquetTable) -> list[FileLoad]:
     """Every edition that the raw table holds, in the order of loading."""
-    return [FileLoad(**record) for record in raw.latest().progress.get("files", [])]
+    return [FileLoad(**record) for record in raw.latest().notes.get("files", [])]
 
 
 def rows_with_their_load(raw: ParquetTable) -> DataFrame:
     """The raw rows, each with the `file_name`, `edition` and `run` that brought it."""
     loads = small_frame(raw.spark, map(astuple, loaded_files(raw)), FILE_LOAD_SCHEMA)
-    return raw.read(with_write_id=True).join(loads.select(WRITE_ID, "file_name", "edition", "run"), WRITE_ID)
+    return raw.read_pieces(raw.pieces()).join(loads.select(WRITE_ID, "file_name", "edition", "run"), WRITE_ID)
 
 
 def _write_file(file: LandingFile, raw: ParquetTable, run: str) -> tuple[FileLoad, list[Piece]]:

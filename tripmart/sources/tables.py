@@ -11,7 +11,6 @@ A job that stops before its commit has changed nothing. A table has one writer a
 """
 
 import json
-from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -38,17 +37,17 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's contents at one moment. `progress` is the writing job's note of how far it has come."""
+    """A table's contents at one moment. `notes` hold what the writing job must remember with them."""
 
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     pieces: Sequence[Piece] = ()
-    progress: dict[str, Any] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class ParquetTable:
-    """A table at `path`. A new one is split by the text column `partition_by`, if that is given."""
+    """A table at `path`. A new one is split by the text or date column `partition_by`, if that is given."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -71,6 +70,10 @@ class ParquetTable:
             self._seen = Commit(**stored | {"pieces": [Piece(*piece) for piece in stored["pieces"]]})
         return self._seen
 
+    @property
+    def partition_by(self) -> str | None:
+        return self._seen.partition_by
+
     def exists(self) -> bool:
         return self.latest().number > 0
 
@@ -79,44 +82,38 @@ class ParquetTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return StructType.fromJson(self._seen.schema)
 
-    def partitions(self) -> set[str | None]:
-        return {piece.partition for piece in self.latest().pieces}
+    def pieces(self, partitions: Collection[str] | None = None) -> list[Piece]:
+        """The committed pieces of the whole table, or of some partitions."""
+        return [piece for piece in self.latest().pieces if partitions is None or piece.partition in partitions]
 
-    def read(self, partitions: Collection[str] | None = None, with_write_id: bool = False) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. Later commits do not affect the result."""
-        schema = self.schema()
-        columns = schema.names + [WRITE_ID] * with_write_id
-        schema.add(WRITE_ID, "string")
-        folders = [
-            f"{self.data_path}/{piece.folder}"
-            for piece in self._seen.pieces
-            if partitions is None or piece.partition in partitions
-        ]
-        if folders:
-            rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*folders)
-        else:
-            rows = small_frame(self.spark, [], schema)
-        return rows.select(*map(named, columns))
-
-    def create_if_missing(self, schema: StructType) -> None:
+        return self.read_pieces(self.pieces(partitions)).drop(WRITE_ID)
+
+    def read_pieces(self, pieces: Sequence[Piece]) -> DataFrame:
+        """The rows of written pieces, committed or not, each with its `write_id`."""
+        schema = self.schema().add(WRITE_ID, "string")
+        if not pieces:
+            return small_frame(self.spark, [], schema)
+        folders = (f"{self.data_path}/{piece.folder}" for piece in pieces)
+        rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*folders)
+        return rows.select(*map(named, schema.names))
+
+    def create_if_missing(self, schema: StructType, notes: dict | None = None) -> None:
         if not self.exists():
-            self.commit(schema, [])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        everything = self.partitions()
-        self.commit(rows.schema, self.write(rows), replacing=everything)
+            self.commit([], schema=schema, notes=notes)
 
-    def append(self, rows: DataFrame, replacing: Collection[str] = (), progress: dict | None = None) -> None:
-        """Add `rows` and, in the same step, let go of what the partitions in `replacing` held."""
-        self.commit(rows.schema, self.write(rows), replacing, progress)
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make `rows` the whole table, or the new contents of some partitions."""
+        outdated = self.pieces(partitions)
+        self.commit(self.write(rows), outdated, rows.schema)
 
     def write(self, rows: DataFrame, partition: str | None = None) -> list[Piece]:
         """Store rows that stay invisible until `commit`.
 
         Naming the one `partition` that all rows belong to saves sorting them by it.
         """
-        write_id, column = uuid4().hex, self._seen.partition_by
+        write_id, column = uuid4().hex, self.partition_by
         folder = f"{WRITE_ID}={write_id}"
         if column and partition is None:
             rows.write.partitionBy(column).parquet(f"{self.data_path}/{folder}")
@@ -129,27 +126,26 @@ class ParquetTable:
 
     def commit(
         self,
-        schema: StructType,
         added: Sequence[Piece],
-        replacing: Collection[str | None] = (),
-        progress: dict | None = None,
+        removed: Collection[Piece] = (),
+        schema: StructType | None = None,
+        notes: dict | None = None,
     ) -> None:
-        """Publish written pieces and the job's progress together.
+        """Publish written pieces, let go of others and update the notes, all in one step.
 
         Raises FileExistsError if another writer has committed since this object last read the table.
         """
-        before = self._seen
-        kept = [piece for piece in before.pieces if piece.partition not in replacing]
-        progress = before.progress | (progress or {})
-        after = Commit(before.number + 1, schema.jsonValue(), before.partition_by, [*kept, *added], progress)
+        before, removed = self._seen, set(removed)
+        after = Commit(
+            number=before.number + 1,
+            schema=before.schema if schema is None else schema.jsonValue(),
+            partition_by=before.partition_by,
+            pieces=[piece for piece in before.pieces if piece not in removed] + list(added),
+            notes=before.notes | (notes or {}),
+        )
         self.storage.create_text(self._commit_path(after.number), json.dumps(asdict(after)))
         self._seen = after
 
-    def fragmented(self, max_pieces: int) -> set[str]:
-        """The partitions that have been appended to so often that rewriting them pays."""
-        counts = Counter(piece.partition for piece in self.latest().pieces)
-        return {partition for partition, pieces in counts.items() if pieces >= max_pieces}
-
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, for a retention job. Ask while no job is writing."""
         if not self.storage.exists(self.data_path):

@@ -61,8 +61,9 @@ class Layer:
         if commit.partition_by is None and len(commit.pieces) == 1:
             self._point(name, schema, f"{table.data_path}/{commit.pieces[0].folder}")
         else:
-            keys = [WRITE_ID] + [commit.partition_by] * bool(commit.partition_by)
-            fields = [column for column in schema if column.name not in keys]
+            keys = [WRITE_ID, commit.partition_by] if commit.partition_by else [WRITE_ID]
+            schema.add(WRITE_ID, "string")
+            fields = [column for column in schema if column.name not in keys] + [schema[key] for key in keys]
             self._point(name, StructType(fields), table.data_path, keys)
             self._list_partitions(name, table, keys)
         return self.qualified(name)
@@ -80,7 +81,6 @@ class Layer:
         """Create an external table at `location`, or move the existing one there."""
         target, place = self.qualified(name), string_literal(location)
         columns = [(column.name, column.dataType.simpleString()) for column in schema]
-        columns += [(key, "string") for key in keys]
         if self.spark.catalog.tableExists(target):
             if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
                 raise ValueError(f"{target} exists and is not an external table; it is left as it is")

@@ -1,87 +1,61 @@
 """Live demand per pickup zone, from a booking log that delivers some requests late or twice."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.plans.incremental import period_of
+from tripmart.functions.times import add_units, period_start
 from tripmart.sources.datasets import SCHEMAS
+from tripmart.sources.merging import laid_out, merge_rows
 from tripmart.sources.warehouse import Layer
 from tripmart.streaming.feeds import Feed
 
 DEMAND_TABLE = "zone_demand"
 PERIOD = "window_period"
-WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "30 minutes"
-
-_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_IN_MEMORY_STORE = "HDFSBackedStateStoreProvider"
-_ON_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+WINDOW_MINUTES, STEP_MINUTES = 60, 30
 
 
 def maintain_zone_demand(feed: Feed, layer: Layer, name: str = DEMAND_TABLE, grain: str = "day") -> StreamingQuery:
     """Keep the requests and unserved requests per zone and sliding hour current in a stored table.
 
-    No request is too late, so every id is remembered, in RocksDB on the executors' disks. A batch
-    adds its new requests to the stored counts and rewrites only the periods (`grain`) that these
-    fall in. Its number is committed with the counts, so a replayed batch is not added twice.
+    No request is too late, so every one has to be remembered. Executors could not hold that state
+    for ever, so the requests go to a table of their own, split by period (`grain`). A batch is merged
+    into the periods that it touches, and their counts are then made anew. Both steps can be repeated,
+    which makes the batch that a restart replays harmless.
     """
-    table = layer.table(name, PERIOD)
-    grain = table.latest().progress.get("grain", grain)
-    last_batch = f"last batch of {feed.checkpoint}"
-
-    def add(deliveries: DataFrame, batch_id: int) -> None:
-        counts = _window_counts(deliveries.where("first_seen = last_seen"))
-        counts = counts.withColumn(PERIOD, period_of("window_start", grain)).persist()
-        try:
-            # This also runs for a replayed batch, whose ids the state store has yet to take in.
-            periods = {row[PERIOD] for row in counts.select(PERIOD).distinct().collect()}
-            if batch_id > table.latest().progress.get(last_batch, -1):
-                parts = counts.unionByName(table.read(periods)) if periods & table.partitions() else counts
-                totals = parts.groupBy("window_start", "pickup_zone", PERIOD).agg(
-                    F.sum("n_requests").alias("n_requests"), F.sum("n_unserved").alias("n_unserved")
-                )
-                table.append(totals.hint("rebalance", PERIOD), periods, {last_batch: batch_id, "grain": grain})
-        finally:
-            counts.unpersist()
+    log = feed.read(layer.spark, SCHEMAS["ride_requests"])
+    seen, counts = layer.table(f"{name}_requests", PERIOD), layer.table(name, PERIOD)
+    grain = seen.latest().notes.get("grain", grain)
+    seen.create_if_missing(_distinct_requests(log, grain).schema, notes={"grain": grain})
+    counts.create_if_missing(_window_counts(seen.read([]), grain).schema)
+
+    def add(deliveries: DataFrame, _: int) -> None:
+        periods = merge_rows(seen, laid_out(_distinct_requests(deliveries, grain), PERIOD), ["request_id"])
+        counts.replace(laid_out(_window_counts(seen.read(periods), grain), PERIOD), periods)
         layer.register(name)
 
-    deliveries = _sightings(feed.read(layer.spark, SCHEMAS["ride_requests"]))
-    with _state_on_disk(layer.spark):
-        return feed.start(deliveries.writeStream.outputMode("update").foreachBatch(add))
+    return feed.start(log.writeStream.foreachBatch(add))
 
 
 def read_zone_demand(layer: Layer, name: str = DEMAND_TABLE) -> DataFrame:
+    """The table that `maintain_zone_demand` writes."""
     return layer.table(name).read().drop(PERIOD)
 
 
-def _sightings(log: DataFrame) -> DataFrame:
-    """Each request with the times of the first and the latest batch that delivered it.
-
-    The two are equal exactly when the request is new. Unlike `dropDuplicates`, an aggregation
-    combines repeats before the shuffle, so a request that is delivered endlessly overloads no task.
-    """
-    requests = log.where("requested_at IS NOT NULL").withColumn("batch_time", F.current_timestamp())
+def _distinct_requests(deliveries: DataFrame, grain: str) -> DataFrame:
+    """Each request once for every period in which one of its windows starts: nearly always one."""
     is_unserved = F.col("outcome").eqNullSafe("no_cab").alias("is_unserved")
-    return requests.groupBy("request_id", "requested_at", "pickup_zone", is_unserved).agg(
-        F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")
-    )
-
+    timed = deliveries.where("requested_at IS NOT NULL")
+    requests = timed.select("request_id", "requested_at", "pickup_zone", is_unserved).distinct()
+    earlier = add_units(F.col("requested_at"), "minute", STEP_MINUTES - WINDOW_MINUTES)
+    periods = F.array_distinct(F.array(period_start(earlier, grain), period_start("requested_at", grain)))
+    return requests.withColumn(PERIOD, F.explode(periods))
 
-def _window_counts(requests: DataFrame) -> DataFrame:
-    windows = requests.groupBy(F.window("requested_at", WINDOW_LENGTH, WINDOW_STEP), "pickup_zone")
-    counts = windows.agg(F.count("*").alias("n_requests"), F.count_if("is_unserved").alias("n_unserved"))
-    return counts.select(F.col("window.start").alias("window_start"), *counts.columns[1:])
 
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started inside use RocksDB where the session would keep their state in memory."""
-    before = spark.conf.get(_STORE_SETTING)
-    spark.conf.set(_STORE_SETTING, _ON_DISK_STORE if before.endswith(_IN_MEMORY_STORE) else before)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STORE_SETTING, before)
+def _window_counts(requests: DataFrame, grain: str) -> DataFrame:
+    window = F.window("requested_at", f"{WINDOW_MINUTES} minutes", f"{STEP_MINUTES} minutes")
+    counts = requests.groupBy(window, "pickup_zone", PERIOD).agg(
+        F.count("*").alias("n_requests"), F.count_if("is_unserved").alias("n_unserved")
+    )
+    own = counts.where(period_start("window.start", grain) == F.col(PERIOD))
+    return own.select(F.col("window.start").alias("window_start"), "pickup_zone", "n_requests", "n_unserved", PERIOD)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.plans.assertions import KNOWN_PAYMENT_TYPES, KNOWN_VENDORS
 from tripmart.plans.incremental import IncrementalFact, update_daily_summary
+from tripmart.plans.marts import daily_summary
 from tripmart.plans.staging import FAULTS
 from tripmart.quality.keys import is_unaccepted
 from tripmart.sources.datasets import RAW_SCHEMA
@@ -41,6 +42,8 @@ def maintain_trips(feed: Feed, fact: IncrementalFact, daily_table: str | None =
         if daily_table:
             update_daily_summary(fact, periods, daily_table)
 
+    if daily_table and not fact.layer.table(daily_table).exists():
+        fact.layer.publish(daily_table, daily_summary(fact.read()))
     return feed.start(feed.read(fact.layer.spark, RAW_SCHEMA).writeStream.foreachBatch(merge))
 
 
@@ -65,4 +68,5 @@ def monitor_quality(feed: Feed, layer: Layer, name: str = VIOLATIONS_TABLE) -> S
         layer.publish(name, counts.repartition(1))
 
     counts = rule_violations(feed.read(layer.spark, RAW_SCHEMA))
+    layer.table(name).create_if_missing(counts.schema)
     return feed.start(counts.writeStream.outputMode("complete").foreachBatch(publish))
