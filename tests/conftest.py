@@ -1,10 +1,11 @@
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_tables import write_odd_tables
-from tripmart.session import start_session
+from tests.support import sample_folder
+from tripmart.session import small_frame, start_session
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -13,6 +14,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The time zone has daylight saving on purpose: no result may depend on it."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
@@ -35,3 +37,19 @@ def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     folder = tmp_path_factory.mktemp("odd-tables")
     write_odd_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each test that asks for a data folder runs on the smallest sample and on the awkward tables."""
+    return sample_folder("sf0.001") if request.param == "sample" else request.getfixturevalue("odd_folder")
+
+
+@pytest.fixture
+def frame(spark: SparkSession) -> Callable[..., DataFrame]:
+    """Build a DataFrame from a schema and rows. With one column, the rows may be bare values."""
+
+    def build(schema: str, *rows: object) -> DataFrame:
+        return small_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+
+    return build

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.records import micros
-from tripmart.sources.datasets import SCHEMAS
+from tripmart.sources.datasets import RAW_COLUMNS, RAW_TIME_COLUMNS, SCHEMAS
 
 NAN, INF = math.nan, math.inf
 LEAST, GREATEST = -(2**63), 2**63 - 1
@@ -29,7 +29,7 @@ MOMENTS = [
         "1969-12-31 23:59:30", "1969-12-31 09:10:59.5", "2034-04-09 15:00:00",
     )
 ]
-TEXTS = [None, "", " ", "   ", "\t", " ", " Acme ", "acme", "ACME", "Zoë 🚕", "a-b", "x" * 5000]
+TEXTS = [None, "", " ", "   ", "\t", "\u00a0", " Acme ", "acme", "ACME", "Zoë 🚕", "a-b", "x" * 5000]
 URLS = [
     None, "", "/", "?", "a.example", "a.example:81?x", "HTTPS://a.example/B", "android-app://app.example/x",
     "http://https://a.example//b/?c/d", "https://é.example/ü#top?x", "a.example?next=/deals?x", "http://",
@@ -58,7 +58,7 @@ UNDECLARED_SCHEMAS = {
 }
 
 STAND_LINES = [
-    "﻿stand_code,location_id,stand_name,bays,wait_fee,opened_on,sheltered",
+    "\ufeffstand_code,location_id,stand_name,bays,wait_fee,opened_on,sheltered",
     '007,1,"Quay, North",2,3,2020-02-29,TRUE',
     '007,1,"Quay, North",2,3,2020-02-29,TRUE',
     '008,-2,"The ""Zoë"" Arms",,0.5,,false',
@@ -96,7 +96,8 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
     raw = [_trip_record(dice, dice.choice(months)) for _ in range(1500)]
     raw += dice.choices(raw, k=200) + [raw[0]] * 300 + [{"source_month": "2025-02"}] * 3
     reissued = [row for row in raw if row["source_month"] == "2024-02" and dice.random() < 0.9]
-    reissued = [row | {"fare_amount": dice.mostly([row["fare_amount"]], [10.0000001, 1.005, 2.6749996], 0.3)} for row in reissued]
+    noisy_fares = [10.0000001, 1.005, 2.6749996]
+    reissued = [row | {"fare_amount": dice.mostly([row["fare_amount"]], noisy_fares, 0.3)} for row in reissued]
     reissued += [_trip_record(dice, dice.choice(["2024-02", "2025-07"])) for _ in range(150)]
     requests = [_ride_request(dice, number) for number in [*range(1, 300, 1 + seed % 2), 7000, GREATEST, LEAST]]
     tables = {
@@ -159,8 +160,8 @@ def _typed_record(dice: Dice) -> dict:
 
 def _text_record(dice: Dice) -> dict:
     numbers = [
-        None, "", " ", " 2 ", "\t2", "2\n", "2.5", "-2.5", "2.49", "2.", ".5", "+2", "-0", "007", "1e3", "NaN", "Infinity",
-        "12,50", "１２", "2d", "9223372036854775807", "9223372036854775807.5", "9223372036854775808",
+        None, "", " ", " 2 ", "\t2", "2\n", "2.5", "-2.5", "2.49", "2.", ".5", "+2", "-0", "007", "1e3", "NaN",
+        "Infinity", "12,50", "１２", "2d", "9223372036854775807", "9223372036854775807.5", "9223372036854775808",
         "-9223372036854775808.4", "9007199254740993", "0." + "4" * 60, "1." + "9" * 60, "0" * 50 + "3", "9" * 50,
     ]
     times = [
@@ -169,7 +170,7 @@ def _text_record(dice: Dice) -> dict:
         "2024-01-08 08:00:00\n", "0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59",
     ]
     pickup = dice.choice(MOMENTS).replace(microsecond=0)
-    numeric = ("total_amount", "tip_amount", "fare_amount", "dolocationid", "pulocationid", "trip_distance", "passenger_count", "vendorid")
+    numeric = [name for name in RAW_COLUMNS if name not in (*RAW_TIME_COLUMNS, "payment_type")]
     return {name: dice.mostly(["1", "2.0", "4"], numbers) for name in numeric} | {
         "source_month": dice.choice(["2024-02", "2024-08", "2024-10", "2024-12"]),
         "tpep_pickup_datetime": dice.mostly([str(pickup)], times, 0.15),
@@ -207,7 +208,8 @@ def _cab_record(dice: Dice, number: int) -> dict:
 
 
 def _cab_shift(dice: Dice, number: int) -> dict:
-    start = dice.choice([datetime(2024, 3, 10, 0, 10, 5, 7), datetime(2025, 6, 1, 14)]) + timedelta(hours=dice.randrange(6))
+    first_start = dice.choice([datetime(2024, 3, 10, 0, 10, 5, 7), datetime(2025, 6, 1, 14)])
+    start = first_start + timedelta(hours=dice.randrange(6))
     mile, receipt = dice.randrange(12), dice.randrange(1500)
     return {
         "shift_id": number,

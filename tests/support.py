@@ -1,13 +1,19 @@
-"""Comparing results, and looking at plans."""
+"""Comparing results, looking at plans, and stopping jobs midway."""
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame
+
+from tripmart.sources.tables import ParquetTable
 
 
 def sample_folder(name: str) -> str:
@@ -27,6 +33,10 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def values_of(rows: DataFrame, column: Column | str) -> list:
+    return [value for (value,) in rows_of(rows.select(column))]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Equal as multisets: null equals null, NaN equals NaN, and other floats may differ by noise."""
     left, right = (_in_order(rows_of(rows) if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
@@ -45,6 +55,24 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(found), rows_of(expected))
 
 
+class Stopped(Exception):
+    """Stands for a job's process being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, path_part: str = "") -> Iterator[None]:
+    """Stop the job inside when it has written rows and is about to commit for the `number`th time."""
+    commit, attempts = ParquetTable.commit, count(1)
+
+    def commit_or_stop(table: ParquetTable, *arguments, **keywords) -> None:
+        if path_part in table.path and next(attempts) == number:
+            raise Stopped("stopped before a commit")
+        commit(table, *arguments, **keywords)
+
+    with patch.object(ParquetTable, "commit", commit_or_stop), pytest.raises(Exception, match="stopped before"):
+        yield
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
