@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.records import micros, record, write_records
 from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_of
+from tripmart.reports.loads import control_totals, edition_counts
 from tripmart.sources.conforming import conform, refused_values, rejected_rows
-from tripmart.sources.inventory import control_totals, edition_counts
 from tripmart.sources.landing import months_between
 from tripmart.sources.loading import RAW_TRIPS, load_months, raw_table
 from tripmart.sources.seeds import load_seed, read_seed

@@ -9,10 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_of
+from tripmart.scratch import materialize, scratch_folder
 from tripmart.session import concurrently
 from tripmart.sources import merging
 from tripmart.sources.merging import merge_rows
-from tripmart.sources.scratch import materialize, scratch_folder
 from tripmart.sources.tables import ParquetTable
 from tripmart.sources.warehouse import Warehouse
 

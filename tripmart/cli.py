@@ -138,6 +138,8 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
 
 
 def _raw_trips(warehouse: Warehouse, arguments: Arguments) -> str:
+    if arguments.raw_folder:
+        return warehouse.raw.declare("external_trips", arguments.raw_folder, RAW_SCHEMA)
     return arguments.raw_table or warehouse.raw.register(RAW_TRIPS)
 
 
@@ -166,7 +168,9 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--landing", required=True, help="folder of <anything>_<YYYY-MM>.parquet files")
     files.add_argument("--first-month", default=FIRST_MONTH)
     files.add_argument("--last-month", help="default: the current month")
-    source.add_argument("--raw-table", help="catalog table to read instead of the warehouse's raw table")
+    other_raw = source.add_mutually_exclusive_group()
+    other_raw.add_argument("--raw-table", help="catalog table to read instead of the warehouse's raw table")
+    other_raw.add_argument("--raw-folder", help="Parquet folder to read instead, such as the ingest stream's")
     checks.add_argument("--assertions", help="TOML file to use instead of the standing assertions")
     checks.add_argument("--policy", choices=POLICIES, default="strict")
     periods.add_argument("--grain", choices=GRAINS, default="day", help="of a new table")

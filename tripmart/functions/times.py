@@ -28,8 +28,7 @@ def from_epoch_micros(micros: Column | str) -> Column:
 
 def to_epoch_micros(moment: Column | str) -> Column:
     """A zoneless time as microseconds since 1970."""
-    seconds = (as_column(moment) - wall_clock(EPOCH)).cast("decimal(20, 6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.call_function("div", as_column(moment) - wall_clock(EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def midnight(moment: Column | str) -> Column:

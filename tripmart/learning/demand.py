@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.reports.trips import picked_up_between
-from tripmart.sources.scratch import materialize
+from tripmart.scratch import materialize
 
 
 def forecast_demand(

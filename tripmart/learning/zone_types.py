@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import materialize
+from tripmart.scratch import materialize
 
 _MAX_STEPS = 1000
 _MAX_STARTS = 20

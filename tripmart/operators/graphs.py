@@ -7,7 +7,7 @@ step is written to shared storage, which keeps plans short and lets the work sur
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.sources.scratch import materialize
+from tripmart.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, steps_per_write: int = 10
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, steps_per_write: int = 5
 ) -> DataFrame:
     """The PageRank `score` of each `vertex`, from edges with `source`, `target` and a positive `weight`.
 
@@ -78,9 +78,9 @@ def page_rank(
 
 
 def _walk(ranks: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
-    """One step of the power iteration."""
+    """One step of the power iteration, in one stage: the scores are already partitioned for the join."""
     offers = ranks.selectExpr("vertex AS source", "score", "try_divide(score, outflow) AS per_weight")
-    arrivals = links.join(offers, "source").groupBy(F.col("target").alias("vertex"))
+    arrivals = links.join(offers.hint("shuffle_hash"), "source").groupBy(F.col("target").alias("vertex"))
     return arrivals.agg(
         F.max("outflow").alias("outflow"),
         (jump + damping * F.expr("coalesce(sum(weight * per_weight), 0)")).alias("score"),

@@ -1,9 +1,6 @@
 """The results of `queries`, stated independently in DuckDB SQL over the input tables, for the tests."""
 
-RAW_COLUMN_LIST = """
-    vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
-    pulocationid, dolocationid, payment_type, fare_amount, tip_amount, total_amount
-"""
+from tripmart.sources.duckdb_sql import RAW_COLUMN_LIST
 
 MINUTES = """date_diff(
     'minute',

@@ -92,15 +92,18 @@ def restated_days(published: DataFrame, late: DataFrame, before: date, tolerance
     trips = candidates.groupBy(*DUPLICATE_KEY).agg(
         F.max(F.when(F.col("was_published"), copy_rank())).alias("before"), F.max(copy_rank()).alias("after")
     )
-    for version in ("before", "after"):
-        trips = trips.select("*", *ranked_values(F.col(version))).withColumn(
-            version, F.when(F.expr(IS_VALID), F.col("total_amount"))
-        )
-        trips = trips.select(*DUPLICATE_KEY, "before", "after")
-
-    days = trips.groupBy(midnight(from_epoch_micros("tpep_pickup_datetime")).alias("trip_date")).agg(
-        *(F.count(version).alias(f"trips_{version}") for version in ("before", "after")),
-        *(F.coalesce(F.sum(version), F.lit(0.0)).alias(f"revenue_{version}") for version in ("before", "after")),
+    totals = _total_if_clean(_total_if_clean(trips, "before"), "after")
+    days = totals.groupBy(midnight(from_epoch_micros("tpep_pickup_datetime")).alias("trip_date")).agg(
+        F.count("before").alias("trips_before"),
+        F.count("after").alias("trips_after"),
+        F.coalesce(F.sum("before"), F.lit(0.0)).alias("revenue_before"),
+        F.coalesce(F.sum("after"), F.lit(0.0)).alias("revenue_after"),
     )
     change = F.abs(F.col("revenue_after") - F.col("revenue_before"))
     return days.where((F.col("trips_before") != F.col("trips_after")) | (~F.isnan(change) & (change > tolerance)))
+
+
+def _total_if_clean(trips: DataFrame, best_copy: str) -> DataFrame:
+    """Replace the column `best_copy`, a `copy_rank`, with that copy's total, or with null if it is invalid."""
+    unpacked = trips.select("*", *ranked_values(F.col(best_copy)))
+    return unpacked.withColumn(best_copy, F.when(F.expr(IS_VALID), F.col("total_amount"))).select(*trips.columns)

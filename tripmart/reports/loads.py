@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.plans.staging import DUPLICATE_KEY
-from tripmart.sources.loading import rows_with_their_load
+from tripmart.sources.loading import load_history
 from tripmart.sources.tables import WRITE_ID, ParquetTable
 
 
 def control_totals(raw: ParquetTable) -> DataFrame:
     """For each month and the run that loaded it: rows, first and last raw pickup, and the amounts' sum."""
-    return (
-        rows_with_their_load(raw)
-        .groupBy("source_month", F.col("run").alias("loaded_in_run"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("tpep_pickup_datetime").alias("first_pickup"),
-            F.max("tpep_pickup_datetime").alias("last_pickup"),
-            F.sum("total_amount").alias("amount_sum"),
-        )
+    files = raw.read_pieces(raw.pieces()).groupBy(WRITE_ID)
+    totals = files.agg(
+        F.count("*").alias("row_count"),
+        F.min("tpep_pickup_datetime").alias("first_pickup"),
+        F.max("tpep_pickup_datetime").alias("last_pickup"),
+        F.sum("total_amount").alias("amount_sum"),
+    )
+    runs = totals.join(load_history(raw), WRITE_ID).groupBy("source_month", F.col("run").alias("loaded_in_run"))
+    return runs.agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+        F.sum("amount_sum").alias("amount_sum"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.graphs import connected_components, page_rank
-from tripmart.sources.scratch import materialize
+from tripmart.scratch import materialize
 
 # Both the duplicate key and the trip id begin with these; each goes on in its own way.
 _DEPARTURE = ["vendorid", "tpep_pickup_datetime"]
@@ -20,23 +20,15 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
     Staging merges by the first and tests the second for uniqueness, so these clusters are where the
     two disagree. Only those with several duplicate keys or several routes are returned.
     """
-    variants = _contested_variants(raw)
-    numbered = variants
-    for link, columns in _LINKS.items():
-        # Linking each variant to its group's first one connects the group without forming all pairs.
-        shared = F.struct(*_DEPARTURE, *columns).alias("shared")
-        firsts = materialize(variants.groupBy(shared).agg(F.min("vertex").alias(f"first_of_{link}")), "firsts")
-        numbered = numbered.select("*", shared).join(firsts, "shared").drop("shared")
-    numbered = materialize(numbered.select(*_DEPARTURE, "rows", "vertex", "first_of_key", "first_of_route"), "links")
-
-    edges = numbered.select(F.col("vertex").alias("a"), F.explode(F.array("first_of_key", "first_of_route")).alias("b"))
-    members = numbered.join(connected_components(edges), "vertex")
-    clusters = members.groupBy(*_DEPARTURE, "component").agg(
+    variants = _with_first_of_each_link(_contested_variants(raw))
+    firsts = F.explode(F.array("first_of_key", "first_of_route"))
+    components = connected_components(variants.select(F.col("vertex").alias("a"), firsts.alias("b")))
+    clusters = variants.join(components, "vertex").groupBy("departure", "component").agg(
         F.sum("rows").alias("row_count"),
         F.count_if(F.col("vertex") == F.col("first_of_key")).alias("n_duplicate_keys"),
         F.count_if(F.col("vertex") == F.col("first_of_route")).alias("n_routes"),
     )
-    return clusters.drop("component")
+    return clusters.select("departure.*", "row_count", "n_duplicate_keys", "n_routes")
 
 
 def _contested_variants(raw: DataFrame) -> DataFrame:
@@ -49,10 +41,21 @@ def _contested_variants(raw: DataFrame) -> DataFrame:
         varies |= F.coalesce(F.min(name) != F.max(name), F.lit(False)) | F.count(name).between(1, F.count("*") - 1)
     contested = records.groupBy(*_DEPARTURE).agg(varies.alias("varies")).where("varies").select(*_DEPARTURE)
     records = records.join(materialize(contested, "departures"), _DEPARTURE, "left_semi")
-    variants = records.groupBy(*_DEPARTURE, *details).agg(F.count("*").alias("rows"))
+    # Grouping by a struct does not reuse the join's partitioning, which leaves Spark free to split a huge departure.
+    variants = records.groupBy(F.struct(*_DEPARTURE).alias("departure"), *details).agg(F.count("*").alias("rows"))
     return materialize(variants.withColumn("vertex", F.monotonically_increasing_id()), "variants")
 
 
+def _with_first_of_each_link(variants: DataFrame) -> DataFrame:
+    """Add the first variant with the same key and with the same route, which links them without forming pairs."""
+    linked = variants
+    for link, columns in _LINKS.items():
+        shared = F.struct("departure", *columns).alias("shared")
+        firsts = materialize(variants.groupBy(shared).agg(F.min("vertex").alias(f"first_of_{link}")), "firsts")
+        linked = linked.select("*", shared).join(firsts, "shared").drop("shared")
+    return materialize(linked.select("departure", "rows", "vertex", "first_of_key", "first_of_route"), "links")
+
+
 def zone_flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each zone's PageRank in the network of trips: arrivals count more from zones that draw many."""
     flows = trips.groupBy(

@@ -19,6 +19,8 @@ class Layout:
 
     Columns match by name, whatever their case and position. Extra ones are never read, and missing
     ones become null. A value is refused if it is there but does not convert.
+
+    `values` has every raw column, and `originals` the file's own columns that need converting.
     """
 
     def __init__(self, schema: StructType):
@@ -33,34 +35,42 @@ class Layout:
                 value = convert_to_micros(named(field.name), field.dataType)
             else:
                 value = convert(named(field.name), field.dataType, _TYPES[kind])
-            self.values[name] = value
+            self.values[name] = value.alias(name)
             if field is not None and field.dataType != _TYPES[kind]:
                 self.originals[name] = named(field.name)
-        self.refusals = {name: it.isNotNull() & self.values[name].isNull() for name, it in self.originals.items()}
-        self.is_rejected = reduce(or_, self.refusals.values(), F.lit(False))
 
-    def judged(self, rows: DataFrame) -> DataFrame:
-        """The raw columns of every row, and whether it `is_rejected`."""
-        values = (value.alias(name) for name, value in self.values.items())
-        return rows.select(*values, self.is_rejected.alias("is_rejected"))
+    def refuses(self, name: str) -> Column:
+        return self.originals[name].isNotNull() & self.values[name].isNull()
+
+    def judged(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """The raw columns of every row, then any `carried` ones, and whether the row `is_rejected`.
+
+        Judging comes in a second step, so that Spark converts each value only once.
+        """
+        given = (original.isNotNull().alias(f"given_{name}") for name, original in self.originals.items())
+        is_rejected = " OR ".join(f"given_{name} AND {name} IS NULL" for name in self.originals) or "false"
+        converted = rows.select(*self.values.values(), *carried, *given)
+        return converted.selectExpr(*RAW_COLUMNS, *carried, f"{is_rejected} AS is_rejected")
 
 
 def conform(rows: DataFrame, *carried: str) -> DataFrame:
     """The raw columns, then any `carried` ones, of the rows in which every value converts."""
-    layout = Layout(rows.schema)
-    values = (value.alias(name) for name, value in layout.values.items())
-    return rows.where(~layout.is_rejected).select(*values, *carried)
+    judged = Layout(rows.schema).judged(rows, *carried)
+    # A plain filter would be pushed below the conversions, and Spark would then run them all twice.
+    once_or_never = F.explode(F.when(~F.col("is_rejected"), F.array("is_rejected")))
+    return judged.withColumn("is_rejected", once_or_never).drop("is_rejected")
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The rows that `conform` leaves out, unchanged."""
-    return rows.where(Layout(rows.schema).is_rejected)
+    layout = Layout(rows.schema)
+    return rows.where(reduce(or_, map(layout.refuses, layout.originals), F.lit(False)))
 
 
 def refused_values(rows: DataFrame, group_by: str = "source_month") -> DataFrame:
     """Count the rows that hold each refused `raw_value`, per group and `column_name`."""
     layout = Layout(rows.schema)
-    blame = {name: F.when(refused, layout.originals[name].cast("string")) for name, refused in layout.refusals.items()}
+    blame = {name: F.when(layout.refuses(name), value.cast("string")) for name, value in layout.originals.items()}
     cells = [blame.get(name, F.lit(None).cast("string")).alias(name) for name in RAW_COLUMNS]
     refused = rows.unpivot(group_by, cells, "column_name", "raw_value").where("raw_value IS NOT NULL")
     return refused.groupBy(group_by, "column_name", "raw_value").agg(F.count("*").alias("n_rows"))

@@ -6,9 +6,10 @@ neither loses nor doubles rows. Loaded rows never change.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import UTC, datetime
+from functools import cache, partial
 from itertools import takewhile
 
 from py4j.protocol import Py4JJavaError
@@ -21,7 +22,7 @@ from tripmart.session import concurrently, small_frame
 from tripmart.sources.conforming import Layout
 from tripmart.sources.datasets import RAW_SCHEMA
 from tripmart.sources.landing import LandingFile, landing_files, months_between
-from tripmart.sources.tables import WRITE_ID, ParquetTable, Piece
+from tripmart.sources.tables import ParquetTable, Piece
 from tripmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -119,7 +120,8 @@ def load_files(files: Sequence[LandingFile], raw: ParquetTable, run: str | None
     outcomes = {(load.file_name, load.edition): load for load in history}
     pending = [file for file in files if (file.name, file.edition) not in outcomes]
 
-    for load, pieces in concurrently(raw.spark, lambda file: _write_file(file, raw, run), pending):
+    write_file = partial(_write_file, raw=raw, run=run, layout_of=cache(Layout))
+    for load, pieces in concurrently(raw.spark, write_file, pending):
         outcomes[load.file_name, load.edition] = load
         if load.error:
             log.warning("%s could not be read: %s", load.file_name, load.error)
@@ -135,19 +137,20 @@ def loaded_files(raw: ParquetTable) -> list[FileLoad]:
     return [FileLoad(**record) for record in raw.latest().notes.get("files", [])]
 
 
-def rows_with_their_load(raw: ParquetTable) -> DataFrame:
-    """The raw rows, each with the `file_name`, `edition` and `run` that brought it."""
-    loads = small_frame(raw.spark, map(astuple, loaded_files(raw)), FILE_LOAD_SCHEMA)
-    return raw.read_pieces(raw.pieces()).join(loads.select(WRITE_ID, "file_name", "edition", "run"), WRITE_ID)
+def load_history(raw: ParquetTable) -> DataFrame:
+    """`loaded_files` as a table. Its `write_id` tells which file and run brought each raw row."""
+    return small_frame(raw.spark, map(astuple, loaded_files(raw)), FILE_LOAD_SCHEMA)
 
 
-def _write_file(file: LandingFile, raw: ParquetTable, run: str) -> tuple[FileLoad, list[Piece]]:
+def _write_file(
+    file: LandingFile, raw: ParquetTable, run: str, layout_of: Callable[[StructType], Layout]
+) -> tuple[FileLoad, list[Piece]]:
     load = FileLoad(file.name, file.month, file.edition, run)
     counts = Observation()
     try:
         # Whatever the session says, damage must surface, or half a file would pass for all of it.
         rows = raw.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(file.path)
-        judged = Layout(rows.schema).judged(rows)
+        judged = layout_of(rows.schema).judged(rows)
         judged = judged.observe(counts, F.expr("count(*) AS seen"), F.expr("count_if(is_rejected) AS rejected"))
         pieces = raw.write(judged.where("NOT is_rejected").drop("is_rejected"), partition=file.month)
     except (PySparkException, Py4JJavaError) as error:

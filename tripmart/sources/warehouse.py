@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.identifiers import quoted, string_literal
+from tripmart.scratch import scratch_folder
 from tripmart.sources.filesystem import Storage
-from tripmart.sources.scratch import scratch_folder
 from tripmart.sources.tables import WRITE_ID, ParquetTable
 
 
