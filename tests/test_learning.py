@@ -1,7 +1,7 @@
 """The learned models, against brute force and on trips that they have not seen."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ from tripmart.learning.demand import forecast_demand
 from tripmart.learning.duration import predict_durations
 from tripmart.learning.tariff import fit_tariff
 from tripmart.learning.zone_types import cluster_zones
+from tripmart.operators.repetition import repeat_rows
 from tripmart.plans.duckdb_sql import STAGED_TRIPS
 from tripmart.plans.queries import clean_trips
 from tripmart.plans.staging import stage_trips
@@ -83,6 +84,21 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, sample):
     assert error <= 0.8 * sum((row[2] - guess) ** 2 for row, guess in zip(found, repeated))
 
 
+def test_demand_forecast_follows_growth_and_each_zones_week_through_an_outage(frame):
+    start, outage = datetime(2024, 1, 1), 80
+
+    def pickups(zone, day):
+        is_weekend = day % 7 >= 5
+        return 0 if day == outage else (100 + day) * (3 if is_weekend == (zone == 1) else 1)
+
+    counts = [(zone, start + timedelta(day), pickups(zone, day)) for zone in (1, 2) for day in range(98)]
+    counted = frame("pickup_location_id int, pickup_datetime timestamp_ntz, n int", *counts)
+    trips = repeat_rows(counted.where("n > 0"), "n")
+    found = rows_of(forecast_demand(trips, *((start + timedelta(day)).date() for day in (0, 84, 98))))
+    assert len(found) == 28
+    assert all(forecast == pytest.approx(actual, rel=0.04) for *_, actual, forecast in found)
+
+
 def test_demand_forecast_does_not_look_at_the_days_it_forecasts(spark, odd_folder):
     trips = clean_trips(spark, odd_folder)
     span = date(2024, 1, 1), date(2025, 6, 1), date(2025, 7, 1)

@@ -20,3 +20,9 @@ def surrogate_key(fields: Sequence[Column | str], null_marker: str = NULL_MARKER
         raise ValueError("expected a list of one or more fields")
     texts = [F.coalesce(as_column(field).cast("string"), F.lit(null_marker)) for field in fields]
     return F.md5(F.concat_ws("-", *texts))
+
+
+def fingerprint(fields: Sequence[Column | str]) -> Column:
+    """A fast 64-bit hash of the fields, for use within a job. Spark's own ignores where the nulls stand."""
+    values = [as_column(field) for field in fields]
+    return F.xxhash64(*values, *(value.isNull() for value in values))

@@ -1,28 +1,34 @@
-"""Forecasting daily pickups per zone."""
+"""Forecasting daily pickups per zone: the whole city's trend, shared out among the zones."""
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.reports.trips import picked_up_between
 from tripmart.scratch import materialize
 
+# A day with less than this share of the median day's pickups is taken for an outage.
+OUTAGE_SHARE = 0.2
+
+# In a shorter history, a trend cannot be told from the weekly rhythm.
+MIN_TREND_DAYS = 56
+
 
 def forecast_demand(
     trips: DataFrame,
     history_start: date,
     forecast_start: date,
     forecast_end: date,
-    half_life_days: float = 120.0,
-    shrinkage: float = 50.0,
+    half_life_days: float = 240.0,
+    shrinkage: float = 200.0,
 ) -> DataFrame:
     """`forecast_trips` and `actual_trips` for each zone with history and each day before `forecast_end`.
 
-    The forecast is the zone's mean for that weekday, with a day's weight halving every
-    `half_life_days`. Most zones are too quiet to show their own weekly rhythm, so it is pulled
-    towards the whole city's, which counts as `shrinkage` trips. Only days before `forecast_start`
-    are learned from.
+    A zone gets its past share of the city's pickups on that weekday, with a day's weight halving every
+    `half_life_days`. Most zones are too quiet to show their own weekly rhythm, so it is pulled towards
+    the city's, which counts as `shrinkage` trips. Only days before `forecast_start` are learned from.
     """
     if (forecast_start - history_start).days < 7 or forecast_end <= forecast_start:
         raise ValueError("a forecast needs a week of history and at least one day to forecast")
@@ -30,27 +36,38 @@ def forecast_demand(
         F.col("pickup_location_id").alias("pickup_zone"), F.col("pickup_datetime").cast("date").alias("day")
     )
     days = materialize(pickups.agg(F.count("*").alias("trips")), "zone-days")
+    history = days.where(F.col("day") < forecast_start)
 
-    # The weight of each weekday's days together, those without any trip included.
-    exposure = [0.0] * 7
-    for age in range(1, (forecast_start - history_start).days + 1):
-        exposure[(forecast_start - timedelta(age)).weekday()] += 0.5 ** (age / half_life_days)
+    city_days = dict(history.groupBy("day").sum("trips").collect())
+    calendar = [history_start + timedelta(number) for number in range((forecast_start - history_start).days)]
+    outlook = _extrapolated([city_days.get(day, 0) for day in calendar], (forecast_end - forecast_start).days)
 
     weighted = F.col("trips") * F.pow(0.5, F.datediff(F.lit(forecast_start), "day") / half_life_days)
     by_weekday = F.array(*(F.sum(F.when(F.weekday("day") == day, weighted).otherwise(0.0)) for day in range(7)))
-    history = days.where(F.col("day") < forecast_start)
-    zones = history.groupBy("pickup_zone").agg(by_weekday.alias("own"), F.sum(weighted).alias("own_total"))
-    city = history.agg(F.struct(by_weekday.alias("weekdays"), F.sum(weighted).alias("total"))).scalar()
-
-    horizon = F.sequence(F.lit(forecast_start), F.lit(forecast_end - timedelta(1)))
-    grid = zones.select("*", city.alias("city"), F.explode(horizon).alias("day"))
-    weekday = F.weekday("day")
-    city_share = F.try_divide(F.get("city.weekdays", weekday), "city.total")
-    share = (F.get("own", weekday) + shrinkage * city_share) / (F.col("own_total") + shrinkage)
-    forecast = F.coalesce(F.col("own_total") * share / F.get(F.lit(exposure), weekday), F.lit(0.0))
+    rhythm = F.struct(by_weekday.alias("weekdays"), F.sum(weighted).alias("total"))
+    zones = history.groupBy("pickup_zone").agg(rhythm.alias("own")).withColumn("city", history.agg(rhythm).scalar())
+
+    grid = zones.select("*", F.posexplode(F.lit(outlook)).alias("days_ahead", "city_forecast"))
+    grid = grid.withColumn("day", F.date_add(F.lit(forecast_start), "days_ahead"))
+    own, city = (F.get(f"{who}.weekdays", F.weekday("day")) for who in ("own", "city"))
+    weekday_share = (own + shrinkage * F.try_divide(city, "city.total")) / (F.col("own.total") + shrinkage)
+    zone_share = F.coalesce(F.try_divide(F.col("own.total") * weekday_share, city), F.lit(0.0))
     return grid.join(days, ["pickup_zone", "day"], "left").select(
         "pickup_zone",
         F.col("day").alias("forecast_date"),
         F.coalesce("trips", F.lit(0)).alias("actual_trips"),
-        forecast.alias("forecast_trips"),
+        (zone_share * F.col("city_forecast")).alias("forecast_trips"),
     )
+
+
+def _extrapolated(daily_counts: list[int], days_ahead: int) -> list[float]:
+    """Continue a daily series as a straight line times a factor for each weekday, leaving out outages."""
+    counts = np.array(daily_counts, dtype=float)
+    normal = np.flatnonzero(counts >= OUTAGE_SHARE * np.median(counts))
+    line = np.polyfit(normal, counts[normal], deg=1 if len(normal) >= MIN_TREND_DAYS else 0)
+    level = np.polyval(line, np.arange(len(counts) + days_ahead)).clip(min=0)
+
+    seen, expected = (np.bincount(normal % 7, series[normal], minlength=7) for series in (counts, level))
+    factors = np.divide(seen, expected, out=np.ones(7), where=expected > 0)
+    ahead = np.arange(len(counts), len(level))
+    return (level[ahead] * factors[ahead % 7]).tolist()

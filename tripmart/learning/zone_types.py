@@ -31,7 +31,7 @@ def cluster_zones(trips: DataFrame, types: int = 4, seed: int = 1) -> DataFrame:
         return zones.select("pickup_zone", "total_trips", F.lit(0).cast("bigint").alias("cluster_id"))
 
     for start in range(_MAX_STARTS):
-        model = KMeans(k=wanted, seed=seed + start, tol=0.0, maxIter=_MAX_STEPS).fit(zones)
+        model = KMeans(k=wanted, seed=seed + start, tol=1e-9, maxIter=_MAX_STEPS).fit(zones)
         sizes = model.summary.clusterSizes
         if len(sizes) == wanted and all(sizes) and model.summary.numIter < _MAX_STEPS:
             cluster_id = F.col("prediction").cast("bigint").alias("cluster_id")

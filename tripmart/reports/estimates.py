@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import fingerprint
 from tripmart.plans.staging import DUPLICATE_KEY
 
 TICKET_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -39,10 +40,8 @@ def distinct_trips(raw: DataFrame, sketch_bits: int = 16) -> DataFrame:
 
     The files' HyperLogLog sketches are merged for the total. With 16 bits they are 0.4% off on average.
     """
-    # Hashing skips nulls, so where they stand has to be hashed too.
-    trip = F.xxhash64(*DUPLICATE_KEY, *(F.col(name).isNull() for name in DUPLICATE_KEY))
     files = raw.groupBy("source_month").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(trip, sketch_bits).alias("sketch")
+        F.count("*").alias("row_count"), F.hll_sketch_agg(fingerprint(DUPLICATE_KEY), sketch_bits).alias("sketch")
     )
     overall = files.agg(F.lit(None).cast("string"), F.coalesce(F.sum("row_count"), F.lit(0)), F.hll_union_agg("sketch"))
     estimate = F.least(F.hll_sketch_estimate("sketch"), F.col("row_count"))

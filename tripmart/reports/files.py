@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 from tripmart.functions.arithmetic import safe_divide
 from tripmart.functions.times import from_epoch_micros, midnight, month_number
 from tripmart.identifiers import named
+from tripmart.operators.values import restrict_to_values
 from tripmart.plans.staging import DUPLICATE_KEY, HAS_VALID_KEY, IS_VALID, copy_rank, picked_up_in, ranked_values
 from tripmart.sources.datasets import CHARGE_COLUMNS, RAW_COLUMNS
 from tripmart.sources.landing import MONTH_TEXT
@@ -82,14 +83,18 @@ def charge_breakdown(raw: DataFrame) -> DataFrame:
 def restated_days(published: DataFrame, late: DataFrame, before: date, tolerance: float = 0.005) -> DataFrame:
     """The days before `before` whose trips or revenue change once `late` records join the `published` ones.
 
-    Trips can also fall, when a late invalid copy outranks a clean one. One shuffle finds each trip's
-    best copy with and without the late records, instead of staging everything twice.
+    Trips can also fall, when a late invalid copy outranks a clean one. Only days with a late record
+    can change. For those, one shuffle finds each trip's best copy with and without the late records.
     """
-    records = published.select(*RAW_COLUMNS, F.lit(True).alias("was_published")).union(
-        late.select(*RAW_COLUMNS, F.lit(False))
-    )
-    candidates = picked_up_in(records, end=before).where(HAS_VALID_KEY)
-    trips = candidates.groupBy(*DUPLICATE_KEY).agg(
+
+    def candidates(raw: DataFrame, was_published: bool) -> DataFrame:
+        day = F.unix_date(from_epoch_micros("tpep_pickup_datetime").cast("date"))
+        usable = picked_up_in(raw, end=before).where(HAS_VALID_KEY)
+        return usable.select(*RAW_COLUMNS, day.alias("day"), F.lit(was_published).alias("was_published"))
+
+    arrivals = candidates(late, was_published=False)
+    records = restrict_to_values(candidates(published, was_published=True), "day", arrivals).union(arrivals)
+    trips = records.groupBy(*DUPLICATE_KEY).agg(
         F.max(F.when(F.col("was_published"), copy_rank())).alias("before"), F.max(copy_rank()).alias("after")
     )
     totals = _total_if_clean(_total_if_clean(trips, "before"), "after")

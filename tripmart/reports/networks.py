@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import fingerprint
 from tripmart.operators.graphs import connected_components, page_rank
 from tripmart.scratch import materialize
 
@@ -35,11 +36,9 @@ def _contested_variants(raw: DataFrame) -> DataFrame:
     """Number the distinct (duplicate key, route) pairs of the few departures that have more than one."""
     details = [*_LINKS["key"], *_LINKS["route"]]
     records = raw.dropna(subset=_DEPARTURE)
-    # Least and greatest value tell whether a departure varies at all, with a fixed-size state.
-    varies = F.lit(False)
-    for name in details:
-        varies |= F.coalesce(F.min(name) != F.max(name), F.lit(False)) | F.count(name).between(1, F.count("*") - 1)
-    contested = records.groupBy(*_DEPARTURE).agg(varies.alias("varies")).where("varies").select(*_DEPARTURE)
+    # Two numbers per departure tell whether its records differ at all.
+    prints = records.select(*_DEPARTURE, fingerprint(details).alias("print")).groupBy(*_DEPARTURE)
+    contested = prints.agg(F.expr("min(print) != max(print) AS varies")).where("varies").select(*_DEPARTURE)
     records = records.join(materialize(contested, "departures"), _DEPARTURE, "left_semi")
     # Grouping by a struct does not reuse the join's partitioning, which leaves Spark free to split a huge departure.
     variants = records.groupBy(F.struct(*_DEPARTURE).alias("departure"), *details).agg(F.count("*").alias("rows"))
