@@ -72,6 +72,12 @@ def test_loading_stops_at_the_first_month_without_a_file(spark, warehouse, land,
     assert loaded_totals(warehouse) == [1, 1]
 
 
+def test_a_file_without_rows_is_loaded_and_stops_nothing(spark, land, load):
+    land("2024-01")
+    land("2024-02", 2.0)
+    assert rows_of(load().by_month(spark))[:2] == [("2024-01", "loaded", 0, 0), ("2024-02", "loaded", 1, 0)]
+
+
 def test_a_value_that_does_not_convert_rejects_only_its_row(spark, tmp_path, warehouse, load):
     totals = [{"total_amount": text} for text in ("1.5", "n/a", "", None)]
     write_records(tmp_path / "trips_2024-01.parquet", totals, "total_amount string")

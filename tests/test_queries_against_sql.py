@@ -88,6 +88,7 @@ SQL_OF = {
     quality.shared_receipt_numbers: quality_sql.SHARED_RECEIPT_NUMBERS,
     quality.odometer_jumps: quality_sql.ODOMETER_JUMPS,
     quality.graded_source_checks: quality_sql.GRADED_SOURCE_CHECKS,
+    quality.stored_source_failures: quality_sql.STORED_SOURCE_FAILURES,
     reports.restated_days: reports_sql.RESTATED_DAYS,
     reports.late_arrivals: reports_sql.LATE_ARRIVALS,
     reports.column_profile: reports_sql.COLUMN_PROFILE,

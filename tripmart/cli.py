@@ -16,6 +16,7 @@ from tripmart.plans import build
 from tripmart.plans.assertions import POLICIES, TRIP_ASSERTIONS
 from tripmart.plans.incremental import DAILY_TABLE, IncrementalFact
 from tripmart.plans.rejects import publish_rejected
+from tripmart.quality.review import store_failures
 from tripmart.quality.suite import Assertion, parse_assertions, run_suite
 from tripmart.session import start_session
 from tripmart.sources.datasets import RAW_SCHEMA
@@ -65,8 +66,12 @@ def test(spark: SparkSession, arguments: Arguments) -> bool:
     warehouse = _warehouse(spark, arguments)
     staged = build.publish_staging(_raw_trips(warehouse, arguments), warehouse.staging)
     stored = {name: layer.table(name).read() for layer in warehouse.layers for name in layer.stored_tables()}
-    report = run_suite(stored | {build.STAGING_MODEL: staged}, _assertions(arguments))
+    models = stored | {build.STAGING_MODEL: staged}
+    report = run_suite(models, _assertions(arguments))
     _show(report.to_frame(spark))
+    if arguments.store_failures:
+        for name in store_failures(report, models, warehouse.staging):
+            print(f"evidence is in {warehouse.staging.qualified(name)}")
     return report.has_errors
 
 
@@ -186,7 +191,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("load", load, store, files)
     add("refresh", refresh, store, source)
-    add("test", test, store, source, checks)
+    testing = add("test", test, store, source, checks)
+    testing.add_argument("--store-failures", action="store_true", help="keep the evidence in the staging layer")
     add("build", tested_build, store, source, checks)
     add("run", run, store, files, checks)
     add("rejects", rejects, store, source)

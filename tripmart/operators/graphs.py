@@ -15,14 +15,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every vertex merges into the
     neighbour with the least hash, under a new hash each time. The graph shrinks by a constant share
-    per step, so the number of steps grows with the logarithm of a chain's length. Both sides of
-    every join are stored tables, which lets Spark split the edges of a huge hub over many tasks.
+    per step, so the number of steps grows with the logarithm of a chain's length. The first step goes
+    by the numbers themselves, which at once settles a group whose members all point to its least.
+    Both sides of every join are stored tables, so Spark can split a huge hub's edges over many tasks.
     """
     merges = []
     edges, remaining = _stored_edges(edges)
     while remaining or not merges:
         offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), "a", "b")
-        draw = {end: F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
+        draw = {end: F.xxhash64(end, F.lit(len(merges))) if merges else F.col(end) for end in "ab"}
         favourite = F.when(draw["a"] < draw["b"], F.col("a")).otherwise(F.col("b"))
         chosen = offers.groupBy("vertex").agg(F.min_by(favourite, F.least(*draw.values())).alias("component"))
         merges.append(materialize(chosen, "merges"))

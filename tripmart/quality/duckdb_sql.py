@@ -158,3 +158,17 @@ def _faulty_ranges(low: str, high: str, per_cab: bool, length: str, gap: str) ->
 OVERLAPPING_SHIFTS = _faulty_ranges("started_at", "ended_at", per_cab=True, length="<", gap="<=")
 SHARED_RECEIPT_NUMBERS = _faulty_ranges("receipt_from", "receipt_to", per_cab=False, length="<=", gap="<")
 ODOMETER_JUMPS = _faulty_ranges("odometer_start", "odometer_end", per_cab=True, length="<=", gap="=")
+
+# The evidence has one row per unknown zone and per compared month; elsewhere its rows are the failures.
+STORED_SOURCE_FAILURES = f"""
+SELECT 'failed_' || check_name AS table_name,
+    CASE check_name
+        WHEN 'known_zones' THEN (
+            SELECT count(DISTINCT dolocationid) FROM raw_trips WHERE dolocationid NOT IN (SELECT location_id FROM zones)
+        )
+        WHEN 'reissue_counts' THEN (
+            SELECT count(DISTINCT source_month) FROM (FROM raw_trips UNION ALL FROM reissued_trips)
+        )
+        ELSE failures END AS row_count
+FROM ({GRADED_SOURCE_CHECKS}) WHERE failures > 0
+"""

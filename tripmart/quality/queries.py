@@ -9,35 +9,57 @@ from tripmart.plans.assertions import KNOWN_PAYMENT_TYPES, KNOWN_VENDORS
 from tripmart.plans.queries import clean_trips
 from tripmart.plans.staging import TRIP_ID_FIELDS
 from tripmart.quality import comparisons, groups, keys, rows, sequences
+from tripmart.quality.review import store_failures
 from tripmart.quality.suite import Assertion, run_suite
+from tripmart.session import small_frame
 from tripmart.sources.datasets import CHARGE_COLUMNS, RAW_COLUMNS, read_table
+from tripmart.sources.warehouse import Warehouse
 
 SOURCE_ASSERTIONS = (
     Assertion(
-        "raw_trips", "accepted_range", "tip_amount", {"low": 0},
-        name="card_tips", where="payment_type = 1", error_if="> 1000",
+        model="raw_trips",
+        check="accepted_range",
+        column="tip_amount",
+        arguments={"low": 0},
+        name="card_tips",
+        where="payment_type = 1",
+        error_if="> 1000",
     ),
     Assertion(
-        "raw_trips", "relationships", "dolocationid", {"other": "zones", "other_column": "location_id"},
-        name="known_zones", severity="warn",
+        model="raw_trips",
+        check="relationships",
+        column="dolocationid",
+        arguments={"other": "zones", "other_column": "location_id"},
+        name="known_zones",
+        severity="warn",
     ),
     Assertion("cab_shifts", "not_null", "ended_at", name="open_shifts", warn_if="> 500", error_if="> 5000"),
     Assertion("cab_shifts", "unique", "shift_id", name="shift_ids"),
     Assertion("ride_requests", "unique", "request_id", name="request_ids"),
     Assertion(
-        "raw_trips", "equal_rowcount", arguments={"other": "reissued_trips", "group_by": ["source_month"]},
-        name="reissue_counts", error_if="> 10",
+        model="raw_trips",
+        check="equal_rowcount",
+        arguments={"other": "reissued_trips", "group_by": ["source_month"]},
+        name="reissue_counts",
+        error_if="> 10",
     ),
 )
 
 
 def graded_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the assertions on the input tables, each with its own filter, severity and thresholds."""
-    names = ("raw_trips", "reissued_trips", "zones", "ride_requests", "cab_shifts")
-    report = run_suite({name: read_table(spark, data_dir, name) for name in names}, SOURCE_ASSERTIONS)
+    report = run_suite(_source_tables(spark, data_dir), SOURCE_ASSERTIONS)
     return report.to_frame(spark).select("check_name", "failures", "status")
 
 
+def stored_source_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the evidence of the input tables' failed assertions for review, and count each table's rows."""
+    tables = _source_tables(spark, data_dir)
+    stored = store_failures(run_suite(tables, SOURCE_ASSERTIONS), tables, Warehouse.scratch(spark).staging)
+    sizes = [(name, evidence.count()) for name, evidence in stored.items()]
+    return small_frame(spark, sizes, "table_name string, row_count bigint")
+
+
 def shared_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids that several clean trips have."""
     return keys.unique(clean_trips(spark, data_dir), "trip_id")
@@ -176,6 +198,11 @@ def odometer_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    names = ("raw_trips", "reissued_trips", "zones", "ride_requests", "cab_shifts")
+    return {name: read_table(spark, data_dir, name) for name in names}
+
+
 def _editions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw records of the months that were reissued, and the reissued records."""
     reissued = read_table(spark, data_dir, "reissued_trips")

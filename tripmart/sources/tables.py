@@ -7,7 +7,8 @@ commit file, written last, lists the folders that make up the table::
     <table>/data/write_id=<id>/[<partition column>=<value>/]part-*.parquet
     <table>/commits/<number>.json
 
-A job that stops before its commit has changed nothing. A table has one writer at a time.
+A job that stops before its commit has changed nothing. A table has one writer at a time, and its
+commit files must all be kept.
 """
 
 import json

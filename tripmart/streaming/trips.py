@@ -11,7 +11,7 @@ from tripmart.plans.staging import FAULTS
 from tripmart.quality.keys import is_unaccepted
 from tripmart.sources.datasets import RAW_SCHEMA
 from tripmart.sources.warehouse import Layer
-from tripmart.streaming.feeds import Feed
+from tripmart.streaming.feeds import Feed, state_partitions
 
 VIOLATIONS_TABLE = "rule_violations"
 
@@ -62,11 +62,15 @@ def rule_violations(raw: DataFrame) -> DataFrame:
 
 
 def monitor_quality(feed: Feed, layer: Layer, name: str = VIOLATIONS_TABLE) -> StreamingQuery:
-    """Keep `rule_violations` current in a stored table. The stream's state is one row per month."""
+    """Keep `rule_violations` current in a stored table.
+
+    Every task sends on one row of counts per month, and the state is no larger, so one store holds it.
+    """
 
     def publish(counts: DataFrame, _: int) -> None:
-        layer.publish(name, counts.repartition(1))
+        layer.publish(name, counts)
 
     counts = rule_violations(feed.read(layer.spark, RAW_SCHEMA))
     layer.table(name).create_if_missing(counts.schema)
-    return feed.start(counts.writeStream.outputMode("complete").foreachBatch(publish))
+    with state_partitions(layer.spark, 1):
+        return feed.start(counts.writeStream.outputMode("complete").foreachBatch(publish))
