@@ -68,6 +68,15 @@ def test_an_empty_raw_table_gives_empty_marts_that_pass(spark, warehouse, raw_tr
     assert rows_of(report.to_frame(spark)) == [(model, "pass", 0, 0) for model in build.MODELS]
 
 
+def test_clocks_at_either_end_of_time_stop_no_build(warehouse, raw_trips):
+    pickups = [-(2**63), 2**63 - 2]
+    name = raw_trips([record(tpep_pickup_datetime=time, tpep_dropoff_datetime=time + 1) for time in pickups])
+    report = build.build(name, warehouse)
+    failed = [outcome.assertion for outcome in report.checks.outcomes if outcome.failures]
+    assert failed == [Assertion("daily_summary", "not_null", "trip_date")]
+    assert values_of(stored(warehouse, "daily_summary"), "total_trips") == [1, 1]
+
+
 def test_an_error_on_staging_holds_back_the_marts_but_a_warning_does_not(spark, warehouse, raw_trips):
     name = raw_trips([*TRIPS, record(vendorid=6)])
     strict = build.build(name, warehouse)

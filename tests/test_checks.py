@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, values_of
+from tripmart.functions.times import from_epoch_micros
 from tripmart.quality import comparisons, groups, keys, rows, sequences
 
 
@@ -162,6 +163,11 @@ def test_sequential_values_in_units_of_time(frame):
     assert values_of(sequences.sequential_values(months, "day", unit="month"), "day") == [date(2024, 4, 1)]
 
 
+def test_the_earliest_possible_day_is_a_break_and_no_error(frame):
+    days = frame("micros bigint", -(2**63), 0).select(from_epoch_micros("micros").cast("date").alias("day"))
+    assert values_of(sequences.sequential_values(days, "day", unit="day"), "day") == [date(1970, 1, 1)]
+
+
 @pytest.mark.parametrize(
     ("gaps", "zero_length_allowed", "failing"),
     [("allowed", True, [5]), ("allowed", False, [5, 9]), ("not_allowed", True, [2, 5]), ("required", True, [0, 5, 7])],

@@ -4,23 +4,26 @@ A command prints its report and ends with status 1 if a file could not be read o
 """
 
 import argparse
-import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.functions.times import GRAINS
 from tripmart.plans import build
 from tripmart.plans.assertions import POLICIES, TRIP_ASSERTIONS
-from tripmart.plans.incremental import DAILY_TABLE, IncrementalFact
+from tripmart.plans.incremental import DAILY_TABLE, IncrementalFact, update_daily_summary
 from tripmart.plans.rejects import publish_rejected
 from tripmart.quality.review import store_failures
 from tripmart.quality.suite import Assertion, parse_assertions, run_suite
 from tripmart.session import start_session
 from tripmart.sources.datasets import RAW_SCHEMA
 from tripmart.sources.loading import FIRST_MONTH, RAW_TRIPS, load_months, raw_table
+from tripmart.sources.quarantine import quarantine_month
 from tripmart.sources.seeds import load_seed
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.demand import maintain_zone_demand
@@ -29,6 +32,16 @@ from tripmart.streaming.trips import ingest_raw, maintain_trips, monitor_quality
 
 Arguments = argparse.Namespace
 
+# The ready-made queries: every function of (spark, data_dir) in a package's `queries` module.
+QUERIES = {
+    f"{package}.{name}": function
+    for package in ("sources", "plans", "operators", "functions", "quality", "reports", "learning")
+    for name, function in inspect.getmembers(import_module(f"tripmart.{package}.queries"), inspect.isfunction)
+    if function.__module__ == f"tripmart.{package}.queries"
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
@@ -47,6 +60,12 @@ def load(spark: SparkSession, arguments: Arguments) -> bool:
     return report.has_errors
 
 
+def quarantine(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the rows of a month's files that the load rejects, and show the values to blame."""
+    blame = quarantine_month(arguments.landing, arguments.month, _warehouse(spark, arguments).raw)
+    _show(blame.orderBy(F.desc("n_rows")))
+
+
 def seed(spark: SparkSession, arguments: Arguments) -> None:
     """Load a static CSV file into a table of the raw layer."""
     layer = _warehouse(spark, arguments).raw
@@ -101,9 +120,10 @@ def rejects(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def merge(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge one batch of raw records into the incrementally kept fact table."""
+    """Merge one batch of raw records into the live fact table, and correct the live daily table."""
     fact = IncrementalFact(_warehouse(spark, arguments).final, grain=arguments.grain)
     periods = fact.merge(spark.read.schema(RAW_SCHEMA).parquet(*arguments.batch))
+    update_daily_summary(fact, periods)
     print(f"{fact.layer.qualified(fact.name)}: merged records of {len(periods)} periods")
 
 
@@ -122,8 +142,7 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query, such as reports.top_routes, on a folder of input tables."""
-    package, _, name = arguments.name.partition(".")
-    rows = getattr(importlib.import_module(f"tripmart.{package}.queries"), name)(spark, arguments.data)
+    rows = QUERIES[arguments.name](spark, arguments.data)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -198,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     add("rejects", rejects, store, source)
     add("merge", merge, store, periods).add_argument("batch", nargs="+", help="Parquet files of raw records")
 
+    quarantining = add("quarantine", quarantine, store)
+    quarantining.add_argument("month", help="YYYY-MM")
+    quarantining.add_argument("--landing", required=True, help="folder of the monthly files")
+
     seeding = add("seed", seed, store)
     seeding.add_argument("name")
     seeding.add_argument("csv")
@@ -211,7 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", help="such as '5 minutes'; default: work off the backlog and end")
 
     querying = add("query", query)
-    querying.add_argument("name", help="<package>.<function in its queries module>")
+    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(f"{name}: {it.__doc__.splitlines()[0]}" for name, it in QUERIES.items())
     querying.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     querying.add_argument("--output", help="new Parquet folder for the result; default: print its first rows")
 

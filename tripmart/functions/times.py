@@ -32,8 +32,8 @@ def to_epoch_micros(moment: Column | str) -> Column:
 
 
 def midnight(moment: Column | str) -> Column:
-    """The start of the day, still zoneless."""
-    return as_column(moment).cast("date").cast("timestamp_ntz")
+    """The start of the day, still zoneless. It is null on the earliest day, whose start no timestamp holds."""
+    return as_column(moment).cast("date").try_cast("timestamp_ntz")
 
 
 def period_start(moment: Column | str, grain: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from tripmart.functions.times import add_units
+from tripmart.functions.times import add_units, midnight
 from tripmart.identifiers import as_column, named, slug
 from tripmart.operators.neighbours import NEXT, with_next_row
 
@@ -36,7 +36,7 @@ def sequential_values(
     if unit is None:
         expected = F.try_add(previous, F.lit(step))
     elif isinstance(values.schema[-1].dataType, DateType):
-        value, expected = value.cast("timestamp_ntz"), add_units(previous.cast("timestamp_ntz"), unit, step)
+        value, expected = midnight(value), add_units(midnight(previous), unit, step)
     else:
         expected = add_units(previous, unit, step)
     is_break = previous.isNotNull() & ~value.eqNullSafe(expected)

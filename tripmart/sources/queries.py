@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.sources.conforming import conform, refused_values, rejected_rows
+from tripmart.sources.conforming import conform
 from tripmart.sources.datasets import RAW_SCHEMA, read_table, table_path
 from tripmart.sources.loading import RAW_TRIPS
+from tripmart.sources.quarantine import quarantine_rows
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -26,5 +27,5 @@ def conformed_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the text rows that a load would reject, and count the values to blame by file and column."""
-    rejected = rejected_rows(read_table(spark, data_dir, "landing_text"))
-    return refused_values(Warehouse.scratch(spark).raw.publish("quarantined_rows", rejected))
+    rows = read_table(spark, data_dir, "landing_text")
+    return quarantine_rows(rows, Warehouse.scratch(spark).raw, "quarantined_rows")
