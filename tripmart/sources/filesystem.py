@@ -48,12 +48,12 @@ class Storage:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

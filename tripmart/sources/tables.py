@@ -144,7 +144,7 @@ class ParquetTable:
             pieces=[piece for piece in before.pieces if piece not in removed] + list(added),
             notes=before.notes | (notes or {}),
         )
-        self.storage.create_text(self._commit_path(after.number), json.dumps(asdict(after)))
+        self.storage.create(self._commit_path(after.number), json.dumps(asdict(after)).encode())
         self._seen = after
 
     def unused_folders(self) -> list[str]:
