@@ -1,0 +1,33 @@
+"""Running totals over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripmart.scratch import materialize
+from tripmart.session import shuffle_partitions
+
+
+def total_before(
+    rows: DataFrame, amount: Column, name: str, order_by: Sequence[Column], group_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the column `name`: the sum of `amount` over the earlier rows of the same group, from 0.
+
+    No group passes through one task. The sorted table is cut into even slices, which are summed on
+    their own and stored; a second window, over one row per slice and group, gives each its offset.
+    Null is a group like any other, and rows that tie in the order follow each other in any order.
+    """
+    slices = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group_by, *order_by)
+    sliced = materialize(slices.withColumns({"_slice": F.spark_partition_id(), "_amount": amount}), "slices")
+    parts = sliced.withColumn("_part", F.struct("_slice", *group_by))
+    totals = parts.groupBy("_part").agg(F.sum("_amount").alias("_amount"))
+    across = Window.partitionBy(F.col("_part").withField("_slice", F.lit(0))).orderBy("_part._slice")
+    offsets = totals.select("_part", _sum_before(across).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order_by)
+    summed = parts.join(offsets, "_part").withColumn(name, F.col("_offset") + _sum_before(within))
+    return summed.drop("_slice", "_part", "_amount", "_offset")
+
+
+def _sum_before(window: Window) -> Column:
+    return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_amount")
