@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_of
 from tripmart.scratch import materialize, scratch_folder
 from tripmart.session import concurrently
-from tripmart.sources import merging
+from tripmart.sources import merging, tables
 from tripmart.sources.merging import merge_rows
 from tripmart.sources.tables import ParquetTable
 from tripmart.sources.warehouse import Warehouse
@@ -106,7 +106,7 @@ def merge(spark, frame, tmp_path):
 
 @pytest.mark.parametrize("most_broadcast", [0, 100])
 def test_merging_keeps_the_better_row_and_rewrites_only_where_it_must(merge, monkeypatch, most_broadcast):
-    monkeypatch.setattr(merging, "MAX_BROADCAST_KEYS", most_broadcast)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", most_broadcast)
     merge((1, 5, "old", MONDAY), (2, 5, "old", MONDAY), (3, 5, "old", TUESDAY), (4, 5, "old", TUESDAY))
     (tuesday,) = merge.table.pieces([str(TUESDAY)])
 
@@ -123,6 +123,38 @@ def test_a_merge_that_is_stopped_changes_nothing(merge):
     assert rows_of(merge.table.read()) == [(1, 5, "old", MONDAY)]
 
 
+def test_outdated_rows_are_hidden_at_first_and_compacted_away_later(merge):
+    merge(*((key, 0, "old", MONDAY) for key in range(10)))
+    for rank in (1, 2, 3):
+        merge((0, rank, "new", MONDAY))
+    assert [piece.rows for piece in merge.table.pieces()] == [10, 1, 1, 1]
+    merging.compact(merge.table, max_pieces=4)
+    assert [piece.rows for piece in merge.table.pieces()] == [10, 3]
+    assert_same_rows(merge.table.read().select("key", "rank"), enumerate([3] + [0] * 9))
+    merge((1, 1, "new", MONDAY))
+    assert [(piece.rows, piece.revised) for piece in merge.table.pieces()] == [(10, 0)]
+    assert_same_rows(merge.table.read().select("key", "rank"), enumerate([3, 1] + [0] * 8))
+
+
+def test_sql_readers_see_the_old_rows_or_the_new_after_every_statement(spark, frame, warehouse, monkeypatch):
+    layer, schema = warehouse.final, "key int, rank int, day date"
+    table, run = layer.table("t", "day"), spark.sql
+    table.create_if_missing(frame(schema).schema)
+    name, state = layer.register("t"), {}
+
+    def run_and_read(statement):
+        result = run(statement)
+        seen.append(sorted(rows_of(spark.table(name).select("key", "rank"))))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    for batch in (dict.fromkeys(range(8), 0), {0: 1}, {0: 2, 2: 2}, {1: 3, 3: 3, 8: 3}):
+        merge_rows(table, frame(schema, *((*it, [MONDAY, TUESDAY][it[0] % 2]) for it in batch.items())), ["key"], F.col("rank"))
+        seen, before, state = [], sorted(state.items()), state | batch
+        layer.register("t")
+        assert seen[-1] == sorted(state.items()) and all(rows in (before, seen[-1]) for rows in seen)
+
+
 def test_compaction_gathers_a_fragmented_partition(merge):
     merge((0, 0, "", FRIDAY))
     for key in (1, 2, 3):

@@ -34,7 +34,7 @@ def deliver(tmp_path):
 def test_ingest_appends_every_row_once_across_restarts(spark, tmp_path, feed, deliver):
     table, arrived = str(tmp_path / "raw"), []
     blank = dict.fromkeys(record()) | {"source_month": "007"}
-    for files in ([], [[record(), record()], [blank]], [[record(source_month="2023-01")]], []):
+    for files in ([], [[record(), record()], [blank]], [[record(source_month="2023-01"), record(source_month="")]], []):
         for records in files:
             deliver(*records)
             arrived += records
@@ -78,6 +78,14 @@ def test_violation_counts_run_on_through_a_stop(warehouse, feed, deliver):
     assert_same_rows(run(), [("2024-01", 4, 1, 1, 1, 1, 1, 1), ("2023-12", 1, 0, 0, 0, 0, 0, 0)])
 
 
+def test_the_monitor_never_changes_the_session_of_its_caller(spark, warehouse, feed, deliver, monkeypatch):
+    deliver(record())
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"set {setting}"))
+    query = monitor_quality(feed, warehouse.final)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 1
+
+
 def counted_by_hand(requests):
     windows, unserved = Counter(), Counter()
     for request in {request["request_id"]: request for request in requests}.values():

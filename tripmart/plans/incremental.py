@@ -7,7 +7,7 @@ finds its twin; nothing is cut off by a watermark.
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import from_epoch_micros, period_start
@@ -24,7 +24,7 @@ from tripmart.plans.staging import (
 )
 from tripmart.session import small_frame
 from tripmart.sources.datasets import RAW_SCHEMA
-from tripmart.sources.merging import laid_out, merge_rows
+from tripmart.sources.merging import merge_rows, partition_sizes
 from tripmart.sources.warehouse import Layer
 
 FACT_TABLE, DAILY_TABLE = "fact_trips_live", "daily_summary_live"
@@ -37,7 +37,7 @@ class IncrementalFact:
     A trip whose best copy is invalid stays in storage, marked as withdrawn, so that a worse but valid
     copy cannot bring it back. `read` and the catalog's `name` leave such rows out.
 
-    `grain` sets the period of a new table: a finer one means less to rewrite for a late copy, but
+    `grain` sets the period of a new table: a finer one means less to search for a late copy, but
     more files.
     """
 
@@ -57,11 +57,12 @@ class IncrementalFact:
     def merge(self, batch: DataFrame) -> set[str]:
         """Merge raw records in one commit, and return the periods that they could have changed.
 
-        New trips are appended. A better copy replaces or withdraws the stored trip, and any other
-        changes nothing, so a batch can be merged again after a stop.
+        Only new trips and better copies, which replace or withdraw the stored trip, are written. So a
+        batch can be merged again after a stop.
         """
         key = [STAGED_NAME[name] for name in DUPLICATE_KEY]
-        periods = merge_rows(self.table, self._candidates(batch), key, copy_rank(staged_names=True))
+        sizes = partition_sizes(batch.where(HAS_VALID_KEY), self._period())
+        periods = merge_rows(self.table, self._candidates(batch), key, copy_rank(staged_names=True), sizes)
         self.register()
         return periods
 
@@ -71,23 +72,32 @@ class IncrementalFact:
         stored = self.layer.register(self._stored_name)
         self.layer.publish_view(self.name, f"SELECT {columns} FROM {stored} WHERE NOT {WITHDRAWN}")
 
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's best copy of each trip that could ever be clean, as a stored row.
+    def _period(self) -> Column:
+        return period_start(from_epoch_micros("tpep_pickup_datetime"), self.grain)
 
-        Records are shuffled while they are still narrow; the fact columns are derived last.
-        """
-        period = period_start(from_epoch_micros("tpep_pickup_datetime"), self.grain)
-        records = laid_out(best_copies(batch.where(HAS_VALID_KEY)).withColumn(PERIOD, period), PERIOD)
+    def _candidates(self, batch: DataFrame) -> DataFrame:
+        """The batch's best copy of each trip that could ever be clean, as a stored row."""
+        records = best_copies(batch.where(HAS_VALID_KEY)).withColumn(PERIOD, self._period())
         staged = staged_columns(records, STAGED_COLUMNS | {WITHDRAWN: f"NOT ({IS_VALID})", PERIOD: PERIOD})
         return fact_trips(staged, WITHDRAWN, PERIOD)
 
 
-def update_daily_summary(fact: IncrementalFact, periods: Collection[str], name: str = DAILY_TABLE) -> None:
-    """Recompute the days of `periods` from the stored trips. A day left without trips disappears."""
-    table = fact.layer.table(name)
-    if table.exists():
-        untouched = table.read().where(~period_start("trip_date", fact.grain).cast("string").isin(list(periods)))
-        days = untouched.union(daily_summary(fact.read(periods)))
-    else:
+def update_daily_summary(fact: IncrementalFact, name: str = DAILY_TABLE) -> None:
+    """Recompute the days whose trips changed since the last call. A day left without trips disappears.
+
+    The daily table remembers the fact commit that it reflects, so it catches up after a stop.
+    """
+    table, number = fact.layer.table(name), fact.table.latest().number
+    reflected = table.latest().notes.get("fact_commit")
+    if reflected is None:
         days = daily_summary(fact.read())
-    fact.layer.publish(name, days.hint("rebalance"))
+    elif changes := fact.table.pieces_since(reflected):
+        day = F.unix_date(F.col("pickup_datetime").cast("date"))
+        changed = [row[0] for row in fact.table.revisions(changes).select(day).distinct().collect()]
+        trips = fact.read({piece.partition for piece in changes}).where(day.isin(changed))
+        days = table.read().where(~F.unix_date(F.col("trip_date").cast("date")).isin(changed))
+        days = days.union(daily_summary(trips))
+    else:
+        fact.layer.register(name)
+        return
+    fact.layer.publish(name, days.hint("rebalance"), notes={"fact_commit": number})

@@ -1,19 +1,23 @@
-"""Merging a batch into a partitioned table that holds one row per key."""
+"""Merging a batch into a partitioned table that holds one row per key.
 
-from collections import Counter
-from collections.abc import Sequence
+A merge writes only the rows that win. A row that beats a stored one gets the next revision number
+and the loser stays where it is, hidden from readers, until its partition is compacted.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.unions import stack
-from tripmart.sources.tables import WRITE_ID, ParquetTable, Piece
+from tripmart.identifiers import named
+from tripmart.sources.tables import REVISION, ParquetTable, Piece, are_few, prefixed, same_values
 
-# A partition is compacted once this many batches have each added their own files to it.
+# A partition's small pieces are gathered once this many batches have each added their own files to it.
 MAX_PIECES_PER_PARTITION = 16
 
-# Up to this many keys of rows to remove are broadcast, which is some 30 MB. More are shuffled.
-MAX_BROADCAST_KEYS = 250_000
+# A partition is rewritten once this share of its stored rows is outdated.
+MAX_OUTDATED_SHARE = 0.25
 
 
 def laid_out(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -21,70 +25,72 @@ def laid_out(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by)
 
 
-def merge_rows(table: ParquetTable, rows: DataFrame, key: Sequence[str], rank: Column | None = None) -> set[str]:
-    """Add the rows whose key is new, or whose `rank` beats the stored row's, and return their partitions.
+def partition_sizes(rows: DataFrame, partition: Column) -> dict[str, int]:
+    """The number of rows for each value of `partition`, as text."""
+    return dict(rows.groupBy(partition.cast("string")).count().collect())
+
+
+def merge_rows(
+    table: ParquetTable,
+    rows: DataFrame,
+    key: Sequence[str],
+    rank: Column | None = None,
+    sizes: Mapping[str, int] | None = None,
+    notes: dict | None = None,
+) -> set[str]:
+    """Add the rows whose key is new, or whose `rank` beats the stored row's, and return the batch's partitions.
 
-    `rows` must hold each key once, without nulls, and a key must always fall in the same partition.
-    They are written as they are, and only the partitions that they share with the table are searched
-    for equal keys. A piece is rewritten only if it holds the loser of such a pair. Ties go to the
-    stored row, so merging a batch again changes nothing.
+    `rows` must hold each key once, and a key must always fall in the same partition. Ties go to the stored
+    row, so merging a batch again writes nothing. Only the batch's partitions are searched; pass their
+    `partition_sizes`, or upper bounds, if there is a cheaper way to them. `notes` are committed with the rows.
     """
-    offered = table.write(rows)
-    partitions = {piece.partition for piece in offered}
-    if stored := table.pieces(partitions):
-        losers = _losers(table, stored, offered, key, F.lit(0) if rank is None else rank).persist()
-        try:
-            _commit_without(losers, table, stored, offered)
-        finally:
-            losers.unpersist()
+    key = [*key, table.partition_by]
+    sizes = partition_sizes(rows, named(table.partition_by)) if sizes is None else sizes
+    if stored := table.pieces(sizes):
+        rank = F.lit(0) if rank is None else rank
+        rivals = table.current_rows(stored)
+        rivals = rivals.select(*prefixed(key, "_other_"), rank.alias("_rank"), F.col(REVISION).alias("_was"))
+        if are_few(sum(sizes.values())):
+            # A small batch picks its rivals out at the scan, so the stored rows are not shuffled.
+            rivals = rivals.join(F.broadcast(rows.select(*map(named, key))), same_values(key, "_other_"), "semi")
+        met = rows.join(rivals, same_values(key, "_other_"), "left")
+        winners = met.where(F.col("_was").isNull() | (rank > F.col("_rank")))
+        rows = winners.select(*map(named, rows.columns), (F.col("_was") + 1).alias(REVISION))
+
+    added = _written(table, rows) if sizes else []
+    if added or notes:
+        table.commit(added, key=key, notes=notes)
         compact(table)
-    elif offered:
-        table.commit(offered)
-    return partitions
+    return set(sizes)
 
 
 def compact(table: ParquetTable, max_pieces: int = MAX_PIECES_PER_PARTITION) -> None:
-    """Rewrite each partition that has grown to `max_pieces` pieces as one."""
-    counts = Counter(piece.partition for piece in table.pieces())
-    if fragmented := {partition for partition, pieces in counts.items() if pieces >= max_pieces}:
-        table.replace(laid_out(table.read(fragmented), table.partition_by), fragmented)
-
-
-def _losers(
-    table: ParquetTable, stored: list[Piece], offered: list[Piece], key: Sequence[str], rank: Column
-) -> DataFrame:
-    """The key, partition and write of the worse row in each pair. Keys are unique, so no pair is hot."""
-    place = [*key, table.partition_by]
-    shared = {piece.partition for piece in stored}
-
-    def entrants(pieces: list[Piece], side: str) -> DataFrame:
-        rows = table.read_pieces([piece for piece in pieces if piece.partition in shared])
-        return rows.select(*place, F.col(WRITE_ID).alias(f"{side}_write"), rank.alias(f"{side}_rank"))
-
-    pairs = entrants(stored, "old").join(entrants(offered, "new"), place)
-    return pairs.select(*place, F.expr("IF(new_rank > old_rank, old_write, new_write)").alias(WRITE_ID))
-
-
-def _commit_without(losers: DataFrame, table: ParquetTable, stored: list[Piece], offered: list[Piece]) -> None:
-    """Commit the offered pieces, after rewriting those, stored or offered, that hold losers."""
-    counted = losers.groupBy(WRITE_ID, F.col(table.partition_by).cast("string")).count()
-    losses = {(write_id, partition): count for write_id, partition, count in counted.collect()}
-
-    # The sides are cleaned apart, since a resent batch loses many rows while the table loses few.
-    outdated, survivors = set(), []
-    for side in (stored, offered):
-        if spoiled := [piece for piece in side if (piece.write_id, piece.partition) in losses]:
-            outdated.update(spoiled)
-            count = sum(losses[piece.write_id, piece.partition] for piece in spoiled)
-            survivors.append(_survivors(table, spoiled, losers, count))
-
-    rewritten = table.write(stack(survivors)) if survivors else []
-    table.commit([piece for piece in offered if piece not in outdated] + rewritten, outdated)
-
-
-def _survivors(table: ParquetTable, pieces: list[Piece], losers: DataFrame, loser_count: int) -> DataFrame:
-    own = losers.where(F.col(WRITE_ID).isin([piece.write_id for piece in pieces]))
-    is_small = loser_count <= MAX_BROADCAST_KEYS
-    rows = table.read_pieces(pieces).join(F.broadcast(own) if is_small else own, own.columns, "left_anti")
-    rows = rows.select(*table.schema().names)
-    return rows if is_small else laid_out(rows, table.partition_by)
+    """Rewrite partitions with many outdated rows, and gather the smaller pieces of fragmented ones."""
+    partitions = defaultdict(list)
+    for piece in table.pieces():
+        partitions[piece.partition].append(piece)
+    outdated, scattered = [], []
+    for pieces in partitions.values():
+        size = sum(piece.rows for piece in pieces)
+        if sum(piece.revised for piece in pieces) > MAX_OUTDATED_SHARE * size:
+            outdated += pieces
+        elif len(pieces) >= max_pieces:
+            scattered += [piece for piece in pieces if 2 * piece.rows <= size]
+
+    added = []
+    if outdated:
+        added += _written(table, table.current_rows(outdated).drop(REVISION))
+    if scattered:
+        added += _written(table, table.revisions(scattered))
+    if added:
+        table.commit(added, outdated + scattered)
+
+
+def _written(table: ParquetTable, rows: DataFrame) -> list[Piece]:
+    """Write rows, and note in each piece how many it holds and how many of those revise an earlier row."""
+    pieces = table.write(laid_out(rows, table.partition_by))
+    if not pieces:
+        return []
+    counts = table.revisions(pieces).groupBy(named(table.partition_by).cast("string"))
+    found = {row[0]: row[1:] for row in counts.agg(F.count("*"), F.count_if(F.col(REVISION) > 0)).collect()}
+    return [piece._replace(rows=found[piece.partition][0], revised=found[piece.partition][1]) for piece in pieces]

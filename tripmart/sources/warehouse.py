@@ -4,7 +4,8 @@ Storage is the record. The catalog only points at it, through external tables, a
 with `Warehouse.attach` in a session that has no lasting metastore.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from tripmart.identifiers import quoted, string_literal
 from tripmart.scratch import scratch_folder
 from tripmart.sources.filesystem import Storage
-from tripmart.sources.tables import WRITE_ID, ParquetTable
+from tripmart.sources.tables import REVISION, WRITE_ID, Commit, ParquetTable, are_few
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,10 @@ class Layer:
     def table(self, name: str, partition_by: str | None = None) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{name}", partition_by)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Replace a table in full and return its stored rows. If the write fails, the old rows stay."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(rows, notes=notes)
         self.register(name)
         return table.read()
 
@@ -53,19 +54,17 @@ class Layer:
     def register(self, name: str) -> str:
         """Bring the catalog in line with the table's latest commit, and return the table's full name.
 
-        A table that grows by appends shows SQL users an extra column, the id of each row's write.
+        Readers of that name see one commit or the next, never a mixture. A table of one piece is an
+        external table that is moved. Any other is a view, with the id of each row's write as an extra column.
         """
         table = self.table(name)
         commit = table.latest()
-        schema = table.schema()
         if commit.partition_by is None and len(commit.pieces) == 1:
-            self._point(name, schema, f"{table.data_path}/{commit.pieces[0].folder}")
+            if self._kind(name) == "VIEW" and self._kind(f"{name}_files"):
+                self.spark.sql(f"DROP VIEW {self.qualified(name)}")
+            self._point(name, table.schema(), f"{table.data_path}/{commit.pieces[0].folder}")
         else:
-            keys = [WRITE_ID, commit.partition_by] if commit.partition_by else [WRITE_ID]
-            schema.add(WRITE_ID, "string")
-            fields = [column for column in schema if column.name not in keys] + [schema[key] for key in keys]
-            self._point(name, StructType(fields), table.data_path, keys)
-            self._list_partitions(name, table, keys)
+            self._switch_view(name, table, commit)
         return self.qualified(name)
 
     def stored_tables(self) -> list[str]:
@@ -77,40 +76,80 @@ class Layer:
         location = string_literal(Storage(self.spark, self.path).root)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
+    def _kind(self, name: str) -> str | None:
+        catalog, target = self.spark.catalog, self.qualified(name)
+        return catalog.getTable(target).tableType if catalog.tableExists(target) else None
+
     def _point(self, name: str, schema: StructType, location: str, keys: Sequence[str] = ()) -> None:
         """Create an external table at `location`, or move the existing one there."""
         target, place = self.qualified(name), string_literal(location)
         columns = [(column.name, column.dataType.simpleString()) for column in schema]
-        if self.spark.catalog.tableExists(target):
-            if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
+        if kind := self._kind(name):
+            if kind != "EXTERNAL":
                 raise ValueError(f"{target} exists and is not an external table; it is left as it is")
             if self.spark.table(target).dtypes == columns:
                 self.spark.sql(f"ALTER TABLE {target} SET LOCATION {place}")
                 return
             self.spark.sql(f"DROP TABLE {target}")
         self._create_schema()
-        definition = ", ".join(f"{quoted(column)} {kind}" for column, kind in columns)
+        definition = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in columns)
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, keys))})" if keys else ""
         self.spark.sql(f"CREATE TABLE {target} ({definition}) USING parquet {partitioning} LOCATION {place}")
 
-    def _list_partitions(self, name: str, table: ParquetTable, keys: Sequence[str]) -> None:
-        """Make the catalog's partitions those of the latest commit. No file is touched."""
-        target = self.qualified(name)
+    def _switch_view(self, name: str, table: ParquetTable, commit: Commit) -> None:
+        """List the new pieces in `<name>_files`, turn the view to them, and only then unlist the old ones.
+
+        Those of the commit before stay listed, for queries that are under way. No file is touched.
+        """
+        keys = [WRITE_ID, commit.partition_by] if commit.partition_by else [WRITE_ID]
+        schema = table.schema().add(REVISION, "integer").add(WRITE_ID, "string")
+        fields = [column for column in schema if column.name not in keys] + [schema[key] for key in keys]
+        self._point(f"{name}_files", StructType(fields), table.data_path, keys)
+        files = self.qualified(f"{name}_files")
         listed = {
             tuple(unquote(part.partition("=")[2]) for part in row.partition.split("/"))
-            for row in self.spark.sql(f"SHOW PARTITIONS {target}").collect()
+            for row in self.spark.sql(f"SHOW PARTITIONS {files}").collect()
         }
-        wanted = {piece[: len(keys)]: f"{table.data_path}/{piece.folder}" for piece in table.latest().pieces}
+        wanted = {piece[: len(keys)]: f"{table.data_path}/{piece.folder}" for piece in commit.pieces}
 
         def clause(values: tuple) -> str:
             pairs = (f"{quoted(key)} = {string_literal(value)}" for key, value in zip(keys, values))
             return f"PARTITION ({', '.join(pairs)})"
 
-        if stale := listed - wanted.keys():
-            self.spark.sql(f"ALTER TABLE {target} DROP {', '.join(map(clause, stale))}")
         if new := wanted.keys() - listed:
             clauses = (f"{clause(values)} LOCATION {string_literal(wanted[values])}" for values in new)
-            self.spark.sql(f"ALTER TABLE {target} ADD {' '.join(clauses)}")
+            self.spark.sql(f"ALTER TABLE {files} ADD {' '.join(clauses)}")
+        if self._kind(name) == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        shown = [column.name for column in fields if column.name != REVISION]
+        self.publish_view(name, _committed_select(files, shown, commit, listed - wanted.keys()))
+        recent = {piece[: len(keys)] for piece in table.as_of(commit.number - 1).pieces}
+        if stale := listed - wanted.keys() - recent:
+            self.spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(clause, stale))}")
+
+
+def _committed_select(files: str, columns: Sequence[str], commit: Commit, superseded: Iterable[tuple]) -> str:
+    """What `ParquetTable.read` gives, as a query on the table of all listed pieces."""
+
+    def among(column: str, values: Iterable[str]) -> str:
+        listed = ", ".join(map(string_literal, sorted(set(values))))
+        return f"string({quoted(column)}) IN ({listed})" if listed else "false"
+
+    writes, gone = {piece.write_id for piece in commit.pieces}, defaultdict(list)
+    for write_id, *partition in superseded:
+        if write_id in writes:
+            gone[write_id] += partition
+    exceptions = (f"NOT ({among(WRITE_ID, [write])} AND {among(commit.partition_by, gone[write])})" for write in gone)
+    committed = f"SELECT * FROM {files} WHERE {' AND '.join([among(WRITE_ID, writes), *exceptions])}"
+    names = ", ".join(map(quoted, columns))
+    if not (revising := [piece for piece in commit.pieces if piece.revised]):
+        return f"SELECT {names} FROM ({committed})"
+
+    hint = "/*+ BROADCAST(newer) */" if are_few(sum(piece.revised for piece in revising)) else ""
+    newer = f"{committed} AND {among(WRITE_ID, (piece.write_id for piece in revising))} AND {REVISION} > 0"
+    same_key = " AND ".join(f"newer.{quoted(name)} <=> own.{quoted(name)}" for name in commit.key)
+    outdated = f"{same_key} AND newer.{REVISION} > coalesce(own.{REVISION}, 0)"
+    return f"SELECT {hint} {names} FROM ({committed}) own ANTI JOIN ({newer}) newer ON {outdated}"
 
 
 @dataclass(frozen=True)

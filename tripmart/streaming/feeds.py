@@ -1,7 +1,5 @@
 """Reading a folder of arriving files as a stream, and starting a job on it."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +34,11 @@ class Feed:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that is started inside this many state stores, instead of one per shuffle partition."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def session_with_state_stores(spark: SparkSession, count: int) -> SparkSession:
+    """A copy of the session whose streams have this many state stores, instead of one per shuffle partition."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    return session

@@ -6,28 +6,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.plans.assertions import KNOWN_PAYMENT_TYPES, KNOWN_VENDORS
 from tripmart.plans.incremental import IncrementalFact, update_daily_summary
-from tripmart.plans.marts import daily_summary
 from tripmart.plans.staging import FAULTS
 from tripmart.quality.keys import is_unaccepted
 from tripmart.sources.datasets import RAW_SCHEMA
 from tripmart.sources.warehouse import Layer
-from tripmart.streaming.feeds import Feed, state_partitions
+from tripmart.streaming.feeds import Feed, session_with_state_stores
 
 VIOLATIONS_TABLE = "rule_violations"
+MONTH_FOLDER = "month_folder"
 
 
 def ingest_raw(spark: SparkSession, feed: Feed, path: str) -> StreamingQuery:
     """Append the arriving records, unchanged, to the Parquet table at `path`, each exactly once.
 
-    Spark's file sink logs the files of every finished batch, and readers see only those.
+    Spark's file sink logs the files of every finished batch, and readers see only those. Folders are
+    named by a copy of `source_month`, since a folder's name cannot tell an empty month from none.
     """
-    writer = feed.read(spark, RAW_SCHEMA).writeStream.format("parquet").partitionBy("source_month")
-    return feed.start(writer.option("path", path))
+    records = feed.read(spark, RAW_SCHEMA).withColumn(MONTH_FOLDER, F.col("source_month"))
+    return feed.start(records.writeStream.format("parquet").partitionBy(MONTH_FOLDER).option("path", path))
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The table that `ingest_raw` writes."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spark.read.schema(f"{RAW_SCHEMA}, {MONTH_FOLDER} string").parquet(path).drop(MONTH_FOLDER)
 
 
 def maintain_trips(feed: Feed, fact: IncrementalFact, daily_table: str | None = None) -> StreamingQuery:
@@ -38,12 +39,12 @@ def maintain_trips(feed: Feed, fact: IncrementalFact, daily_table: str | None =
     """
 
     def merge(batch: DataFrame, _: int) -> None:
-        periods = fact.merge(batch)
+        fact.merge(batch)
         if daily_table:
-            update_daily_summary(fact, periods, daily_table)
+            update_daily_summary(fact, daily_table)
 
     if daily_table and not fact.layer.table(daily_table).exists():
-        fact.layer.publish(daily_table, daily_summary(fact.read()))
+        update_daily_summary(fact, daily_table)
     return feed.start(feed.read(fact.layer.spark, RAW_SCHEMA).writeStream.foreachBatch(merge))
 
 
@@ -70,7 +71,6 @@ def monitor_quality(feed: Feed, layer: Layer, name: str = VIOLATIONS_TABLE) -> S
     def publish(counts: DataFrame, _: int) -> None:
         layer.publish(name, counts)
 
-    counts = rule_violations(feed.read(layer.spark, RAW_SCHEMA))
+    counts = rule_violations(feed.read(session_with_state_stores(layer.spark, 1), RAW_SCHEMA))
     layer.table(name).create_if_missing(counts.schema)
-    with state_partitions(layer.spark, 1):
-        return feed.start(counts.writeStream.outputMode("complete").foreachBatch(publish))
+    return feed.start(counts.writeStream.outputMode("complete").foreachBatch(publish))
