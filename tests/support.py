@@ -4,19 +4,21 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
+from itertools import count, takewhile
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripmart.sources.tables import ParquetTable
 
 
 def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -77,6 +79,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the plan of everything that ran inside, writes and small fetches included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return [latest.apply(index) for index in reversed(range(latest.size()))]
+
+    spark.sql("SELECT 1").collect()
+    first = executions()[0].executionId()
+    yield plans
+    plans += [it.physicalPlanDescription() for it in takewhile(lambda it: it.executionId() > first, executions())]
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def place(value: object) -> tuple:
         if value is None:

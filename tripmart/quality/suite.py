@@ -1,5 +1,6 @@
 """Declaring assertions on models, and scoring and grading a whole suite of them in one Spark job."""
 
+import math
 import operator
 import re
 import tomllib
@@ -8,11 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.identifiers import as_column
 from tripmart.operators.unions import stack
 from tripmart.quality import comparisons, groups, keys, rows, sequences
 from tripmart.session import small_frame
@@ -36,10 +37,6 @@ def _rows_that(fails: Callable[..., Column]) -> Callable[..., Column]:
     return lambda **arguments: F.count_if(fails(**arguments))
 
 
-def _unaccepted_values(column: str, values: Sequence) -> Column:
-    return F.count_distinct(F.when(keys.is_unaccepted(column, values), as_column(column)))
-
-
 CHECKS = {
     "not_null": Check(rows.not_null, tally=_rows_that(rows.not_null_fails)),
     "accepted_range": Check(rows.accepted_range, tally=_rows_that(rows.accepted_range_fails)),
@@ -47,7 +44,7 @@ CHECKS = {
     "not_empty_string": Check(rows.not_empty_string, tally=_rows_that(rows.not_empty_string_fails)),
     "unique": Check(keys.unique),
     "unique_combination": Check(keys.unique_combination),
-    "accepted_values": Check(keys.accepted_values, tally=_unaccepted_values),
+    "accepted_values": Check(keys.accepted_values),
     "not_accepted_values": Check(keys.not_accepted_values),
     "relationships": Check(keys.orphan_keys, "sum(n_records)"),
     "at_least_one": Check(groups.at_least_one),
@@ -62,7 +59,8 @@ CHECKS = {
     "mutually_exclusive_ranges": Check(sequences.mutually_exclusive_ranges),
 }
 
-_THRESHOLD = re.compile(r"\s*(?P<sign>[<>!]?=|<>|[<>])\s*(?P<limit>-?\d+)\s*")
+_THRESHOLD = re.compile(r"\s*(?P<sign>[<>!]?=|<>|[<>])\s*(?P<limit>-?\d+(\.\d+)?)\s*")
+_PROBLEMS = (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError)
 _SIGNS = {
     "=": operator.eq,
     "!=": operator.ne,
@@ -116,7 +114,7 @@ class Assertion:
             arguments["other"] = models[arguments["other"]]
         return arguments
 
-    def grade(self, failures: int) -> str:
+    def grade(self, failures: float) -> str:
         if self.severity == "error" and _holds(self.error_if, failures):
             return "error"
         return "warn" if _holds(self.warn_if, failures) else "pass"
@@ -124,7 +122,10 @@ class Assertion:
 
 @dataclass(frozen=True)
 class Outcome:
-    """An assertion's score and status. One that could not be evaluated is an error with a `problem`."""
+    """An assertion's score and status. One that could not be evaluated is an error with a `problem`.
+
+    A score is graded as it is; `failures` rounds a fraction away from zero.
+    """
 
     assertion: Assertion
     failures: int | None
@@ -159,46 +160,70 @@ def parse_assertions(toml: str) -> list[Assertion]:
 def run_suite(models: Models, assertions: Sequence[Assertion], count_rows: Sequence[str] = ()) -> SuiteReport:
     """Score and grade every assertion, and count the rows of the models in `count_rows` on the way.
 
-    Only one number per assertion leaves the cluster. An assertion that cannot be evaluated, say
-    for a misspelt column, is reported as an error and does not keep the others from running.
+    Only one number per assertion leaves the cluster. An assertion that cannot be evaluated is reported
+    as an error and does not keep the others from running: a misspelt column is noticed before any scan,
+    and after a failure at run time each model, and then each assertion of the failing one, runs alone.
+    An unreadable model has no row count.
     """
+    tasks = dict(enumerate([*assertions, *count_rows]))
+    problems = {}
+    for slot, task in tasks.items():
+        try:
+            _measurements(models, {slot: task})
+        except _PROBLEMS as problem:
+            problems[slot] = problem
+    results = problems | _measured(models, {slot: task for slot, task in tasks.items() if slot not in problems})
+
+    counts = {tasks[slot]: results[slot] for slot in range(len(assertions), len(tasks))}
+    return SuiteReport(
+        [_outcome(assertion, results[slot]) for slot, assertion in enumerate(assertions)],
+        {model: int(count) for model, count in counts.items() if not isinstance(count, Exception)},
+    )
+
+
+def _outcome(assertion: Assertion, score: float | Exception) -> Outcome:
+    if isinstance(score, Exception):
+        cause = score.java_exception.getMessage() if isinstance(score, Py4JJavaError) else score
+        return Outcome(assertion, None, "error", str(cause).splitlines()[0])
+    if not math.isfinite(score):
+        return Outcome(assertion, None, "error", f"the score is {score}")
+    return Outcome(assertion, int(math.copysign(math.ceil(abs(score)), score)), assertion.grade(score))
+
+
+def _measured(models: Models, tasks: Mapping[int, Assertion | str]) -> dict[int, float | Exception]:
     try:
-        scores, row_counts = _measure(models, assertions, count_rows)
-    except (PySparkException, LookupError, TypeError, ValueError) as problem:
-        if not assertions:
-            raise
-        if len(assertions) == 1 and not count_rows:
-            return SuiteReport([Outcome(assertions[0], None, "error", str(problem).splitlines()[0])])
-        alone = [run_suite(models, [assertion]).outcomes[0] for assertion in assertions]
-        return SuiteReport(alone, run_suite(models, [], count_rows).row_counts)
-    outcomes = [Outcome(assertion, score, assertion.grade(score)) for assertion, score in zip(assertions, scores)]
-    return SuiteReport(outcomes, row_counts)
-
-
-def _measure(
-    models: Models, assertions: Sequence[Assertion], count_rows: Sequence[str]
-) -> tuple[list[int], dict[str, int]]:
-    """Union one aggregation per model and filter for the tallies, and one for each other assertion."""
+        return {slot: number or 0 for slot, number in _measurements(models, tasks).collect()} if tasks else {}
+    except _PROBLEMS as problem:
+        if len(tasks) == 1:
+            return dict.fromkeys(tasks, problem)
+    by_model = defaultdict(dict)
+    for slot, task in tasks.items():
+        by_model[getattr(task, "model", task)][slot] = task
+    parts = by_model.values() if len(by_model) > 1 else [{slot: task} for slot, task in tasks.items()]
+    return {slot: result for part in parts for slot, result in _measured(models, part).items()}
+
+
+def _measurements(models: Models, tasks: Mapping[int, Assertion | str]) -> DataFrame:
+    """Union one aggregation per model and filter for the tallies, and one for each other assertion.
+
+    A task that is a model's name counts its rows.
+    """
     tallies: dict[tuple[str, str | None], dict[int, Column]] = defaultdict(dict)
     parts = []
-    for slot, assertion in enumerate(assertions):
-        check = CHECKS[assertion.check]
-        if check.tally and assertion.score is None:
-            tallies[assertion.model, assertion.where][slot] = check.tally(**assertion.bound(models))
+    for slot, task in tasks.items():
+        if isinstance(task, str):
+            tallies[task, None][slot] = F.count("*")
+        elif (check := CHECKS[task.check]).tally and task.score is None:
+            tallies[task.model, task.where][slot] = check.tally(**task.bound(models))
         else:
-            parts.append(_slots(assertion.evidence(models), {slot: F.expr(assertion.score or check.score)}))
-    for slot, model in enumerate(count_rows, start=len(assertions)):
-        tallies[model, None][slot] = F.count("*")
-    parts += [_slots(_filtered(models, *source), aggregates) for source, aggregates in tallies.items()]
-
-    numbers = [number or 0 for _, number in sorted(stack(parts).collect())] if parts else []
-    return numbers[: len(assertions)], dict(zip(count_rows, numbers[len(assertions) :]))
+            parts.append(_slots(task.evidence(models), {slot: F.expr(task.score or check.score)}))
+    return stack(parts + [_slots(_filtered(models, *source), aggregates) for source, aggregates in tallies.items()])
 
 
 def _slots(source: DataFrame, aggregates: Mapping[int, Column]) -> DataFrame:
     """Evaluate numbered aggregates together, and give each its own row."""
     pairs = (
-        F.struct(F.lit(slot).alias("slot"), aggregate.cast("bigint").alias("number"))
+        F.struct(F.lit(slot).alias("slot"), aggregate.cast("double").alias("number"))
         for slot, aggregate in aggregates.items()
     )
     return source.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
@@ -208,6 +233,6 @@ def _filtered(models: Models, model: str, where: str | None) -> DataFrame:
     return models[model].where(where) if where else models[model]
 
 
-def _holds(condition: str, failures: int) -> bool:
+def _holds(condition: str, failures: float) -> bool:
     parts = _THRESHOLD.fullmatch(condition)
-    return _SIGNS[parts["sign"]](failures, int(parts["limit"]))
+    return _SIGNS[parts["sign"]](failures, float(parts["limit"]))
