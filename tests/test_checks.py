@@ -190,3 +190,7 @@ def test_ranges_with_null_bounds_fail_and_come_last(frame):
     )
     with pytest.raises(ValueError, match="gaps"):
         sequences.mutually_exclusive_ranges(table, "low", "high", gaps="sometimes")
+
+
+def test_the_sequence_may_be_an_expression(frame):
+    assert rows_of(sequences.sequential_values(frame("code string", "n1", "n2", "n4"), "int(substr(code, 2))")) == [(4, 2)]

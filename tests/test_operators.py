@@ -13,8 +13,9 @@ from tripmart.operators.neighbours import with_next_row
 from tripmart.operators.repetition import repeat_rows
 from tripmart.operators.reshaping import pivot, unpivot
 from tripmart.operators.series import date_spine, generate_series
+from tripmart.operators.temporal import as_of_join, covering_pairs
 from tripmart.operators.unions import find_tables, union_by_pattern, union_relations
-from tripmart.operators.values import column_values, list_column_values, restrict_to_values
+from tripmart.operators.values import column_values, list_column_values, restrict_to_spans, restrict_to_values
 
 
 def test_series_ascends_from_one_and_needs_a_positive_bound(spark):
@@ -107,16 +108,15 @@ def test_column_values_break_ties_by_value_with_null_last(frame):
     assert values_of(by_weight, "value") == ["a", "b", None, "c"]
 
 
-def test_listed_values_fall_back_to_the_default(spark, frame, monkeypatch):
+def test_listed_values_fall_back_to_the_default(spark, frame):
     rows = frame("v int", 1, 2, 2)
     assert list_column_values(spark, rows, "v") == [2, 1]
     assert list_column_values(spark, rows, "v", default=[7], where="v > 5") == [7]
     assert list_column_values(spark, "no_such_table", "v", default=[]) == []
     with pytest.raises(LookupError):
         list_column_values(spark, "no_such_table", "v")
-    monkeypatch.setattr(values, "MAX_LISTED_VALUES", 1)
     with pytest.raises(ValueError, match="more than 1"):
-        list_column_values(spark, rows, "v")
+        list_column_values(spark, rows, "v", max_values=1)
 
 
 @pytest.mark.parametrize("most_listed", [1, 100])
@@ -207,3 +207,62 @@ def test_shards_are_found_by_name_across_schemas(spark, frame, warehouse):
     assert f"{final.name}.day_3" in values_of(union_by_pattern(spark, everywhere, "day__"), "source_relation")
     with pytest.raises(LookupError):
         union_by_pattern(spark, raw.name, "night%")
+
+
+@pytest.mark.parametrize(
+    ("order", "kept"),
+    [
+        ("version desc", "b"),
+        (["version DESC NULLS FIRST"], "none"),
+        ("version", "none"),
+        ("version asc nulls last", "a"),
+        ("coalesce(version, 2) desc, concat(`desc`, ', desc') desc", "none"),
+    ],
+)
+def test_an_order_may_be_text(frame, order, kept):
+    rows = frame("k int, version int, desc string", (1, 1, "a"), (1, 2, "b"), (1, None, "none"))
+    assert values_of(deduplicate(rows, ["k"], order), "desc") == [kept]
+
+
+def test_no_direction_of_column_values_is_ignored(frame):
+    rows = frame("v string", "b", "b", "b", "a", "a", "c")
+    orders = {"count(*) asc": "cab", "count(*) desc": "bac", "v": "abc", "v desc": "cba", "count(*) > 1 desc, v": "abc"}
+    assert {order: "".join(values_of(column_values(rows, "v", order_by=order), "value")) for order in orders} == orders
+    with pytest.raises(ValueError, match="alias"):
+        deduplicate(rows, ["v"], F.expr("v desc"))
+
+
+def test_the_bounds_of_a_calendar_may_be_text(spark):
+    assert values_of(date_spine(spark, "day", "2018-01-01", "2018-01-03"), "date_day") == [date(2018, 1, it) for it in (1, 2)]
+    assert rows_of(date_spine(spark, "hour", "2018-01-01 10:30", "2018-01-01 11:00")) == [(datetime(2018, 1, 1, 10, 30),)]
+
+
+def test_shards_are_found_in_a_named_catalog(spark, frame, warehouse):
+    warehouse.raw.publish("shard_1", frame("n int", 1))
+    assert rows_of(union_by_pattern(spark, warehouse.raw.name, "shard%", catalog="spark_catalog")) == [("shard_1", 1)]
+    with pytest.raises(Exception, match="no_such_catalog"):
+        find_tables(spark, "%", "%", catalog="no_such_catalog")
+
+
+@pytest.mark.parametrize("most_listed", [1, 100])
+def test_restricting_to_spans_is_exact_with_few_ranges_and_by_join(frame, monkeypatch, most_listed):
+    monkeypatch.setattr(values, "MAX_LISTED_VALUES", most_listed)
+    rows, other = frame("t bigint", -(2**63), *range(-30, 90), None), frame("t bigint", -(2**63), -1, 20, 29, 70, None)
+    kept = values_of(restrict_to_spans(rows, "t", other, width=10, ranges=2), "t")
+    assert sorted(kept) == [-(2**63), *range(-10, 0), *range(20, 30), *range(70, 80)]
+
+
+def test_temporal_joins_equal_a_search_of_all_pairs(frame):
+    dice = random.Random(1)
+
+    def moment():
+        return dice.choice([None, *[datetime(dice.choice([1960, 2024, 2024]), dice.randint(1, 4), dice.randint(1, 3))] * 9])
+
+    events, spans = ([(dice.choice([None, 1, 1, 2]), number, moment(), moment()) for number in range(60)] for _ in "ab")
+    asked = frame("k int, event int, at timestamp_ntz", *(row[:3] for row in events))
+    held = frame("k int, n int, since timestamp_ntz, until timestamp_ntz", *spans)
+    earlier = [(row, [it for it in spans if row[0] and row[2] and it[2] and it[0] == row[0] and it[2] <= row[2]]) for row in events]
+    latest = [(row[1], max(found, key=lambda it: (it[2], it[1]))[1] if found else None) for row, found in earlier]
+    assert_same_rows(as_of_join(asked, held, "k", "at", "since", ["n"]).select("event", "n"), latest)
+    covering = [(row[1], it[1]) for row, found in earlier for it in found if it[3] and row[2] < it[3]]
+    assert_same_rows(covering_pairs(asked, held, "k", "at", "since", "until").select("event", "n"), covering)

@@ -6,31 +6,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import as_column
+from tripmart.operators.sampling import sample_of
+from tripmart.ordering import Order, sort_order
+from tripmart.session import shuffle_partitions
 
+# A key is hot if it turns up this often in a sample of twice as many rows per shuffle partition.
+_HOT_SIGHTINGS = 32
 
-def deduplicate(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
+
+def deduplicate(rows: DataFrame, key: Sequence[Column | str], order: Order) -> DataFrame:
     """Keep the first row of each key under `order`, whole and unchanged. Null keys form a group.
 
-    Spark runs this as a top-1 on both sides of the shuffle, so each task sends at most one row per
-    key however large the key's group is.
+    The order may be text, such as 'effective_date desc nulls first, version desc'. Spark runs this as a
+    top-1 on both sides of the shuffle, so each task sends at most one row per key however large the
+    key's group is.
     """
-    if not order:
-        raise ValueError("an order is needed to choose between the rows of a key")
-    place = F.row_number().over(Window.partitionBy(*map(as_column, key)).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", _place([*map(as_column, key)], order)).where("_place = 1").drop("_place")
 
 
-def mark_first(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], flag: str) -> DataFrame:
+def mark_first(rows: DataFrame, key: Sequence[Column | str], order: Order, flag: str) -> DataFrame:
     """Keep every row, and set `flag` on the one that `deduplicate` would keep.
 
-    One window over the key would send all of a huge group to one task. Instead a key's rows first
-    compete with those from the same input split, and only the winners of these heats meet.
+    One window over the key would send all of a huge group to one task. So the rows of keys that a sample
+    shows to be hot first compete with those from the same input split, and only the winners of these
+    heats meet. All other rows are shuffled once.
     """
     key = [as_column(part) for part in key]
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
+    sample = sample_of(hashes, 2 * _HOT_SIGHTINGS * shuffle_partitions(rows.sparkSession))
+    sightings = sample.groupBy("hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    if not (hot := [row[0] for row in sightings.collect()]):
+        return rows.withColumn(flag, _leads(key, order))
+
+    is_hot = F.xxhash64(*key).isin(hot)
+    heats = rows.where(is_hot).withColumn("_heat", F.spark_partition_id())
+    finals = heats.withColumn("_lane", F.when(_leads([*key, "_heat"], order), -1).otherwise(F.col("_heat")))
+    decided = finals.withColumn(flag, _leads([*key, "_lane"], order) & (F.col("_lane") == -1)).drop("_heat", "_lane")
+    return rows.where(~is_hot).withColumn(flag, _leads(key, order)).union(decided)
 
-    def leads(lane: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*key, lane).orderBy(*order)) == 1
 
-    heats = rows.withColumn("_heat", F.spark_partition_id())
-    finals = heats.withColumn("_lane", F.when(leads("_heat"), -1).otherwise(F.col("_heat")))
-    return finals.withColumn(flag, leads("_lane") & (F.col("_lane") == -1)).drop("_heat", "_lane")
+def _leads(key: Sequence[Column | str], order: Order) -> Column:
+    return _place(key, order) == 1
+
+
+def _place(key: Sequence[Column | str], order: Order) -> Column:
+    if not (columns := sort_order(order)):
+        raise ValueError("an order is needed to choose between the rows of a key")
+    return F.row_number().over(Window.partitionBy(*key).orderBy(*columns))

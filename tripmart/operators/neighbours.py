@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
+from tripmart.operators.sampling import sample_of
 from tripmart.session import shuffle_partitions
 
 NEXT = "next_row"
 _SEAM = -1
+_SAMPLED_PER_SLICE = 32
 
 
 def with_next_row(
@@ -18,21 +20,25 @@ def with_next_row(
     order: Sequence[Column],
     keep: Column,
     slices: int | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """Add the struct `next_row`, null for a group's last row, and return the rows for which `keep` holds.
 
+    Rows are sorted by the values `order`, nulls last, or in exactly the reverse order if `descending`.
+
     A window over the groups would give one task the whole of a huge group, or the whole table if
-    there are no groups. So the sorted rows are cut into even `slices` (by default one per shuffle
-    partition) that ignore group borders. Each slice pairs up its own rows, and a second pass over
+    there are no groups. So one shuffle cuts the sorted rows into even `slices` (by default one per
+    shuffle partition) that ignore group borders. Each slice pairs up its own rows, and a second pass over
     just the first and last row of every slice closes the seams. Rows that tie may come in any order.
     """
-    full_order = [*(named(name) for name in group_by), *order]
+    values = [*(named(name) for name in group_by), *order]
+    full_order = [value.desc_nulls_first() if descending else value.asc_nulls_last() for value in values]
     row = F.struct(*(named(name) for name in rows.columns))
 
-    # The input split breaks ties, so that even a run of equal rows is spread over several slices.
-    spread = rows.withColumn("_split", F.spark_partition_id())
     slices = slices or shuffle_partitions(rows.sparkSession)
-    ranges = spread.repartitionByRange(slices, *full_order, "_split").withColumn("_slice", F.spark_partition_id())
+    ranges = _sliced(rows, values, slices)
+    if descending:
+        ranges = ranges.withColumn("_slice", slices - 1 - F.col("_slice"))
     inside = Window.partitionBy("_slice").orderBy(*full_order)
     paired = ranges.repartitionById(slices, "_slice").withColumns(
         {"_after": F.lead(row).over(inside), "_place": F.row_number().over(inside)}
@@ -48,3 +54,21 @@ def with_next_row(
     across = Window.partitionBy(F.when(at_seam, _SEAM).otherwise(F.col("_slice"))).orderBy("_slice", "_place")
     closed = open_rows.withColumn("_after", F.coalesce("_after", F.lead(row).over(across)))
     return closed.select(*(named(name) for name in rows.columns), next_in_group.alias(NEXT)).where(keep)
+
+
+def _sliced(rows: DataFrame, values: Sequence[Column], slices: int) -> DataFrame:
+    """Add `_slice`, which rises with `values`: a binary search in bounds that a small sample gives."""
+    # The input split breaks ties, so that even a run of equal rows is spread over several slices.
+    parts = [part for value in values for part in (value.isNull(), value)] + [F.spark_partition_id()]
+    keyed = rows.withColumn("_key", F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts))))
+    sample = sample_of(keyed.select("_key"), _SAMPLED_PER_SLICE * slices)
+    drawn = sample.agg(F.array_sort(F.collect_list("_key")).alias("drawn"))
+    cuts = F.slice(F.sequence(F.lit(0), F.lit(slices - 1)), 2, slices - 1)
+    bounds = F.transform(cuts, lambda cut: F.get("drawn", (cut / slices * F.size("drawn")).cast("int")))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("_bounds", passed + step - 1) < F.col("_key"), passed + step).otherwise(passed)
+
+    steps = F.lit([1 << power for power in reversed(range(slices.bit_length()))])
+    bounded = keyed.withColumn("_bounds", drawn.select(bounds).scalar())
+    return bounded.withColumn("_slice", F.aggregate(steps, F.lit(0), advance)).drop("_key", "_bounds")

@@ -17,15 +17,15 @@ def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     return spark.range(1, upper_bound + 1).toDF("generated_number")
 
 
-def date_spine(spark: SparkSession, unit: str, start: date | datetime, end: date | datetime) -> DataFrame:
+def date_spine(spark: SparkSession, unit: str, start: date | datetime | str, end: date | datetime | str) -> DataFrame:
     """`date_<unit>`: `start`, and one more step for each further unit before the one that holds `end`.
 
     Steps keep the start's offset within the unit. They are dates if the start is a date and the unit
-    is at least a day, and zoneless times otherwise.
+    is at least a day, and zoneless times otherwise. Bounds may be ISO text, such as '2024-01-01'.
     """
     if start is None or end is None:
         raise ValueError("a calendar needs both a start and an end")
-    unit = time_unit(unit)
+    unit, start, end = time_unit(unit), _as_moment(start), _as_moment(end)
     steps = boundaries_between(unit, start, end)
     if steps < 1:
         raise ValueError(f"no {unit} begins between {start} and {end}")
@@ -47,3 +47,10 @@ def boundaries_between(unit: str, start: date | datetime, end: date | datetime)
         return (moment - datetime.min) // timedelta(**{f"{unit}s": 1})
 
     return number(end) - number(start)
+
+
+def _as_moment(bound: date | datetime | str) -> date | datetime:
+    if not isinstance(bound, str):
+        return bound
+    text = bound.strip()
+    return date.fromisoformat(text) if len(text) <= len("yyyy-mm-dd") else datetime.fromisoformat(text)

@@ -60,36 +60,43 @@ def union_relations(
 
 
 def find_tables(
-    spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str | None = None
+    spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str | None = None, catalog: str | None = None
 ) -> list[tuple[str, str]]:
-    """The (schema, table) pairs of the catalog whose names match LIKE patterns, ignoring case.
+    """The (schema, table) pairs of a `catalog`, by default the current, that match LIKE patterns in any case.
 
     To search by prefix, end the pattern with '%'. Temporary views are not considered.
     """
     wanted = F.col("tableName").ilike(table_pattern) & ~F.col("isTemporary")
     if exclude:
         wanted &= ~F.col("tableName").ilike(exclude)
-    schemas = spark.sql("SHOW SCHEMAS").toDF("name").where(F.col("name").ilike(schema_pattern)).collect()
+    place = quoted(catalog or spark.catalog.currentCatalog())
+    schemas = spark.sql(f"SHOW SCHEMAS IN {place}").toDF("name").where(F.col("name").ilike(schema_pattern)).collect()
     return sorted(
         (schema.name, table.tableName)
         for schema in schemas
-        for table in spark.sql(f"SHOW TABLES IN {quoted(schema.name)}").where(wanted).collect()
+        for table in spark.sql(f"SHOW TABLES IN {place}.{quoted(schema.name)}").where(wanted).collect()
     )
 
 
 def union_by_pattern(
-    spark: SparkSession, schema_pattern: str, table_pattern: str, exclude_tables: str | None = None, **choices
+    spark: SparkSession,
+    schema_pattern: str,
+    table_pattern: str,
+    exclude_tables: str | None = None,
+    catalog: str | None = None,
+    **choices,
 ) -> DataFrame:
     """Read all shards that `find_tables` finds as one table. `choices` are those of `union_relations`.
 
     Rows are labelled with their table's name, preceded by its schema if several schemas hold shards.
     """
-    found = find_tables(spark, schema_pattern, table_pattern, exclude_tables)
+    catalog = catalog or spark.catalog.currentCatalog()
+    found = find_tables(spark, schema_pattern, table_pattern, exclude_tables, catalog)
     if not found:
         raise LookupError(f"no table matches {schema_pattern}.{table_pattern}")
     one_schema = len({schema for schema, _ in found}) == 1
-    shards = {
-        (name if one_schema else f"{schema}.{name}").lower(): spark.table(f"{quoted(schema)}.{quoted(name)}")
-        for schema, name in found
-    }
+    shards = {}
+    for schema, name in found:
+        label = name if one_schema else f"{schema}.{name}"
+        shards[label.lower()] = spark.table(f"{quoted(catalog)}.{quoted(schema)}.{quoted(name)}")
     return union_relations(shards, **choices)

@@ -1,14 +1,17 @@
 """The distinct values of a column, and filtering one table by those of another."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import as_column, named
+from tripmart.ordering import Order, SortKey, sort_keys
 
-# The most values that are ever brought into Python, to become columns or a filter's literals.
+# By default, the most values that are brought into Python, to become columns or a filter's literals.
 MAX_LISTED_VALUES = 10_000
 
 
@@ -16,22 +19,30 @@ def column_values(
     rows: DataFrame,
     column: Column | str,
     where: Column | str | None = None,
-    order_by: Column | str = "count(*)",
-    descending: bool = True,
+    order_by: Order = "count(*) desc",
+    descending: bool = False,
     limit: int | None = None,
 ) -> DataFrame:
-    """Each distinct `value`, null included, with its `n_rows`, ordered by the aggregate `order_by`.
+    """Each distinct `value`, null included, with its `n_rows`, ordered by aggregates or by the column itself.
 
+    `order_by` may be text with several keys, such as 'max(seen) desc, count(*) asc'. A key without a
+    direction ascends, unless `descending` is set, and its nulls come last unless it says otherwise.
     Ties go to the lower value, null last. With a `limit`, the rows also get a `value_rank` from 1.
     """
     if where is not None:
         rows = rows.where(where)
+    keys = {f"_key_{number}": key for number, key in enumerate(sort_keys(order_by))}
     values = rows.groupBy(as_column(column).alias("value")).agg(
-        F.count("*").alias("n_rows"), as_column(order_by).alias("_weight")
+        F.count("*").alias("n_rows"), *(key.expression.alias(name) for name, key in keys.items())
     )
-    order = [(F.desc_nulls_last if descending else F.asc_nulls_last)("_weight"), F.asc_nulls_last("value")]
+
+    def directed(name: str, key: SortKey) -> Column:
+        is_descending = descending if key.descending is None else key.descending
+        return key._replace(descending=is_descending, nulls_first=bool(key.nulls_first)).applied_to(F.col(name))
+
+    order = [*(directed(name, key) for name, key in keys.items()), F.asc_nulls_last("value")]
     if limit is None:
-        return values.orderBy(*order).drop("_weight")
+        return values.orderBy(*order).drop(*keys)
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return values.orderBy(*order).limit(limit).select(rank.alias("value_rank"), "value", "n_rows")
 
@@ -41,12 +52,14 @@ def list_column_values(
     table: DataFrame | str,
     column: Column | str,
     default: Sequence | None = None,
+    max_values: int = MAX_LISTED_VALUES,
     **choices: Any,
 ) -> list:
     """`column_values` as a list, for instance to pivot on. `choices` are passed on to it.
 
     `table` may be a catalog name. If it does not exist or yields nothing, the result is `default`;
-    without a default, a missing table is an error. So are more values than fit in a list.
+    without a default, a missing table is an error. So are more than `max_values` values, which
+    bounds what is fetched; the list is never cut short.
     """
     if isinstance(table, str):
         if not spark.catalog.tableExists(table):
@@ -54,9 +67,9 @@ def list_column_values(
                 raise LookupError(f"table {table} does not exist and no default was given")
             return list(default)
         table = spark.table(table)
-    found = column_values(table, column, **choices).take(MAX_LISTED_VALUES + 1)
-    if len(found) > MAX_LISTED_VALUES:
-        raise ValueError(f"more than {MAX_LISTED_VALUES} distinct values; use column_values instead")
+    found = column_values(table, column, **choices).take(max_values + 1)
+    if len(found) > max_values:
+        raise ValueError(f"more than {max_values} distinct values; raise max_values or use column_values")
     return [row.value for row in found] or list(default or ())
 
 
@@ -71,3 +84,23 @@ def restrict_to_values(rows: DataFrame, column: str, other: DataFrame) -> DataFr
     if len(listed) <= MAX_LISTED_VALUES and all(isinstance(value, (str, int)) for value in listed):
         return rows.where(named(column).isin(listed))
     return rows.join(values.toDF("_wanted"), named(column) == F.col("_wanted"), "left_semi")
+
+
+def restrict_to_spans(rows: DataFrame, column: str, other: DataFrame, width: int, ranges: int = 32) -> DataFrame:
+    """The rows whose integer `column` lies in a span of `width`, say a day, in which `other` has a value.
+
+    The spans are also covered by a few `ranges` on the column itself, a filter that reaches the scan.
+    """
+    value = named(column)
+    span = F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("int")
+    spans = other.select(span.alias("_span")).dropna().distinct()
+    listed = sorted(row[0] for row in spans.take(MAX_LISTED_VALUES + 1))
+    if len(listed) > MAX_LISTED_VALUES:
+        return rows.join(spans, span == F.col("_span"), "left_semi")
+    gaps = sorted(sorted(pairwise(listed), key=lambda gap: gap[0] - gap[1])[: ranges - 1])
+    edges = [*listed[:1], *(edge for gap in gaps for edge in gap), *listed[-1:]]
+    covered = (
+        value.between(max(first * width, -(2**63)), min((last + 1) * width, 2**63) - 1)
+        for first, last in zip(edges[::2], edges[1::2])
+    )
+    return rows.where(reduce(Column.__or__, covered, F.lit(False)) & span.isin(listed))

@@ -6,12 +6,12 @@ They stay parallel even without groups, or when one group holds most of the rows
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tripmart.functions.times import add_units, midnight
-from tripmart.identifiers import as_column, named, slug
+from tripmart.identifiers import among, as_column, named, slug
 from tripmart.operators.neighbours import NEXT, with_next_row
 
 # How an upper bound must compare with the next lower bound under each gap rule, and that in words.
@@ -23,15 +23,17 @@ GAP_RULES = {
 
 
 def sequential_values(
-    rows: DataFrame, column: str, step: float = 1, unit: str | None = None, group_by: Sequence[str] = ()
+    rows: DataFrame, column: Column | str, step: float = 1, unit: str | None = None, group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Each value that is not one `step` after the one before, with that `previous_<column>`.
 
     The step is a number or, with a `unit` such as 'day', a span of time. Nulls and the first value
-    of a group pass; a repeated value fails.
+    of a group pass; a repeated value fails. `column` may be an expression, which is then called `value`.
     """
+    is_name = isinstance(column, str) and among(rows.columns, [column])
+    checked, column = (named(column), column) if is_name else (as_column(column), "value")
     value = named(column)
-    values = rows.select(*map(named, group_by), value).where(value.isNotNull())
+    values = rows.select(*map(named, group_by), checked.alias(column)).where(value.isNotNull())
     previous = F.col(NEXT)[column]
     if unit is None:
         expected = F.try_add(previous, F.lit(step))
@@ -40,7 +42,7 @@ def sequential_values(
     else:
         expected = add_units(previous, unit, step)
     is_break = previous.isNotNull() & ~value.eqNullSafe(expected)
-    breaks = with_next_row(values, group_by, [named(column).desc()], keep=is_break)
+    breaks = with_next_row(values, group_by, [named(column)], keep=is_break, descending=True)
     return breaks.withColumn(f"previous_{slug(column)}", previous).drop(NEXT)
 
 
@@ -71,8 +73,7 @@ def mutually_exclusive_ranges(
     next_low, is_last = F.col(NEXT)["lower_bound"], F.col(NEXT).isNull()
     well_formed = F.coalesce(is_ordered(low, high), F.lit(False))
     well_placed = F.coalesce(meets_next(high, next_low), is_last)
-    order = [low.asc_nulls_last(), high.asc_nulls_last()]
-    return with_next_row(ranges, list(keys), order, keep=~(well_formed & well_placed)).select(
+    return with_next_row(ranges, list(keys), [low, high], keep=~(well_formed & well_placed)).select(
         *map(named, sources),
         next_low.alias("next_lower_bound"),
         is_last.alias("is_last_record"),
