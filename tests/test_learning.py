@@ -99,6 +99,15 @@ def test_demand_forecast_follows_growth_and_each_zones_week_through_an_outage(fr
     assert all(forecast == pytest.approx(actual, rel=0.04) for *_, actual, forecast in found)
 
 
+def test_the_forecast_changes_smoothly_with_the_length_of_the_history(frame):
+    start = datetime(2024, 1, 1)
+    counts = [(1, start + timedelta(day), 100 + 2 * day) for day in range(60)]
+    trips = repeat_rows(frame("pickup_location_id int, pickup_datetime timestamp_ntz, n int", *counts), "n")
+    days = [(start + timedelta(day)).date() for day in (4, 5, 60, 61)]
+    longer, shorter = (values_of(forecast_demand(trips, first, *days[2:]), "forecast_trips") for first in days[:2])
+    assert shorter == pytest.approx(longer, rel=0.01) and shorter[0] > 200
+
+
 def test_demand_forecast_does_not_look_at_the_days_it_forecasts(spark, odd_folder):
     trips = clean_trips(spark, odd_folder)
     span = date(2024, 1, 1), date(2025, 6, 1), date(2025, 7, 1)

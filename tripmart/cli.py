@@ -61,9 +61,10 @@ def load(spark: SparkSession, arguments: Arguments) -> bool:
 
 
 def quarantine(spark: SparkSession, arguments: Arguments) -> None:
-    """Store the rows of a month's files that the load rejects, and show the values to blame."""
+    """Store the rows of a month's files that the load rejects, and the values to blame."""
     blame = quarantine_month(arguments.landing, arguments.month, _warehouse(spark, arguments).raw)
-    _show(blame.orderBy(F.desc("n_rows")))
+    print(f"{blame.count()} refused values are stored in the raw layer; the commonest are")
+    blame.orderBy(F.desc("n_rows")).show(truncate=False)
 
 
 def seed(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,7 +124,7 @@ def merge(spark: SparkSession, arguments: Arguments) -> None:
     """Merge one batch of raw records into the live fact table, and correct the live daily table."""
     fact = IncrementalFact(_warehouse(spark, arguments).final, grain=arguments.grain)
     periods = fact.merge(spark.read.schema(RAW_SCHEMA).parquet(*arguments.batch))
-    update_daily_summary(fact, periods)
+    update_daily_summary(fact)
     print(f"{fact.layer.qualified(fact.name)}: merged records of {len(periods)} periods")
 
 
@@ -173,7 +174,8 @@ def _assertions(arguments: Arguments) -> list[Assertion]:
 
 
 def _show(report: DataFrame) -> None:
-    report.show(1000, truncate=False)
+    """Print every line of a report, which has one per month, model or assertion."""
+    report.show(report.count(), truncate=False)
 
 
 def _pair(text: str) -> tuple[str, str]:

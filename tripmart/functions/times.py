@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.identifiers import as_column
 
 EPOCH = datetime(1970, 1, 1)
+MICROS_PER_DAY = 86_400_000_000
 TIME_UNITS = ("microsecond", "millisecond", "second", "minute", "hour", "day", "week", "month", "quarter", "year")
 GRAINS = ("day", "week", "month")
 

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from tripmart.reports.trips import picked_up_between
 from tripmart.scratch import materialize
 
-# A day with less than this share of the median day's pickups is taken for an outage.
-OUTAGE_SHARE = 0.2
-
-# In a shorter history, a trend cannot be told from the weekly rhythm.
-MIN_TREND_DAYS = 56
+_REWEIGHTINGS = 20
 
 
 def forecast_demand(
@@ -23,12 +19,18 @@ def forecast_demand(
     forecast_end: date,
     half_life_days: float = 240.0,
     shrinkage: float = 200.0,
+    trend_days: float = 28.0,
+    outlier_scale: float = 0.5,
 ) -> DataFrame:
     """`forecast_trips` and `actual_trips` for each zone with history and each day before `forecast_end`.
 
     A zone gets its past share of the city's pickups on that weekday, with a day's weight halving every
     `half_life_days`. Most zones are too quiet to show their own weekly rhythm, so it is pulled towards
     the city's, which counts as `shrinkage` trips. Only days before `forecast_start` are learned from.
+
+    The city follows one model whatever the length of its history: a line times a factor per weekday. The
+    slope is shrunk, to half for a history of `trend_days`. Every day takes part, but one that is off by
+    the share `outlier_scale` counts a quarter, and an outage next to nothing.
     """
     if (forecast_start - history_start).days < 7 or forecast_end <= forecast_start:
         raise ValueError("a forecast needs a week of history and at least one day to forecast")
@@ -40,7 +42,8 @@ def forecast_demand(
 
     city_days = dict(history.groupBy("day").sum("trips").collect())
     calendar = [history_start + timedelta(number) for number in range((forecast_start - history_start).days)]
-    outlook = _extrapolated([city_days.get(day, 0) for day in calendar], (forecast_end - forecast_start).days)
+    counts = np.array([city_days.get(day, 0) for day in calendar], dtype=float)
+    outlook = _extrapolated(counts, (forecast_end - forecast_start).days, trend_days, outlier_scale)
 
     weighted = F.col("trips") * F.pow(0.5, F.datediff(F.lit(forecast_start), "day") / half_life_days)
     by_weekday = F.array(*(F.sum(F.when(F.weekday("day") == day, weighted).otherwise(0.0)) for day in range(7)))
@@ -60,14 +63,21 @@ def forecast_demand(
     )
 
 
-def _extrapolated(daily_counts: list[int], days_ahead: int) -> list[float]:
-    """Continue a daily series as a straight line times a factor for each weekday, leaving out outages."""
-    counts = np.array(daily_counts, dtype=float)
-    normal = np.flatnonzero(counts >= OUTAGE_SHARE * np.median(counts))
-    line = np.polyfit(normal, counts[normal], deg=1 if len(normal) >= MIN_TREND_DAYS else 0)
-    level = np.polyval(line, np.arange(len(counts) + days_ahead)).clip(min=0)
+def _extrapolated(counts: np.ndarray, days_ahead: int, trend_days: float, outlier_scale: float) -> list[float]:
+    """Continue a daily series, by iteratively reweighted least squares with Geman-McClure weights."""
+    days = np.arange(len(counts) + days_ahead)
+    past, weights, factors = days[: len(counts)], np.ones(len(counts)), np.ones(7)
+    for _ in range(_REWEIGHTINGS):
+        rhythm = factors[past % 7]
+        pull = weights * rhythm**2
+        centre = np.average(past, weights=pull)
+        mean = (weights * rhythm * counts).sum() / pull.sum()
+        spread = (pull * (past - centre) ** 2).sum() + trend_days**3 / 12
+        slope = (weights * rhythm * counts * (past - centre)).sum() / spread
+        level = (mean + slope * (days - centre)).clip(min=0)
 
-    seen, expected = (np.bincount(normal % 7, series[normal], minlength=7) for series in (counts, level))
-    factors = np.divide(seen, expected, out=np.ones(7), where=expected > 0)
-    ahead = np.arange(len(counts), len(level))
-    return (level[ahead] * factors[ahead % 7]).tolist()
+        seen, expected = (np.bincount(past % 7, weights * series, minlength=7) for series in (counts, level[past]))
+        factors = np.divide(seen, expected, out=np.ones(7), where=expected > 0)
+        fitted = level * factors[days % 7]
+        weights = (1 + ((counts - fitted[past]) / (outlier_scale * (fitted[past] + 1))) ** 2) ** -2
+    return fitted[len(counts) :].tolist()

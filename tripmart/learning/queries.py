@@ -8,23 +8,22 @@ from tripmart.learning.demand import forecast_demand
 from tripmart.learning.duration import predict_durations
 from tripmart.learning.tariff import fit_tariff
 from tripmart.learning.zone_types import cluster_zones
-from tripmart.plans.queries import clean_trips
-from tripmart.plans.staging import picked_up_in, stage_trips
-from tripmart.sources.datasets import read_table
+from tripmart.plans.queries import clean_trips, clean_trips_between
 
 TRAIN_YEAR, TEST_YEAR = 2024, 2025
 
 
 def tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff that fits one year's fares, and how far off it is in the next."""
-    return fit_tariff(clean_trips(spark, data_dir), TRAIN_YEAR, TEST_YEAR)
+    trips = clean_trips_between(spark, data_dir, date(TRAIN_YEAR, 1, 1), date(TEST_YEAR + 1, 1, 1))
+    return fit_tariff(trips, TRAIN_YEAR, TEST_YEAR)
 
 
 def predicted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip of the test year with its true duration and the one learned from the year before."""
-    raw = read_table(spark, data_dir, "raw_trips")
     train, test = (
-        stage_trips(picked_up_in(raw, date(year, 1, 1), date(year + 1, 1, 1))) for year in (TRAIN_YEAR, TEST_YEAR)
+        clean_trips_between(spark, data_dir, date(year, 1, 1), date(year + 1, 1, 1))
+        for year in (TRAIN_YEAR, TEST_YEAR)
     )
     trip = ["vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance"]
     return predict_durations(train, test.select(*trip, "trip_duration_minutes"))
@@ -32,7 +31,8 @@ def predicted_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def june_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily pickups in June 2025, beside the forecast from the seventeen months before."""
-    return forecast_demand(clean_trips(spark, data_dir), date(2024, 1, 1), date(2025, 6, 1), date(2025, 7, 1))
+    start, june, july = date(2024, 1, 1), date(2025, 6, 1), date(2025, 7, 1)
+    return forecast_demand(clean_trips_between(spark, data_dir, start, july), start, june, july)
 
 
 def zone_types(spark: SparkSession, data_dir: str) -> DataFrame:

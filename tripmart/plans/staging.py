@@ -8,13 +8,13 @@ catalog view that other sessions can query. None depends on the session's time z
 """
 
 from collections.abc import Iterable, Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import NULL_MARKER
-from tripmart.functions.times import EPOCH
+from tripmart.functions.times import EPOCH, MICROS_PER_DAY
 from tripmart.operators.deduplication import deduplicate
 from tripmart.sources.datasets import RAW_COLUMNS
 
@@ -129,13 +129,24 @@ def ranked_values(rank: Column) -> list[Column]:
     return highest + [F.bitwise_not(rank[name]).alias(name) for name in LOWEST_FIRST]
 
 
-def picked_up_in(raw: DataFrame, start: date = date.min, end: date = date.max) -> DataFrame:
+def if_valid(trips: DataFrame, best_copy: str) -> DataFrame:
+    """In rows that have the duplicate key, set the `copy_rank` column `best_copy` to null if that copy is invalid."""
+    unpacked = trips.select("*", *ranked_values(F.col(best_copy)))
+    return unpacked.withColumn(best_copy, F.when(F.expr(IS_VALID), F.col(best_copy))).select(*trips.columns)
+
+
+def picked_up_in(raw: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The raw records from the day `start` to before the day `end`, by a filter that reaches the scan.
 
-    All copies of a trip are on the same side of it, so it may come before staging.
+    An absent bound sets no limit. All copies of a trip are on the same side of a bound, so this may come
+    before staging.
     """
-    first, beyond = ((day - EPOCH.date()) // timedelta(microseconds=1) for day in (start, end))
-    return raw.where(F.col("tpep_pickup_datetime").between(first, beyond - 1))
+    pickup = F.col("tpep_pickup_datetime")
+    if start is not None:
+        raw = raw.where(pickup >= (start - EPOCH.date()).days * MICROS_PER_DAY)
+    if end is not None:
+        raw = raw.where(pickup < (end - EPOCH.date()).days * MICROS_PER_DAY)
+    return raw
 
 
 def best_copies(raw: DataFrame) -> DataFrame:

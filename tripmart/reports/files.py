@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tripmart.functions.arithmetic import safe_divide
-from tripmart.functions.times import from_epoch_micros, midnight, month_number
+from tripmart.functions.times import MICROS_PER_DAY, from_epoch_micros, midnight, month_number
 from tripmart.identifiers import named
-from tripmart.operators.values import restrict_to_values
-from tripmart.plans.staging import DUPLICATE_KEY, HAS_VALID_KEY, IS_VALID, copy_rank, picked_up_in, ranked_values
+from tripmart.operators.values import restrict_to_spans
+from tripmart.plans.staging import DUPLICATE_KEY, HAS_VALID_KEY, copy_rank, if_valid, picked_up_in
 from tripmart.sources.datasets import CHARGE_COLUMNS, RAW_COLUMNS
 from tripmart.sources.landing import MONTH_TEXT
 
@@ -88,27 +88,21 @@ def restated_days(published: DataFrame, late: DataFrame, before: date, tolerance
     """
 
     def candidates(raw: DataFrame, was_published: bool) -> DataFrame:
-        day = F.unix_date(from_epoch_micros("tpep_pickup_datetime").cast("date"))
         usable = picked_up_in(raw, end=before).where(HAS_VALID_KEY)
-        return usable.select(*RAW_COLUMNS, day.alias("day"), F.lit(was_published).alias("was_published"))
+        return usable.select(*RAW_COLUMNS, F.lit(was_published).alias("was_published"))
 
     arrivals = candidates(late, was_published=False)
-    records = restrict_to_values(candidates(published, was_published=True), "day", arrivals).union(arrivals)
+    earlier = candidates(published, was_published=True)
+    records = restrict_to_spans(earlier, "tpep_pickup_datetime", arrivals, MICROS_PER_DAY).union(arrivals)
     trips = records.groupBy(*DUPLICATE_KEY).agg(
         F.max(F.when(F.col("was_published"), copy_rank())).alias("before"), F.max(copy_rank()).alias("after")
     )
-    totals = _total_if_clean(_total_if_clean(trips, "before"), "after")
-    days = totals.groupBy(midnight(from_epoch_micros("tpep_pickup_datetime")).alias("trip_date")).agg(
+    clean = if_valid(if_valid(trips, "before"), "after")
+    days = clean.groupBy(midnight(from_epoch_micros("tpep_pickup_datetime")).alias("trip_date")).agg(
         F.count("before").alias("trips_before"),
         F.count("after").alias("trips_after"),
-        F.coalesce(F.sum("before"), F.lit(0.0)).alias("revenue_before"),
-        F.coalesce(F.sum("after"), F.lit(0.0)).alias("revenue_after"),
+        F.coalesce(F.sum("before.total_amount"), F.lit(0.0)).alias("revenue_before"),
+        F.coalesce(F.sum("after.total_amount"), F.lit(0.0)).alias("revenue_after"),
     )
     change = F.abs(F.col("revenue_after") - F.col("revenue_before"))
     return days.where((F.col("trips_before") != F.col("trips_after")) | (~F.isnan(change) & (change > tolerance)))
-
-
-def _total_if_clean(trips: DataFrame, best_copy: str) -> DataFrame:
-    """Replace the column `best_copy`, a `copy_rank`, with that copy's total, or with null if it is invalid."""
-    unpacked = trips.select("*", *ranked_values(F.col(best_copy)))
-    return unpacked.withColumn(best_copy, F.when(F.expr(IS_VALID), F.col("total_amount"))).select(*trips.columns)

@@ -16,7 +16,10 @@ def quarantine_rows(rows: DataFrame, layer: Layer, name: str) -> DataFrame:
 
 
 def quarantine_month(landing: str, month: str, layer: Layer) -> DataFrame:
-    """`quarantine_rows` for a month's files. Their layouts may differ, so each gets its own table."""
+    """`quarantine_rows` for a month's files. Their layouts may differ, so each gets its own table.
+
+    The refused values of all its files are stored too, as `refused_values_<month>`, and returned.
+    """
     blames = []
     for file in landing_files(layer.spark, landing):
         if file.month == month:
@@ -25,4 +28,4 @@ def quarantine_month(landing: str, month: str, layer: Layer) -> DataFrame:
             blames.append(blame.withColumn("file_name", F.lit(file.name)))
     if not blames:
         raise FileNotFoundError(f"{landing} has no file for {month}")
-    return stack(blames)
+    return layer.publish(slug(f"refused values {month}"), stack(blames))
