@@ -1,19 +1,21 @@
 """The jobs that publish the models: in full, gated by assertions, from files, and batch by batch."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.records import raw_frame, record, write_records
 from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_of
-from tripmart.plans import build, queries
+from tripmart.plans import build, editions, queries, star
 from tripmart.plans.assertions import TRIP_ASSERTIONS, lenient
+from tripmart.plans.history import StoredHistory
 from tripmart.plans.incremental import IncrementalFact
-from tripmart.plans.marts import fact_trips
+from tripmart.plans.marts import daily_summary, fact_trips
 from tripmart.plans.staging import stage_trips
 from tripmart.quality.suite import Assertion
+from tripmart.reports.files import restated_days
 from tripmart.sources.datasets import RAW_SCHEMA, read_table
 
 TRIPS = [record(), record(), record("2024-01-08 23:00:00", total_amount=35.0), record("2024-01-10", pulocationid=11)]
@@ -144,3 +146,63 @@ def test_a_batch_leaves_other_periods_unread(spark, warehouse):
         file.write_bytes(b"gone")
     fact.merge(raw_frame(spark, [record(total_amount=30.0)]))
     assert sorted(values_of(fact.read(["2024-01-08"]), "total_amount")) == [30, 35]
+
+
+def test_late_copies_write_only_themselves_and_a_replay_writes_nothing(spark, warehouse):
+    def rows_on_storage():
+        return spark.read.option("recursiveFileLookup", True).parquet(fact.table.data_path).count()
+
+    trips = [record(datetime(2024, 1 + number % 10, 1), seconds=60 + number) for number in range(2000)]
+    late = [trip | {"total_amount": 99.0} for trip in trips[:10]]
+    fact = IncrementalFact(warehouse.final, grain="month")
+    for batch, stored_rows in ((trips, 2000), (late, 2010), (late, 2010), (trips, 2010)):
+        fact.merge(raw_frame(spark, batch))
+        assert rows_on_storage() == stored_rows
+    for rows in (fact.read(), stored(warehouse, fact.name)):
+        assert sorted(values_of(rows, "total_amount")) == [25] * 1990 + [99] * 10
+
+
+def test_a_day_before_year_one_is_restated(spark):
+    long_ago = -70_000_000_000_000_000
+    late = raw_frame(spark, [record(tpep_pickup_datetime=long_ago, tpep_dropoff_datetime=long_ago + 600_000_000)])
+    restated = restated_days(raw_frame(spark, TRIPS), late, date(2025, 1, 1))
+    expected = daily_summary(stage_trips(late)).selectExpr("string(trip_date)", "0", "total_trips")
+    assert expected.count() == 1
+    assert_same_rows(restated.selectExpr("string(trip_date)", "trips_before", "trips_after"), expected)
+
+
+def test_a_reissue_supersedes_its_month_also_when_stopped_and_repeated(spark, warehouse):
+    february = record("2024-02-01", source_month="2024-02")
+    first = [record(), record("2024-01-09"), february, record("2024-01-09", total_amount=20.0, source_month="2024-02")]
+    reissue = raw_frame(spark, [record(total_amount=24.0), record("2024-01-10")])
+    editions.publish_edition(warehouse, "first", raw_frame(spark, first))
+    with stopping_at_commit(1, "daily_summary"):
+        editions.apply_reissue(warehouse, "second", reissue)
+    for _ in range(2):
+        changes = editions.apply_reissue(warehouse, "second", reissue).select("change_type", "total_before", "total_amount")
+        assert_same_rows(changes, [("update", 25.0, 24.0), ("update", 25.0, 20.0), ("insert", None, 25.0)])
+    assert sorted(values_of(stored(warehouse, "daily_summary"), "total_revenue")) == [20, 24, 25, 25]
+    assert warehouse.raw.table(editions.EDITIONS_TABLE).read().count() == 6
+
+
+def test_a_star_schema_with_a_doubled_zone_is_refused(spark, frame, warehouse):
+    zones = frame("location_id bigint, borough string", (10, "North"), (10, "South"), (30, "Unvisited"))
+    with pytest.raises(ValueError, match="zone_key"):
+        star.publish_star(stage_trips(raw_frame(spark, TRIPS)), zones, warehouse.final, "2024-01-01", date(2024, 2, 1))
+    assert stored(warehouse, star.DATES).count() == 32 and 30 in values_of(stored(warehouse, star.ZONES), "location_id")
+
+
+def test_late_versions_merge_stored_periods_also_when_stopped_and_repeated(frame, warehouse):
+    def add(*versions):
+        history = StoredHistory(warehouse.final, "history", "cab", "day", ["plate"], "id desc", buckets=1)
+        history.add(frame("id int, cab int, day int, plate string", *versions))
+        return history
+
+    late = (5, 1, 20, "a"), (6, None, 1, "x")
+    assert add((1, 1, 10, "a"), (2, 1, 20, "b"), (3, 1, 30, "a"), (4, 2, 10, None)).read().count() == 4
+    with stopping_at_commit(1, "history_periods"):
+        add(*late)
+    add(*late)
+    history = add(*late)
+    assert_same_rows(stored(warehouse, "history"), [(1, 1, 10, None, "a"), (2, 1, 10, None, None)])
+    assert values_of(history.set_aside.read(), "id") == [6]

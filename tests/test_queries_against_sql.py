@@ -1,8 +1,10 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB does."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plans
 from tripmart.functions import duckdb_sql as functions_sql
 from tripmart.functions import queries as functions
 from tripmart.operators import duckdb_sql as operators_sql
@@ -29,6 +31,9 @@ SQL_OF = {
     plans.assertion_report: plans_sql.ASSERTION_FAILURES,
     plans.builds_by_policy: plans_sql.BUILDS_BY_POLICY,
     plans.merged_fact_table: plans_sql.MERGED_FACT_TRIPS,
+    plans.reissue_changes: plans_sql.REISSUE_CHANGES,
+    plans.star_schema: plans_sql.STAR_TRIPS,
+    plans.cab_history: plans_sql.CAB_HISTORY,
     plans.rejected_table: plans_sql.REJECTED_RECORDS,
     plans.monthly_trips_from_view: plans_sql.MONTHLY_TRIPS,
     plans.stored_mart_sizes: plans_sql.MART_SIZES,
@@ -101,10 +106,15 @@ SQL_OF = {
     reports.route_detours: reports_sql.ROUTE_DETOURS,
     reports.charge_breakdown: reports_sql.CHARGE_BREAKDOWN,
     reports.campaign_attribution: reports_sql.CAMPAIGN_ATTRIBUTION,
+    reports.ride_facts: reports_sql.RIDE_FACTS,
+    reports.hourly_traffic: reports_sql.HOURLY_TRAFFIC,
     reports.frequent_routes: reports_sql.FREQUENT_ROUTES,
 }
 
 
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+    """In all that it runs on the way, no rows pass through Python and no join pairs everything."""
+    with executed_plans(spark) as executed:
+        assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+    assert executed and not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(executed))

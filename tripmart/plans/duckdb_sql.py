@@ -204,3 +204,45 @@ SELECT day_type, count(*) AS total_trips,
     min(isodow(pickup_datetime)) AS min_weekday, max(isodow(pickup_datetime)) AS max_weekday
 FROM ({FACT_TRIPS}) GROUP BY ALL
 """
+
+_NEWEST_EDITIONS = """(
+    FROM reissued_trips UNION ALL FROM raw_trips WHERE source_month NOT IN (SELECT source_month FROM reissued_trips)
+)"""
+_TRIP_KEY = "vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance"
+_TRIP_COLUMNS = """trip_id, vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
+    passenger_count, trip_distance, fare_amount, tip_amount, total_amount, payment_type"""
+
+REISSUE_CHANGES = f"""
+WITH earlier AS (SELECT {_TRIP_COLUMNS} FROM ({STAGED_TRIPS})),
+    later AS (SELECT {_TRIP_COLUMNS} FROM ({staged(_NEWEST_EDITIONS)}))
+SELECT IF(earlier.trip_id IS NULL, 'insert', 'update') AS change_type, changed.*, earlier.total_amount AS total_before
+FROM (FROM later EXCEPT FROM earlier) changed LEFT JOIN earlier USING ({_TRIP_KEY})
+UNION ALL
+SELECT 'delete', *, total_amount FROM earlier ANTI JOIN later USING ({_TRIP_KEY})
+"""
+
+STAR_TRIPS = f"""
+SELECT {_TRIP_KEY}, total_amount,
+    IF(year(pickup_datetime) IN (2024, 2025), strftime(pickup_datetime, '%Y%m%d')::BIGINT, -1) AS date_key,
+    IF(date_key > 0, isodow(pickup_datetime), NULL) AS iso_weekday,
+    md5(pickup_location_id::VARCHAR) AS pickup_zone_key, origin.borough AS pickup_borough,
+    origin.location_id IS NULL AS pickup_zone_inferred,
+    md5(dropoff_location_id::VARCHAR) AS dropoff_zone_key, destination.borough AS dropoff_borough,
+    destination.location_id IS NULL AS dropoff_zone_inferred
+FROM ({STAGED_TRIPS})
+LEFT JOIN zones origin ON origin.location_id = pickup_location_id
+LEFT JOIN zones destination ON destination.location_id = dropoff_location_id
+"""
+
+CAB_HISTORY = """
+WITH counted AS (
+    SELECT *, [plate, operator_name, licence_status, home_zone::VARCHAR] AS details
+    FROM cab_records WHERE cab_id IS NOT NULL AND updated_at IS NOT NULL
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY cab_id, updated_at)
+), starts AS (
+    FROM counted QUALIFY details IS DISTINCT FROM lag(details) OVER (PARTITION BY cab_id ORDER BY updated_at)
+)
+SELECT cab_id, row_number() OVER cab AS period_no, updated_at AS valid_from, lead(updated_at) OVER cab AS valid_to,
+    record_id, plate, operator_name, licence_status, home_zone
+FROM starts WINDOW cab AS (PARTITION BY cab_id ORDER BY updated_at)
+"""

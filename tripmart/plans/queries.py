@@ -4,12 +4,15 @@ Those that store something do so in a new warehouse in the session's shared work
 return what they read back from it.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.unions import stack
-from tripmart.plans import build, marts, staging
+from tripmart.plans import build, editions, marts, staging, star
 from tripmart.plans.assertions import POLICIES, TRIP_ASSERTIONS
+from tripmart.plans.history import StoredHistory
 from tripmart.plans.incremental import IncrementalFact
 from tripmart.plans.rejects import publish_rejected
 from tripmart.quality.suite import run_suite
@@ -27,6 +30,11 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_trips(read_table(spark, data_dir, "raw_trips"))
 
 
+def clean_trips_between(spark: SparkSession, data_dir: str, start: date, end: date) -> DataFrame:
+    """`clean_trips` from the day `start` to before the day `end`. No other part of the raw table is read."""
+    return staging.stage_trips(staging.picked_up_in(read_table(spark, data_dir, "raw_trips"), start, end))
+
+
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view and read it: one typed and enriched row per clean trip."""
     warehouse = Warehouse.scratch(spark)
@@ -70,11 +78,11 @@ def stored_mart_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place at which each day, hour and zone is delivered in its summary."""
-    trips = clean_trips(spark, data_dir)
+    published = build.publish_marts(clean_trips(spark, data_dir), Warehouse.scratch(spark).final)
     places = []
-    for name, summary in marts.SUMMARIES.items():
-        rows = summary.compute(trips)
-        position = F.row_number().over(Window.orderBy(*summary.sort_keys())).cast("bigint")
+    for name in marts.SUMMARIES:
+        rows = published[name].withColumn("_delivered", F.monotonically_increasing_id())
+        position = F.row_number().over(Window.orderBy("_delivered")).cast("bigint")
         row_key = F.col(rows.columns[0]).cast("string")
         places.append(rows.select(F.lit(name).alias("model"), position.alias("position"), row_key.alias("row_key")))
     return stack(places)
@@ -116,6 +124,33 @@ def merged_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts from the first editions, let the reissued files supersede them, and list the changes."""
+    warehouse = Warehouse.scratch(spark)
+    editions.publish_edition(warehouse, "first", read_table(spark, data_dir, "raw_trips"))
+    return editions.apply_reissue(warehouse, "reissue", read_table(spark, data_dir, "reissued_trips"))
+
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and validate the star schema for 2024 and 2025, and read each trip with its day and zones."""
+    layer = Warehouse.scratch(spark).final
+    zones = read_table(spark, data_dir, "zones")
+    star.publish_star(clean_trips(spark, data_dir), zones, layer, "2024-01-01", "2026-01-01")
+    return star.read_star(layer)
+
+
+def cab_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each cab's details stayed the same, after the registry has arrived in two batches."""
+    records = read_table(spark, data_dir, "cab_records")
+    tracked = ["plate", "operator_name", "licence_status", "home_zone"]
+    layer = Warehouse.scratch(spark).final
+    history = StoredHistory(layer, "cab_history", "cab_id", "updated_at", tracked, "record_id desc", ["record_id"], 8)
+    is_early = F.col("record_id") <= (records.agg(F.avg("record_id")).first()[0] or 0)
+    for batch in (records.where(is_early), records.where(~is_early)):
+        history.add(batch)
+    return history.read()
+
+
 def rejected_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw record that staging drops, with the reason, for review."""
     return publish_rejected(read_table(spark, data_dir, "raw_trips"), Warehouse.scratch(spark).staging)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.urls import url_host, url_parameter
+from tripmart.operators.temporal import as_of_join, covering_pairs
 
 
 def campaign_attribution(ride_requests: DataFrame) -> DataFrame:
@@ -25,3 +26,19 @@ def campaign_attribution(ride_requests: DataFrame) -> DataFrame:
         (F.count_if("is_completed") / F.count("*")).alias("completion_rate"),
         F.avg("completed_fare").alias("avg_quoted_fare"),
     )
+
+
+def rides_at_their_moment(requests: DataFrame, records: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Each request once, with the registry version that its cab had then and the shifts that covered it.
+
+    Of versions of the same time the highest `record_id` applies. `n_shifts` counts the covering shifts, and
+    `shift_id` is the one that started last, or of those the highest. A request without a match keeps its row.
+    """
+    rides = requests.select("request_id", "requested_at", "cab_id", "outcome").distinct()
+    details = ["record_id", "operator_name", "licence_status"]
+    versioned = as_of_join(rides, records, "cab_id", "requested_at", "updated_at", details)
+    times = shifts.select("cab_id", "shift_id", "started_at", "ended_at")
+    covered = covering_pairs(rides, times, "cab_id", "requested_at", "started_at", "ended_at").groupBy("request_id")
+    last_started = F.max(F.struct("started_at", "shift_id"))["shift_id"]
+    covered = covered.agg(last_started.alias("shift_id"), F.count("*").alias("n_shifts"))
+    return versioned.join(covered, "request_id", "left").fillna({"n_shifts": 0})

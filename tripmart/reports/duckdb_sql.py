@@ -118,3 +118,34 @@ SELECT pulocationid, dolocationid, count(*) AS estimated_rows, (sum(count(*)) OV
 FROM raw_trips WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL GROUP BY 1, 2
 QUALIFY estimated_rows * 1000 >= total_rows
 """
+
+RIDE_FACTS = """
+WITH rides AS (SELECT DISTINCT request_id, requested_at, cab_id, outcome FROM ride_requests),
+versioned AS (
+    SELECT rides.*, record_id, operator_name, licence_status
+    FROM rides LEFT JOIN cab_records ON cab_records.cab_id = rides.cab_id AND updated_at <= requested_at
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, record_id DESC) = 1
+)
+SELECT versioned.*, first(shift_id ORDER BY started_at DESC, shift_id DESC) AS shift_id, count(shift_id) AS n_shifts
+FROM versioned
+LEFT JOIN cab_shifts ON cab_shifts.cab_id = versioned.cab_id AND started_at <= requested_at AND requested_at < ended_at
+GROUP BY ALL
+"""
+
+HOURLY_TRAFFIC = f"""
+WITH parts AS (
+    SELECT hour_start, trip_distance, epoch_us(dropoff_datetime) - epoch_us(pickup_datetime) AS duration,
+        epoch_us(greatest(pickup_datetime, hour_start)) AS begins,
+        epoch_us(least(dropoff_datetime, hour_start + INTERVAL 1 HOUR)) AS ends
+    FROM (SELECT *, unnest(range(date_trunc('hour', pickup_datetime), dropoff_datetime, INTERVAL 1 HOUR)) AS hour_start
+          FROM ({STAGED_TRIPS}))
+), peaks AS (
+    SELECT hour_start, count(*) AS under_way
+    FROM (SELECT DISTINCT hour_start, begins AS instant FROM parts) JOIN parts USING (hour_start)
+    WHERE begins <= instant AND instant < ends GROUP BY hour_start, instant
+)
+SELECT hour_start, count(*) AS n_trips,
+    (SELECT max(under_way) FROM peaks WHERE peaks.hour_start = parts.hour_start) AS peak_trips,
+    sum(ends - begins) / 60e6 AS occupied_minutes, sum(trip_distance * (ends - begins) / duration) AS miles_driven
+FROM parts GROUP BY hour_start
+"""

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.plans.marts import fact_trips
-from tripmart.plans.queries import YEAR_END_MONTH, clean_trips
-from tripmart.reports import bookings, estimates, files, fleet, networks, trips
+from tripmart.plans.queries import YEAR_END_MONTH, clean_trips, clean_trips_between
+from tripmart.reports import bookings, estimates, files, fleet, networks, traffic, trips
 from tripmart.sources.datasets import read_table
 from tripmart.sources.warehouse import Warehouse
 
 
 def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary for every day from January 2024 through June 2025, with a weekly mean."""
-    return trips.daily_calendar(clean_trips(spark, data_dir), date(2024, 1, 1), date(2025, 7, 1))
+    span = date(2024, 1, 1), date(2025, 7, 1)
+    return trips.daily_calendar(clean_trips_between(spark, data_dir, *span), *span)
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +99,14 @@ def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of every zone in the network of clean trips."""
     return networks.zone_flow_rank(clean_trips(spark, data_dir))
+
+
+def ride_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each ride request with the registry version and the shift that its cab had at that moment."""
+    tables = (read_table(spark, data_dir, name) for name in ("ride_requests", "cab_records", "cab_shifts"))
+    return Warehouse.scratch(spark).final.publish("fact_rides", bookings.rides_at_their_moment(*tables))
+
+
+def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips under way in every clock hour, their peak, and the minutes and miles driven."""
+    return traffic.trips_under_way(clean_trips(spark, data_dir))
