@@ -178,8 +178,9 @@ def _unpacked(layer: Layer, max_bytes: int) -> Iterator[Layer]:
 
 
 def _as_text(data: bytes) -> str:
-    is_utf16 = len(data) > 8 and data.removeprefix(b"\xff\xfe")[1:8:2] == bytes(4) and not _unpacker(data)
-    return data.decode("utf-16-le", "replace") if is_utf16 else data.decode(errors="surrogateescape")
+    """In UTF-16 and UTF-32 of either byte order, ASCII shows once the zero bytes are gone."""
+    is_wide = 3 * data.count(0) > len(data) > 8 and not _unpacker(data)
+    return (data.replace(b"\0", b"") if is_wide else data).decode(errors="surrogateescape")
 
 
 def _as_bytes(text: str) -> bytes:
