@@ -35,11 +35,11 @@ def findings(documents):
 
 def base_spans_by_hand(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, re.I | re.A, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 0, 16), ("hex", "[0-9a-f]+", 0, 0, 32)]
+    rules = [("assign", f"(?ai){assign}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
         (match.start(group), rank, kind, match.end(group))
-        for rank, (kind, pattern, flags, group, least) in enumerate(rules)
-        for match in re.finditer(pattern, text or "", flags)
+        for rank, (kind, pattern, group, least) in enumerate(rules)
+        for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     ]
     return [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
@@ -47,7 +47,8 @@ def base_spans_by_hand(text):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, texts, tmp_path):
     draw = random.Random(1)
-    parts = ["token", "API_key", "ſecret", "=", ": ", "'", " ", "AKIA", "ABCD1234", "0123456789abcdef", "😀é", "\n", "%3D"]
+    parts = ["token", "API_key", "ſecret", "=", ": ", "'", " ", "AKIA", "ABCD1234", "0123456789abcdef"]
+    parts += ["😀é", "\n", "%3D"]
     values = [None, "", *("".join(draw.choices(parts, k=40)) for _ in range(400))]
     texts(*values).write.parquet(str(tmp_path / "documents.parquet"))
     found = secret_spans(spark, str(tmp_path))
@@ -93,8 +94,14 @@ def test_nested_layers_are_unwrapped_and_span_their_whole_run(texts):
     assert found == [[("assign", run, *path)] for path, run in runs.items()]
 
 
+def test_wrapped_base64_is_read_whole_however_long_its_last_line(texts):
+    packed = [gzip.compress(f"{'.' * length} {SECRET}".encode(), compresslevel=0) for length in range(100, 160)]
+    runs = [base64.encodebytes(data).decode().strip() for data in packed]
+    assert [[it[:2] for it in found] for found in findings(texts(*runs))] == [[("assign", run)] for run in runs]
+
+
 def test_a_bomb_is_reported_and_a_damaged_stream_is_read_as_far_as_it_goes(texts):
-    bomb = b64(bz2.compress(b"~" * 20_000_000))
+    bomb = b64(bz2.compress(b"~" * 40_000_000))
     damaged = b64(gzip.compress(f"{SECRET} {random.Random(1).randbytes(40)}".encode())[:-12])
     assert findings(texts(bomb, damaged)) == [
         [("undecoded", bomb, "base64", "bzip2")],
@@ -107,13 +114,14 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
         yield layer.child("loop", layer.text, [Stretch(0, 0, len(layer.text), False)])
 
     monkeypatch.setattr(secret_scan, "inner_layers", endless)
-    assert secret_scan._scan("nothing here", [], max_expansion=10**12) == []
+    assert secret_scan._scan("nothing here", [], max_unfolded=10**12) == []
 
 
 def test_redaction_replaces_overlapping_findings_once_and_leaves_the_rest(texts):
     values = [f'é token = "{"ab12" * 10}" {b64(SECRET)}!', None, "Donaudampfschifffahrt 50% &amp; more"]
     redacted = redact_secrets(texts(*values)).orderBy("doc_id")
-    assert rows_of(redacted.select("text", "n_secrets")) == [('é token = "[SECRET]" [SECRET]!', 3), (None, 0), (values[2], 0)]
+    expected = [('é token = "[SECRET]" [SECRET]!', 3), (None, 0), (values[2], 0)]
+    assert rows_of(redacted.select("text", "n_secrets")) == expected
 
 
 @pytest.mark.parametrize("operator", [find_secrets, redact_secrets])

@@ -16,8 +16,6 @@ from typing import NamedTuple
 
 import zstandard
 
-MAX_LAYER_BYTES = 64 << 20
-
 _URL = r"%[0-9A-Fa-f]{2}"
 _ESCAPE = r"\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}"
 _REFERENCE = r"&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
@@ -32,8 +30,10 @@ _BASE64_LEAST = 16
 # Matches every text that has an inner layer.
 ENCODED = "|".join([_URL, _ESCAPE, _REFERENCE, _DISGUISED, f"{_BASE64}{{{_BASE64_LEAST}}}"])
 
-_BASE64_RUN = re.compile(rf"(?:{_BASE64}{{60,}}+\r?\n)*+{_BASE64}{{{_BASE64_LEAST},}}+={{0,2}}|{_BASE64}{{60,}}+")
-_WRAPPED_TAIL = re.compile(rf"\r?\n{_BASE64}{{1,{_BASE64_LEAST}}}={{0,2}}(?!\S)")
+# A run on one line, or lines of 60 characters and more with a shorter last one.
+_LAST_LINE = rf"\r?\n(?={_BASE64})(?:{_BASE64}{{4}})*+(?:{_BASE64}{{2}}==|{_BASE64}{{3}}=)?(?!{_BASE64})"
+_WRAPPED = rf"{_BASE64}{{60,}}+(?:\r?\n{_BASE64}{{60,}}+)*+(?:={{1,2}}|{_LAST_LINE})?"
+_BASE64_RUN = re.compile(rf"(?<!{_BASE64})(?={_BASE64}{{{_BASE64_LEAST}}})(?:{_WRAPPED}|{_BASE64}++={{0,2}})")
 _LOOKS_ENCODED = re.compile(f"(?s).+?{_BASE64_SIGN}")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "=\r\n")
 _UNPRINTABLE = re.compile("[\x00-\x08\x0e-\x1f\udc80-\udcff]")
@@ -81,7 +81,7 @@ class Layer:
 
 def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
     """Everything that one decoding step makes of `layer`; none unpacks to over `max_bytes` without being cut."""
-    yield from _unpacked(layer, min(max(max_bytes, 1), MAX_LAYER_BYTES))
+    yield from _unpacked(layer, max(max_bytes, 1))
     yield from _unescaped(layer, "url", _URL_ESCAPES, _url_character)
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPES, _unicode_character)
     yield from _base64_payloads(layer)
@@ -123,15 +123,13 @@ def _base64_payloads(layer: Layer) -> Iterator[Layer]:
     for match in _BASE64_RUN.finditer(layer.text):
         if not _LOOKS_ENCODED.match(match[0]):
             continue
-        tail = _WRAPPED_TAIL.match(layer.text, match.end()) if len(match[0]) >= 60 else None
-        start, end = match.start(), (tail or match).end()
-        digits = layer.text[start:end].translate(_STANDARD_ALPHABET)
+        digits = match[0].translate(_STANDARD_ALPHABET)
         for skipped in range(4):
             usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
             data = base64.b64decode(digits[skipped:usable] + "==")
             text = _as_text(data)
             if _unpacker(data) or 3 * len(_UNPRINTABLE.findall(text)) <= len(text):
-                yield layer.child("base64", text, [Stretch(0, start, end, False)])
+                yield layer.child("base64", text, [Stretch(0, *match.span(), False)])
 
 
 class _Inflating(io.BytesIO):

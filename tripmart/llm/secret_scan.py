@@ -40,12 +40,16 @@ SECRET_RULES = (
     SecretRule("service_token", r"\b(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_live_)[A-Za-z0-9_-]{20,}"),
 )
 UNDECODED = "undecoded"
+MAX_UNFOLDED = 32 << 20
 
 _FIELDS = "secrets array<struct<kind: string, start: bigint, end: bigint, layers: array<string>>>"
 
 
 def find_secrets(
-    documents: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, max_expansion: int = 1000, text: str = "text"
+    documents: DataFrame,
+    rules: Sequence[SecretRule] = SECRET_RULES,
+    max_unfolded: int = MAX_UNFOLDED,
+    text: str = "text",
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and `layers` of each finding, in one pass without a shuffle.
 
@@ -54,11 +58,11 @@ def find_secrets(
     base64 spans the whole encoded run. `layers` names the decodings from the outside in and is empty for
     a finding in plain sight. Findings are ordered by start, then plain ones first, then by rule.
 
-    A text may unfold to `max_expansion` times its size, and one layer to 64 MB. Whatever is still encoded
+    A text's layers may add up to 16 times its length plus `max_unfolded` characters. Whatever is still encoded
     beyond that, such as a decompression bomb, is reported as a finding of kind `undecoded`, never passed.
     A null or empty text has no findings, each row stands alone, and an input column `secrets` is replaced.
     """
-    return annotate(documents, whole_text(text), _FIELDS, partial(_scan_all, tuple(rules), max_expansion))
+    return annotate(documents, whole_text(text), _FIELDS, partial(_scan_all, tuple(rules), max_unfolded))
 
 
 def redact_secrets(
@@ -70,27 +74,27 @@ def redact_secrets(
     """
 
     def redact(texts: pa.Array) -> Columns:
-        findings = _scan_all(tuple(rules), 1000, texts)["secrets"]
-        cleaned = [_replaced(texts[i].as_py(), found, placeholder) if found else None for i, found in enumerate(findings)]
+        findings = _scan_all(tuple(rules), MAX_UNFOLDED, texts)["secrets"]
+        cleaned = [_replaced(it.as_py(), found, placeholder) if found else None for it, found in zip(texts, findings)]
         return {"_redacted": cleaned, "n_secrets": [len(found) for found in findings]}
 
     redacted = annotate(documents, whole_text(text), "_redacted string, n_secrets bigint", redact)
     return redacted.withColumn(text, F.coalesce("_redacted", named(text))).drop("_redacted")
 
 
-def _scan_all(rules: tuple[SecretRule, ...], max_expansion: int, texts: pa.Array) -> Columns:
+def _scan_all(rules: tuple[SecretRule, ...], max_unfolded: int, texts: pa.Array) -> Columns:
     suspect = "|".join(f"(?:{pattern})" for pattern in [ENCODED, *(rule.pattern for rule in rules)])
     compiled = [(rule, re.compile(rule.pattern, re.ASCII)) for rule in rules]
     findings = [[] for _ in range(len(texts))]
     for index in pc.indices_nonzero(pc.match_substring_regex(texts, suspect)).to_pylist():
-        findings[index] = _scan(texts[index].as_py(), compiled, max_expansion)
+        findings[index] = _scan(texts[index].as_py(), compiled, max_unfolded)
     return {"secrets": findings}
 
 
-def _scan(text: str, rules: list[tuple[SecretRule, re.Pattern]], max_expansion: int) -> list[tuple]:
+def _scan(text: str, rules: list[tuple[SecretRule, re.Pattern]], max_unfolded: int) -> list[tuple]:
     """Work through the layers breadth first, so that each finding is credited to its shortest path."""
     worklist, seen = deque([Layer.whole(text)]), set()
-    allowance = max_expansion * max(len(text), 1024)
+    allowance = 16 * len(text) + max_unfolded
     found: dict[tuple[int, int, str], tuple] = {}
     while worklist:
         layer = worklist.popleft()
