@@ -50,7 +50,8 @@ def test_the_sample_meets_its_targets_and_reruns_agree(spark):
     assert_is_the_mix_of(summary, rows_of(documents.select("doc_id", "text", "source")))
     assert not re.search("Python|Arrow", physical_plan(summary))
     again = curriculum.mix_summary(*mixed(documents.repartition(7)))
-    assert_same_rows(again.select("doc_id", "taken", F.array_min("positions")), summary["doc_id", "taken", "first_position"])
+    expected = summary.select("doc_id", "taken", "first_position")
+    assert_same_rows(again.select("doc_id", "taken", F.array_min("positions")), expected)
 
 
 def test_awkward_rows_meet_their_targets(awkward, no_documents):
@@ -80,7 +81,8 @@ def test_sources_give_all_they_may_when_the_budget_is_too_large_and_nothing_with
 def test_documents_come_whole_and_in_training_order(awkward):
     _, _, plan = mixed(awkward, whole_documents=True)
     ordered = curriculum.in_training_order(awkward, plan)
-    assert rows_of(ordered.select("doc_id", "position")) == rows_of(plan.orderBy("position").select("doc_id", "position"))
+    expected = rows_of(plan.orderBy("position").select("doc_id", "position"))
+    assert rows_of(ordered.select("doc_id", "position")) == expected
     assert set(rows_of(ordered.select("doc_id", "text", "source"))) <= set(AWKWARD_DOCUMENTS)
 
 

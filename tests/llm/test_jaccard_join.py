@@ -31,7 +31,8 @@ def classes_by_hand(documents, width, percent):
                 for row in groups[b]:
                     groups[row] = groups[a]
     ids = [[documents[row][0] for row in group if documents[row][0] is not None] for group in groups]
-    return [(row[0], len(sets[n]), min(ids[n], default=None), len(groups[n]), links[n]) for n, row in enumerate(documents)]
+    least = [min(it, default=None) for it in ids]
+    return [(row[0], len(sets[n]), least[n], len(groups[n]), links[n]) for n, row in enumerate(documents)]
 
 
 def tangled_corpus():

@@ -69,7 +69,8 @@ def test_base_phrases_are_counted_wherever_they_stand(spark, texts, tmp_path):
         expected.append((doc_id, len(words), len(hits), min(starts, default=None), max(starts, default=None), labels))
     found = license_labels(spark, str(tmp_path))
     assert_same_rows(found.select(found.columns[:6]), expected)
-    assert all(set(base.split(",")) - {""} <= set(its.split(",")) for base, its in rows_of(found["base_labels", "labels"]))
+    for base, labels in rows_of(found.select("base_labels", "labels")):
+        assert set(base.split(",")) - {""} <= set(labels.split(","))
 
 
 def test_awkward_rows_have_no_licence(awkward, no_documents):

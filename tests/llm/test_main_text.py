@@ -28,7 +28,10 @@ PAGES = {
         f"<section id=comments><article>{CHATTER * 3}</article></section></article><footer>{CHATTER}</footer>",
         f"Title {ARTICLE}",
     ),
-    "wrapped page": (f"<form><div class='page has-sidebar'><h1>Title</h1>{PARAGRAPHS}</div></form>", f"Title {ARTICLE}"),
+    "wrapped page": (
+        f"<form><div class='page has-sidebar'><h1>Title</h1>{PARAGRAPHS}</div></form>",
+        f"Title {ARTICLE}",
+    ),
     "split article": (f"<div>{PARAGRAPHS}</div><ul>{LINKS}</ul><div>{PARAGRAPHS}</div>", f"{ARTICLE} {ARTICLE}"),
     "markup": (
         "<title>no</title><script>if (a < b) '</p>'</script><!-- no --><![if x]><div><p> A&amp;B&nbsp;&#x1F600;\n\t"

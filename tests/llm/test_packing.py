@@ -74,6 +74,7 @@ def test_neighbours_follow_in_the_order_of_their_bm25_and_copies_come_last(texts
 
 
 def test_sequence_ids_rise_with_the_phase(texts):
-    pieces = pack_by_retrieval(texts(*(prose(number, 20) for number in range(12))), window=32, phase=-(F.col("doc_id") % 3))
+    documents = texts(*(prose(number, 20) for number in range(12)))
+    pieces = pack_by_retrieval(documents, window=32, phase=-(F.col("doc_id") % 3))
     phases = [doc_id % 3 for (doc_id,) in rows_of(pieces.orderBy("sequence_id", "offset").select("doc_id"))]
     assert phases == sorted(phases, reverse=True)

@@ -47,7 +47,8 @@ def test_recall_over_shards_and_blocks_when_a_third_are_near_copies(frame):
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(frame):
     usable = [(0, [1.0, 0.0]), (7, [1.0, 1.0]), (7, [1.0, 1.0]), (3, [2.0, 2.0]), (9, [-1e30, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
-    table = frame(VECTORS, *usable, *enumerate(unusable, 10), (None, [1.0, 0.0])).selectExpr("*", "'x' AS vector", "1 AS shard")
+    table = frame(VECTORS, *usable, *enumerate(unusable, 10), (None, [1.0, 0.0]))
+    table = table.selectExpr("*", "'x' AS vector", "1 AS shard")
     found = nearest_neighbours(build_index(table), table.where("vec_id = 0 OR vec_id >= 10"))
     half = pytest.approx(math.sqrt(0.5))
     assert rows_of(found.orderBy("rank")) == [(0, 1, 3, half), (0, 2, 7, half), (0, 3, 9, -1.0)]

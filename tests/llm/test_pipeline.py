@@ -22,8 +22,9 @@ def stage_results(spark, docs):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, frame):
     clean = {number: prose(number, 100) for number in range(30)}
+    planted = {30: "too short", 31: "again and " * 50, 32: clean[1], 33: f"{clean[2]} more"}
     # The credential is made up for the test.
-    planted = {30: "too short", 31: "again and " * 50, 32: clean[1], 33: f"{clean[2]} more", 34: f"{prose(34, 50)} token=abcdefgh1"}
+    planted[34] = f"{prose(34, 50)} token=abcdefgh1"
     documents = [(number, text, "en", f"s{number % 3}", len(text)) for number, text in (clean | planted).items()]
     results = stage_results(spark, frame(SCHEMA, *documents))
 

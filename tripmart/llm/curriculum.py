@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
-from tripmart.llm.tasks import whole_text
+from tripmart.llm.tasks import unused_name, whole_text
 from tripmart.llm.words import WORD
 from tripmart.operators.totals import total_before
 from tripmart.scratch import materialize
@@ -119,12 +119,13 @@ def in_training_order(
 
     Texts stay whole, so the plan should be one of `whole_documents`.
     """
-    places = materialize(plan.select(F.col("key").alias("_key"), "position"), "positions")
-    read = documents.drop("position").withColumn("_key", _key(doc_id, source, text)).join(places, "_key").drop("_key")
+    key = unused_name(documents, "key")
+    places = materialize(plan.select(F.col("key").alias(key), "position"), "positions")
+    read = documents.drop("position").withColumn(key, _key(doc_id, source, text)).join(places, key).drop(key)
     ranges = read.repartitionByRange(shuffle_partitions(documents.sparkSession), "position")
     # Repeated input rows all meet the same readings; the window drops them within the range sort.
-    numbered = ranges.withColumn("_copy", F.row_number().over(Window.partitionBy("position").orderBy("position")))
-    return numbered.where("_copy = 1").drop("_copy").sortWithinPartitions("position")
+    numbered = ranges.withColumn(key, F.row_number().over(Window.partitionBy("position").orderBy("position")))
+    return numbered.where(F.col(key) == 1).drop(key).sortWithinPartitions("position")
 
 
 def _key(doc_id: str, source: str, text: str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
 from tripmart.llm.shingles import LEVEL_SHIFT, MAX_ORDERS, PrefixFilter, ShingleSets
-from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, map_groups, whole_text
+from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, map_groups, unused_name, whole_text
 from tripmart.llm.words import bounds_of, owners, run_bounds, sums_within
 from tripmart.operators.graphs import connected_components
 from tripmart.scratch import materialize
@@ -79,14 +79,15 @@ def drop_near_duplicates(
     Texts without words are copies of nothing and stay. Of rows that agree in id and text, one stays.
     """
     classes = _classes(documents, width, threshold, orders, False, doc_id, text)
-    grouped = classes.where("component_size > 1").groupBy(F.col("key").alias("_key"))
-    grouped = materialize(grouped.agg(F.expr("count_if(key = first_key) AS _kept")), "duplicates")
-    keyed = documents.withColumn("_key", _row_key(doc_id, text))
-    single = keyed.join(_broadcast_if_few(grouped.where("_kept != 1")), "_key", "left_anti")
-    repeated = grouped.where("_kept > 1")
+    key = unused_name(documents, "key")
+    grouped = classes.where("component_size > 1").groupBy(F.col("key").alias(key))
+    grouped = materialize(grouped.agg(F.expr("count_if(key = first_key) AS first_rows")), "duplicates")
+    keyed = documents.withColumn(key, _row_key(doc_id, text))
+    kept = keyed.join(_broadcast_if_few(grouped.where("first_rows != 1")), key, "left_anti")
+    repeated = grouped.where("first_rows > 1")
     if not repeated.isEmpty():
-        single = single.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
-    return single.drop("_key")
+        kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _row_key(doc_id: str, text: str) -> Column:
@@ -228,7 +229,8 @@ def _votes(shard: pa.Table, prefix_filter: PrefixFilter) -> Columns:
         if not len(left):
             break
         # Were this their first common token, the two could share no more than the shorter rest.
-        a = left[prefix_filter.reaches(np.minimum(rest[left], rest[left + distance]), size[left] + size[left + distance])]
+        right = left + distance
+        a = left[prefix_filter.reaches(np.minimum(rest[left], rest[right]), size[left] + size[right])]
         pairs = pd.DataFrame({"a": member[a], "b": member[a + distance], "orders": 1 << token[a] % MAX_ORDERS})
         votes.append(pairs.drop_duplicates())
     return {name: values.to_numpy() for name, values in pd.concat(votes).drop_duplicates().items()}
@@ -254,7 +256,8 @@ def _verified(sets: DataFrame, shared: Broadcast, count_links: bool) -> DataFram
         load = F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES)
         return F.ceil(F.sum(F.when(is_counted, load).otherwise(0)))
 
-    families = sets.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"), F.max_by("member", "typical").alias("root"))
+    most_typical = F.max_by("member", "typical").alias("root")
+    families = sets.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"), most_typical)
     large = materialize(families.where((F.col("blocks") > 1) & F.lit(not count_links)), "large-families")
     leaders = sets.join(large, F.col("member") == F.col("root"), "left_semi")
     leaders = leaders.selectExpr("family", "member AS root", "shingles AS root_shingles", "size AS root_size")

@@ -89,10 +89,11 @@ class _Scanner:
         spaces = [space.start() for space in re.finditer(" ", normalized)]
         spans = [word.span() for word in _WORD.finditer(original.decode())]
         found = [(bisect_left(spaces, start), bisect_left(spaces, end), number) for start, end, number in matches]
-        return [
-            (self._rules[number].label, number, self._rules[number].priority, first, spans[first][0], spans[last][1], lost)
-            for first, last, number, lost in sorted(self._resolved(found, len(spans)))
-        ]
+        detections = []
+        for first, last, number, is_suppressed in sorted(self._resolved(found, len(spans))):
+            label, priority, _ = self._rules[number]
+            detections.append((label, number, priority, first, spans[first][0], spans[last][1], is_suppressed))
+        return detections
 
     def _resolved(self, found: list[tuple[int, int, int]], n_words: int) -> Iterator[tuple[int, int, int, bool]]:
         """Strongest and longest first. Each word knows its survivors' top priority and their farthest end."""

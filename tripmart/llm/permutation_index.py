@@ -154,7 +154,7 @@ class _InvertedFiles:
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    rows = rows.select(named(vec_id).cast("bigint").alias("vec_id"), named(vector).cast("array<double>").alias("vector"))
+    rows = rows.select(named(vec_id).cast("bigint"), named(vector).cast("array<double>")).toDF("vec_id", "vector")
     is_finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
 

@@ -22,6 +22,11 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_PHONE_LAYOUTS = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
+    r"\+\d{8,15}",
+    r"\+\d{1,3}(?:[ -]\d{1,8}){1,2}(?:[ -]\d{2,4}){0,3}",
+)
 _DATE_LAYOUTS = {
     rf"{_YEAR}-\d\d-\d\d": "yyyy-MM-dd",
     rf"\d\d\.\d\d\.{_YEAR}": "dd.MM.yyyy",
@@ -59,7 +64,9 @@ def pseudonymize(
     return _rewritten(documents, Feistel(F.lit(key)), kinds, text)
 
 
-def restore(documents: DataFrame, key: str | Column, kinds: Sequence[str] | None = None, text: str = "text") -> DataFrame:
+def restore(
+    documents: DataFrame, key: str | Column, kinds: Sequence[str] | None = None, text: str = "text"
+) -> DataFrame:
     """Undo `pseudonymize`, given the same key and kinds."""
     return _rewritten(documents, Feistel(F.lit(key), inverse=True), kinds, text)
 
@@ -186,14 +193,17 @@ def _ssn(value: Column, cipher: Feistel) -> Column:
     area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
     numbers = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
     moved = cipher.permute(numbers, F.lit([898, 99, 9999]), F.lit("ssn"))
-    written = let(
-        moved, lambda it: F.format_string("%03d-%02d-%04d", it[0] + 1 + (it[0] >= 665).cast("int"), it[1] + 1, it[2] + 1)
-    )
-    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), written)
+
+    def written(parts: Column) -> Column:
+        skipped = (parts[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", parts[0] + 1 + skipped, parts[1] + 1, parts[2] + 1)
+
+    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), let(moved, written))
 
 
 def _ipv4(value: Column, cipher: Feistel) -> Column:
-    return F.array_join(cipher.permute(F.split(value, r"\."), F.lit([256] * 4), F.lit("ipv4")).cast("array<string>"), ".")
+    octets = cipher.permute(F.split(value, r"\."), F.lit([256] * 4), F.lit("ipv4"))
+    return F.array_join(octets.cast("array<string>"), ".")
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
@@ -204,7 +214,8 @@ def _date(value: Column, cipher: Feistel) -> Column:
 
     def moved(day: Column) -> Column:
         numbers = cipher.permute(F.array(F.floor(day / low), day % low), F.lit(list(_DAY_RADICES)), F.lit("date"))
-        return F.when(day.isNotNull(), let(numbers, lambda it: F.date_add(first_day, (it[0] * low + it[1]).cast("int"))))
+        new_day = let(numbers, lambda it: (it[0] * low + it[1]).cast("int"))
+        return F.when(day.isNotNull(), F.date_add(first_day, new_day))
 
     day = F.datediff(by_layout(lambda layout: F.try_to_date(value, layout)), first_day)
     return let(let(day, moved), lambda date: by_layout(lambda layout: F.date_format(date, layout)))
@@ -217,8 +228,5 @@ FORMATS = {
     "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
     "date": Format("|".join(_DATE_LAYOUTS), _date),
-    "phone": Format(
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,8}){1,2}(?:[ -]\d{2,4}){0,3}",
-        _phone,
-    ),
+    "phone": Format("|".join(_PHONE_LAYOUTS), _phone),
 }

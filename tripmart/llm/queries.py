@@ -63,7 +63,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda it: it["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     return find_secrets(_texts(spark, data_dir)).select(
-        "doc_id", *map(count, kinds), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
     )
 
 

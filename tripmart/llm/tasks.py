@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmart.identifiers import named, without
+from tripmart.identifiers import among, named, without
 from tripmart.llm.words import chunks
 from tripmart.scratch import scratch_folder
 from tripmart.sources.filesystem import Storage
@@ -29,6 +29,13 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(named(name)), F.lit(""))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's has."""
+    while among(rows.columns, [name]):
+        name = f"_{name}"
+    return name
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names, unless `name` is an absolute path."""
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
