@@ -179,7 +179,8 @@ def test_a_reissue_supersedes_its_month_also_when_stopped_and_repeated(spark, wa
     with stopping_at_commit(1, "daily_summary"):
         editions.apply_reissue(warehouse, "second", reissue)
     for _ in range(2):
-        changes = editions.apply_reissue(warehouse, "second", reissue).select("change_type", "total_before", "total_amount")
+        changes = editions.apply_reissue(warehouse, "second", reissue)
+        changes = changes.select("change_type", "total_before", "total_amount")
         assert_same_rows(changes, [("update", 25.0, 24.0), ("update", 25.0, 20.0), ("insert", None, 25.0)])
     assert sorted(values_of(stored(warehouse, "daily_summary"), "total_revenue")) == [20, 24, 25, 25]
     assert warehouse.raw.table(editions.EDITIONS_TABLE).read().count() == 6

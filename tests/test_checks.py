@@ -193,4 +193,5 @@ def test_ranges_with_null_bounds_fail_and_come_last(frame):
 
 
 def test_the_sequence_may_be_an_expression(frame):
-    assert rows_of(sequences.sequential_values(frame("code string", "n1", "n2", "n4"), "int(substr(code, 2))")) == [(4, 2)]
+    codes = frame("code string", "n1", "n2", "n4")
+    assert rows_of(sequences.sequential_values(codes, "int(substr(code, 2))")) == [(4, 2)]

@@ -233,8 +233,9 @@ def test_no_direction_of_column_values_is_ignored(frame):
 
 
 def test_the_bounds_of_a_calendar_may_be_text(spark):
-    assert values_of(date_spine(spark, "day", "2018-01-01", "2018-01-03"), "date_day") == [date(2018, 1, it) for it in (1, 2)]
-    assert rows_of(date_spine(spark, "hour", "2018-01-01 10:30", "2018-01-01 11:00")) == [(datetime(2018, 1, 1, 10, 30),)]
+    assert rows_of(date_spine(spark, "day", "2018-01-01", "2018-01-03")) == [(date(2018, 1, 1),), (date(2018, 1, 2),)]
+    hours = date_spine(spark, "hour", "2018-01-01 10:30", "2018-01-01 11:00")
+    assert rows_of(hours) == [(datetime(2018, 1, 1, 10, 30),)]
 
 
 def test_shards_are_found_in_a_named_catalog(spark, frame, warehouse):
@@ -256,12 +257,14 @@ def test_temporal_joins_equal_a_search_of_all_pairs(frame):
     dice = random.Random(1)
 
     def moment():
-        return dice.choice([None, *[datetime(dice.choice([1960, 2024, 2024]), dice.randint(1, 4), dice.randint(1, 3))] * 9])
+        drawn = datetime(dice.choice([1960, 2024, 2024]), dice.randint(1, 4), dice.randint(1, 3))
+        return drawn if dice.random() < 0.9 else None
 
     events, spans = ([(dice.choice([None, 1, 1, 2]), number, moment(), moment()) for number in range(60)] for _ in "ab")
     asked = frame("k int, event int, at timestamp_ntz", *(row[:3] for row in events))
     held = frame("k int, n int, since timestamp_ntz, until timestamp_ntz", *spans)
-    earlier = [(row, [it for it in spans if row[0] and row[2] and it[2] and it[0] == row[0] and it[2] <= row[2]]) for row in events]
+    dated = [it for it in spans if it[0] and it[2]]
+    earlier = [(row, [it for it in dated if row[2] and it[0] == row[0] and it[2] <= row[2]]) for row in events]
     latest = [(row[1], max(found, key=lambda it: (it[2], it[1]))[1] if found else None) for row, found in earlier]
     assert_same_rows(as_of_join(asked, held, "k", "at", "since", ["n"]).select("event", "n"), latest)
     covering = [(row[1], it[1]) for row, found in earlier for it in found if it[3] and row[2] < it[3]]

@@ -149,7 +149,8 @@ def test_sql_readers_see_the_old_rows_or_the_new_after_every_statement(spark, fr
 
     monkeypatch.setattr(spark, "sql", run_and_read)
     for batch in (dict.fromkeys(range(8), 0), {0: 1}, {0: 2, 2: 2}, {1: 3, 3: 3, 8: 3}):
-        merge_rows(table, frame(schema, *((*it, [MONDAY, TUESDAY][it[0] % 2]) for it in batch.items())), ["key"], F.col("rank"))
+        rows = frame(schema, *((key, rank, TUESDAY if key % 2 else MONDAY) for key, rank in batch.items()))
+        merge_rows(table, rows, ["key"], F.col("rank"))
         seen, before, state = [], sorted(state.items()), state | batch
         layer.register("t")
         assert seen[-1] == sorted(state.items()) and all(rows in (before, seen[-1]) for rows in seen)

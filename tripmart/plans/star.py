@@ -21,7 +21,8 @@ STAR_ASSERTIONS = (
     Assertion(DATES, "sequential_values", "unix_date(calendar_date)"),
     Assertion(ZONES, "unique", "zone_key"),
     Assertion(FACT, "relationships", "date_key", {"other": DATES, "other_column": "date_key"}),
-    *(Assertion(FACT, "relationships", f"{end}_zone_key", {"other": ZONES, "other_column": "zone_key"}) for end in _ENDS),
+    Assertion(FACT, "relationships", "pickup_zone_key", {"other": ZONES, "other_column": "zone_key"}),
+    Assertion(FACT, "relationships", "dropoff_zone_key", {"other": ZONES, "other_column": "zone_key"}),
 )
 
 
