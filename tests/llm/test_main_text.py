@@ -21,6 +21,7 @@ PAGES = {
         f"<div><ul>{LINKS}</ul></div><div>{prose(8, 9)} <a href=/>terms</a></div>",
         f"Title {ARTICLE}",
     ),
+    "wordy notice": (f"<ul>{LINKS}</ul><div>{prose(7, 90)}</div><div>{PARAGRAPHS}</div>", ARTICLE),
     "layout table": (f"<table><tr><td><ul>{LINKS}</ul><td>{'<br>'.join(BLOCKS)}<tr><td>(c) us</table>", ARTICLE),
     "marked furniture": (
         f"<header><h1>Site</h1></header><div class='cookieBar'>{CHATTER}</div><article><header><h1>Title</h1></header>"

@@ -28,7 +28,8 @@ _QUALIFIERS = frozenset({"has", "with", "no", "without", "category", "tag"})
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
-# A subtree away from the heart is content only if its density sum is this share of the heart's.
+# A subtree away from the heart is content only if its density sum is this share of the heart's, and
+# if it has several tags: a lone box of text is a notice.
 _RIVAL_SHARE = 0.25
 
 
@@ -125,7 +126,8 @@ class _Page:
             if root is None or self.density[index] < threshold:
                 index = self.nodes[index].end
                 continue
-            if self.density_sum[root] >= _RIVAL_SHARE * self.density_sum[heart]:
+            is_rival = self.tags[root] > 1 and self.density_sum[root] >= _RIVAL_SHARE * self.density_sum[heart]
+            if root == heart or is_rival:
                 yield root
             index += 1
 
