@@ -40,6 +40,8 @@ PAGES = {
         "A&B 😀 unbroken link 1 < 2 three",
     ),
     "deep nesting": ("<div>" * 20_000 + "deep", "deep"),
+    "endless tag": ("<p>before" + "<a " * 100_000, "before"),
+    "endless number": (f"<p title='a>b'>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
     "plain text": ("just\nwords", "just words"),
     "only a menu": (f"<nav>{LINKS}</nav>", ""),
     "empty": ("", ""),

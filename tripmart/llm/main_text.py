@@ -79,8 +79,10 @@ class _Page:
             return ""
         heart = self.best[0]
         threshold = min(self.density[index] for index in self._path(heart))
+        # The `article` element around a subtree brings its headline and shorter sections along.
+        articles = self._enclosing_articles()
         parts, done = [], 0
-        for root in sorted({self._widened(root) for root in self._content_roots(heart, threshold)}):
+        for root in sorted({articles[root] or root for root in self._content_roots(heart, threshold)}):
             if root >= done:
                 parts += [*self._text_parts(root, self.density[heart]), " "]
                 done = self.nodes[root].end
@@ -131,9 +133,12 @@ class _Page:
                 yield root
             index += 1
 
-    def _widened(self, root: int) -> int:
-        """The `article` element around a subtree brings its headline and shorter sections along."""
-        return next((index for index in self._path(root) if self.nodes[index].tag == "article"), root)
+    def _enclosing_articles(self) -> list[int]:
+        """For each node, the nearest `article` at or above it, or 0."""
+        articles = [0] * len(self.nodes)
+        for index, node in enumerate(self.nodes):
+            articles[index] = index if node.tag == "article" else articles[node.parent]
+        return articles
 
     def _text_parts(self, root: int, density: float) -> Iterator[str]:
         """The texts below `root` with a space at the edges of blocks, less furniture and thin lists of links."""

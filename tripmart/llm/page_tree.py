@@ -1,8 +1,12 @@
-"""Parsing HTML, however broken, into a flat list of nodes in page order."""
+"""Reading HTML, however broken, into a flat list of nodes in page order.
+
+The standard library's parser takes quadratic time on unclosed tags, so that one page could stall a task.
+"""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Element classes of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -24,6 +28,17 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, set()),
 }
+
+# A comment, a tag with its attributes, or a declaration. Each ends with the page if nothing closes it.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))
+      | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
+      | <[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_RAW_TEXT_END = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{40,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -42,20 +57,29 @@ class Node:
 
 def parse_page(html: str) -> list[Node]:
     """Node 0 is the body. Character references are decoded; stray end tags and comments are ignored."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.nodes
-
-
-class _TreeBuilder(HTMLParser):
+    tree, done = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, done):
+        tree.add_text(html[done : markup.start()])
+        done, tag, rest = markup.end(), (markup["tag"] or "").lower(), markup["rest"]
+        if markup["end"]:
+            tree.end(tag)
+        elif tag:
+            tree.start(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)})
+            if tag not in VOID and (rest == "/" or rest.endswith((" /", '"/', "'/"))):
+                tree.end(tag)
+            elif tag in _RAW_TEXT_END:
+                done = _RAW_TEXT_END[tag].search(html, done).start()
+    tree.add_text(html[done:])
+    return tree.finished()
+
+
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node("body", -1)]
         self._open = [0]
         self._depths: dict[str, list[int]] = {}
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, values: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
         ended, scope = _IMPLIED_ENDS.get(tag, ((), ()))
@@ -65,8 +89,7 @@ class _TreeBuilder(HTMLParser):
             self._close_from(depth)
 
         node = Node(tag, self._open[-1], len(self.nodes) + 1, is_hidden=tag in NOT_SHOWN)
-        if attrs:
-            values = {name: value or "" for name, value in attrs}
+        if values:
             node.names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             node.is_link = tag == "a" and "href" in values
             is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
@@ -76,25 +99,23 @@ class _TreeBuilder(HTMLParser):
             self._depths.setdefault(tag, []).append(len(self._open))
             self._open.append(len(self.nodes) - 1)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if depth := self._innermost([tag]):
             self._close_from(depth)
         elif tag in ("p", "br"):
-            self.handle_starttag("br", [])
-
-    def handle_data(self, data: str) -> None:
-        self.nodes.append(Node("", self._open[-1], len(self.nodes) + 1, data))
+            self.start("br", {})
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read `<![...>` as a comment; the base class may refuse it."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, written: str) -> None:
+        if written:
+            text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", written))
+            self.nodes.append(Node("", self._open[-1], len(self.nodes) + 1, text))
 
-    def close(self) -> None:
-        super().close()
+    def finished(self) -> list[Node]:
         self._close_from(1)
         self.nodes[0].end = len(self.nodes)
+        return self.nodes
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element with one of these tags, or 0."""
         return max((self._depths[tag][-1] for tag in tags if self._depths.get(tag)), default=0)
 
