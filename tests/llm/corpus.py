@@ -28,7 +28,7 @@ AWKWARD_TEXTS = [
     "",
     " \t\n\r\x0b\x0c",
     "One",
-    "ÉCOLE école Straße İ 😀\x00\x1c #a$ <|endoftext|> Ünï, ÜNÏ!! İ, it's. a.b? ß%& <|ENDOFTEXT|>. ...",
+    "ÉCOLE école\xa0Straße İ 😀\x00\x1c #a$ <|endoftext|> Ünï, ÜNÏ!! İ, it's. a.b? ß%& <|ENDOFTEXT|>. ...",
     "a b\r\na b\r\n\n \n \na b\na b",
     "la " * 40,
     "x" * 5000,

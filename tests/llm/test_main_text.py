@@ -37,7 +37,7 @@ PAGES = {
     "markup": (
         "<title>no</title><script>if (a < b) '</p>'</script><!-- no --><![if x]><div><p> A&amp;B&nbsp;&#x1F600;\n\t"
         "un<b>bro</b>ken <a href=/>link</a><p hidden>no<p>1 < 2<br>three</i></div>",
-        "A&B 😀 unbroken link 1 < 2 three",
+        "A&B\xa0😀 unbroken link 1 < 2 three",
     ),
     "deep nesting": ("<div>" * 20_000 + "deep", "deep"),
     "endless tag": ("<p>before" + "<a " * 100_000, "before"),

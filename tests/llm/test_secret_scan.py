@@ -70,7 +70,7 @@ def test_escapes_are_decoded_in_place_and_spans_map_back_exactly(texts):
             f"é😀\nsee {quote(quote(SECRET))} now",
             f"x {escaped} y",
             f"x {wide} y",
-            "to​ken&#61;abcdefgh!",
+            "to\N{ZERO WIDTH SPACE}ken&#61;abcdefgh!",
             "token=abcdefgh and 100%25",
         )
     )
