@@ -32,7 +32,7 @@ from tripmart.scratch import materialize
 # These bound memory and broadcasts. None of them can change a result.
 FREQUENT_SHINGLES = 1 << 20
 COUNTED_AT_ONCE = 1 << 22
-POSTINGS_PER_SHARD = 1 << 20
+POSTINGS_PER_SHARD = 1 << 21
 LONGEST_EXPANDED_LIST = 256
 CROWDED_LEVEL = 5
 BLOCK_SETS = 256
@@ -233,7 +233,15 @@ def _votes(shard: pa.Table, prefix_filter: PrefixFilter) -> Columns:
         a = left[prefix_filter.reaches(np.minimum(rest[left], rest[right]), size[left] + size[right])]
         pairs = pd.DataFrame({"a": member[a], "b": member[a + distance], "orders": 1 << token[a] % MAX_ORDERS})
         votes.append(pairs.drop_duplicates())
-    return {name: values.to_numpy() for name, values in pd.concat(votes).drop_duplicates().items()}
+    return _one_row_per_pair(pd.concat(votes))
+
+
+def _one_row_per_pair(votes: pd.DataFrame) -> Columns:
+    """Near copies meet in many lists of a shard; their votes leave it together."""
+    votes = votes.sort_values(["a", "b"])
+    firsts = np.flatnonzero(~votes.duplicated(["a", "b"]))
+    orders = np.bitwise_or.reduceat(votes["orders"].to_numpy(), firsts)
+    return {"a": votes["a"].to_numpy()[firsts], "b": votes["b"].to_numpy()[firsts], "orders": orders}
 
 
 def _fetched(texts: DataFrame, members: DataFrame, width: int, shared: Broadcast) -> DataFrame:
