@@ -1 +1,9 @@
-"""Preparing training data for language models: extraction, filters, scans, search, mixing and packing."""
+"""Preparing training data for language models: extraction, filters, scans, search, mixing and packing.
+
+Every operator reads whole texts, takes a null text for an empty one unless it says otherwise, and turns
+an empty table into an empty result with the usual columns. Its docstring says what becomes of ties,
+repeated rows and input columns that are named like its results.
+
+Steps that are read more than once are written under `spark.checkpoint.dir`, so a lost executor costs
+only the tasks that it was running and their shuffle output.
+"""
