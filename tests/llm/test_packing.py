@@ -78,3 +78,9 @@ def test_sequence_ids_rise_with_the_phase(texts):
     pieces = pack_by_retrieval(documents, window=32, phase=-(F.col("doc_id") % 3))
     phases = [doc_id % 3 for (doc_id,) in rows_of(pieces.orderBy("sequence_id", "offset").select("doc_id"))]
     assert phases == sorted(phases, reverse=True)
+
+
+def test_very_many_empty_documents_are_spread_over_shards(spark):
+    pieces = pack_by_retrieval(spark.range(40_000).selectExpr("id AS doc_id", "string(NULL) AS text"))
+    lengths = [length for _, length in rows_of(pieces.groupBy("sequence_id").sum("length"))]
+    assert sum(lengths) == 40_000 and sum(length < 2048 for length in lengths) == 3

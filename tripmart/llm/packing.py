@@ -25,6 +25,8 @@ from tripmart.scratch import materialize
 # The usual BM25 constants: how soon a term's frequency saturates, and how much length matters.
 K1, B = 1.2, 0.75
 _SEQUENCE_BITS = 32
+# Choosing a neighbour scans the shard, so its documents are bounded as well as its tokens.
+_SHARD_DOCUMENTS = 1 << 14
 _PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, bm25 double, ids binary"
 
 
@@ -102,7 +104,8 @@ def _document_frequencies(n_ids: int, dtype: np.dtype, batches: Iterator[pa.Reco
 
 def _dealt_into_shards(tokens: DataFrame, shard_tokens: int) -> DataFrame:
     """Deal by a hash of id and content, so that a large source or group of copies spreads evenly."""
-    phases = tokens.groupBy("phase").agg(F.ceil(F.sum("length") / shard_tokens).alias("shards"))
+    needed = F.greatest(F.sum("length") / shard_tokens, F.count("*") / _SHARD_DOCUMENTS)
+    phases = tokens.groupBy("phase").agg(F.ceil(needed).alias("shards"))
     first = F.sum("shards").over(Window.orderBy("phase")) - F.col("shards")
     phases = materialize(phases.withColumn("first", first), "phases")
     shard = F.col("first") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("shards"))
