@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import starmap
 
 import numpy as np
 import pandas as pd
@@ -126,8 +127,8 @@ class _Lattice:
         self.weight = model.log_probs[self.piece]
         self.beginnings, self.endings = bounds[:-1] + np.arange(len(words)), bounds[1:] + np.arange(len(words))
         self._cuts = len(data) + len(words)
-        steps = run_bounds(depth[order]).tolist()
-        self._steps = list(map(slice, steps, steps[1:]))
+        steps = run_bounds(depth[order])
+        self._steps = np.column_stack([steps[:-1], steps[1:]])
 
     @staticmethod
     def _matches(data: np.ndarray, model: PieceModel) -> tuple[np.ndarray, ...]:
@@ -150,10 +151,10 @@ class _Lattice:
     def backward(self) -> np.ndarray:
         return self._sweep(self.endings, self.target, self.source, self._steps[::-1])
 
-    def _sweep(self, origins: np.ndarray, source: np.ndarray, target: np.ndarray, steps: list[slice]) -> np.ndarray:
+    def _sweep(self, origins: np.ndarray, source: np.ndarray, target: np.ndarray, steps: np.ndarray) -> np.ndarray:
         sums = np.full(self._cuts, -np.inf)
         sums[origins] = 0
-        for edges in steps:
+        for edges in starmap(slice, steps):
             np.logaddexp.at(sums, target[edges], sums[source[edges]] + self.weight[edges])
         return sums
 
