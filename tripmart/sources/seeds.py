@@ -22,10 +22,10 @@ def read_seed(
 ) -> DataFrame:
     """Read a CSV file with a header and one record per line. Empty fields are null; nothing is trimmed.
 
-    `column_types` overrides the type of some or all columns. Any other column gets the type that fits
-    all but a share `tolerance` of its values. Values are converted from their text, so an override
-    to string keeps leading zeros. Lines with too few or too many fields, or with a value that does
-    not fit its column, are left out.
+    `column_types` overrides the type of some or all columns. Any other column gets the narrowest type
+    that fits all but a share `tolerance` of its values. Values are converted from their text, so an
+    override to string keeps leading zeros. Lines with too few or too many fields, or with a value that
+    does not fit its column, are left out.
     """
     texts = _read_fields(spark, path)
     types = {name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()}
@@ -68,7 +68,6 @@ def _infer_types(texts: DataFrame, names: list[str], tolerance: float) -> dict[s
     )
     types = {}
     for name, (filled, *fits) in zip(names, texts.agg(*tallies).first()):
-        best = max(fits)
-        is_typed = best > 0 and filled - best <= tolerance * filled
-        types[name.lower()] = candidates[fits.index(best)] if is_typed else StringType()
+        fitting = (kind for kind, fit in zip(candidates, fits) if fit and filled - fit <= tolerance * filled)
+        types[name.lower()] = next(fitting, StringType())
     return types
