@@ -1,11 +1,13 @@
 """Turning texts into token ids with an existing tokenizer, encoding each frequent word only once."""
 
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tripmart.llm.tasks import tokenizer_path
@@ -13,7 +15,12 @@ from tripmart.llm.words import Words, bounds_of
 
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 40
-_WORDS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 1000
+
+# A plain word is Latin-1 letters, which no normal form changes, and then perhaps these signs.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SIGNS = ".,:;!?#$%&*"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_SIGNS}]*$"
 
 
 class TextEncoder:
@@ -30,10 +37,13 @@ class TextEncoder:
         self._end = np.array([end_id], self.dtype).tobytes()
         self._known: dict[str, bytes] = {}
 
-        # Words can be encoded one by one only if the tokenizer takes no notice of the space between them.
-        probe = " Two  words,\n\tit's 12 é"
-        pieces = [tokenizer.encode(it, add_special_tokens=False).ids for it in (probe, *probe.split())]
-        self._is_wordwise = pieces[0] == [number for word in pieces[1:] for number in word]
+        def splits_into(text: str, *parts: str) -> bool:
+            whole, *encoded = (tokenizer.encode(it, add_special_tokens=False).ids for it in (text, *parts))
+            return whole == [number for part in encoded for number in part]
+
+        # Whether the tokenizer ignores the space between words, and also case and where signs are attached.
+        self._is_wordwise = splits_into(" Two  words,\n\tit's 12 é", "Two", "words,", "it's", "12", "é")
+        self._is_folding = all(splits_into(f"CafÉ{sign}", "cafÉ", sign) for sign in [*_SIGNS, _SIGNS])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -48,11 +58,20 @@ class TextEncoder:
         if not self._is_wordwise:
             return [ids + self._end for ids in self._encoded(texts.to_pylist())]
         words = Words.of(texts)
-        ids = pa.array(self._word_ids(words.distinct.to_numpy(zero_copy_only=False)), pa.binary()).take(words.codes)
+        ids = self._ids_of(words.distinct).take(words.codes)
         data = ids.buffers()[2].to_pybytes()
         cuts = np.frombuffer(ids.buffers()[1], np.int32)[words.bounds].tolist()
         return [data[start:stop] + self._end for start, stop in zip(cuts, cuts[1:])]
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Where it makes no difference, 'Word,' is looked up as 'word' and ',', which halves the vocabulary."""
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), self._is_folding)
+        stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _SIGNS)), words)
+        signs = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        parts = pa.concat_arrays([stems, signs]).dictionary_encode()
+        ids = pa.array(self._word_ids(parts.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
     def _word_ids(self, words: np.ndarray) -> list[bytes]:
         """Frequent words turn up early, so the cache simply stops growing when it is full."""
         found = list(map(self._known.get, words))
