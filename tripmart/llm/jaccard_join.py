@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,7 +108,7 @@ def _classes(
     texts = documents.select(
         named(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("key"), whole_text(text).alias("text")
     )
-    rows, prefix_filter = _survey(texts, width, Fraction(threshold).limit_denominator(10**6), orders)
+    rows, prefix_filter = _sets_and_orders(texts, width, Fraction(threshold).limit_denominator(10**6), orders)
     first_row = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
     sets = rows.groupBy("member").agg(first_row, F.max("n_shingles").alias("size"), F.count("*").alias("copies"))
     sets = materialize(sets, "sets")
@@ -134,11 +135,11 @@ def _classes(
     return rows.join(classes, "member").drop("member")
 
 
-def _survey(texts: DataFrame, width: int, threshold: Fraction, orders: int) -> tuple[DataFrame, PrefixFilter]:
+def _sets_and_orders(texts: DataFrame, width: int, threshold: Fraction, orders: int) -> tuple[DataFrame, PrefixFilter]:
     """Each row's set (`member`) and size, and orders that put the corpus's frequent shingles last."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {id_type}, key bigint, hash bigint, count bigint"
-    found = materialize(map_batches(texts, fields, partial(_sets_and_repeats, width)), "survey")
+    found = materialize(map_batches(texts, fields, partial(_sets_and_repeats, width)), "set-sizes")
     repeats = found.where("key IS NULL").groupBy("hash").agg(F.sum("count").alias("count")).where("count > 3")
     frequent = repeats.orderBy(F.desc("count"), "hash").limit(FREQUENT_SHINGLES).toArrow()
     levels = np.minimum(np.log2(frequent["count"].to_numpy()), 31).astype(np.uint8)
@@ -210,11 +211,8 @@ def _postings(width: int, shared: Broadcast, shards: int, batches: Iterator[pa.R
 
 def _votes(shard: pa.Table, prefix_filter: PrefixFilter) -> Columns:
     """Pairs from the short posting lists with a bit for their order; stars with all bits from the others."""
-    lists = {name: shard[name].combine_chunks().flatten().to_numpy() for name in ("token", "member", "size", "rest")}
-    postings = pd.DataFrame(lists, copy=False)
-    postings = postings[postings["token"].duplicated(keep=False) | (lists["token"] >> LEVEL_SHIFT >= CROWDED_LEVEL)]
-    postings = postings.drop_duplicates(["token", "member"]).sort_values(["token", "member"])
-    token, member, size, rest = (postings[name].to_numpy(np.int64) for name in lists)
+    postings = _shared_postings(shard).drop_duplicates(["token", "member"]).sort_values(["token", "member"])
+    token, member, size, rest = (postings[name].to_numpy(np.int64) for name in postings)
     runs = run_bounds(token)
     first, stop = runs[:-1][owners(runs)], runs[1:][owners(runs)]
 
@@ -236,6 +234,15 @@ def _votes(shard: pa.Table, prefix_filter: PrefixFilter) -> Columns:
     return _one_row_per_pair(pd.concat(votes))
 
 
+def _shared_postings(shard: pa.Table) -> pd.DataFrame:
+    """Most tokens are posted once and need no further look, so they are dropped before anything is copied."""
+    lists = {name: pc.list_flatten(shard[name]) for name in ("token", "member", "size", "rest")}
+    tokens = np.sort(lists["token"].to_numpy())
+    is_shared = (tokens >> LEVEL_SHIFT >= CROWDED_LEVEL) | np.append(tokens[1:] == tokens[:-1], False)
+    is_wanted = pc.is_in(lists["token"], pa.array(np.unique(tokens[is_shared])))
+    return pd.DataFrame({name: values.filter(is_wanted).to_numpy() for name, values in lists.items()})
+
+
 def _one_row_per_pair(votes: pd.DataFrame) -> Columns:
     """Near copies meet in many lists of a shard; their votes leave it together."""
     votes = votes.sort_values(["a", "b"])
