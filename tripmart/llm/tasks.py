@@ -1,5 +1,6 @@
 """Running array code inside Spark tasks, and adding its results to a table."""
 
+import ctypes
 import io
 import os
 import zipfile
@@ -15,13 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.identifiers import among, named, without
-from tripmart.llm.words import chunks
+from tripmart.llm.words import CHUNK_BYTES, chunks
 from tripmart.scratch import scratch_folder
 from tripmart.sources.filesystem import Storage
 
 Columns = Mapping[str, Sequence]
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
+_trim_heap = getattr(ctypes.pythonapi, "malloc_trim", None)
 
 
 def whole_text(name: str) -> Column:
@@ -46,11 +50,12 @@ def annotate(rows: DataFrame, texts: Column, fields: str, compute: Callable[[pa.
 
     Only the texts travel to Python. Input columns that are named like a new one are replaced.
     """
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def annotations(batch: pa.Array) -> pa.Array:
+        _release_memory()
         parts = [pa.record_batch(dict(compute(batch[chunk])), arrow_schema) for chunk in chunks(batch)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
@@ -63,26 +68,47 @@ def map_batches(
     rows: DataFrame, fields: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns by name."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
     return rows.mapInArrow(lambda batches: (pa.record_batch(dict(it), schema) for it in compute(batches)), fields)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], fields: str, compute: Callable[[pa.Table], Columns]) -> DataFrame:
     """`applyInArrow` for a function that returns plain columns by name. The caller bounds the groups."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
-    return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(dict(compute(group)), schema), fields)
+
+    def results(group: pa.Table) -> pa.Table:
+        if group.nbytes > CHUNK_BYTES:
+            _release_memory()
+        return pa.table(dict(compute(group)), schema)
+
+    return rows.groupBy(*keys).applyInArrow(results, fields)
 
 
 def in_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that hold a bounded amount of `column`."""
     for batch in batches:
+        _release_memory()
         for chunk in chunks(batch[column]):
             yield batch[chunk]
 
 
-def supply_library(spark: SparkSession) -> None:
+def _release_memory() -> None:
+    """Workers live on from stage to stage, and their allocators would keep what they once needed."""
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has its own setting, send texts to Python in small batches; each is held several times."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once. Imported from an archive, it is there already."""
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named, without
-from tripmart.llm.tasks import Columns, annotate, map_batches, whole_text
-from tripmart.llm.words import Words, bounds_of, chunks
+from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, whole_text
+from tripmart.llm.words import Words, bounds_of
 from tripmart.scratch import materialize
 
 END = ""
 _LONGEST_COMMON_WORD = 32
+_SUMMED_AT_ONCE = 24 << 20
 
 
 @dataclass(frozen=True)
@@ -79,13 +80,20 @@ def word_frequency_scores(
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        parts = [pa.table({"word": pa.array([END], batch["text"].type), "times": [len(batch)]})]
-        for chunk in chunks(batch["text"]):
-            words = Words.of(pc.ascii_lower(batch["text"][chunk]))
-            parts.append(pa.table({"word": words.distinct, "times": np.bincount(words.codes)}))
-        summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("times", "sum")])
-        yield {"word": summed["word"].combine_chunks(), "times": summed["times_sum"].combine_chunks()}
+    def summed() -> Columns:
+        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("times", "sum")])
+        parts.clear()
+        return {"word": sums["word"].combine_chunks(), "times": sums["times_sum"].combine_chunks()}
+
+    parts = []
+    for batch in in_chunks(batches):
+        words = Words.of(pc.ascii_lower(batch["text"]))
+        parts.append(pa.table({"word": pa.array([END], words.distinct.type), "times": [len(batch)]}))
+        parts.append(pa.table({"word": words.distinct, "times": np.bincount(words.codes)}))
+        if sum(part.nbytes for part in parts) >= _SUMMED_AT_ONCE:
+            yield summed()
+    if parts:
+        yield summed()
 
 
 def _look_up(texts: pa.Array, common: pa.Table, smoothing: float) -> Columns:
