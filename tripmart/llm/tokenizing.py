@@ -2,6 +2,7 @@
 
 import os
 import string
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -9,24 +10,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tripmart.llm.tasks import tokenizer_path
-from tripmart.llm.words import Words, bounds_of
+from tripmart.llm.words import Words, bounds_of, hashes_of
 
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 40
+_CACHED_WORDS = 1 << 21
+_CACHED_BYTES = 24 << 20
+_CACHE_SLOTS = 1 << 22
 _WORDS_AT_ONCE = 1000
 
 # A plain word is Latin-1 letters, which no normal form changes, and then perhaps these signs.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _SIGNS = ".,:;!?#$%&*"
 _PLAIN_WORD = f"^[{_LETTERS}]+[{_SIGNS}]*$"
+_ONLY_LETTERS = f"^[{_LETTERS}]+$"
 
 
 class TextEncoder:
     """Encodes texts as the bytes of their ids, each of type `dtype`, followed by `end_id`.
 
-    It carries the tokenizer's definition, so executors need no access to the file.
+    It carries the tokenizer's definition, so executors need no access to the file. Each shortcut is
+    tried on the tokenizer first, and taken only if it gives the same ids.
     """
 
     def __init__(self, file: str, end_id: int):
@@ -35,7 +40,6 @@ class TextEncoder:
         self.n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.n_ids <= 1 << 16 else "<u4")
         self._end = np.array([end_id], self.dtype).tobytes()
-        self._known: dict[str, bytes] = {}
 
         def splits_into(text: str, *parts: str) -> bool:
             whole, *encoded = (tokenizer.encode(it, add_special_tokens=False).ids for it in (text, *parts))
@@ -44,6 +48,7 @@ class TextEncoder:
         # Whether the tokenizer ignores the space between words, and also case and where signs are attached.
         self._is_wordwise = splits_into(" Two  words,\n\tit's 12 é", "Two", "words,", "it's", "12", "é")
         self._is_folding = all(splits_into(f"CafÉ{sign}", "cafÉ", sign) for sign in [*_SIGNS, _SIGNS])
+        self._letters = _LetterEncoder.suited_to(tokenizer, self.dtype) if self._is_wordwise else None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -54,14 +59,17 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _cache(self) -> "_WordCache":
+        return _WordCache()
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._is_wordwise:
-            return [ids + self._end for ids in self._encoded(texts.to_pylist())]
+            return [ids + self._end for ids in _encoded(self._tokenizer, texts.to_pylist(), self.dtype).to_pylist()]
         words = Words.of(texts)
-        ids = self._ids_of(words.distinct).take(words.codes)
-        data = ids.buffers()[2].to_pybytes()
-        cuts = np.frombuffer(ids.buffers()[1], np.int32)[words.bounds].tolist()
-        return [data[start:stop] + self._end for start, stop in zip(cuts, cuts[1:])]
+        bounds, data = _parts_of(self._ids_of(words.distinct).take(words.codes))
+        cuts = bounds[words.bounds].tolist()
+        return [data[start:stop].tobytes() + self._end for start, stop in zip(cuts, cuts[1:])]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """Where it makes no difference, 'Word,' is looked up as 'word' and ',', which halves the vocabulary."""
@@ -69,23 +77,122 @@ class TextEncoder:
         stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _SIGNS)), words)
         signs = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
         parts = pa.concat_arrays([stems, signs]).dictionary_encode()
-        ids = pa.array(self._word_ids(parts.dictionary.to_numpy(zero_copy_only=False)), pa.binary()).take(parts.indices)
+        ids = self._cache.ids_of(parts.dictionary, self._new_ids).take(parts.indices)
         return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
-        """Frequent words turn up early, so the cache simply stops growing when it is full."""
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            for place, ids in zip(places, self._encoded(words[places].tolist())):
-                found[place] = ids
-                if len(self._known) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = ids
-        return found
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data = np.array([number for ids in lists for number in ids], self.dtype).tobytes()
-        cuts = (bounds_of([len(ids) for ids in lists]) * self.dtype.itemsize).tolist()
-        return [data[start:stop] for start, stop in zip(cuts, cuts[1:])]
+    def _new_ids(self, words: pa.Array) -> pa.Array:
+        is_letters = pc.and_(pc.match_substring_regex(words, _ONLY_LETTERS), self._letters is not None)
+        found = [_encoded(self._tokenizer, it, self.dtype) for it in _portions(words.filter(pc.invert(is_letters)))]
+        found += [self._letters.encode(self._tokenizer, it) for it in _portions(words.filter(is_letters))]
+        return pa.chunked_array(found, pa.binary()).combine_chunks().take(np.argsort(pc.sort_indices(is_letters)))
+
+
+class _LetterEncoder:
+    """Hands words of plain letters straight to a tokenizer's model, many in one text.
+
+    Normalizing and splitting a word cost more than its merges, and on these words they only respell
+    each letter. The ids that end a word tell where to cut the result.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        def respelled(letter: str) -> str:
+            normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+        self._spellings = [respelled(it) if it in _LETTERS else it for it in map(chr, range(0x100))]
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._dtype = dtype
+
+    @classmethod
+    def suited_to(cls, tokenizer: Tokenizer, dtype: np.dtype) -> "_LetterEncoder | None":
+        """None if the tokenizer marks no word ends, or does more with a word of letters than to respell it."""
+        if not tokenizer.pre_tokenizer or not getattr(tokenizer.model, "end_of_word_suffix", None):
+            return None
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        words = [*_LETTERS, _LETTERS, _LETTERS[::-1], *(it for it in added if set(it) <= set(_LETTERS))]
+        encoder = cls(tokenizer, dtype)
+        return encoder if encoder.encode(tokenizer, words).equals(_encoded(tokenizer, words, dtype)) else None
+
+    def encode(self, tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+        bare = Tokenizer(tokenizer.model)
+        bare.pre_tokenizer = CharDelimiterSplit(" ")
+        (encoding,) = bare.encode_batch_fast([" ".join(words).translate(self._spellings)])
+        ids = np.array(encoding.ids, self._dtype)
+        return _binary(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize, ids)
+
+
+class _WordCache:
+    """Words and their ids in flat arrays. A word's hash names one slot, and the word there must equal it.
+
+    Frequent words turn up early, so the first word keeps its slot, and a full cache simply stops growing.
+    """
+
+    def __init__(self) -> None:
+        self._entries = np.zeros(_CACHE_SLOTS, np.int32)
+        self._words, self._ids = _Shelf(), _Shelf()
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        spellings = words.cast(pa.binary())
+        slots = hashes_of(spellings) % _CACHE_SLOTS
+        entries = self._entries[slots]
+        is_missing = pc.not_equal(self._words.take(entries), spellings)
+        new_ids = encode(words.filter(is_missing))
+
+        is_new = is_missing.to_numpy(zero_copy_only=False)
+        is_free = entries[is_new] == 0
+        kept_words, kept_ids = spellings.filter(is_missing).filter(is_free), new_ids.filter(is_free)
+        if self._words.has_room(kept_words) and self._ids.has_room(kept_ids):
+            self._entries[slots[is_new][is_free]] = self._words.extend(kept_words)
+            self._ids.extend(kept_ids)
+        return pc.replace_with_mask(self._ids.take(entries), is_missing, new_ids)
+
+
+class _Shelf:
+    """Byte strings in room of a fixed size. Entry 0 is the empty one."""
+
+    def __init__(self) -> None:
+        self._bounds, self._data = np.zeros(_CACHED_WORDS + 1, np.int32), np.zeros(_CACHED_BYTES, np.uint8)
+        self._size = 1
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return _binary(self._bounds[: self._size + 1], self._data).take(entries)
+
+    def has_room(self, values: pa.Array) -> bool:
+        filled = int(self._bounds[self._size]) + len(_parts_of(values)[1])
+        return self._size + len(values) < len(self._bounds) and filled <= len(self._data)
+
+    def extend(self, values: pa.Array) -> np.ndarray:
+        """Append the values, and return their entries."""
+        (bounds, data), start = _parts_of(values), self._bounds[self._size]
+        entries = self._size + np.arange(len(values))
+        self._data[start : start + len(data)] = data
+        self._bounds[entries + 1] = start + bounds[1:]
+        self._size += len(values)
+        return entries
+
+
+def _portions(words: pa.Array) -> list[list[str]]:
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    return [listed[first : first + _WORDS_AT_ONCE] for first in range(0, len(listed), _WORDS_AT_ONCE)]
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str], dtype: np.dtype) -> pa.Array:
+    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ids = np.array([number for ids in lists for number in ids], dtype)
+    return _binary(bounds_of([len(it) for it in lists]) * ids.itemsize, ids)
+
+
+def _binary(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The bytes of `data`, cut at `bounds`, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _parts_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds and the bytes of a binary array that is no slice of another."""
+    if not len(values):
+        return np.zeros(1, np.int32), np.zeros(0, np.uint8)
+    bounds = np.frombuffer(values.buffers()[1], np.int32, len(values) + 1)
+    return bounds, np.frombuffer(values.buffers()[2], np.uint8, bounds[-1])

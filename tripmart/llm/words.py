@@ -40,8 +40,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return hashes_of(self.distinct)[self.codes]
 
     def totals(self, per_word: np.ndarray) -> np.ndarray:
         """Add up one value per word within each text."""
@@ -56,6 +55,12 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value's bytes."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
