@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmart.identifiers import named
 from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, map_groups, whole_text
 from tripmart.llm.tokenizing import TextEncoder
-from tripmart.llm.words import bounds_of, run_bounds
+from tripmart.llm.words import run_bounds
 from tripmart.scratch import materialize
 
 # The usual BM25 constants: how soon a term's frequency saturates, and how much length matters.
@@ -117,14 +117,21 @@ class _InvertedIndex:
 
     def __init__(self, documents: list[np.ndarray], corpus: _Corpus):
         lengths = np.array([len(ids) for ids in documents])
-        keys = np.concatenate(documents).astype(np.int64) * len(documents) + np.repeat(np.arange(len(lengths)), lengths)
+        # A key is a term and then its holder, in as few bytes as will do; sorting them is the main cost.
+        shift = len(documents).bit_length()
+        keys = np.concatenate(documents, dtype=np.min_scalar_type(len(corpus.idf) << shift), casting="unsafe")
+        keys <<= shift
+        keys |= np.repeat(np.arange(len(lengths), dtype=keys.dtype), lengths)
         keys.sort()
         runs = run_bounds(keys)
-        (terms, self.holders), frequency = np.divmod(keys[runs[:-1]], len(documents)), np.diff(runs)
+        keys, frequency = keys[runs[:-1]], np.diff(runs)
+        self.holders = keys & ((1 << shift) - 1)
+        self.bounds = np.searchsorted(keys, np.arange(len(corpus.idf) + 1, dtype=keys.dtype) << shift)
+        holder_counts = np.diff(self.bounds)
         damping = K1 * (1 - B + B * lengths / corpus.mean_length)
-        self.scores = corpus.idf[terms] * frequency * (K1 + 1) / (frequency + damping[self.holders])
-        holder_counts = np.bincount(terms, minlength=len(corpus.idf))
-        self.bounds = bounds_of(holder_counts)
+        self.scores = np.repeat(corpus.idf * (K1 + 1), holder_counts)
+        self.scores *= frequency
+        self.scores /= frequency + damping[self.holders]
         # A term that a single document holds can find no neighbour.
         self._usefulness = corpus.idf * (holder_counts > 1)
         self._size = len(documents)
@@ -134,9 +141,9 @@ class _InvertedIndex:
         terms, frequency = np.unique(ids, return_counts=True)
         weights = self._usefulness[terms] * frequency / (frequency + K1)
         terms = terms[np.argsort(-weights, kind="stable")[:query_terms]].astype(np.int64)
-        starts, counts = self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms]
-        postings = np.repeat(starts - bounds_of(counts)[:-1], counts) + np.arange(counts.sum())
-        return np.bincount(self.holders[postings], self.scores[postings], self._size)
+        lists = list(map(slice, self.bounds[terms].tolist(), self.bounds[terms + 1].tolist()))
+        holders = np.concatenate([self.holders[it] for it in lists], dtype=np.intp, casting="unsafe")
+        return np.bincount(holders, np.concatenate([self.scores[it] for it in lists]), self._size)
 
 
 def _pack(shard: pa.Table, corpus: _Corpus, window: int, query_terms: int) -> Columns:
