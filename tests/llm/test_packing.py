@@ -73,6 +73,26 @@ def test_neighbours_follow_in_the_order_of_their_bm25_and_copies_come_last(texts
     assert found == [(0, None), *((number, pytest.approx(score)) for number, score in ranked), (1, 0)]
 
 
+def full_bm25(ids):
+    """Every document's score (column) for all the terms of every other (row). Copies score 0."""
+    counts = list(map(Counter, ids))
+    holders, mean_length = Counter(term for it in counts for term in it), sum(map(len, ids)) / len(ids)
+    idf = {term: math.log(1 + (len(ids) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+
+    def score(seed, other):
+        own, damping = counts[other], K1 * (1 - B + B * len(ids[other]) / mean_length)
+        return sum(idf[term] * own[term] * (K1 + 1) / (own[term] + damping) for term in counts[seed].keys() & own)
+
+    return np.array([[score(a, b) * (ids[a] != ids[b]) for b in range(len(ids))] for a in range(len(ids))])
+
+
+def test_a_long_seed_asks_with_all_its_terms(texts):
+    values = [prose(number, 120, vocabulary=400) for number in range(6)]
+    scores = full_bm25(list(map(token_ids, values)))[0]
+    found = rows_of(pack_by_retrieval(texts(*values)).orderBy("offset").select("doc_id", "bm25"))
+    assert found[1:] == [(it, pytest.approx(scores[it])) for it in sorted(range(1, 6), key=lambda it: -scores[it])]
+
+
 def test_sequence_ids_rise_with_the_phase(texts):
     documents = texts(*(prose(number, 20) for number in range(12)))
     pieces = pack_by_retrieval(documents, window=32, phase=-(F.col("doc_id") % 3))

@@ -45,7 +45,6 @@ def pack_by_retrieval(
     end_id: int = 1,
     window: int = 2048,
     shard_tokens: int = 1 << 22,
-    query_terms: int = 32,
     phase: Column | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
@@ -56,7 +55,7 @@ def pack_by_retrieval(
     `offset` within the sequence, `bm25` against the seed (null for the seed), and `ids` as little-endian
     32-bit integers. Every id lies in exactly one piece, and only a shard's last sequence can be short.
 
-    A seed asks with its `query_terms` weightiest terms. Equal scores go to the smaller id, and a seed's
+    A seed asks with all of its distinct terms. Equal scores go to the smaller id, and a seed's
     exact copies score 0, so they join it last. If `phase` is given, say the stage of a curriculum, no
     sequence mixes two of its values, which should be few, and sequence ids rise with it.
 
@@ -64,8 +63,8 @@ def pack_by_retrieval(
     Every row is packed, a repeated one again. Other columns are ignored, and the result does not depend
     on how the input is partitioned. A relative `tokenizer_file` is looked for in TOKENIZER_DIR.
     """
-    if min(window, shard_tokens, query_terms) < 1:
-        raise ValueError("window, shard_tokens and query_terms must be positive")
+    if min(window, shard_tokens) < 1:
+        raise ValueError("window and shard_tokens must be positive")
     context = documents.sparkSession.sparkContext
     encoder = TextEncoder(tokenizer_file, end_id)
     shared_encoder = context.broadcast(encoder)
@@ -81,7 +80,7 @@ def pack_by_retrieval(
     corpus = context.broadcast(_corpus_statistics(tokens, encoder))
     fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECES}"
     shards = _dealt_into_shards(tokens, shard_tokens)
-    return map_groups(shards, ["shard"], fields, lambda shard: _pack(shard, corpus.value, window, query_terms))
+    return map_groups(shards, ["shard"], fields, lambda shard: _pack(shard, corpus.value, window))
 
 
 def _corpus_statistics(tokens: DataFrame, encoder: TextEncoder) -> _Corpus:
@@ -132,24 +131,20 @@ class _InvertedIndex:
         self.scores = np.repeat(corpus.idf * (K1 + 1), holder_counts)
         self.scores *= frequency
         self.scores /= frequency + damping[self.holders]
-        # A term that a single document holds can find no neighbour.
-        self._usefulness = corpus.idf * (holder_counts > 1)
         self._size = len(documents)
 
-    def search(self, ids: np.ndarray, query_terms: int) -> np.ndarray:
-        """Every document's score for the weightiest terms of `ids`."""
-        terms, frequency = np.unique(ids, return_counts=True)
-        weights = self._usefulness[terms] * frequency / (frequency + K1)
-        terms = terms[np.argsort(-weights, kind="stable")[:query_terms]].astype(np.int64)
+    def search(self, ids: np.ndarray) -> np.ndarray:
+        """Every document's score for the distinct terms of `ids`."""
+        terms = np.unique(ids).astype(np.int64)
         lists = list(map(slice, self.bounds[terms].tolist(), self.bounds[terms + 1].tolist()))
         holders = np.concatenate([self.holders[it] for it in lists], dtype=np.intp, casting="unsafe")
         return np.bincount(holders, np.concatenate([self.scores[it] for it in lists]), self._size)
 
 
-def _pack(shard: pa.Table, corpus: _Corpus, window: int, query_terms: int) -> Columns:
+def _pack(shard: pa.Table, corpus: _Corpus, window: int) -> Columns:
     shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     documents = [np.frombuffer(ids, corpus.dtype) for ids in shard["ids"].to_pylist()]
-    pieces = _fill_windows(documents, _InvertedIndex(documents, corpus), window, query_terms)
+    pieces = _fill_windows(documents, _InvertedIndex(documents, corpus), window)
     document, start, length, sequence, offset, score = zip(*pieces)
     return {
         "doc_id": shard["doc_id"].take(list(document)),
@@ -163,7 +158,7 @@ def _pack(shard: pa.Table, corpus: _Corpus, window: int, query_terms: int) -> Co
     }
 
 
-def _fill_windows(documents: list[np.ndarray], index: _InvertedIndex, window: int, query_terms: int) -> Iterator[tuple]:
+def _fill_windows(documents: list[np.ndarray], index: _InvertedIndex, window: int) -> Iterator[tuple]:
     """Yield (document, start, length, sequence, offset, score) for every piece."""
     contents = np.array([zlib.crc32(ids) for ids in documents])
     is_used = np.zeros(len(documents), bool)
@@ -179,6 +174,6 @@ def _fill_windows(documents: list[np.ndarray], index: _InvertedIndex, window: in
             length = min(len(ids) - start, window - offset)
             yield document, start, length, sequence, offset, scores[document] if offset else None
             if not offset and length < window:
-                scores = index.search(ids, query_terms) * (contents != contents[document])
+                scores = index.search(ids) * (contents != contents[document])
             start += length
             sequence, offset = (sequence + 1, 0) if offset + length == window else (sequence, offset + length)
