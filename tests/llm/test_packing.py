@@ -8,8 +8,9 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import AWKWARD_DOCUMENTS, prose
 from tests.support import assert_same_rows, rows_of, sample_folder
+from tripmart.llm import packing
 from tripmart.llm.packing import K1, B, pack_by_retrieval
-from tripmart.llm.tasks import tokenizer_path
+from tripmart.llm.tasks import map_groups, tokenizer_path
 from tripmart.sources.datasets import read_table
 
 
@@ -41,11 +42,11 @@ def test_awkward_rows_are_packed_whole(awkward, no_documents, file):
     assert pack_by_retrieval(no_documents, file).count() == 0
 
 
-def test_each_shard_has_one_short_sequence_however_the_input_is_split(spark):
+def test_only_one_sequence_is_short_however_the_input_is_split(spark):
     documents = read_table(spark, sample_folder("sf0.001"), "documents").select("doc_id", "text")
     pieces = pack_by_retrieval(documents, shard_tokens=50_000)
     lengths = checked_lengths(pieces, rows_of(documents), 2048)
-    assert 1 < sum(length < 2048 for length in lengths) <= math.ceil(sum(lengths) / 50_000)
+    assert sum(lengths) > 50_000 and set(lengths[:-1]) == {2048}
     assert_same_rows(pack_by_retrieval(documents.repartition(5), shard_tokens=50_000), pieces)
 
 
@@ -93,6 +94,33 @@ def test_a_long_seed_asks_with_all_its_terms(texts):
     assert found[1:] == [(it, pytest.approx(scores[it])) for it in sorted(range(1, 6), key=lambda it: -scores[it])]
 
 
+@pytest.mark.parametrize("phases", [1, 2])
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(texts, phases):
+    # Documents 40 apart share most of their words, and the last is a copy of the first.
+    values = [f"{prose(number % 40, 12)} {prose(100 + number, number % 7, vocabulary=30)}" for number in range(120)]
+    values.append(values[0])
+    scores = full_bm25(list(map(token_ids, values)))
+    documents = texts(*values).repartition(4)
+    pieces = pack_by_retrieval(documents, window=64, shard_tokens=640, phase=F.col("doc_id") % phases)
+    lengths = checked_lengths(pieces, list(enumerate(values)), 64)
+    assert sum(lengths) > 5 * 640 and sum(length < 64 for length in lengths) <= phases
+
+    unused = set(range(len(values)))
+    for it in pieces.orderBy("sequence_id", "offset").collect():
+        if not it.offset:
+            seed = it.doc_id
+        else:
+            best = max((scores[seed, other] for other in unused if other % phases == seed % phases), default=0)
+            assert it.doc_id % phases == seed % phases
+            assert it.bm25 == pytest.approx(scores[seed, it.doc_id]) and it.bm25 >= best - 1e-6
+        unused.discard(it.doc_id)
+
+
+def test_awkward_rows_are_packed_whole_over_many_shards(awkward):
+    pieces = pack_by_retrieval(awkward, window=64, shard_tokens=256)
+    assert set(checked_lengths(pieces, AWKWARD_DOCUMENTS, 64)[:-1]) == {64}
+
+
 def test_sequence_ids_rise_with_the_phase(texts):
     documents = texts(*(prose(number, 20) for number in range(12)))
     pieces = pack_by_retrieval(documents, window=32, phase=-(F.col("doc_id") % 3))
@@ -100,7 +128,16 @@ def test_sequence_ids_rise_with_the_phase(texts):
     assert phases == sorted(phases, reverse=True)
 
 
-def test_very_many_empty_documents_are_spread_over_shards(spark):
+def test_very_many_empty_documents_are_spread_over_shards(spark, monkeypatch):
+    largest = []
+
+    def watched(rows, keys, *arguments):
+        if "ids" in rows.columns:
+            largest.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0)
+        return map_groups(rows, keys, *arguments)
+
+    monkeypatch.setattr(packing, "map_groups", watched)
     pieces = pack_by_retrieval(spark.range(40_000).selectExpr("id AS doc_id", "string(NULL) AS text"))
     lengths = [length for _, length in rows_of(pieces.groupBy("sequence_id").sum("length"))]
-    assert sum(lengths) == 40_000 and sum(length < 2048 for length in lengths) == 3
+    assert sum(lengths) == 40_000 and sum(length < 2048 for length in lengths) == 1
+    assert max(largest) <= 1 << 14

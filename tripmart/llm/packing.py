@@ -1,19 +1,23 @@
 """Packing documents into training sequences, so that each sequence holds documents on related matters.
 
-The corpus is dealt into shards of bounded size, and each shard gets a BM25 inverted index whose terms
-are the token ids, weighted by statistics of the whole corpus. A sequence starts with a seed document
-and is filled with the seed's best unused neighbours (after Staniszewski et al., "Structured Packing in
-LLM Training", 2023). The neighbour that overflows is cut, and its rest seeds the next sequence.
+A sequence starts with a seed document and is filled with the seed's best unused neighbours by BM25,
+whose terms are the token ids (after Staniszewski et al., "Structured Packing in LLM Training", 2023).
+The neighbour that overflows is cut, and its rest seeds a later sequence.
+
+The search is exact. A batch of seeds asks the inverted index of every shard, and the answers are merged.
+Once all that is left fits one shard, a single task finishes it. So the work grows with the square of
+the number of documents that may share a sequence.
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
@@ -21,12 +25,23 @@ from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, map_gr
 from tripmart.llm.tokenizing import TextEncoder
 from tripmart.llm.words import run_bounds
 from tripmart.scratch import materialize
+from tripmart.session import concurrently, small_frame
 
 # The usual BM25 constants: how soon a term's frequency saturates, and how much length matters.
 K1, B = 1.2, 0.75
 _SEQUENCE_BITS = 32
 # Choosing a neighbour scans the shard, so its documents are bounded as well as its tokens.
 _SHARD_DOCUMENTS = 1 << 14
+# A batch of seeds asks for this many neighbours in all. A seed that needs more asks again.
+_NEIGHBOURS_AT_ONCE, _LEAST_DEPTH = 1 << 19, 256
+# Terms that this share of a shard's documents hold are scored by a matrix product, which is faster.
+_DENSE_SHARE, _DENSE_TERMS, _QUERIES_AT_ONCE = 1 / 16, 512, 128
+# Multiples of this add up exactly in any order, so a score does not depend on the shard that gave it.
+_SCORE_UNIT = 2.0**-32
+_PLANNED_IN_MEMORY = 1 << 19
+_PLAN = "key bigint, start bigint, length bigint, sequence_id bigint, offset bigint, bm25 double"
+_LEFT = "key bigint, start bigint, first bigint"
+_FOUND = "seed bigint, numbers binary, scores binary"
 _PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, bm25 double, ids binary"
 
 
@@ -53,11 +68,12 @@ def pack_by_retrieval(
 
     One row per piece: `doc_id`, `start` within the document, `length`, `doc_tokens`, `sequence_id`,
     `offset` within the sequence, `bm25` against the seed (null for the seed), and `ids` as little-endian
-    32-bit integers. Every id lies in exactly one piece, and only a shard's last sequence can be short.
+    32-bit integers. Every id lies in exactly one piece, and only a phase's last sequence can be short.
 
-    A seed asks with all of its distinct terms. Equal scores go to the smaller id, and a seed's
-    exact copies score 0, so they join it last. If `phase` is given, say the stage of a curriculum, no
-    sequence mixes two of its values, which should be few, and sequence ids rise with it.
+    A seed asks with all of its distinct terms, among all unused documents of its phase; `shard_tokens`
+    bounds only what a task indexes at once. Equal scores go to the smaller id, and a seed's exact copies
+    score 0, so they join it last. If `phase` is given, say the stage of a curriculum, no sequence mixes
+    two of its values, which should be few, and sequence ids rise with it.
 
     A null or empty text is the end id alone, and a long one runs over as many sequences as it needs.
     Every row is packed, a repeated one again. Other columns are ignored, and the result does not depend
@@ -75,12 +91,32 @@ def pack_by_retrieval(
     )
     encoded = annotate(texts, F.col("text"), "ids binary", lambda chunk: {"ids": shared_encoder.value.encode(chunk)})
     length = (F.octet_length("ids") / encoder.dtype.itemsize).cast("bigint")
-    tokens = materialize(encoded.select("doc_id", "phase", "ids", length.alias("length")), "tokens")
+    key = F.monotonically_increasing_id().alias("key")
+    tokens = materialize(encoded.select(key, "doc_id", "phase", "ids", length.alias("doc_tokens")), "tokens")
 
     corpus = context.broadcast(_corpus_statistics(tokens, encoder))
+    phases = _phases(tokens, max(shard_tokens, window))
+    phased = tokens.join(phases.select("phase", "first", "is_large"), "phase")
     fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECES}"
-    shards = _dealt_into_shards(tokens, shard_tokens)
-    return map_groups(shards, ["shard"], fields, lambda shard: _pack(shard, corpus.value, window))
+
+    def packed(shards: DataFrame) -> DataFrame:
+        shards = shards.select("first", "doc_id", "ids", "start")
+        return map_groups(shards, ["first"], fields, lambda shard: _pack(shard, corpus.value, window))
+
+    def planned(large: Row) -> tuple[list[DataFrame], DataFrame]:
+        # The range of keys lets a scan skip the files of other phases.
+        near = F.col("key").between(large["least_key"], large["last_key"])
+        plan = _Plan(phased.where(near & (F.col("first") == large["first"])), large["first"], window)
+        return _plan_in_batches(plan, tokens.where(near), corpus, max(shard_tokens, window))
+
+    small = phased.where("NOT is_large").withColumn("start", F.lit(0))
+    plans = list(concurrently(documents.sparkSession, planned, phases.where("is_large").collect(), at_once=6))
+    if not plans:
+        return packed(small)
+    plan = reduce(DataFrame.union, (part for parts, _ in plans for part in parts))
+    left = tokens.join(F.broadcast(reduce(DataFrame.union, (left for _, left in plans))), "key")
+    pieces = _cut(phased.where("is_large").join(plan, "key"), encoder.dtype)
+    return packed(small.unionByName(left, allowMissingColumns=True)).unionByName(pieces)
 
 
 def _corpus_statistics(tokens: DataFrame, encoder: TextEncoder) -> _Corpus:
@@ -88,7 +124,7 @@ def _corpus_statistics(tokens: DataFrame, encoder: TextEncoder) -> _Corpus:
     per_task = map_batches(tokens.select("ids"), "term bigint, documents bigint", count)
     found = per_task.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
     frequency = np.bincount(found["term"].to_numpy(), found["documents"].to_numpy(), encoder.n_ids)
-    documents, mean_length = tokens.agg(F.count("*"), F.avg("length")).first()
+    documents, mean_length = tokens.agg(F.count("*"), F.avg("doc_tokens")).first()
     return _Corpus(np.log1p((documents - frequency + 0.5) / (frequency + 0.5)), mean_length or 1.0, encoder.dtype)
 
 
@@ -101,14 +137,187 @@ def _document_frequencies(n_ids: int, dtype: np.dtype, batches: Iterator[pa.Reco
     yield {"term": np.flatnonzero(frequency), "documents": frequency[frequency > 0]}
 
 
-def _dealt_into_shards(tokens: DataFrame, shard_tokens: int) -> DataFrame:
-    """Deal by a hash of id and content, so that a large source or group of copies spreads evenly."""
-    needed = F.greatest(F.sum("length") / shard_tokens, F.count("*") / _SHARD_DOCUMENTS)
-    phases = tokens.groupBy("phase").agg(F.ceil(needed).alias("shards"))
-    first = F.sum("shards").over(Window.orderBy("phase")) - F.col("shards")
-    phases = materialize(phases.withColumn("first", first), "phases")
-    shard = F.col("first") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("shards"))
-    return tokens.join(phases, "phase").select(shard.alias("shard"), "doc_id", "ids")
+def _fits_a_shard(tokens: int | Column, documents: int | Column, shard_tokens: int) -> bool | Column:
+    return (tokens <= shard_tokens) & (documents <= _SHARD_DOCUMENTS)
+
+
+def _phases(tokens: DataFrame, shard_tokens: int) -> DataFrame:
+    """For each phase, its `first` sequence id, the range of its keys, and whether it exceeds a shard."""
+    phases = tokens.groupBy("phase").agg(
+        (~_fits_a_shard(F.sum("doc_tokens"), F.count("*"), shard_tokens)).alias("is_large"),
+        F.min("key").alias("least_key"),
+        F.max("key").alias("last_key"),
+    )
+    number = F.row_number().over(Window.orderBy("phase")).cast("bigint") - 1
+    return materialize(phases.withColumn("first", F.shiftleft(number, _SEQUENCE_BITS)), "phases")
+
+
+class _Plan:
+    """How far each document of a phase has been packed. Documents are numbered in the order of their ids."""
+
+    def __init__(self, documents: DataFrame, first: int, window: int):
+        narrow = documents.select("key", "doc_tokens", "doc_id", F.xxhash64("ids").alias("content"))
+        found = narrow.orderBy("doc_id", "content").select("key", "doc_tokens").toArrow()
+        self.keys, self.lengths = found["key"].to_numpy(), found["doc_tokens"].to_numpy()
+        self.starts = np.zeros_like(self.lengths)
+        self.sequence_id, self.window, self.pieces = first, window, []
+
+    def unfinished(self) -> np.ndarray:
+        return np.flatnonzero(self.starts < self.lengths)
+
+    def seeds(self, most: int) -> np.ndarray:
+        """The rests of cut documents, then unused ones from all over the phase, which seldom compete."""
+        rests = np.flatnonzero((self.starts > 0) & (self.starts < self.lengths))[:most]
+        unused = np.flatnonzero(self.starts == 0)
+        fresh = min(most - len(rests), len(unused))
+        return np.concatenate([rests, unused[np.arange(fresh) * len(unused) // max(fresh, 1)]])
+
+    def fill(self, seed: int, neighbours: np.ndarray, scores: np.ndarray) -> bool:
+        """Pack the seed and its best unused neighbours, unless the seed is packed or too few of them are left."""
+        left = int(self.lengths[seed] - self.starts[seed])
+        is_free = (self.starts[neighbours] == 0) & (neighbours != seed)
+        neighbours, scores, offset = neighbours[is_free], scores[is_free], left % self.window
+        needed = int(np.searchsorted(np.cumsum(self.lengths[neighbours]), self.window - offset)) + 1 if offset else 0
+        if not left or needed > len(neighbours):
+            return False
+        while self.starts[seed] < self.lengths[seed]:
+            self._place(seed, 0, None)
+        for neighbour, score in zip(neighbours[:needed], scores[:needed].tolist()):
+            offset += self._place(neighbour, offset, score)
+            while self.lengths[neighbour] - self.starts[neighbour] >= self.window:
+                self._place(neighbour, 0, None)
+        return True
+
+    def _place(self, document: int, offset: int, score: float | None) -> int:
+        start = int(self.starts[document])
+        length = min(int(self.lengths[document]) - start, self.window - offset)
+        self.pieces.append((int(self.keys[document]), start, length, self.sequence_id, offset, score))
+        self.starts[document] += length
+        self.sequence_id += offset + length == self.window
+        return length
+
+
+def _plan_in_batches(
+    plan: _Plan, tokens: DataFrame, corpus: Broadcast, shard_tokens: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Fill sequences until what is left fits a shard. Returns tables of the pieces, and one of what is left."""
+    spark, parts, depth = tokens.sparkSession, [], _LEAST_DEPTH
+    # A seed leaves at most one rest, shorter than a window, so the rests never need more than a shard.
+    most_seeds = min(shard_tokens // plan.window, _SHARD_DOCUMENTS)
+    while not _fits_a_shard((plan.lengths - plan.starts).sum(), len(plan.unfinished()), shard_tokens):
+        seeds = plan.seeds(min(most_seeds, _NEIGHBOURS_AT_ONCE // depth) or 1)
+        found, starts = _best_neighbours(plan, seeds, tokens, corpus, shard_tokens, depth), plan.starts[seeds]
+        # A seed that was cut as another's neighbour waits for the next batch.
+        filled = sum(plan.starts[it] == at and plan.fill(it, *best) for it, at, best in zip(seeds, starts, found))
+        if 4 * filled < len(seeds):
+            depth *= 4
+        elif 4 * filled > 3 * len(seeds):
+            depth = max(depth // 2, _LEAST_DEPTH)
+        if len(plan.pieces) >= _PLANNED_IN_MEMORY:
+            parts.append(materialize(small_frame(spark, plan.pieces, _PLAN), "plan"))
+            plan.pieces.clear()
+    parts.append(materialize(small_frame(spark, plan.pieces, _PLAN), "plan"))
+    left = [(int(plan.keys[it]), int(plan.starts[it]), plan.sequence_id) for it in plan.unfinished()]
+    return parts, small_frame(spark, left, _LEFT)
+
+
+def _best_neighbours(
+    plan: _Plan, seeds: np.ndarray, tokens: DataFrame, corpus: Broadcast, shard_tokens: int, depth: int
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each seed, the numbers and scores of its `depth` best among all unused documents, best first."""
+    context, keys = tokens.sparkSession.sparkContext, plan.keys[seeds].tolist()
+    asking = tokens.where(f"key IN ({', '.join(map(str, keys))})").select("key", "ids")
+    asking = asking.coalesce(context.defaultParallelism)
+    terms = map_batches(asking, "key bigint, content bigint, terms binary", partial(_terms, corpus.value.dtype))
+    queries = {it["key"]: (it["content"], it["terms"]) for it in terms.toArrow().to_pylist()}
+    unused = np.flatnonzero(plan.starts == 0)
+    unused = unused[np.argsort(plan.keys[unused])]
+    batch = context.broadcast(([queries[key] for key in keys], plan.keys[unused], unused))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        queries, keys, numbers = batch.value
+        yield _search(queries, _shards(batches, keys, numbers, corpus.value.dtype, shard_tokens), corpus.value, depth)
+
+    by_task = map_batches(tokens.select("key", "ids").coalesce(context.defaultParallelism), _FOUND, search)
+    merged = map_groups(by_task, ["seed"], _FOUND, partial(_merged, depth)).toArrow().sort_by("seed")
+    batch.destroy()
+    return list(_neighbours_in(merged))
+
+
+def _terms(dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in in_chunks(batches, "ids"):
+        documents = batch["ids"].to_pylist()
+        terms = [np.unique(np.frombuffer(ids, dtype)).tobytes() for ids in documents]
+        yield {"key": batch["key"], "content": list(map(zlib.crc32, documents)), "terms": terms}
+
+
+def _shards(
+    batches: Iterator[pa.RecordBatch], keys: np.ndarray, numbers: np.ndarray, dtype: np.dtype, shard_tokens: int
+) -> Iterator[dict[int, np.ndarray]]:
+    """The documents that have one of the sorted `keys`, by their numbers, a shard at a time."""
+    shard, size = {}, 0
+    for batch in in_chunks(batches, "ids"):
+        own = batch["key"].to_numpy()
+        places = np.searchsorted(keys, own)
+        is_wanted = np.searchsorted(keys, own, "right") > places
+        for number, ids in zip(numbers[places[is_wanted]].tolist(), batch["ids"].filter(is_wanted).to_pylist()):
+            ids = np.frombuffer(ids, dtype)
+            if shard and not _fits_a_shard(size + len(ids), len(shard) + 1, shard_tokens):
+                yield shard
+                shard, size = {}, 0
+            shard[number], size = ids, size + len(ids)
+    if shard:
+        yield shard
+
+
+def _search(
+    queries: Sequence[tuple[int, bytes]], shards: Iterable[dict[int, np.ndarray]], corpus: _Corpus, depth: int
+) -> Columns:
+    """The best documents of some shards for each query, which is a seed's checksum and terms."""
+    terms = [np.frombuffer(it, corpus.dtype) for _, it in queries]
+    best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+    for shard in shards:
+        numbers, documents = np.array(list(shard)), list(shard.values())
+        contents = np.array([zlib.crc32(ids) for ids in documents])
+        for seed, scores in enumerate(_InvertedIndex(documents, corpus).search(terms)):
+            scores[contents == queries[seed][0]] = 0
+            if len(best[seed][1]) == depth:
+                least = best[seed][1][-1]
+            else:
+                least = np.partition(scores, -depth)[-depth] if len(scores) > depth else 0
+            rivals = np.flatnonzero(scores >= least)
+            best[seed] = _best_of([best[seed], (numbers[rivals], scores[rivals])], depth)
+    return _as_found(range(len(queries)), best)
+
+
+def _merged(depth: int, found: pa.Table) -> Columns:
+    return _as_found([found["seed"][0].as_py()], [_best_of(_neighbours_in(found), depth)])
+
+
+def _best_of(lists: Iterable[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    numbers, scores = map(np.concatenate, zip(*lists))
+    order = np.lexsort((numbers, -scores))[:depth]
+    return numbers[order], scores[order]
+
+
+def _as_found(seeds: Sequence[int], best: Sequence[tuple[np.ndarray, np.ndarray]]) -> Columns:
+    return {"seed": seeds, "numbers": [it.tobytes() for it, _ in best], "scores": [it.tobytes() for _, it in best]}
+
+
+def _neighbours_in(found: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for numbers, scores in zip(found["numbers"].to_pylist(), found["scores"].to_pylist()):
+        yield np.frombuffer(numbers, np.int64), np.frombuffer(scores)
+
+
+def _cut(planned: DataFrame, dtype: np.dtype) -> DataFrame:
+    """Give planned pieces, each beside its whole document, their own ids."""
+
+    def widened(pieces: pa.Array) -> Columns:
+        return {"ids": [np.frombuffer(ids, dtype).astype("<u4").tobytes() for ids in pieces.to_pylist()]}
+
+    own = F.substring("ids", F.col("start") * dtype.itemsize + 1, F.col("length") * dtype.itemsize).alias("ids")
+    pieces = planned.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "bm25", own)
+    return annotate(pieces, F.col("ids"), "ids binary", widened)
 
 
 class _InvertedIndex:
@@ -124,41 +333,61 @@ class _InvertedIndex:
         keys.sort()
         runs = run_bounds(keys)
         keys, frequency = keys[runs[:-1]], np.diff(runs)
-        self.holders = keys & ((1 << shift) - 1)
+        self.holders = (keys & ((1 << shift) - 1)).astype(np.intp)
         self.bounds = np.searchsorted(keys, np.arange(len(corpus.idf) + 1, dtype=keys.dtype) << shift)
         holder_counts = np.diff(self.bounds)
         damping = K1 * (1 - B + B * lengths / corpus.mean_length)
         self.scores = np.repeat(corpus.idf * (K1 + 1), holder_counts)
         self.scores *= frequency
         self.scores /= frequency + damping[self.holders]
-        self._size = len(documents)
+        np.rint(self.scores / _SCORE_UNIT, out=self.scores)
+        self.scores *= _SCORE_UNIT
+
+        frequent = np.flatnonzero(holder_counts > _DENSE_SHARE * len(documents))
+        frequent = frequent[np.argsort(-holder_counts[frequent])[:_DENSE_TERMS]]
+        self._dense = np.zeros((len(frequent), len(documents)))
+        for row, postings in zip(self._dense, map(slice, self.bounds[frequent], self.bounds[frequent + 1])):
+            row[self.holders[postings]] = self.scores[postings]
+        # The other terms get a row beyond the matrix.
+        self._rows = np.full(len(corpus.idf), len(frequent))
+        self._rows[frequent] = np.arange(len(frequent))
+        self._sparse_counts = holder_counts * (self._rows == len(frequent))
 
-    def search(self, ids: np.ndarray) -> np.ndarray:
-        """Every document's score for the distinct terms of `ids`."""
-        terms = np.unique(ids).astype(np.int64)
-        lists = list(map(slice, self.bounds[terms].tolist(), self.bounds[terms + 1].tolist()))
-        holders = np.concatenate([self.holders[it] for it in lists], dtype=np.intp, casting="unsafe")
-        return np.bincount(holders, np.concatenate([self.scores[it] for it in lists]), self._size)
+    def search(self, queries: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """Every document's score for each query, which is a set of terms."""
+        for at in range(0, len(queries), _QUERIES_AT_ONCE):
+            block = queries[at : at + _QUERIES_AT_ONCE]
+            is_asked = np.zeros((len(block), len(self._dense) + 1))
+            for row, terms in zip(is_asked, block):
+                row[self._rows[terms]] = 1
+            for scores, terms in zip(is_asked[:, :-1] @ self._dense, block):
+                counts = self._sparse_counts[terms]
+                postings = np.repeat(self.bounds[terms] - np.cumsum(counts) + counts, counts)
+                postings += np.arange(len(postings))
+                yield scores + np.bincount(self.holders.take(postings), self.scores.take(postings), len(scores))
 
 
 def _pack(shard: pa.Table, corpus: _Corpus, window: int) -> Columns:
-    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    """Pack all that is left of a phase, each document from its `start`, into sequences from `first` on."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending"), ("start", "ascending")])
     documents = [np.frombuffer(ids, corpus.dtype) for ids in shard["ids"].to_pylist()]
-    pieces = _fill_windows(documents, _InvertedIndex(documents, corpus), window)
+    pieces = _fill_windows(documents, shard["start"].to_pylist(), _InvertedIndex(documents, corpus), window)
     document, start, length, sequence, offset, score = zip(*pieces)
     return {
         "doc_id": shard["doc_id"].take(list(document)),
         "start": start,
         "length": length,
         "doc_tokens": [len(documents[it]) for it in document],
-        "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + np.array(sequence),
+        "sequence_id": shard["first"][0].as_py() + np.array(sequence),
         "offset": offset,
         "bm25": score,
         "ids": [documents[it][at : at + n].astype("<u4").tobytes() for it, at, n in zip(document, start, length)],
     }
 
 
-def _fill_windows(documents: list[np.ndarray], index: _InvertedIndex, window: int) -> Iterator[tuple]:
+def _fill_windows(
+    documents: list[np.ndarray], starts: list[int], index: _InvertedIndex, window: int
+) -> Iterator[tuple]:
     """Yield (document, start, length, sequence, offset, score) for every piece."""
     contents = np.array([zlib.crc32(ids) for ids in documents])
     is_used = np.zeros(len(documents), bool)
@@ -169,11 +398,11 @@ def _fill_windows(documents: list[np.ndarray], index: _InvertedIndex, window: in
         else:
             document = int(np.argmin(is_used))
         is_used[document] = True
-        ids, start = documents[document], 0
+        ids, start = documents[document], starts[document]
         while start < len(ids):
             length = min(len(ids) - start, window - offset)
             yield document, start, length, sequence, offset, scores[document] if offset else None
             if not offset and length < window:
-                scores = index.search(ids) * (contents != contents[document])
+                scores = next(index.search([np.unique(ids)])) * (contents != contents[document])
             start += length
             sequence, offset = (sequence + 1, 0) if offset + length == window else (sequence, offset + length)
