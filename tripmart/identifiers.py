@@ -39,6 +39,14 @@ def without(names: Iterable[str], unwanted: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in lowered]
 
 
+def unused_name(taken: Iterable[str], name: str) -> str:
+    """A name for a working column that none of the `taken` ones has, in any case."""
+    lowered = {it.lower() for it in taken}
+    while name.lower() in lowered:
+        name = f"_{name}"
+    return name
+
+
 def slug(text: str) -> str:
     """Reduce text to a name that needs no quoting: 'Plug-in Hybrid' becomes 'plug_in_hybrid'."""
     words = re.split(r"[ -]+", text.lower())

@@ -1,6 +1,7 @@
 """Working space on the storage that all executors share."""
 
 import tempfile
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/tripmart/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to shared storage and read them back.
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, int] | None = None) -> DataFrame:
+    """Write `rows` to shared storage, with any `options` for the Parquet writer, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the
     true size of the rows, so that it broadcasts them only if they really are small.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
