@@ -1,9 +1,12 @@
 """Each corpus operator, applied with its production settings to a whole table of a data folder."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import curriculum
+from tripmart.llm.filter_audit import audit_document_filters
 from tripmart.llm.jaccard_join import similarity_classes
 from tripmart.llm.lattice import PieceModel, fit_piece_probabilities, lattice_scores
 from tripmart.llm.license_rules import BASE_RULES as BASE_LICENSE_RULES
@@ -16,7 +19,11 @@ from tripmart.llm.pseudonyms import pseudonymize
 from tripmart.llm.repetition import judge_repetition
 from tripmart.llm.secret_scan import BASE_RULES as BASE_SECRET_RULES
 from tripmart.llm.secret_scan import find_secrets
+from tripmart.llm.vector_codes import build_forest, encode, train_codebooks
+from tripmart.llm.winnowing import find_contamination, index_benchmark
 from tripmart.llm.word_counts import count_words, word_frequency_scores
+from tripmart.operators.lookups import look_up
+from tripmart.scratch import materialize
 from tripmart.sources.datasets import read_table
 
 PSEUDONYM_KEY_SETTING = "spark.tripmart.pseudonym.secret"
@@ -130,3 +137,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = curriculum.mix_summary(sizes, targets, curriculum.plan_curriculum(sizes, targets))
     ends = {"first_position": F.array_min("positions"), "last_position": F.array_max("positions")}
     return summary.withColumns(ends).drop("positions")
+
+
+def filter_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes from each source, at every step of all 120 orders."""
+    return audit_document_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of the benchmark, and a digest of those items."""
+    index = index_benchmark(read_table(spark, data_dir, "benchmark"), window=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(_texts(spark, data_dir), index).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and squared error, its label's total error, and a digest of the codebooks."""
+    forest = build_forest(read_table(spark, data_dir, "embeddings"), parts=4, scale=1024, carried=["label"])
+    codebooks = train_codebooks(forest, entries=256, rounds=4)
+    codes = materialize(encode(forest, codebooks), "codes")
+    by_label = materialize(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return look_up(codes, by_label, ["label"], ["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
