@@ -148,14 +148,14 @@ def test_a_batch_leaves_other_periods_unread(spark, warehouse):
     assert sorted(values_of(fact.read(["2024-01-08"]), "total_amount")) == [30, 35]
 
 
-def test_late_copies_write_only_themselves_and_a_replay_writes_nothing(spark, warehouse):
+def test_late_copies_rewrite_only_their_day_and_a_replay_writes_nothing(spark, warehouse):
     def rows_on_storage():
         return spark.read.option("recursiveFileLookup", True).parquet(fact.table.data_path).count()
 
-    trips = [record(datetime(2024, 1 + number % 10, 1), seconds=60 + number) for number in range(2000)]
-    late = [trip | {"total_amount": 99.0} for trip in trips[:10]]
-    fact = IncrementalFact(warehouse.final, grain="month")
-    for batch, stored_rows in ((trips, 2000), (late, 2010), (late, 2010), (trips, 2010)):
+    trips = [record(datetime(2024, 1, 1 + number % 10), seconds=60 + number) for number in range(2000)]
+    late = [trip | {"total_amount": 99.0} for trip in trips[:100:10]]
+    fact = IncrementalFact(warehouse.final)
+    for batch, stored_rows in ((trips, 2000), (late, 2200), (late, 2200), (trips, 2200)):
         fact.merge(raw_frame(spark, batch))
         assert rows_on_storage() == stored_rows
     for rows in (fact.read(), stored(warehouse, fact.name)):

@@ -1,5 +1,7 @@
 import os
 from datetime import UTC, date, datetime
+from unittest.mock import patch
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from tests.records import micros, record, write_records
 from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_of
 from tripmart.reports.loads import control_totals, edition_counts
 from tripmart.sources.conforming import conform, refused_values, rejected_rows
-from tripmart.sources.landing import months_between
-from tripmart.sources.loading import RAW_TRIPS, load_months, raw_table
+from tripmart.sources.landing import landing_manifest, months_between
+from tripmart.sources.loading import RAW_TRIPS, load_history, load_months, pending_files, raw_table, traced_rows
 from tripmart.sources.seeds import load_seed, read_seed
+from tripmart.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -150,6 +153,70 @@ def test_later_runs_open_only_new_and_replaced_files(warehouse, land, load):
     assert rows_of(edition_counts(raw).where(F.col("editions") > 1)) == [("2024-02", 2, 3, 1)]
 
 
+def test_jobs_grow_with_the_layouts_and_not_with_the_files(spark, tmp_path):
+    def jobs_for(files_per_month):
+        landing, group = tmp_path / str(files_per_month), uuid4().hex
+        for month in months_between("2024-01", "2024-03"):
+            for number in range(files_per_month):
+                write_records(landing / f"typed{number}_{month}.parquet", [record()] * (number + 1))
+                texts = [{"vendorid": "1"}] + [{"vendorid": "n/a"}] * number
+                write_records(landing / f"text{number}_{month}.parquet" / "part.parquet", texts, "vendorid string")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        report = load_months(str(landing), raw_table(Warehouse.scratch(spark)))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        counts = [(1, it) for it in range(files_per_month)] + [(it + 1, 0) for it in range(files_per_month)]
+        assert [(file.rows_loaded, file.rows_rejected) for file in report.files] == counts * 3
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(10) == jobs_for(1)
+
+
+def test_the_manifest_makes_no_call_per_part(spark, tmp_path):
+    def calls_for(parts):
+        folder = tmp_path / str(parts) / "trips_2024-01.parquet"
+        folder.mkdir(parents=True)
+        for number in range(parts):
+            (folder / f"part-{number}").write_bytes(bytes(number))
+        gateway = spark.sparkContext._gateway._gateway_client
+        with patch.object(gateway, "send_command", wraps=gateway.send_command) as sent:
+            manifest = landing_manifest(spark, str(folder.parent))
+        assert rows_of(manifest.select("source_month", "parts", "empty_parts")) == [("2024-01", parts, 1)]
+        # Commands that begin with 'm' only release objects, whenever Python's collector happens to run.
+        return sum(not call.args[0].startswith("m") for call in sent.call_args_list)
+
+    assert calls_for(2) >= calls_for(500)
+
+
+def test_damage_deep_in_some_files_of_a_layout_keeps_out_only_those(tmp_path, warehouse, load):
+    for number in range(5):
+        for part in "ab":
+            write_records(tmp_path / f"t{number}_2024-01.parquet" / part, [record(total_amount=float(number))])
+    # The damage is made up for the test.
+    for number, content in ((1, b"not Parquet at all"), (2, b""), (4, b"nor is this Parquet")):
+        (tmp_path / f"t{number}_2024-01.parquet" / "b").write_bytes(content)
+    assert [bool(file.error) for file in load().files] == [False, True, True, False, True]
+    assert loaded_totals(warehouse) == [0, 0, 3, 3]
+    pending = pending_files(landing_manifest(warehouse.raw.spark, str(tmp_path)), raw_table(warehouse))
+    assert sorted(name[:2] for name in values_of(pending, "file_name")) == ["t1", "t2", "t4"]
+
+
+def test_odd_names_and_subfolders_load_and_every_row_leads_to_its_ledger_entry(tmp_path, warehouse):
+    landing, names = tmp_path / "a b%20+é", ["x[1]*_2024-01.parquet", "y %41+{z}_2024-01.parquet"]
+    for vendor, name in enumerate(names):
+        write_records(landing / name, [{"vendorid": vendor}], "vendorid int, uri string, file_name string")
+    write_records(landing / "z_2024-01.parquet" / "vendorid=2" / "part", [{"tip_amount": 1.0}], "tip_amount double")
+    (landing / "notes.txt").write_text("not a monthly file")
+    with stopping_at_commit(2):
+        load_months(str(landing), raw_table(warehouse), run="stopped")
+    assert not load_months(str(landing), raw_table(warehouse), run="again").has_errors
+
+    raw = raw_table(warehouse)
+    traced = traced_rows(raw).join(load_history(raw), ["write_id", "file_name"], "full")
+    expected = [(vendor, name, "again") for vendor, name in enumerate([*names, "z_2024-01.parquet"])]
+    assert_same_rows(traced.select("vendorid", "file_name", "run"), expected)
+
+
 def test_a_missing_landing_folder_is_an_error(tmp_path, warehouse):
     with pytest.raises(FileNotFoundError):
         load_months(str(tmp_path / "absent"), raw_table(warehouse))
@@ -184,6 +251,21 @@ def test_misshapen_and_mistyped_seed_lines_are_left_out(spark, csv_file):
     assert read_seed(spark, path, {"n": "string"}).count() == 4
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_a_quoted_line_break_stays_within_its_record_if_asked(warehouse, csv_file, line_break):
+    lines = ["n,note,fee", '1,"first', "", '2,""second"",3",2.5', "3,plain,1", '4,"too', 'short"', "5,,"]
+    path = csv_file(line_break.join(lines))
+    rows = load_seed(path, warehouse.raw, "notes", multi_line=True)
+    assert rows_of(rows.orderBy("n")) == [(1, 'first\n\n2,"second",3', 2.5), (3, "plain", 1.0), (5, None, None)]
+    assert values_of(read_seed(warehouse.raw.spark, path), "n") == [3, 5]
+
+
+def test_free_text_survives_the_round_trip_through_a_folder_of_multi_line_files(spark, tmp_path):
+    notes = spark.range(0, 200, numPartitions=3).selectExpr("id", "repeat('é, \"x\"\\n ', 1 + id * 20) AS note")
+    notes.write.csv(str(tmp_path / "notes"), header=True, escape='"', ignoreTrailingWhiteSpace=False)
+    assert_same_rows(read_seed(spark, str(tmp_path / "notes"), multi_line=True), notes)
+
+
 def test_loading_a_seed_replaces_its_table(spark, warehouse, csv_file):
     for number in ("1", "2"):
         load_seed(csv_file("n", number), warehouse.raw, "lookup")

@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_of
+from tests.support import assert_same_rows, physical_plan, rows_of, stopping_at_commit, values_of
 from tripmart.scratch import materialize, scratch_folder
 from tripmart.session import concurrently
-from tripmart.sources import merging, tables
-from tripmart.sources.merging import merge_rows
+from tripmart.sources import tables
+from tripmart.sources.merging import changed_partitions, merge_rows
 from tripmart.sources.tables import ParquetTable
 from tripmart.sources.warehouse import Warehouse
 
@@ -123,17 +123,18 @@ def test_a_merge_that_is_stopped_changes_nothing(merge):
     assert rows_of(merge.table.read()) == [(1, 5, "old", MONDAY)]
 
 
-def test_outdated_rows_are_hidden_at_first_and_compacted_away_later(merge):
-    merge(*((key, 0, "old", MONDAY) for key in range(10)))
-    for rank in (1, 2, 3):
-        merge((0, rank, "new", MONDAY))
-    assert [piece.rows for piece in merge.table.pieces()] == [10, 1, 1, 1]
-    merging.compact(merge.table, max_pieces=4)
-    assert [piece.rows for piece in merge.table.pieces()] == [10, 3]
-    assert_same_rows(merge.table.read().select("key", "rank"), enumerate([3] + [0] * 9))
-    merge((1, 1, "new", MONDAY))
-    assert [(piece.rows, piece.revised) for piece in merge.table.pieces()] == [(10, 0)]
-    assert_same_rows(merge.table.read().select("key", "rank"), enumerate([3, 1] + [0] * 8))
+def test_new_keys_are_appended_and_a_beaten_row_leaves_the_files_of_its_partition(merge):
+    merge(*((key, 0, "old", day) for key in range(3) for day in (MONDAY, TUESDAY)))
+    first = merge.table.pieces()
+    merge((3, 0, "new", MONDAY), (3, 0, "new", TUESDAY))
+    assert merge.table.pieces()[:2] == first and len(merge.table.pieces()) == 4
+
+    tuesday = merge.table.pieces([str(TUESDAY)])
+    merge((0, 1, "new", MONDAY))
+    (monday,) = merge.table.pieces([str(MONDAY)])
+    assert_same_rows(merge.table.read_pieces([monday]).select("key", "rank"), enumerate([1, 0, 0, 0]))
+    assert merge.table.pieces([str(TUESDAY)]) == tuesday
+    assert "Join" not in physical_plan(merge.table.read())
 
 
 def test_sql_readers_see_the_old_rows_or_the_new_after_every_statement(spark, frame, warehouse, monkeypatch):
@@ -156,14 +157,15 @@ def test_sql_readers_see_the_old_rows_or_the_new_after_every_statement(spark, fr
         assert seen[-1] == sorted(state.items()) and all(rows in (before, seen[-1]) for rows in seen)
 
 
-def test_compaction_gathers_a_fragmented_partition(merge):
-    merge((0, 0, "", FRIDAY))
-    for key in (1, 2, 3):
-        merge((key, 0, "", MONDAY))
-    friday = merge.table.pieces([str(FRIDAY)])
-    merging.compact(merge.table, max_pieces=3)
-    assert len(merge.table.pieces([str(MONDAY)])) == 1 and merge.table.pieces([str(FRIDAY)]) == friday
-    assert sorted(values_of(merge.table.read(), "key")) == [0, 1, 2, 3]
+def test_a_derived_table_learns_which_partitions_it_has_missed(frame, merge, warehouse):
+    derived = warehouse.final.table("derived")
+    merge((1, 0, "", MONDAY), (2, 0, "", TUESDAY))
+    changed, notes = changed_partitions(merge.table, derived)
+    assert changed == {str(MONDAY), str(TUESDAY)}
+    derived.replace(frame("n int"), notes=notes)
+    merge((1, 0, "", MONDAY), (2, 1, "", TUESDAY))
+    merge((3, 0, "", FRIDAY))
+    assert changed_partitions(merge.table, derived)[0] == {str(TUESDAY), str(FRIDAY)}
 
 
 def test_working_space_lies_in_the_folder_that_the_session_names(spark, frame):

@@ -22,7 +22,8 @@ from tripmart.quality.review import store_failures
 from tripmart.quality.suite import Assertion, parse_assertions, run_suite
 from tripmart.session import start_session
 from tripmart.sources.datasets import RAW_SCHEMA
-from tripmart.sources.loading import FIRST_MONTH, RAW_TRIPS, load_months, raw_table
+from tripmart.sources.landing import landing_manifest
+from tripmart.sources.loading import FIRST_MONTH, RAW_TRIPS, load_months, pending_files, raw_table
 from tripmart.sources.quarantine import quarantine_month
 from tripmart.sources.seeds import load_seed
 from tripmart.sources.warehouse import Warehouse
@@ -60,6 +61,12 @@ def load(spark: SparkSession, arguments: Arguments) -> bool:
     return report.has_errors
 
 
+def pending(spark: SparkSession, arguments: Arguments) -> None:
+    """List the landed files that are new or have been replaced. Opens none and loads nothing."""
+    files = pending_files(landing_manifest(spark, arguments.landing), raw_table(_warehouse(spark, arguments)))
+    _show(files.select("source_month", "file_name", "parts", "empty_parts").orderBy("source_month", "file_name"))
+
+
 def quarantine(spark: SparkSession, arguments: Arguments) -> None:
     """Store the rows of a month's files that the load rejects, and the values to blame."""
     blame = quarantine_month(arguments.landing, arguments.month, _warehouse(spark, arguments).raw)
@@ -70,7 +77,8 @@ def quarantine(spark: SparkSession, arguments: Arguments) -> None:
 def seed(spark: SparkSession, arguments: Arguments) -> None:
     """Load a static CSV file into a table of the raw layer."""
     layer = _warehouse(spark, arguments).raw
-    rows = load_seed(arguments.csv, layer, arguments.name, dict(arguments.type), arguments.tolerance)
+    choices = dict(arguments.type), arguments.tolerance, arguments.multi_line
+    rows = load_seed(arguments.csv, layer, arguments.name, *choices)
     print(f"{layer.qualified(arguments.name)}: {rows.count()} rows of {rows.schema.toDDL()}")
 
 
@@ -174,7 +182,7 @@ def _assertions(arguments: Arguments) -> list[Assertion]:
 
 
 def _show(report: DataFrame) -> None:
-    """Print every line of a report, which has one per month, model or assertion."""
+    """Print every line of a report, which has one per file, month, model or assertion."""
     report.show(report.count(), truncate=False)
 
 
@@ -211,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("load", load, store, files)
+    add("pending", pending, store).add_argument("--landing", required=True, help="folder of the monthly files")
     add("refresh", refresh, store, source)
     testing = add("test", test, store, source, checks)
     testing.add_argument("--store-failures", action="store_true", help="keep the evidence in the staging layer")
@@ -228,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     seeding.add_argument("csv")
     seeding.add_argument("--type", type=_pair, action="append", default=[], help="override, COLUMN=TYPE")
     seeding.add_argument("--tolerance", type=float, default=0.0, help="share of misfits a guessed type may have")
+    seeding.add_argument("--multi-line", action="store_true", help="let quoted fields hold line breaks")
 
     streaming = add("stream", stream, store, periods)
     streaming.add_argument("job", choices=("ingest", "trips", "quality", "demand"))

@@ -11,10 +11,10 @@ from tripmart.operators.neighbours import NEXT, with_next_row
 from tripmart.operators.totals import total_before
 from tripmart.ordering import Order
 from tripmart.scratch import materialize
-from tripmart.sources.merging import merge_rows
+from tripmart.sources.merging import changed_partitions, laid_out, merge_rows
 from tripmart.sources.warehouse import Layer
 
-_BUCKET, _DIGEST, _REMOVED, _AS_OF = "key_bucket", "row_digest", "is_removed", "versions_commit"
+_BUCKET, _DIGEST = "key_bucket", "row_digest"
 
 
 def change_periods(
@@ -66,10 +66,10 @@ class StoredHistory:
         self.buckets = self.versions.latest().notes.get("buckets", buckets)
 
     def read(self) -> DataFrame:
-        return self.periods.read().where(~F.col(_REMOVED)).drop(_BUCKET, _REMOVED, _AS_OF)
+        return self.periods.read().drop(_BUCKET)
 
     def add(self, batch: DataFrame) -> None:
-        """Take in a batch and write the periods that change. Safe to repeat, also after a stop."""
+        """Append the new versions and rewrite their buckets' periods. Safe to repeat, also after a stop."""
         spelled = F.to_json(F.struct(*(named(name).cast("string").alias(name) for name in batch.columns)))
         rows = batch.distinct().withColumn(_DIGEST, F.sha2(spelled, 256))
         is_usable = named(self.key).isNotNull() & named(self.time).isNotNull()
@@ -83,25 +83,13 @@ class StoredHistory:
 
         columns = ", ".join(map(quoted, self.read().columns))
         stored = self.layer.register(f"{self.name}_periods")
-        self.layer.publish_view(self.name, f"SELECT {columns} FROM {stored} WHERE NOT {_REMOVED}")
+        self.layer.publish_view(self.name, f"SELECT {columns} FROM {stored}")
 
     def _bucket(self, column: str) -> Column:
         return F.pmod(F.xxhash64(named(column)), F.lit(self.buckets)).cast("string")
 
     def _catch_up(self) -> None:
-        """Work out the periods of the keys with new versions again, and store those that differ."""
-        arrived = self.versions.pieces_since(self.periods.latest().notes.get(_AS_OF, 0))
-        if self.periods.exists() and not arrived:
-            return
-        buckets = {piece.partition for piece in arrived}
-        touched = self.versions.revisions(arrived).select(named(self.key))
-        number = self.versions.latest().number
-        new = self._periods_of(self.versions.read(buckets).join(touched, self.key, "semi"))
-        new = new.withColumns({_REMOVED: F.lit(False), _BUCKET: self._bucket(self.key)})
-        self.periods.create_if_missing(new.withColumn(_AS_OF, F.lit(number)).schema)
-
-        old = self.periods.read(buckets).where(~F.col(_REMOVED)).join(touched, self.key, "semi")
-        old, place = old.select(*map(named, new.columns)), [self.key, "period_no"]
-        removed = old.join(new, place, "anti").withColumn(_REMOVED, F.lit(True))
-        changes = materialize(new.subtract(old).unionByName(removed).withColumn(_AS_OF, F.lit(number)), "periods")
-        merge_rows(self.periods, changes, place, F.col(_AS_OF), notes={_AS_OF: number})
+        changed, notes = changed_partitions(self.versions, self.periods)
+        if changed or not self.periods.exists():
+            periods = self._periods_of(self.versions.read(changed)).withColumn(_BUCKET, self._bucket(self.key))
+            self.periods.replace(laid_out(periods, _BUCKET), changed, notes)

@@ -24,7 +24,7 @@ from tripmart.plans.staging import (
 )
 from tripmart.session import small_frame
 from tripmart.sources.datasets import RAW_SCHEMA
-from tripmart.sources.merging import merge_rows, partition_sizes
+from tripmart.sources.merging import changed_partitions, merge_rows, partition_sizes
 from tripmart.sources.warehouse import Layer
 
 FACT_TABLE, DAILY_TABLE = "fact_trips_live", "daily_summary_live"
@@ -57,8 +57,8 @@ class IncrementalFact:
     def merge(self, batch: DataFrame) -> set[str]:
         """Merge raw records in one commit, and return the periods that they could have changed.
 
-        Only new trips and better copies, which replace or withdraw the stored trip, are written. So a
-        batch can be merged again after a stop.
+        New trips are appended, and a period is rewritten only if a better copy replaces or withdraws one
+        of its trips. So a batch can be merged again after a stop.
         """
         key = [STAGED_NAME[name] for name in DUPLICATE_KEY]
         sizes = partition_sizes(batch.where(HAS_VALID_KEY), self._period())
@@ -83,21 +83,14 @@ class IncrementalFact:
 
 
 def update_daily_summary(fact: IncrementalFact, name: str = DAILY_TABLE) -> None:
-    """Recompute the days whose trips changed since the last call. A day left without trips disappears.
-
-    The daily table remembers the fact commit that it reflects, so it catches up after a stop.
-    """
-    table, number = fact.layer.table(name), fact.table.latest().number
-    reflected = table.latest().notes.get("fact_commit")
-    if reflected is None:
-        days = daily_summary(fact.read())
-    elif changes := fact.table.pieces_since(reflected):
-        day = F.unix_date(F.col("pickup_datetime").cast("date"))
-        changed = [row[0] for row in fact.table.revisions(changes).select(day).distinct().collect()]
-        trips = fact.read({piece.partition for piece in changes}).where(day.isin(changed))
-        days = table.read().where(~F.unix_date(F.col("trip_date").cast("date")).isin(changed))
-        days = days.union(daily_summary(trips))
-    else:
-        fact.layer.register(name)
-        return
-    fact.layer.publish(name, days.hint("rebalance"), notes={"fact_commit": number})
+    """Recompute the days of the periods that changed since the last call. A day left without trips disappears."""
+    table = fact.layer.table(name)
+    changed, notes = changed_partitions(fact.table, table)
+    if changed or not table.exists():
+        days = daily_summary(fact.read(changed))
+        if table.exists():
+            # Only the earliest possible day has no midnight.
+            moment = F.coalesce("trip_date", from_epoch_micros(F.lit(-(2**63))))
+            days = days.union(table.read().where(~period_start(moment, fact.grain).cast("string").isin(changed)))
+        table.replace(days.hint("rebalance"), notes=notes)
+    fact.layer.register(name)

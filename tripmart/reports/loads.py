@@ -4,20 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.plans.staging import DUPLICATE_KEY
-from tripmart.sources.loading import load_history
+from tripmart.sources.loading import load_history, traced_rows
 from tripmart.sources.tables import WRITE_ID, ParquetTable
 
+_EDITION = [WRITE_ID, "file_name"]
+
 
 def control_totals(raw: ParquetTable) -> DataFrame:
     """For each month and the run that loaded it: rows, first and last raw pickup, and the amounts' sum."""
-    files = raw.read_pieces(raw.pieces()).groupBy(WRITE_ID)
+    files = traced_rows(raw).groupBy(*_EDITION)
     totals = files.agg(
         F.count("*").alias("row_count"),
         F.min("tpep_pickup_datetime").alias("first_pickup"),
         F.max("tpep_pickup_datetime").alias("last_pickup"),
         F.sum("total_amount").alias("amount_sum"),
     )
-    runs = totals.join(load_history(raw), WRITE_ID).groupBy("source_month", F.col("run").alias("loaded_in_run"))
+    runs = totals.join(load_history(raw), _EDITION).groupBy("source_month", F.col("run").alias("loaded_in_run"))
     return runs.agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_pickup").alias("first_pickup"),
@@ -28,9 +30,9 @@ def control_totals(raw: ParquetTable) -> DataFrame:
 
 def edition_counts(raw: ParquetTable) -> DataFrame:
     """For each month: the editions loaded, their rows together, and the distinct trips among these."""
-    rows = raw.read_pieces(raw.pieces())
+    rows = traced_rows(raw)
     editions = rows.groupBy("source_month").agg(
-        F.count_distinct(WRITE_ID).alias("editions"), F.count("*").alias("row_count")
+        F.count_distinct(*_EDITION).alias("editions"), F.count("*").alias("row_count")
     )
     trips = rows.select("source_month", *DUPLICATE_KEY).distinct().groupBy("source_month")
     return editions.join(trips.agg(F.count("*").alias("distinct_trips")), "source_month")

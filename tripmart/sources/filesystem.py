@@ -1,9 +1,32 @@
 """Listing and small-file access on whatever storage the session's Hadoop settings reach."""
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FILE_URI = "_metadata.file_path"
+_SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
+
+
+def literal_path(path: str) -> str:
+    """Escape what Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def origin_like(uri: str) -> Column:
+    """In a scan of several files or folders that are all as deep as `uri`, the `Storage.uri` of each row's."""
+    return F.substring_index(FILE_URI, "/", uri.count("/") + 1)
+
+
+def listed_uris(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan, empty ones included. They stay in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", "^([^/]*)///", "$1/").alias("uri"))
 
 
 @dataclass(frozen=True)
@@ -21,13 +44,29 @@ class Storage:
     """The file system that holds `root`, be it HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(self._settings)
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """A full path as a scan's metadata spells it."""
+        return self._path(self._path(path).toString()).toUri().toString()
+
+    def parquet_schema(self, path: str) -> str:
+        """The columns of a Parquet file as its footer states them. Files that agree in this read alike."""
+        parquet = self._jvm.org.apache.parquet
+        file = parquet.hadoop.util.HadoopInputFile.fromPath(self._path(path), self._settings)
+        reader = parquet.hadoop.ParquetFileReader.open(file, parquet.HadoopReadOptions.builder(self._settings).build())
+        try:
+            footer = reader.getFileMetaData()
+            return f"{footer.getSchema().toString()}{footer.getKeyValueMetaData().get(_SPARK_SCHEMA)}"
+        finally:
+            reader.close()
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in `folder`, by name, less the '_' and '.' names that Spark ignores too."""
         found = []

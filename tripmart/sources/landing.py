@@ -4,43 +4,65 @@ A monthly file is called `<anything>_<YYYY-MM>.parquet`. It may be a single Parq
 of parts, and a month may have several.
 """
 
-import hashlib
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.sources.filesystem import Storage
+from tripmart.scratch import materialize
+from tripmart.session import shuffle_partitions
+from tripmart.sources.filesystem import FILE_URI, Storage, listed_uris, literal_path
 
-_FILE_NAME = re.compile(r".*_(?P<month>[^_]+)\.parquet")
+_FILE_NAME = r"^.*_([^_]+)\.parquet$"
 MONTH_TEXT = "[0-9]{4}-(0[1-9]|1[0-2])"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class LandingFile:
-    """`edition` changes when the file is replaced. It comes from sizes and times, so nothing is read."""
+    """A row of the manifest. `edition` changes when the file is replaced."""
 
-    name: str
-    path: str
-    month: str
+    source_month: str
+    file_name: str
     edition: str
+    path: str
+    first_part: str
+    parts: int
+    empty_parts: int
 
 
-def landing_files(spark: SparkSession, landing: str) -> list[LandingFile]:
-    """All monthly files in the folder, by month and name."""
+def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
+    """The monthly files that are in the folder now, as a stored table with the columns of `LandingFile`.
+
+    Spark lists the parts and its tasks sum them up. An edition comes from the parts' names, sizes and
+    times, so no file is opened. A folder without any part has not arrived yet.
+    """
     storage = Storage(spark, landing)
     if not storage.exists(storage.root):
         raise FileNotFoundError(f"there is no landing folder {landing}")
-    files = []
-    for entry in storage.entries(storage.root):
-        if match := _FILE_NAME.fullmatch(entry.name):
-            parts = storage.entries(entry.path) if entry.is_folder else [entry]
-            stamp = repr([(part.name, part.size, part.modified_ms) for part in parts])
-            edition = hashlib.sha256(stamp.encode()).hexdigest()[:16]
-            files.append(LandingFile(entry.name, entry.path, unquote(match["month"]), edition))
-    return sorted(files, key=lambda file: (file.month, file.name))
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(storage.root))
+    filled = scan.select(F.col(FILE_URI).alias("uri"), "length", "modificationTime").coalesce(shuffle_partitions(spark))
+    # A scan passes over parts of no bytes, which broken downloads leave. So each part also gets a row without a length.
+    parts = filled.unionByName(listed_uris(scan), allowMissingColumns=True)
+    parts = parts.withColumn("part", _unescaped(F.substr("uri", F.lit(len(storage.uri(storage.root)) + 2))))
+
+    listed, place = F.count_if(F.col("length").isNull()), F.lit(f"{storage.root}/")
+    files = parts.groupBy(F.substring_index("part", "/", 1).alias("file_name")).agg(
+        F.hex(F.bit_xor(F.xxhash64("part", "length", "modificationTime"))).alias("edition"),
+        F.concat(place, F.min("part")).alias("first_part"),
+        listed.alias("parts"),
+        (listed - F.count("length")).alias("empty_parts"),
+    )
+    monthly = files.where(F.col("file_name").rlike(_FILE_NAME)).withColumns(
+        {"source_month": _unescaped(F.regexp_extract("file_name", _FILE_NAME, 1)), "path": F.concat(place, "file_name")}
+    )
+    return materialize(monthly.select(*(column.name for column in fields(LandingFile))), "manifest")
+
+
+def landing_files(manifest: DataFrame) -> list[LandingFile]:
+    """The files that a job is about to open, by month and name."""
+    return sorted(LandingFile(**row.asDict()) for row in manifest.collect())
 
 
 def months_between(first: str, last: str | None = None) -> list[str]:
@@ -51,3 +73,8 @@ def months_between(first: str, last: str | None = None) -> list[str]:
             raise ValueError(f"a month is written YYYY-MM, not {month!r}")
         numbers.append(int(month[:4]) * 12 + int(month[5:]) - 1)
     return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in range(numbers[0], numbers[1] + 1)]
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo percent escapes. A plus stays a plus, and text with a stray percent sign stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

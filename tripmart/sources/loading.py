@@ -1,28 +1,32 @@
 """Loading monthly files into the raw table, each edition of a file exactly once.
 
-Every file is one Spark job without a shuffle, read with its own schema, and several run side by
-side. A file's rows and the record that it was loaded are committed together, so a stop at any point
-neither loses nor doubles rows. Loaded rows never change.
+What is new is the landing folder's manifest less the table's ledger. New files of the same layout are
+read, conformed and written by one scan without a shuffle, so a run's jobs grow with the layouts and not
+with the files. A ledger entry is written before its rows are committed and counts only once they are, so
+a stop at any point neither loses nor doubles rows. Loaded rows never change.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime
-from functools import cache, partial
+from functools import partial
 from itertools import takewhile
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.identifiers import among, named
 from tripmart.session import concurrently, small_frame
-from tripmart.sources.conforming import Layout
-from tripmart.sources.datasets import RAW_SCHEMA
-from tripmart.sources.landing import LandingFile, landing_files, months_between
-from tripmart.sources.tables import ParquetTable, Piece
+from tripmart.sources.conforming import conform
+from tripmart.sources.datasets import RAW_COLUMNS, RAW_SCHEMA
+from tripmart.sources.filesystem import Storage, literal_path, origin_like
+from tripmart.sources.landing import LandingFile, landing_files, landing_manifest, months_between
+from tripmart.sources.tables import WRITE_ID, ParquetTable, Piece, are_few
 from tripmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,6 +57,10 @@ class FileLoad:
     rows_rejected: int = 0
     error: str | None = None
 
+    @classmethod
+    def of(cls, file: LandingFile, run: str, **outcome) -> "FileLoad":
+        return cls(file.file_name, file.source_month, file.edition, run, **outcome)
+
 
 FILE_LOAD_SCHEMA = """
     file_name string, source_month string, edition string, run string, write_id string,
@@ -62,31 +70,32 @@ FILE_LOAD_SCHEMA = """
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The files of the offered `months`, whether this run or an earlier one loaded them."""
+    """The offered files: ledger entries of those that this run or an earlier one `loaded`, and those that `failed`."""
 
-    months: Sequence[str]
-    files: Sequence[FileLoad]
+    loaded: DataFrame
+    failed: Sequence[FileLoad]
+    months: Sequence[str] = ()
 
     @property
     def has_errors(self) -> bool:
-        return any(file.error for file in self.files)
+        return bool(self.failed)
+
+    @property
+    def files(self) -> list[FileLoad]:
+        in_order = self.by_file(self.loaded.sparkSession).orderBy("source_month", "file_name")
+        return [FileLoad(*row) for row in in_order.collect()]
 
     def by_file(self, spark: SparkSession) -> DataFrame:
-        return small_frame(spark, map(astuple, self.files), FILE_LOAD_SCHEMA)
+        return small_frame(spark, map(astuple, self.failed), FILE_LOAD_SCHEMA).unionByName(self.loaded)
 
     def by_month(self, spark: SparkSession) -> DataFrame:
         """Each month's status: loaded, partial (some rows rejected), failed, missing or not_reached."""
-        lines, absent = [], "missing"
-        for month in self.months:
-            files = [file for file in self.files if file.source_month == month]
-            rejected = sum(file.rows_rejected for file in files)
-            if not files:
-                status, absent = absent, "not_reached"
-            elif any(file.error for file in files):
-                status = "failed"
-            else:
-                status = "partial" if rejected else "loaded"
-            lines.append((month, status, sum(file.rows_loaded for file in files), rejected))
+        rejected = F.sum("rows_rejected")
+        status = F.when(F.count("error") > 0, "failed").when(rejected > 0, "partial").otherwise("loaded")
+        totals = self.by_file(spark).groupBy("source_month").agg(status, F.sum("rows_loaded"), rejected)
+        found = {row.source_month: row for row in totals.collect()}
+        gap = next((month for month in self.months if month not in found), None)
+        lines = [found.get(month, (month, "missing" if month == gap else "not_reached", 0, 0)) for month in self.months]
         return small_frame(spark, lines, "source_month string, status string, rows_loaded bigint, rows_rejected bigint")
 
 
@@ -103,60 +112,122 @@ def load_months(
 ) -> LoadReport:
     """Load the months in order, and stop at the first that has no file even if later ones do."""
     months = months_between(first_month, last_month)
-    found = landing_files(raw.spark, landing)
-    reached = set(takewhile({file.month for file in found}.__contains__, months))
-    return LoadReport(months, load_files([file for file in found if file.month in reached], raw, run))
+    manifest = landing_manifest(raw.spark, landing)
+    published = set(manifest.agg(F.collect_set("source_month")).first()[0])
+    reached = manifest.where(F.col("source_month").isin(list(takewhile(published.__contains__, months))))
+    return replace(load_files(reached, raw, run), months=months)
 
 
-def load_files(files: Sequence[LandingFile], raw: ParquetTable, run: str | None = None) -> list[FileLoad]:
-    """Append those of `files` that are new or have been replaced, without opening the others.
+def load_files(manifest: DataFrame, raw: ParquetTable, run: str | None = None) -> LoadReport:
+    """Append those files of a `landing_manifest` that are new or have been replaced, without opening the others.
 
     A row with a value that does not convert is left out. An unreadable file loads nothing, is
     reported instead of raised, and is tried again by the next run. `run` labels this run's loads.
     """
     run = run or f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     raw.create_if_missing(StructType.fromDDL(RAW_SCHEMA))
-    history = loaded_files(raw)
-    outcomes = {(load.file_name, load.edition): load for load in history}
-    pending = [file for file in files if (file.name, file.edition) not in outcomes]
+    layouts, failed = _by_layout(raw.spark, landing_files(pending_files(manifest, raw)), run)
 
-    write_file = partial(_write_file, raw=raw, run=run, layout_of=cache(Layout))
-    for load, pieces in concurrently(raw.spark, write_file, pending):
-        outcomes[load.file_name, load.edition] = load
-        if load.error:
-            log.warning("%s could not be read: %s", load.file_name, load.error)
-            continue
-        history.append(load)
-        raw.commit(pieces, notes={"files": [asdict(done) for done in history]})
-        log.info("%s: %d rows loaded, %d rejected", load.file_name, load.rows_loaded, load.rows_rejected)
-    return [outcomes[file.name, file.edition] for file in files]
+    written, pieces = [], []
+    for loads, own_pieces in concurrently(raw.spark, partial(_write_readable, raw=raw, run=run), layouts):
+        pieces += own_pieces
+        for load in loads:
+            (failed if load.error else written).append(load)
+    for load in failed:
+        log.warning("%s could not be read: %s", load.file_name, load.error)
 
+    if written:
+        entries = small_frame(raw.spark, map(astuple, written), FILE_LOAD_SCHEMA)
+        entries.coalesce(1).write.mode("append").parquet(_ledger(raw))
+    for month in sorted({piece.partition for piece in pieces}):
+        raw.commit([piece for piece in pieces if piece.partition == month])
+        log.info("%s: %d rows loaded", month, sum(it.rows_loaded for it in written if it.source_month == month))
+    return LoadReport(load_history(raw).join(manifest, ["file_name", "edition"], "semi"), failed)
 
-def loaded_files(raw: ParquetTable) -> list[FileLoad]:
-    """Every edition that the raw table holds, in the order of loading."""
-    return [FileLoad(**record) for record in raw.latest().notes.get("files", [])]
 
-
-def load_history(raw: ParquetTable) -> DataFrame:
-    """`loaded_files` as a table. Its `write_id` tells which file and run brought each raw row."""
-    return small_frame(raw.spark, map(astuple, loaded_files(raw)), FILE_LOAD_SCHEMA)
+def pending_files(manifest: DataFrame, raw: ParquetTable) -> DataFrame:
+    """The rows of a `landing_manifest` whose edition the raw table does not hold."""
+    return manifest.join(load_history(raw), ["file_name", "edition"], "anti")
 
 
-def _write_file(
-    file: LandingFile, raw: ParquetTable, run: str, layout_of: Callable[[StructType], Layout]
-) -> tuple[FileLoad, list[Piece]]:
-    load = FileLoad(file.name, file.month, file.edition, run)
-    counts = Observation()
+def load_history(raw: ParquetTable) -> DataFrame:
+    """The ledger: a `FileLoad` for every edition that the raw table holds. See also `traced_rows`."""
+    spark, pieces = raw.spark, [(piece.write_id, piece.partition) for piece in raw.pieces()]
+    if not pieces:
+        return small_frame(spark, [], FILE_LOAD_SCHEMA)
+    committed = small_frame(spark, pieces, f"{WRITE_ID} string, source_month string")
+    entries = spark.read.schema(FILE_LOAD_SCHEMA).parquet(_ledger(raw))
+    return entries.join(committed, committed.columns, "semi").select(entries.columns)
+
+
+def traced_rows(raw: ParquetTable, pieces: Sequence[Piece] | None = None) -> DataFrame:
+    """The raw rows, or those of some pieces, with the `write_id` and `file_name` of their ledger entry."""
+    return raw.read_pieces(raw.pieces() if pieces is None else pieces, f"{WRITE_ID} string, file_name string")
+
+
+def _ledger(raw: ParquetTable) -> str:
+    return f"{raw.path}/ledger"
+
+
+def _by_layout(
+    spark: SparkSession, files: Sequence[LandingFile], run: str
+) -> tuple[list[list[LandingFile]], list[FileLoad]]:
+    """Group files by the schema in one footer of each, which takes no job. Some prove unreadable already."""
+    storage = Storage(spark, files[0].path) if files else None
+
+    def layout_of(file: LandingFile) -> str | FileLoad:
+        if file.empty_parts:
+            return FileLoad.of(file, run, error=f"{file.empty_parts} of its {file.parts} parts have no bytes")
+        # The subfolders of a file stand for columns, which Spark finds only if the file is read alone.
+        if file.first_part.count("/") > file.path.count("/") + 1:
+            return file.path
+        try:
+            return storage.parquet_schema(file.first_part)
+        except Py4JJavaError as error:
+            return FileLoad.of(file, run, error=error.java_exception.toString().splitlines()[0])
+
+    layouts, failed = defaultdict(list), []
+    for file, layout in zip(files, concurrently(spark, layout_of, files)):
+        if isinstance(layout, FileLoad):
+            failed.append(layout)
+        else:
+            layouts[layout].append(file)
+    return list(layouts.values()), failed
+
+
+def _write_readable(files: Sequence[LandingFile], raw: ParquetTable, run: str) -> tuple[list[FileLoad], list[Piece]]:
+    """`_write_files`, but if the scan meets damage, halve the files until the damaged ones stand alone."""
     try:
-        # Whatever the session says, damage must surface, or half a file would pass for all of it.
-        rows = raw.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(file.path)
-        judged = layout_of(rows.schema).judged(rows)
-        judged = judged.observe(counts, F.expr("count(*) AS seen"), F.expr("count_if(is_rejected) AS rejected"))
-        pieces = raw.write(judged.where("NOT is_rejected").drop("is_rejected"), partition=file.month)
+        return _write_files(files, raw, run)
     except (PySparkException, Py4JJavaError) as error:
         blame = next((line for line in str(error).splitlines() if any(mark in line for mark in _DAMAGE)), None)
         if blame is None:
             raise
-        return replace(load, error=blame.strip()), []
-    seen, rejected = counts.get["seen"], counts.get["rejected"]
-    return replace(load, write_id=pieces[0].write_id, rows_loaded=seen - rejected, rows_rejected=rejected), pieces
+    if not (middle := len(files) // 2):
+        return [FileLoad.of(files[0], run, error=blame.strip())], []
+    first, second = (_write_readable(half, raw, run) for half in (files[:middle], files[middle:]))
+    return first[0] + second[0], first[1] + second[1]
+
+
+def _write_files(files: Sequence[LandingFile], raw: ParquetTable, run: str) -> tuple[list[FileLoad], list[Piece]]:
+    """Write files of one layout in one scan. The counts before and after it need none of the trips' columns."""
+    spark, storage = raw.spark, Storage(raw.spark, files[0].path)
+    uris = {file: storage.uri(file.path) for file in files}
+    # Whatever the session says, damage must surface, or half a file would pass for all of it.
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    scan = reader.parquet(*(literal_path(file.path) for file in files))
+    rows = scan.select(*map(named, among(scan.columns, RAW_COLUMNS)), origin_like(uris[files[0]]).alias("uri"))
+    seen = dict(rows.groupBy("uri").count().collect())
+
+    labels = [(uri, file.file_name, file.source_month) for file, uri in uris.items()]
+    labels = small_frame(spark, labels, "uri string, file_name string, source_month string")
+    labelled = rows.join(F.broadcast(labels) if are_few(len(files)) else labels, "uri")
+    pieces = raw.write(conform(labelled, "file_name", "source_month"), expected={file.source_month for file in files})
+    kept = dict(traced_rows(raw, pieces).groupBy("file_name").count().collect())
+
+    def outcome(file: LandingFile) -> FileLoad:
+        loaded = kept.get(file.file_name, 0)
+        rejected = seen.get(uris[file], 0) - loaded
+        return FileLoad.of(file, run, write_id=pieces[0].write_id, rows_loaded=loaded, rows_rejected=rejected)
+
+    return list(map(outcome, files)), pieces

@@ -1,23 +1,19 @@
-"""Merging a batch into a partitioned table that holds one row per key.
+"""Merging a batch into a partitioned table that holds one row per key, and keeping derived tables in step.
 
-A merge writes only the rows that win. A row that beats a stored one gets the next revision number
-and the loser stays where it is, hidden from readers, until its partition is compacted.
+Rows with new keys are appended. Only a partition that holds a beaten row is written again, without it.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
-from tripmart.sources.tables import REVISION, ParquetTable, Piece, are_few, prefixed, same_values
+from tripmart.scratch import materialize
+from tripmart.sources.tables import ParquetTable, are_few
 
-# A partition's small pieces are gathered once this many batches have each added their own files to it.
-MAX_PIECES_PER_PARTITION = 16
-
-# A partition is rewritten once this share of its stored rows is outdated.
-MAX_OUTDATED_SHARE = 0.25
+_BUILT_FROM = "built_from"
 
 
 def laid_out(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -36,61 +32,56 @@ def merge_rows(
     key: Sequence[str],
     rank: Column | None = None,
     sizes: Mapping[str, int] | None = None,
-    notes: dict | None = None,
 ) -> set[str]:
     """Add the rows whose key is new, or whose `rank` beats the stored row's, and return the batch's partitions.
 
     `rows` must hold each key once, and a key must always fall in the same partition. Ties go to the stored
-    row, so merging a batch again writes nothing. Only the batch's partitions are searched; pass their
-    `partition_sizes`, or upper bounds, if there is a cheaper way to them. `notes` are committed with the rows.
+    row, so merging a batch again changes nothing. Only the batch's partitions are searched; pass their
+    `partition_sizes`, or upper bounds, if there is a cheaper way to them.
     """
-    key = [*key, table.partition_by]
-    sizes = partition_sizes(rows, named(table.partition_by)) if sizes is None else sizes
-    if stored := table.pieces(sizes):
-        rank = F.lit(0) if rank is None else rank
-        rivals = table.current_rows(stored)
-        rivals = rivals.select(*prefixed(key, "_other_"), rank.alias("_rank"), F.col(REVISION).alias("_was"))
-        if are_few(sum(sizes.values())):
-            # A small batch picks its rivals out at the scan, so the stored rows are not shuffled.
-            rivals = rivals.join(F.broadcast(rows.select(*map(named, key))), same_values(key, "_other_"), "semi")
-        met = rows.join(rivals, same_values(key, "_other_"), "left")
-        winners = met.where(F.col("_was").isNull() | (rank > F.col("_rank")))
-        rows = winners.select(*map(named, rows.columns), (F.col("_was") + 1).alias(REVISION))
-
-    added = _written(table, rows) if sizes else []
-    if added or notes:
-        table.commit(added, key=key, notes=notes)
-        compact(table)
+    partition, key = named(table.partition_by), [*key, table.partition_by]
+    sizes = partition_sizes(rows, partition) if sizes is None else sizes
+    beaten = dict.fromkeys(sizes, 0)
+    if table.pieces(sizes):
+        winners = _winners(rows, sum(sizes.values()), table.read(sizes), key, F.lit(0) if rank is None else rank)
+        beaten = dict(winners.groupBy(partition.cast("string")).agg(F.count("_beats")).collect())
+        rewritten = table.read({name for name, count in beaten.items() if count})
+        survivors = _matched(rewritten, winners.where("_beats"), sum(beaten.values()), key, "anti")
+        rows = survivors.unionByName(winners.drop("_beats"))
+    if beaten:
+        replaced = table.pieces({name for name, count in beaten.items() if count})
+        table.commit(table.write(laid_out(rows, table.partition_by)), replaced)
     return set(sizes)
 
 
-def compact(table: ParquetTable, max_pieces: int = MAX_PIECES_PER_PARTITION) -> None:
-    """Rewrite partitions with many outdated rows, and gather the smaller pieces of fragmented ones."""
-    partitions = defaultdict(list)
-    for piece in table.pieces():
-        partitions[piece.partition].append(piece)
-    outdated, scattered = [], []
-    for pieces in partitions.values():
-        size = sum(piece.rows for piece in pieces)
-        if sum(piece.revised for piece in pieces) > MAX_OUTDATED_SHARE * size:
-            outdated += pieces
-        elif len(pieces) >= max_pieces:
-            scattered += [piece for piece in pieces if 2 * piece.rows <= size]
-
-    added = []
-    if outdated:
-        added += _written(table, table.current_rows(outdated).drop(REVISION))
-    if scattered:
-        added += _written(table, table.revisions(scattered))
-    if added:
-        table.commit(added, outdated + scattered)
-
-
-def _written(table: ParquetTable, rows: DataFrame) -> list[Piece]:
-    """Write rows, and note in each piece how many it holds and how many of those revise an earlier row."""
-    pieces = table.write(laid_out(rows, table.partition_by))
-    if not pieces:
-        return []
-    counts = table.revisions(pieces).groupBy(named(table.partition_by).cast("string"))
-    found = {row[0]: row[1:] for row in counts.agg(F.count("*"), F.count_if(F.col(REVISION) > 0)).collect()}
-    return [piece._replace(rows=found[piece.partition][0], revised=found[piece.partition][1]) for piece in pieces]
+def changed_partitions(source: ParquetTable, derived: ParquetTable) -> tuple[set[str], dict]:
+    """The partitions of `source` that `derived` does not reflect, and the notes to commit once it does.
+
+    The derived table notes the last write to each partition, so it catches up after a stop as well.
+    """
+    now = {piece.partition: piece.write_id for piece in source.pieces()}
+    before = derived.latest().notes.get(_BUILT_FROM, {})
+    return {partition for partition, _ in now.items() ^ before.items()}, {_BUILT_FROM: now}
+
+
+def _winners(rows: DataFrame, size: int, stored: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
+    """The rows that enter the table. `_beats` is true if one displaces a stored row, and null otherwise."""
+    if are_few(size):
+        # A small batch picks its rivals out at the scan, so the stored rows are not shuffled.
+        stored = _matched(stored, rows, size, key, "semi")
+    rivals = stored.select(*_as_other(key), rank.alias("_rank"), F.lit(True).alias("_beats"))
+    met = rows.join(rivals, _same_key(key), "left").where(F.col("_beats").isNull() | (rank > F.col("_rank")))
+    return materialize(met.select(*map(named, rows.columns), "_beats"), "winners")
+
+
+def _matched(rows: DataFrame, others: DataFrame, size: int, key: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*_as_other(key))
+    return rows.join(F.broadcast(keys) if are_few(size) else keys, _same_key(key), how)
+
+
+def _as_other(key: Sequence[str]) -> list[Column]:
+    return [named(name).alias(f"_other_{name}") for name in key]
+
+
+def _same_key(key: Sequence[str]) -> Column:
+    return reduce(Column.__and__, (named(name).eqNullSafe(named(f"_other_{name}")) for name in key))

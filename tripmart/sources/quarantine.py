@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripmart.identifiers import slug
 from tripmart.operators.unions import stack
 from tripmart.sources.conforming import refused_values, rejected_rows
-from tripmart.sources.landing import landing_files
+from tripmart.sources.filesystem import literal_path
+from tripmart.sources.landing import landing_files, landing_manifest
 from tripmart.sources.warehouse import Layer
 
 
@@ -21,11 +22,10 @@ def quarantine_month(landing: str, month: str, layer: Layer) -> DataFrame:
     The refused values of all its files are stored too, as `refused_values_<month>`, and returned.
     """
     blames = []
-    for file in landing_files(layer.spark, landing):
-        if file.month == month:
-            rows = layer.spark.read.parquet(file.path).withColumn("source_month", F.lit(month))
-            blame = quarantine_rows(rows, layer, slug(f"quarantined {file.name.removesuffix('.parquet')}"))
-            blames.append(blame.withColumn("file_name", F.lit(file.name)))
+    for file in landing_files(landing_manifest(layer.spark, landing).where(F.col("source_month") == month)):
+        rows = layer.spark.read.parquet(literal_path(file.path)).withColumn("source_month", F.lit(month))
+        blame = quarantine_rows(rows, layer, slug(f"quarantined {file.file_name.removesuffix('.parquet')}"))
+        blames.append(blame.withColumn("file_name", F.lit(file.file_name)))
     if not blames:
         raise FileNotFoundError(f"{landing} has no file for {month}")
     return layer.publish(slug(f"refused values {month}"), stack(blames))

@@ -18,7 +18,11 @@ _MISSHAPEN = "_misshapen_line"
 
 
 def read_seed(
-    spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None, tolerance: float = 0.0
+    spark: SparkSession,
+    path: str,
+    column_types: Mapping[str, str] | None = None,
+    tolerance: float = 0.0,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a CSV file with a header and one record per line. Empty fields are null; nothing is trimmed.
 
@@ -26,8 +30,12 @@ def read_seed(
     that fits all but a share `tolerance` of its values. Values are converted from their text, so an
     override to string keeps leading zeros. Lines with too few or too many fields, or with a value that
     does not fit its column, are left out.
+
+    With `multi_line`, a quoted field may hold line breaks, which are read as line feeds. An unclosed quote
+    then swallows the rest of its file instead of its line, and a file is read by one task, so a large
+    seed should be a folder of files.
     """
-    texts = _read_fields(spark, path)
+    texts = _read_fields(spark, path, _CSV_OPTIONS | {"multiLine": multi_line})
     types = {name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()}
     if unknown := without(types, texts.columns):
         raise ValueError(f"{path} has no columns {unknown}")
@@ -40,17 +48,22 @@ def read_seed(
 
 
 def load_seed(
-    path: str, layer: Layer, name: str, column_types: Mapping[str, str] | None = None, tolerance: float = 0.0
+    path: str,
+    layer: Layer,
+    name: str,
+    column_types: Mapping[str, str] | None = None,
+    tolerance: float = 0.0,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Replace the table `name` with what `read_seed` reads, and return the stored rows."""
-    return layer.publish(name, read_seed(layer.spark, path, column_types, tolerance))
+    return layer.publish(name, read_seed(layer.spark, path, column_types, tolerance, multi_line))
 
 
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """The fields, as text, of the lines that have as many as the header."""
-    names = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+def _read_fields(spark: SparkSession, path: str, options: Mapping[str, object]) -> DataFrame:
+    """The fields, as text, of the records that have as many as the header."""
+    names = spark.read.options(**options).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in [*names, _MISSHAPEN]])
-    lines = spark.read.options(**_CSV_OPTIONS, columnNameOfCorruptRecord=_MISSHAPEN).schema(schema).csv(path)
+    lines = spark.read.options(**options, columnNameOfCorruptRecord=_MISSHAPEN).schema(schema).csv(path)
     # Spark counts a line's fields only while every column is read, so the filter mentions them all.
     everything = F.array(*map(named, names))
     whole = lines.where(F.when(F.col(_MISSHAPEN).isNull(), everything).isNotNull())

@@ -8,52 +8,47 @@ commit file, written last, lists the folders that make up the table::
     <table>/commits/<number>.json
 
 A job that stops before its commit has changed nothing. A table has one writer at a time, and its
-commit files must all be kept. In a table that is merged into, a row hides those with the same key and
-a lower revision.
+commit files must all be kept, although only the last is ever read.
 """
 
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.identifiers import named
 from tripmart.session import small_frame
 from tripmart.sources.filesystem import Storage
 
-WRITE_ID, REVISION = "write_id", "row_revision"
+WRITE_ID = "write_id"
 
 # Up to this many keys are broadcast, which is some 30 MB. More are shuffled.
 MAX_BROADCAST_KEYS = 250_000
 
 
 class Piece(NamedTuple):
-    """The rows that one write added to one partition. Merges count them, and those that revise another."""
+    """The rows that one write added to one partition."""
 
     write_id: str
     partition: str | None
     folder: str
-    rows: int = 0
-    revised: int = 0
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's contents at one moment. `notes` hold what the writing job must remember with them."""
+    """A table's `pieces`, those that they have just `replaced`, and `notes` that the writing job must remember."""
 
     number: int = 0
     schema: dict | None = None
     partition_by: str | None = None
     pieces: Sequence[Piece] = ()
+    replaced: Sequence[Piece] = ()
     notes: dict[str, Any] = field(default_factory=dict)
-    key: Sequence[str] = ()
 
 
 def are_few(keys: int) -> bool:
@@ -61,15 +56,6 @@ def are_few(keys: int) -> bool:
     return keys <= MAX_BROADCAST_KEYS
 
 
-def same_values(names: Sequence[str], prefix: str) -> Column:
-    """Whether each column equals its namesake with the `prefix`; null equals null."""
-    return reduce(Column.__and__, (named(name).eqNullSafe(named(prefix + name)) for name in names))
-
-
-def prefixed(names: Sequence[str], prefix: str) -> list[Column]:
-    return [named(name).alias(prefix + name) for name in names]
-
-
 class ParquetTable:
     """A table at `path`. A new one is split by the text or date column `partition_by`, if that is given."""
 
@@ -90,16 +76,11 @@ class ParquetTable:
             else:
                 step //= 2
         if number != self._seen.number:
-            self._seen = self.as_of(number)
+            stored = json.loads(self.storage.read_text(self._commit_path(number)))
+            lists = {name: [Piece(*piece) for piece in stored[name]] for name in ("pieces", "replaced")}
+            self._seen = Commit(**stored | lists)
         return self._seen
 
-    def as_of(self, number: int) -> Commit:
-        """An earlier commit. Number 0 is the table before its first."""
-        if not number:
-            return Commit(partition_by=self.partition_by)
-        stored = json.loads(self.storage.read_text(self._commit_path(number)))
-        return Commit(**stored | {"pieces": [Piece(*piece) for piece in stored["pieces"]]})
-
     @property
     def partition_by(self) -> str | None:
         return self._seen.partition_by
@@ -116,32 +97,13 @@ class ParquetTable:
         """The committed pieces of the whole table, or of some partitions."""
         return [piece for piece in self.latest().pieces if partitions is None or piece.partition in partitions]
 
-    def pieces_since(self, number: int) -> list[Piece]:
-        """The pieces that were committed after commit `number`, for a job that derives something from them."""
-        known = set(self.as_of(number).pieces)
-        return [piece for piece in self.pieces() if piece not in known]
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some partitions. Later commits do not affect the result."""
-        return self.current_rows(self.pieces(partitions)).drop(REVISION)
-
-    def current_rows(self, pieces: Sequence[Piece]) -> DataFrame:
-        """The `revisions` of whole partitions, less the outdated ones."""
-        rows, revising = self.revisions(pieces), [piece for piece in pieces if piece.revised]
-        if not revising:
-            return rows
-        key = self._seen.key
-        newer = self.revisions(revising).where(F.col(REVISION) > 0).select(*prefixed([*key, REVISION], "_newer_"))
-        newer = F.broadcast(newer) if are_few(sum(piece.revised for piece in revising)) else newer
-        return rows.join(newer, same_values(key, "_newer_") & (F.col(f"_newer_{REVISION}") > F.col(REVISION)), "anti")
-
-    def revisions(self, pieces: Sequence[Piece]) -> DataFrame:
-        """All rows of written pieces, committed or not, each with its revision from 0."""
-        return self.read_pieces(pieces, REVISION, "int").fillna({REVISION: 0})
-
-    def read_pieces(self, pieces: Sequence[Piece], extra: str = WRITE_ID, kind: str = "string") -> DataFrame:
-        """All rows of written pieces, committed or not, each with its `write_id` or another `extra` column."""
-        schema = self.schema().add(StructType.fromDDL(f"{extra} {kind}")[0])
+        return self.read_pieces(self.pieces(partitions)).drop(WRITE_ID)
+
+    def read_pieces(self, pieces: Sequence[Piece], extra: str = f"{WRITE_ID} string") -> DataFrame:
+        """All rows of written pieces, committed or not, each with its `write_id` or other `extra` columns."""
+        schema = StructType([*self.schema(), *StructType.fromDDL(extra)])
         if not pieces:
             return small_frame(self.spark, [], schema)
         folders = (f"{self.data_path}/{piece.folder}" for piece in pieces)
@@ -157,17 +119,22 @@ class ParquetTable:
         outdated = self.pieces(partitions)
         self.commit(self.write(rows), outdated, rows.schema, notes)
 
-    def write(self, rows: DataFrame, partition: str | None = None) -> list[Piece]:
+    def write(self, rows: DataFrame, partition: str | None = None, expected: Collection[str] = ()) -> list[Piece]:
         """Store rows that stay invisible until `commit`.
 
-        Naming the one `partition` that all rows belong to saves sorting them by it.
+        Naming the one `partition` that all rows belong to saves sorting them by it. An `expected` partition
+        gets a piece even if it has no rows.
         """
         write_id, column = uuid4().hex, self.partition_by
         folder = f"{WRITE_ID}={write_id}"
         if column and partition is None:
             rows.write.partitionBy(column).parquet(f"{self.data_path}/{folder}")
             names = [entry.name for entry in self.storage.entries(f"{self.data_path}/{folder}")]
-            return [Piece(write_id, unquote(name.partition("=")[2]), f"{folder}/{name}") for name in names]
+            written = {unquote(name.partition("=")[2]): name for name in names}
+            for value in sorted(set(expected) - written.keys()):
+                written[value] = f"{column}={quote(value, safe='')}"
+                self.storage.make_folder(f"{self.data_path}/{folder}/{written[value]}")
+            return [Piece(write_id, value, f"{folder}/{name}") for value, name in written.items()]
         if column:
             rows, folder = rows.drop(column), f"{folder}/{column}={quote(partition, safe='')}"
         rows.write.parquet(f"{self.data_path}/{folder}")
@@ -179,7 +146,6 @@ class ParquetTable:
         removed: Collection[Piece] = (),
         schema: StructType | None = None,
         notes: dict | None = None,
-        key: Sequence[str] = (),
     ) -> None:
         """Publish written pieces, let go of others and update the notes, all in one step.
 
@@ -191,8 +157,8 @@ class ParquetTable:
             schema=before.schema if schema is None else schema.jsonValue(),
             partition_by=before.partition_by,
             pieces=[piece for piece in before.pieces if piece not in removed] + list(added),
+            replaced=[piece for piece in before.pieces if piece in removed],
             notes=before.notes | (notes or {}),
-            key=key or before.key,
         )
         self.storage.create(self._commit_path(after.number), json.dumps(asdict(after)).encode())
         self._seen = after

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tripmart.identifiers import quoted, string_literal
 from tripmart.scratch import scratch_folder
 from tripmart.sources.filesystem import Storage
-from tripmart.sources.tables import REVISION, WRITE_ID, Commit, ParquetTable, are_few
+from tripmart.sources.tables import WRITE_ID, Commit, ParquetTable
 
 
 @dataclass(frozen=True)
@@ -99,10 +99,10 @@ class Layer:
     def _switch_view(self, name: str, table: ParquetTable, commit: Commit) -> None:
         """List the new pieces in `<name>_files`, turn the view to them, and only then unlist the old ones.
 
-        Those of the commit before stay listed, for queries that are under way. No file is touched.
+        Those that have just been replaced stay listed, for queries that are under way. No file is touched.
         """
         keys = [WRITE_ID, commit.partition_by] if commit.partition_by else [WRITE_ID]
-        schema = table.schema().add(REVISION, "integer").add(WRITE_ID, "string")
+        schema = table.schema().add(WRITE_ID, "string")
         fields = [column for column in schema if column.name not in keys] + [schema[key] for key in keys]
         self._point(f"{name}_files", StructType(fields), table.data_path, keys)
         files = self.qualified(f"{name}_files")
@@ -121,14 +121,13 @@ class Layer:
             self.spark.sql(f"ALTER TABLE {files} ADD {' '.join(clauses)}")
         if self._kind(name) == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        shown = [column.name for column in fields if column.name != REVISION]
-        self.publish_view(name, _committed_select(files, shown, commit, listed - wanted.keys()))
-        recent = {piece[: len(keys)] for piece in table.as_of(commit.number - 1).pieces}
+        self.publish_view(name, _committed_select(files, commit, listed - wanted.keys()))
+        recent = {piece[: len(keys)] for piece in commit.replaced}
         if stale := listed - wanted.keys() - recent:
             self.spark.sql(f"ALTER TABLE {files} DROP {', '.join(map(clause, stale))}")
 
 
-def _committed_select(files: str, columns: Sequence[str], commit: Commit, superseded: Iterable[tuple]) -> str:
+def _committed_select(files: str, commit: Commit, superseded: Iterable[tuple]) -> str:
     """What `ParquetTable.read` gives, as a query on the table of all listed pieces."""
 
     def among(column: str, values: Iterable[str]) -> str:
@@ -140,16 +139,7 @@ def _committed_select(files: str, columns: Sequence[str], commit: Commit, supers
         if write_id in writes:
             gone[write_id] += partition
     exceptions = (f"NOT ({among(WRITE_ID, [write])} AND {among(commit.partition_by, gone[write])})" for write in gone)
-    committed = f"SELECT * FROM {files} WHERE {' AND '.join([among(WRITE_ID, writes), *exceptions])}"
-    names = ", ".join(map(quoted, columns))
-    if not (revising := [piece for piece in commit.pieces if piece.revised]):
-        return f"SELECT {names} FROM ({committed})"
-
-    hint = "/*+ BROADCAST(newer) */" if are_few(sum(piece.revised for piece in revising)) else ""
-    newer = f"{committed} AND {among(WRITE_ID, (piece.write_id for piece in revising))} AND {REVISION} > 0"
-    same_key = " AND ".join(f"newer.{quoted(name)} <=> own.{quoted(name)}" for name in commit.key)
-    outdated = f"{same_key} AND newer.{REVISION} > coalesce(own.{REVISION}, 0)"
-    return f"SELECT {hint} {names} FROM ({committed}) own ANTI JOIN ({newer}) newer ON {outdated}"
+    return f"SELECT * FROM {files} WHERE {' AND '.join([among(WRITE_ID, writes), *exceptions])}"
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,18 @@
 """Live demand per pickup zone, from a booking log that delivers some requests late or twice."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.times import add_units, period_start, to_epoch_micros
+from tripmart.functions.times import add_units, period_start
 from tripmart.sources.datasets import SCHEMAS
-from tripmart.sources.merging import merge_rows
-from tripmart.sources.tables import ParquetTable, are_few
+from tripmart.sources.merging import changed_partitions, laid_out, merge_rows
 from tripmart.sources.warehouse import Layer
 from tripmart.streaming.feeds import Feed
 
 DEMAND_TABLE = "zone_demand"
 PERIOD = "window_period"
 WINDOW_MINUTES, STEP_MINUTES = 60, 30
-_MINUTE = 60_000_000
 
 
 def maintain_zone_demand(feed: Feed, layer: Layer, name: str = DEMAND_TABLE, grain: str = "day") -> StreamingQuery:
@@ -22,7 +20,7 @@ def maintain_zone_demand(feed: Feed, layer: Layer, name: str = DEMAND_TABLE, gra
 
     No request is too late, so every one has to be remembered. Executors could not hold that state
     for ever, so the requests go to a table of their own, split by period (`grain`). A batch adds the
-    requests that are new, and only the windows that these fall in are counted again. Both steps can be
+    requests that are new, and only the periods that these fall in are counted again. Both steps can be
     repeated, which makes the batch that a restart replays harmless.
     """
     log = feed.read(layer.spark, SCHEMAS["ride_requests"])
@@ -33,7 +31,9 @@ def maintain_zone_demand(feed: Feed, layer: Layer, name: str = DEMAND_TABLE, gra
 
     def add(deliveries: DataFrame, _: int) -> None:
         merge_rows(seen, _distinct_requests(deliveries, grain), ["request_id"])
-        _recount(seen, counts, grain)
+        changed, notes = changed_partitions(seen, counts)
+        if changed:
+            counts.replace(laid_out(_window_counts(seen.read(changed), grain), PERIOD), changed, notes)
         layer.register(name)
 
     return feed.start(log.writeStream.foreachBatch(add))
@@ -44,31 +44,6 @@ def read_zone_demand(layer: Layer, name: str = DEMAND_TABLE) -> DataFrame:
     return layer.table(name).read().drop(PERIOD)
 
 
-def _recount(seen: ParquetTable, counts: ParquetTable, grain: str) -> None:
-    """Catch up with the requests stored since the commit that `counts` reflects. A count can only rise."""
-    arrived = seen.pieces_since(counts.latest().notes.get("requests_commit", 0))
-    if not arrived:
-        return
-    periods = {piece.partition for piece in arrived}
-    touched = _window_counts(seen.revisions(arrived), grain)
-    if seen.pieces(periods) != arrived:
-        steps = [_slot("window_start") + minutes * _MINUTE for minutes in range(0, WINDOW_MINUTES, STEP_MINUTES)]
-        slots = touched.select(F.col("pickup_zone").alias("zone"), F.explode(F.array(*steps)).alias("slot"))
-        slots = F.broadcast(slots) if are_few(4 * sum(piece.rows for piece in arrived)) else slots
-        is_in_slot = F.col("pickup_zone").eqNullSafe(F.col("zone")) & (_slot("requested_at") == F.col("slot"))
-        # A neighbouring window may be counted only in part, and then loses to its stored count.
-        touched = _window_counts(seen.read(periods).join(slots, is_in_slot, "semi"), grain)
-    sizes = {period: 4 * sum(piece.rows for piece in arrived if piece.partition == period) for period in periods}
-    notes = {"requests_commit": seen.latest().number}
-    merge_rows(counts, touched, ["window_start", "pickup_zone"], F.col("n_requests"), sizes, notes)
-
-
-def _slot(moment: str) -> Column:
-    """The start of the half hour that holds a moment, in microseconds."""
-    micros = to_epoch_micros(moment)
-    return micros - F.pmod(micros, STEP_MINUTES * _MINUTE)
-
-
 def _distinct_requests(deliveries: DataFrame, grain: str) -> DataFrame:
     """Each request once for every period in which one of its windows starts: nearly always one."""
     is_unserved = F.col("outcome").eqNullSafe("no_cab").alias("is_unserved")
