@@ -1,6 +1,7 @@
 """Checks on the values of keys and codes. All count before they shuffle, so hot values cost little."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,31 @@ from tripmart.identifiers import as_column
 from tripmart.operators.repetition import repeat_rows
 
 
+class KeyLimit(NamedTuple):
+    """A check's score in a form that can share a scan: how many non-null keys have over `most_rows` rows."""
+
+    key: Column
+    most_rows: int
+
+
+def unique_limit(column: str) -> KeyLimit:
+    return KeyLimit(as_column(column), 1)
+
+
+def unique_combination_limit(columns: Sequence[str]) -> KeyLimit:
+    if not columns:
+        raise ValueError("name at least one column")
+    return KeyLimit(F.struct(*map(as_column, columns)), 1)
+
+
+def accepted_values_limit(column: str, values: Sequence) -> KeyLimit:
+    return KeyLimit(F.when(is_unaccepted(column, values), as_column(column)), 0)
+
+
+def not_accepted_values_limit(column: str, values: Sequence) -> KeyLimit:
+    return KeyLimit(F.when(as_column(column).isin(list(values)), as_column(column)), 0)
+
+
 def unique(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value (`unique_field`) that more than one row has, with its `n_records`."""
     values = rows.select(as_column(column).alias("unique_field")).where("unique_field IS NOT NULL")

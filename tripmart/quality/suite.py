@@ -7,6 +7,7 @@ import tomllib
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -25,27 +26,25 @@ Models = Mapping[str, DataFrame]
 class Check:
     """A kind of check: what gives its `evidence`, and the aggregate over that which is its `score`.
 
-    A `tally` gives the same score as an aggregate over the model itself, so that it can share a scan.
+    Two kinds can do without their evidence and share a scan of the model: one whose `tally` tells which
+    rows fail, and one with a `limit` on the rows per key.
     """
 
     evidence: Callable[..., DataFrame]
     score: str = "count(*)"
     tally: Callable[..., Column] | None = None
-
-
-def _rows_that(fails: Callable[..., Column]) -> Callable[..., Column]:
-    return lambda **arguments: F.count_if(fails(**arguments))
+    limit: Callable[..., keys.KeyLimit] | None = None
 
 
 CHECKS = {
-    "not_null": Check(rows.not_null, tally=_rows_that(rows.not_null_fails)),
-    "accepted_range": Check(rows.accepted_range, tally=_rows_that(rows.accepted_range_fails)),
-    "expression_is_true": Check(rows.expression_is_true, tally=_rows_that(rows.expression_is_true_fails)),
-    "not_empty_string": Check(rows.not_empty_string, tally=_rows_that(rows.not_empty_string_fails)),
-    "unique": Check(keys.unique),
-    "unique_combination": Check(keys.unique_combination),
-    "accepted_values": Check(keys.accepted_values),
-    "not_accepted_values": Check(keys.not_accepted_values),
+    "not_null": Check(rows.not_null, tally=rows.not_null_fails),
+    "accepted_range": Check(rows.accepted_range, tally=rows.accepted_range_fails),
+    "expression_is_true": Check(rows.expression_is_true, tally=rows.expression_is_true_fails),
+    "not_empty_string": Check(rows.not_empty_string, tally=rows.not_empty_string_fails),
+    "unique": Check(keys.unique, limit=keys.unique_limit),
+    "unique_combination": Check(keys.unique_combination, limit=keys.unique_combination_limit),
+    "accepted_values": Check(keys.accepted_values, limit=keys.accepted_values_limit),
+    "not_accepted_values": Check(keys.not_accepted_values, limit=keys.not_accepted_values_limit),
     "relationships": Check(keys.orphan_keys, "sum(n_records)"),
     "at_least_one": Check(groups.at_least_one),
     "not_constant": Check(groups.not_constant),
@@ -166,13 +165,7 @@ def run_suite(models: Models, assertions: Sequence[Assertion], count_rows: Seque
     An unreadable model has no row count.
     """
     tasks = dict(enumerate([*assertions, *count_rows]))
-    problems = {}
-    for slot, task in tasks.items():
-        try:
-            _measurements(models, {slot: task})
-        except _PROBLEMS as problem:
-            problems[slot] = problem
-    results = problems | _measured(models, {slot: task for slot, task in tasks.items() if slot not in problems})
+    results = _measured(models, tasks)
 
     counts = {tasks[slot]: results[slot] for slot in range(len(assertions), len(tasks))}
     return SuiteReport(
@@ -191,8 +184,16 @@ def _outcome(assertion: Assertion, score: float | Exception) -> Outcome:
 
 
 def _measured(models: Models, tasks: Mapping[int, Assertion | str]) -> dict[int, float | Exception]:
+    if not tasks:
+        return {}
+    try:
+        measurements = _measurements(models, tasks)
+    except _PROBLEMS:
+        if not (problems := _malformed(models, tasks)):
+            raise
+        return problems | _measured(models, {slot: task for slot, task in tasks.items() if slot not in problems})
     try:
-        return {slot: number or 0 for slot, number in _measurements(models, tasks).collect()} if tasks else {}
+        return {slot: number or 0 for slot, number in measurements.collect()}
     except _PROBLEMS as problem:
         if len(tasks) == 1:
             return dict.fromkeys(tasks, problem)
@@ -203,21 +204,65 @@ def _measured(models: Models, tasks: Mapping[int, Assertion | str]) -> dict[int,
     return {slot: result for part in parts for slot, result in _measured(models, part).items()}
 
 
+def _malformed(models: Models, tasks: Mapping[int, Assertion | str]) -> dict[int, Exception]:
+    """The tasks that cannot even be planned."""
+    problems = {}
+    for slot, task in tasks.items():
+        try:
+            _measurements(models, {slot: task})
+        except _PROBLEMS as problem:
+            problems[slot] = problem
+    return problems
+
+
 def _measurements(models: Models, tasks: Mapping[int, Assertion | str]) -> DataFrame:
-    """Union one aggregation per model and filter for the tallies, and one for each other assertion.
+    """Union one scan per model for its row and key checks, and one for each other assertion.
 
     A task that is a model's name counts its rows.
     """
-    tallies: dict[tuple[str, str | None], dict[int, Column]] = defaultdict(dict)
+    shared: dict[str, dict[int, Assertion | str]] = defaultdict(dict)
     parts = []
     for slot, task in tasks.items():
         if isinstance(task, str):
-            tallies[task, None][slot] = F.count("*")
-        elif (check := CHECKS[task.check]).tally and task.score is None:
-            tallies[task.model, task.where][slot] = check.tally(**task.bound(models))
+            shared[task][slot] = task
+        elif ((check := CHECKS[task.check]).tally or check.limit) and task.score is None:
+            shared[task.model][slot] = task
         else:
             parts.append(_slots(task.evidence(models), {slot: F.expr(task.score or check.score)}))
-    return stack(parts + [_slots(_filtered(models, *source), aggregates) for source, aggregates in tallies.items()])
+    return stack(parts + [_in_one_scan(models, model, own) for model, own in shared.items()])
+
+
+def _in_one_scan(models: Models, model: str, tasks: Mapping[int, Assertion | str]) -> DataFrame:
+    """Give each task a cell per row, null where its filter fails, and each key check a grouping set.
+
+    Every set covers all rows, so the tallies ride along in the groups of the first.
+    """
+    cells, limits, filters = {}, {}, []
+    for slot, task in tasks.items():
+        cell, where = F.lit(True), getattr(task, "where", None)
+        if isinstance(task, Assertion):
+            check = CHECKS[task.check]
+            if check.limit:
+                cell, limits[slot] = check.limit(**task.bound(models))
+            else:
+                cell = check.tally(**task.bound(models))
+        cells[f"cell_{slot}"] = F.when(F.expr(where), cell) if where else cell
+        filters.append(where)
+    source = models[model].where(reduce(operator.or_, map(F.expr, filters))) if all(filters) else models[model]
+    source = source.select(*(cell.alias(name) for name, cell in cells.items()))
+    tallies = {slot: F.count_if(f"cell_{slot}") for slot in tasks if slot not in limits}
+    if not limits:
+        return _slots(source, tallies)
+
+    keyed = [f"cell_{slot}" for slot in limits]
+    counted = source.groupingSets([[key] for key in keyed], *keyed).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"grouping({keyed[0]}) = 0 AS is_first_set"),
+        *(tally.alias(f"cell_{slot}") for slot, tally in tallies.items()),
+    )
+    scores = {slot: f"count(cell_{slot}) FILTER (WHERE n_rows > {most})" for slot, most in limits.items()}
+    scores |= {slot: f"sum(cell_{slot}) FILTER (WHERE is_first_set)" for slot in tallies}
+    return _slots(counted, {slot: F.expr(score) for slot, score in scores.items()})
 
 
 def _slots(source: DataFrame, aggregates: Mapping[int, Column]) -> DataFrame:
