@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.unions import stack
 from tripmart.plans.assertions import TRIP_ASSERTIONS
 from tripmart.plans.marts import SUMMARIES, fact_trips
-from tripmart.plans.staging import staging_select
+from tripmart.plans.staging import DUPLICATE_KEY, STAGED_NAME, staging_select
 from tripmart.quality.suite import Assertion, SuiteReport, run_suite
 from tripmart.session import concurrently, small_frame
 from tripmart.sources.loading import FIRST_MONTH, RAW_TRIPS, LoadReport, load_months, raw_table
@@ -17,6 +18,7 @@ from tripmart.sources.warehouse import Layer, Warehouse
 
 STAGING_MODEL = "stg_trips"
 FACT_MODEL = "fact_trips"
+FACT_DAY = "pickup_date"
 MARTS = (FACT_MODEL, *SUMMARIES)
 MODELS = (STAGING_MODEL, *MARTS)
 
@@ -26,6 +28,24 @@ def publish_staging(raw_trips: str, layer: Layer) -> DataFrame:
     return layer.publish_view(STAGING_MODEL, staging_select(raw_trips))
 
 
+def publish_fact(staged: DataFrame, layer: Layer) -> DataFrame:
+    """Rebuild the fact table, clustered by pickup time, and return its stored rows.
+
+    Each file holds one sorted stretch of time, so a filter on the added `pickup_date` skips the other files,
+    and the other pages of its own, by their statistics. That takes a date column, since Spark hands no
+    filter on a zoneless time to Parquet. The stretches are cut on a trip's whole key, which is unique, so
+    they are even however many trips a day or an instant has.
+    """
+    key = [STAGED_NAME[name] for name in DUPLICATE_KEY]
+    fact = fact_trips(staged.repartitionByRange(*key).sortWithinPartitions("pickup_datetime"))
+    return layer.publish(FACT_MODEL, fact.withColumn(FACT_DAY, F.col("pickup_datetime").cast("date")))
+
+
+def read_fact_days(layer: Layer, first: date, last: date | None = None) -> DataFrame:
+    """The stored trips of the day `first`, or of the days from that through `last`."""
+    return layer.table(FACT_MODEL).read().where(F.col(FACT_DAY).between(first, last or first))
+
+
 def publish_summary(name: str, trips: DataFrame, layer: Layer) -> DataFrame:
     """Rebuild one summary from staged or fact trips, and return its stored rows in their order."""
     summary = SUMMARIES[name]
@@ -35,10 +55,9 @@ def publish_summary(name: str, trips: DataFrame, layer: Layer) -> DataFrame:
 def publish_marts(staged: DataFrame, layer: Layer) -> dict[str, DataFrame]:
     """Rebuild all four marts. One whose rebuild fails keeps its earlier contents.
 
-    Deduplication is the only large shuffle, so it runs once, for the fact table. The summaries then
-    read a few columns of that table, side by side.
+    Staging runs once, for the fact table. The summaries then read a few columns of that table, side by side.
     """
-    fact = layer.publish(FACT_MODEL, fact_trips(staged))
+    fact = publish_fact(staged, layer)
     summaries = concurrently(layer.spark, lambda name: publish_summary(name, fact, layer), SUMMARIES)
     return dict(zip(MARTS, [fact, *summaries]))
 

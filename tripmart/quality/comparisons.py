@@ -4,6 +4,7 @@ Both sides are tagged, stacked and aggregated together, which takes one shuffle
 set differences would take several.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,10 @@ EQUALITY_SCORE = "count(*) + abs(count_if(which_diff = 'a_minus_b') - count_if(w
 # Floating-point values are settled at this many decimals before they are rounded to a precision.
 SETTLED_DECIMALS = 6
 
+# A row's hash is summed in slices of this many bits, so that two trillion rows in a bucket overflow no sum.
+_SLICE_BITS = 22
+MAX_BUCKETS = 1 << 20
+
 
 def equal_rowcount(
     rows: DataFrame, other: DataFrame, group_by: Sequence[str] = (), strict: bool = False
@@ -54,12 +59,19 @@ def equality(
     compare: Sequence[str] = (),
     exclude: Sequence[str] = (),
     precision: int | None = None,
+    buckets: int = 1 << 14,
 ) -> DataFrame:
     """The distinct rows that only one side has, labelled 'a_minus_b' or 'b_minus_a' in `which_diff`.
 
     The sides are sets, in which null equals null. A `precision` above 0 first rounds fractional
     columns to that many decimals, which hides floating-point noise.
+
+    Rows are hashed into `buckets`, and a first pass shuffles only a digest of each. A second pass compares
+    the rows of the buckets whose digests differ, and is skipped if none do; so both sides must read the
+    same twice. Allow several buckets for each row that is expected to differ.
     """
+    if not 1 <= buckets <= MAX_BUCKETS:
+        raise ValueError(f"use 1 to {MAX_BUCKETS} buckets")
     if compare and exclude:
         raise ValueError("give either a compare list or an exclude list, not both")
     names = list(compare) or without(rows.columns, exclude)
@@ -72,7 +84,7 @@ def equality(
         fractional = [field for field in both.schema if isinstance(field.dataType, T.FractionalType)]
         both = both.withColumns({field.name: _rounded(field, precision) for field in fractional})
     label = F.when(F.col("count_b") == 0, "a_minus_b").when(F.col("count_a") == 0, "b_minus_a")
-    labelled = _count_sides(both, columns).select(label.alias("which_diff"), *columns)
+    labelled = _count_sides(_in_unequal_buckets(both, buckets), columns).select(label.alias("which_diff"), *columns)
     return labelled.where("which_diff IS NOT NULL")
 
 
@@ -88,6 +100,28 @@ def _tagged(rows: DataFrame, other: DataFrame) -> DataFrame:
     return rows.withColumn("_is_a", F.lit(True)).union(other.withColumn("_is_a", F.lit(False)))
 
 
+def _in_unequal_buckets(both: DataFrame, buckets: int) -> DataFrame:
+    """The tagged rows of the buckets in which one side's hashes do not cancel the other's.
+
+    Rows that count as equal must share a bucket, whereas rows that differ in any way must differ in their hash.
+    """
+    placing, telling = [F.lit(0)], [F.lit(1)]
+    for field in both.schema[:-1]:
+        value, kind = named(field.name), field.dataType
+        if not re.search("map<|collate", kind.simpleString()):
+            placing.append(value)
+        # Spark's hash passes over nulls and the borders of nested values.
+        is_nested = isinstance(kind, (T.ArrayType, T.MapType, T.StructType))
+        telling += [value.isNull(), *([F.to_json(value), value.cast("string")] if is_nested else [value])]
+    bucket = F.pmod(F.xxhash64(*placing), F.lit(buckets))
+    sign = F.expr("IF(_is_a, 1, -1) AS sign")
+    hashed = both.select(bucket.alias("_bucket"), F.xxhash64(*telling).alias("hash"), sign)
+    slices = [f"(shiftrightunsigned(hash, {at}) & {(1 << _SLICE_BITS) - 1})" for at in range(0, 64, _SLICE_BITS)]
+    differs = " OR ".join(f"sum(sign * {part}) != 0" for part in slices)
+    unequal = hashed.groupBy("_bucket").agg(F.expr(differs).alias("differs")).where("differs").select("_bucket")
+    return both.join(F.broadcast(unequal), bucket == F.col("_bucket"), "semi")
+
+
 def _count_sides(both: DataFrame, keys: Sequence[Column]) -> DataFrame:
     is_a = F.col("_is_a")
     return both.groupBy(*keys).agg(F.count_if(is_a).alias("count_a"), F.count_if(~is_a).alias("count_b"))
