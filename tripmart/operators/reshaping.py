@@ -2,6 +2,7 @@
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tripmart.functions.conversion import convert
-from tripmart.identifiers import among, as_column, named, slug, without
+from tripmart.identifiers import among, as_column, named, quoted, slug, unused_name, without
 
 COMPARISONS = {
     "=": lambda column, value: column.eqNullSafe(value),
@@ -30,52 +31,90 @@ _DISTINCT_AGGREGATES = {
     "min": F.min,
     "max": F.max,
 }
+# Testing each row against up to this many values is cheaper than a second aggregation.
+MAX_TESTED_VALUES = 8
 
 
-def pivot_columns(
-    column: Column | str,
-    values: Sequence,
-    *,
-    aggregate: str = "sum",
-    comparison: str = "=",
-    then_value: Any = 1,
-    else_value: Any = 0,
-    distinct: bool = False,
-    prefix: str = "",
-    suffix: str = "",
-    clean_names: bool = False,
-) -> list[Column]:
-    """One aggregate per listed value, for use in `agg`. By default each counts the matching rows.
+@dataclass(frozen=True, kw_only=True)
+class PivotCells:
+    """What a pivot's cells hold and are called. By default each counts the rows that match its value.
 
     A row contributes `then_value` where `column <comparison> value` holds and `else_value` elsewhere;
-    both are literals or Columns. Unlike Spark's own pivot, an empty cell is thus 0 and not null, a
+    both are literals or Columns. Unlike in Spark's own pivot, an empty cell is thus 0 and not null, a
     row can match several values, and values can be patterns. A listed None matches nulls under '='.
     """
-    if comparison.lower() not in COMPARISONS:
-        raise ValueError(f"comparison must be one of {list(COMPARISONS)}, not {comparison!r}")
-    if distinct and aggregate.lower() not in _DISTINCT_AGGREGATES:
-        raise ValueError(f"distinct works with {list(_DISTINCT_AGGREGATES)}, not {aggregate!r}")
-    names = [f"{prefix}{'null' if value is None else value}{suffix}" for value in values]
-    if clean_names:
-        names = [slug(name) for name in names]
-    if len({name.lower() for name in names}) < len(names):
-        raise ValueError(f"the values do not give distinct column names: {names}")
 
-    def cell(value: Any) -> Column:
-        matches = COMPARISONS[comparison.lower()](as_column(column), F.lit(value))
-        share = F.when(matches, then_value).otherwise(else_value)
-        return _DISTINCT_AGGREGATES[aggregate.lower()](share) if distinct else F.call_function(aggregate, share)
+    aggregate: str = "sum"
+    comparison: str = "="
+    then_value: Any = 1
+    else_value: Any = 0
+    distinct: bool = False
+    prefix: str = ""
+    suffix: str = ""
+    clean_names: bool = False
 
-    return [cell(value).alias(name) for value, name in zip(values, names)]
+    def __post_init__(self) -> None:
+        if self.comparison.lower() not in COMPARISONS:
+            raise ValueError(f"comparison must be one of {list(COMPARISONS)}, not {self.comparison!r}")
+        if self.distinct and self.aggregate.lower() not in _DISTINCT_AGGREGATES:
+            raise ValueError(f"distinct works with {list(_DISTINCT_AGGREGATES)}, not {self.aggregate!r}")
+
+    @property
+    def are_separable(self) -> bool:
+        """Whether a cell follows from its own rows and the mere number of the group's others."""
+        others_are_alike = self.else_value is None or not (self.distinct or isinstance(self.else_value, Column))
+        return self.comparison == "=" and self.aggregate.lower() in _DISTINCT_AGGREGATES and others_are_alike
+
+    def names(self, values: Sequence) -> list[str]:
+        names = [f"{self.prefix}{'null' if value is None else value}{self.suffix}" for value in values]
+        if self.clean_names:
+            names = [slug(name) for name in names]
+        if len({name.lower() for name in names}) < len(names):
+            raise ValueError(f"the values do not give distinct column names: {names}")
+        return names
+
+    def share(self, matches: Column) -> Column:
+        return F.when(matches, self.then_value).otherwise(self.else_value)
+
+    def total(self, share: Column) -> Column:
+        name = self.aggregate.lower()
+        return _DISTINCT_AGGREGATES[name](share) if self.distinct else F.call_function(name, share)
+
+    def completed(self, own: Column, filled: Column, others: Column, other_share: Column) -> Column:
+        """The `own` total of a cell's `filled` non-null shares, after so many `others` have each added theirs."""
+        name = self.aggregate.lower()
+        if name == "count":
+            return F.coalesce(own, F.lit(0)) + (0 if self.else_value is None else others)
+        if self.else_value is None:
+            return own
+        if name == "sum":
+            joined = F.coalesce(own + other_share * others, other_share * others)
+        elif name == "avg":
+            joined = F.coalesce((own * filled + other_share * others) / (filled + others), other_share)
+        else:
+            joined = (F.least if name == "min" else F.greatest)(own, other_share)
+        return F.when(others > 0, joined).otherwise(own)
+
+
+def pivot_columns(column: Column | str, values: Sequence, **choices: Any) -> list[Column]:
+    """One aggregate per listed value, for use in `agg`. `choices` are the fields of `PivotCells`."""
+    cells = PivotCells(**choices)
+    matches = (COMPARISONS[cells.comparison.lower()](as_column(column), F.lit(value)) for value in values)
+    return [cells.total(cells.share(match)).alias(name) for match, name in zip(matches, cells.names(values))]
 
 
 def pivot(
     rows: DataFrame, group_by: Sequence[str], column: Column | str, values: Sequence, **choices: Any
 ) -> DataFrame:
-    """One row per group with one column per listed value. `choices` are those of `pivot_columns`."""
-    cells = pivot_columns(column, values, **choices)
-    keys = [named(name) for name in group_by]
-    return rows.groupBy(*keys).agg(*cells) if cells else rows.select(*keys).distinct()
+    """One row per group with one column per listed value. `choices` are the fields of `PivotCells`.
+
+    With '=' and a sum, count, mean, least or greatest value, a row costs the same however many values
+    there are. Other pivots test each row against each value.
+    """
+    if len(values) > MAX_TESTED_VALUES and (cells := PivotCells(**choices)).are_separable:
+        return _pivot_in_two_phases(rows, group_by, as_column(column), values, cells)
+    tested, keys = pivot_columns(column, values, **choices), [named(name) for name in group_by]
+    return rows.groupBy(*keys).agg(*tested) if tested else rows.select(*keys).distinct()
 
 
 def unpivot(
@@ -99,3 +138,35 @@ def unpivot(
     target = DataType.fromDDL(cast_to)
     values = [convert(named(name), rows.schema[name].dataType, target).alias(name.lower()) for name in fields]
     return rows.unpivot(identifiers, values, field_name, value_name)
+
+
+def _pivot_in_two_phases(
+    rows: DataFrame, group_by: Sequence[str], column: Column, values: Sequence, cells: PivotCells
+) -> DataFrame:
+    """Find each row's cell by hashing and aggregate per group and cell; then put each total in its place.
+
+    Rows with an unlisted value share a last cell, which only counts them.
+    """
+    names, keys = cells.names(values), [f"key_{number}" for number in range(len(group_by))]
+    slot, value = (unused_name(rows.columns, name) for name in ("slot", "value"))
+    listed = rows.sparkSession.range(1).select(F.posexplode(F.lit(list(values))).alias(slot, value))
+    placed = rows.join(F.broadcast(listed), column.eqNullSafe(F.col(value)), "left")
+    shares = placed.select(*map(named, group_by), slot, cells.share(F.col(slot).isNotNull()))
+    shares = shares.toDF(*keys, "slot", "share").fillna({"slot": len(values)})
+
+    partials = {"own": cells.total(F.col("share")), "filled": F.count("share"), "seen": F.count(F.lit(1))}
+    slots = list(range(len(values) + 1))
+    wide = shares.groupBy(*keys).pivot("slot", slots).agg(*(it.alias(name) for name, it in partials.items()))
+    arrays = (f"array({', '.join(f'`{it}_{name}`' for it in slots)}) AS {name}" for name in partials)
+    n_rows = F.expr("aggregate(seen, 0L, (total, count) -> total + coalesce(count, 0))")
+    wide = wide.selectExpr(*keys, *arrays).withColumn("n_rows", n_rows)
+
+    def cell(own: Column, at: Column) -> Column:
+        others = F.col("n_rows") - F.coalesce(F.col("seen")[at], F.lit(0))
+        other_share = F.lit(cells.else_value).cast(shares.schema["share"].dataType)
+        whole = cells.completed(own, F.col("filled")[at], others, other_share)
+        return whole.cast(shares.agg(partials["own"]).schema[0].dataType)
+
+    done = wide.select(*keys, F.transform("own", cell).alias("cells"))
+    sources = [*keys, *(f"cells[{at}]" for at in range(len(values)))]
+    return done.selectExpr(*(f"{source} AS {quoted(name)}" for source, name in zip(sources, [*group_by, *names])))

@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, StructField
 
 from tripmart.functions.conversion import convert
 from tripmart.identifiers import among, named, quoted, without
+from tripmart.sources.shards import Branch, read_shards
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
@@ -32,31 +33,8 @@ def union_relations(
     `column_types` names another type. It is null where a table lacks it or a value does not convert.
     `where` filters each table as it stands, and `source_column` says where a row came from.
     """
-    if include and exclude:
-        raise ValueError("give either an include list or an exclude list, not both")
-    overrides = {name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()}
-    common: dict[str, StructField] = {}
-    for rows in tables.values():
-        for name in among(rows.columns, include) if include else without(rows.columns, exclude):
-            kind = overrides.get(name.lower(), rows.schema[name].dataType)
-            common.setdefault(name.lower(), StructField(name, kind))
-    if not common:
-        raise ValueError(f"no column is left to union from {list(tables)}")
-    if source_column and source_column.lower() in common:
-        raise ValueError(f"the tables already have a column {source_column!r}; choose another source column")
-
-    def aligned(label: str, rows: DataFrame) -> DataFrame:
-        own = {column.name.lower(): column for column in rows.schema}
-        columns = [F.lit(label).alias(source_column)] if source_column else []
-        for key, target in common.items():
-            if key in own:
-                value = convert(named(own[key].name), own[key].dataType, target.dataType)
-            else:
-                value = F.lit(None).cast(target.dataType)
-            columns.append(value.alias(target.name))
-        return (rows if where is None else rows.where(where)).select(*columns)
-
-    return stack([aligned(label, rows) for label, rows in tables.items()])
+    branches = [Branch.of(label, rows) for label, rows in tables.items()]
+    return _union(branches, include, exclude, column_types, source_column, where)
 
 
 def find_tables(
@@ -89,6 +67,8 @@ def union_by_pattern(
     """Read all shards that `find_tables` finds as one table. `choices` are those of `union_relations`.
 
     Rows are labelled with their table's name, preceded by its schema if several schemas hold shards.
+    Shards of one layout are read by a single scan, so the plan grows with the layouts and not with the
+    shards. To leave some unread, narrow the patterns; a filter on the label does not.
     """
     catalog = catalog or spark.catalog.currentCatalog()
     found = find_tables(spark, schema_pattern, table_pattern, exclude_tables, catalog)
@@ -98,5 +78,39 @@ def union_by_pattern(
     shards = {}
     for schema, name in found:
         label = name if one_schema else f"{schema}.{name}"
-        shards[label.lower()] = spark.table(f"{quoted(catalog)}.{quoted(schema)}.{quoted(name)}")
-    return union_relations(shards, **choices)
+        shards[label.lower()] = f"{quoted(catalog)}.{quoted(schema)}.{quoted(name)}"
+    return _union(read_shards(spark, shards), **choices)
+
+
+def _union(
+    branches: Sequence[Branch],
+    include: Sequence[str] = (),
+    exclude: Sequence[str] = (),
+    column_types: Mapping[str, str] | None = None,
+    source_column: str | None = "source_relation",
+    where: Column | str | None = None,
+) -> DataFrame:
+    if include and exclude:
+        raise ValueError("give either an include list or an exclude list, not both")
+    overrides = {name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()}
+    common: dict[str, StructField] = {}
+    for _, schema, _ in branches:
+        for name in among(schema.names, include) if include else without(schema.names, exclude):
+            common.setdefault(name.lower(), StructField(name, overrides.get(name.lower(), schema[name].dataType)))
+    if not common:
+        raise ValueError("no column is left to union")
+    if source_column and source_column.lower() in common:
+        raise ValueError(f"the tables already have a column {source_column!r}; choose another source column")
+
+    def aligned(branch: Branch) -> DataFrame:
+        own = {column.name.lower(): column for column in branch.schema}
+        columns = [branch.label.alias(source_column)] if source_column else []
+        for key, target in common.items():
+            if key in own:
+                value = convert(named(own[key].name), own[key].dataType, target.dataType)
+            else:
+                value = F.lit(None).cast(target.dataType)
+            columns.append(value.alias(target.name))
+        return (branch.rows if where is None else branch.rows.where(where)).select(*columns)
+
+    return stack(list(map(aligned, branches)))
