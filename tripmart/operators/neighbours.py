@@ -65,10 +65,9 @@ def _sliced(rows: DataFrame, values: Sequence[Column], slices: int) -> DataFrame
     drawn = sample.agg(F.array_sort(F.collect_list("_key")).alias("drawn"))
     cuts = F.slice(F.sequence(F.lit(0), F.lit(slices - 1)), 2, slices - 1)
     bounds = F.transform(cuts, lambda cut: F.get("drawn", (cut / slices * F.size("drawn")).cast("int")))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("_bounds", passed + step - 1) < F.col("_key"), passed + step).otherwise(passed)
-
-    steps = F.lit([1 << power for power in reversed(range(slices.bit_length()))])
-    bounded = keyed.withColumn("_bounds", drawn.select(bounds).scalar())
-    return bounded.withColumn("_slice", F.aggregate(steps, F.lit(0), advance)).drop("_key", "_bounds")
+    searched = keyed.withColumns({"_bounds": drawn.select(bounds).scalar(), "_slice": F.lit(0)})
+    # A projection per step keeps the search in generated code, which a loop within one expression is not.
+    for power in reversed(range((slices - 1).bit_length())):
+        further = f"_slice + {1 << power}"
+        searched = searched.withColumn("_slice", F.expr(f"IF(get(_bounds, {further} - 1) < _key, {further}, _slice)"))
+    return searched.drop("_key", "_bounds")
