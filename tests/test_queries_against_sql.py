@@ -35,6 +35,8 @@ SQL_OF = {
     plans.star_schema: plans_sql.STAR_TRIPS,
     plans.cab_history: plans_sql.CAB_HISTORY,
     plans.rejected_table: plans_sql.REJECTED_RECORDS,
+    plans.daily_net_revenue: plans_sql.DAILY_NET_REVENUE,
+    plans.outlier_table: plans_sql.ROUTE_OUTLIERS,
     plans.monthly_trips_from_view: plans_sql.MONTHLY_TRIPS,
     plans.stored_mart_sizes: plans_sql.MART_SIZES,
     plans.summary_positions: plans_sql.SUMMARY_POSITIONS,
@@ -108,6 +110,7 @@ SQL_OF = {
     reports.campaign_attribution: reports_sql.CAMPAIGN_ATTRIBUTION,
     reports.ride_facts: reports_sql.RIDE_FACTS,
     reports.hourly_traffic: reports_sql.HOURLY_TRAFFIC,
+    reports.demand_incidents: reports_sql.DEMAND_INCIDENTS,
     reports.frequent_routes: reports_sql.FREQUENT_ROUTES,
 }
 

@@ -246,3 +246,40 @@ SELECT cab_id, row_number() OVER cab AS period_no, updated_at AS valid_from, lea
     record_id, plate, operator_name, licence_status, home_zone
 FROM starts WINDOW cab AS (PARTITION BY cab_id ORDER BY updated_at)
 """
+
+DAILY_NET_REVENUE = f"""
+WITH clean AS ({STAGED_TRIPS}), refunds AS (
+    SELECT vendorid AS vendor_id, make_timestamp(tpep_pickup_datetime) AS pickup_datetime,
+        make_timestamp(tpep_dropoff_datetime) AS dropoff_datetime, passenger_count, trip_distance,
+        max(abs(total_amount)) AS amount
+    FROM raw_trips WHERE total_amount < 0 GROUP BY ALL
+), entries AS (
+    SELECT pickup_datetime, 'trip' AS kind, total_amount AS amount FROM clean
+    UNION ALL SELECT pickup_datetime, 'matched', amount FROM refunds SEMI JOIN clean USING ({_TRIP_KEY})
+    UNION ALL SELECT pickup_datetime, 'unmatched', amount FROM refunds ANTI JOIN clean USING ({_TRIP_KEY})
+)
+SELECT pickup_datetime::DATE::TIMESTAMP AS trip_date,
+    count(*) FILTER (kind = 'trip') AS total_trips, sum(IF(kind = 'trip', amount, 0)) AS gross_revenue,
+    count(*) FILTER (kind = 'matched') AS refunded_trips, sum(IF(kind = 'matched', amount, 0)) AS refunded_amount,
+    gross_revenue - refunded_amount AS net_revenue,
+    count(*) FILTER (kind = 'unmatched') AS unmatched_refunds,
+    sum(IF(kind = 'unmatched', amount, 0)) AS unmatched_amount
+FROM entries GROUP BY trip_date
+"""
+
+ROUTE_OUTLIERS = f"""
+WITH measured AS (
+    SELECT {_TRIP_KEY}, pickup_location_id, dropoff_location_id,
+        unnest(['total_amount', 'trip_distance', 'average_speed_mph']) AS metric,
+        unnest([total_amount, trip_distance, average_speed_mph]) AS value
+    FROM ({STAGED_TRIPS})
+), routes AS (
+    SELECT pickup_location_id, dropoff_location_id, metric, count(*) AS route_values,
+        list(value ORDER BY value)[(count(*) + 3) // 4] AS route_q1,
+        list(value ORDER BY value)[(3 * count(*) + 3) // 4] AS route_q3
+    FROM measured WHERE isfinite(value) GROUP BY ALL HAVING count(*) >= 10
+)
+SELECT measured.*, IF(value < route_q1, 'low', 'high') AS direction, route_values, route_q1, route_q3
+FROM measured JOIN routes USING (pickup_location_id, dropoff_location_id, metric)
+WHERE NOT isfinite(value) OR greatest(route_q1 - value, value - route_q3) > 3 * (route_q3 - route_q1) + 0.000001
+"""

@@ -14,6 +14,8 @@ from tripmart.plans import build, editions, marts, staging, star
 from tripmart.plans.assertions import POLICIES, TRIP_ASSERTIONS
 from tripmart.plans.history import StoredHistory
 from tripmart.plans.incremental import IncrementalFact
+from tripmart.plans.outliers import publish_outliers
+from tripmart.plans.refunds import reconcile_refunds
 from tripmart.plans.rejects import publish_rejected
 from tripmart.quality.suite import run_suite
 from tripmart.session import concurrently
@@ -51,7 +53,7 @@ def monthly_trips_from_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the fact table: every clean trip with its metrics and labels."""
-    return Warehouse.scratch(spark).final.publish(build.FACT_MODEL, marts.fact_trips(clean_trips(spark, data_dir)))
+    return build.publish_fact(clean_trips(spark, data_dir), Warehouse.scratch(spark).final).drop(build.FACT_DAY)
 
 
 def daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +158,16 @@ def rejected_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_rejected(read_table(spark, data_dir, "raw_trips"), Warehouse.scratch(spark).staging)
 
 
+def daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each day's revenue net of refunds, and the refunds that match no clean trip for review."""
+    return reconcile_refunds(read_table(spark, data_dir, "raw_trips"), Warehouse.scratch(spark))
+
+
+def outlier_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean trips whose price, distance or speed is far out of line for their route, for review."""
+    return publish_outliers(clean_trips(spark, data_dir), Warehouse.scratch(spark).staging)
+
+
 def trips_with_copy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best copy of every trip, valid or not, and how many copies the raw table has."""
     return staging.counted_best_copies(read_table(spark, data_dir, "raw_trips"))

@@ -149,3 +149,29 @@ SELECT hour_start, count(*) AS n_trips,
     sum(ends - begins) / 60e6 AS occupied_minutes, sum(trip_distance * (ends - begins) / duration) AS miles_driven
 FROM parts GROUP BY hour_start
 """
+
+DEMAND_INCIDENTS = f"""
+WITH pickups AS (
+    SELECT unnest([pickup_location_id, NULL]) AS zone, pickup_datetime::DATE AS day FROM ({STAGED_TRIPS})
+), counts AS (
+    SELECT series.zone, calendar.day::DATE AS day, count(pickups.day) AS actual
+    FROM (SELECT DISTINCT zone FROM pickups) series
+    CROSS JOIN range(DATE '2024-01-01', DATE '2025-07-01', INTERVAL 1 DAY) calendar(day)
+    LEFT JOIN pickups ON pickups.zone IS NOT DISTINCT FROM series.zone AND pickups.day = calendar.day::DATE
+    GROUP BY ALL
+), judged AS (
+    SELECT *, median(actual) OVER (
+            PARTITION BY zone, isodow(day) ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)::BIGINT AS expected,
+        CASE WHEN day < DATE '2024-02-19' THEN NULL
+             WHEN (actual - expected) ** 2 <= 9 * (expected + 1) OR 4 * abs(actual - expected) <= expected THEN NULL
+             WHEN actual < expected THEN 'low' ELSE 'high' END AS direction
+    FROM counts
+), turns AS (
+    SELECT *, direction IS DISTINCT FROM lag(direction) OVER (PARTITION BY zone ORDER BY day) AS is_turn FROM judged
+), runs AS (
+    SELECT *, sum(is_turn::INT) OVER (PARTITION BY zone ORDER BY day) AS run FROM turns
+)
+SELECT zone AS pickup_zone, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, direction,
+    sum(actual)::BIGINT AS actual_trips, sum(expected)::BIGINT AS expected_trips
+FROM runs WHERE direction IS NOT NULL GROUP BY zone, run, direction
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.plans.marts import fact_trips
 from tripmart.plans.queries import YEAR_END_MONTH, clean_trips, clean_trips_between
-from tripmart.reports import bookings, estimates, files, fleet, networks, traffic, trips
+from tripmart.reports import bookings, estimates, files, fleet, incidents, networks, traffic, trips
 from tripmart.sources.datasets import read_table
 from tripmart.sources.warehouse import Warehouse
 
@@ -18,6 +18,12 @@ def daily_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.daily_calendar(clean_trips_between(spark, data_dir, *span), *span)
 
 
+def demand_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages and surges of each zone and of the whole city, from January 2024 through June 2025."""
+    span = date(2024, 1, 1), date(2025, 7, 1)
+    return incidents.demand_incidents(clean_trips_between(spark, data_dir, *span), *span)
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, tips and speed by distance category, time of day and day type."""
     return trips.segment_summary(fact_trips(clean_trips(spark, data_dir)))
