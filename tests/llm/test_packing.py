@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,9 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import AWKWARD_DOCUMENTS, prose
 from tests.support import assert_same_rows, rows_of, sample_folder
 from tripmart.llm import packing
-from tripmart.llm.packing import K1, B, pack_by_retrieval
+from tripmart.llm.bm25 import K1, B
+from tripmart.llm.packing import pack_by_retrieval
+from tripmart.llm.queries import packed_pieces
 from tripmart.llm.tasks import map_groups, tokenizer_path
 from tripmart.sources.datasets import read_table
 
@@ -121,6 +124,22 @@ def test_awkward_rows_are_packed_whole_over_many_shards(awkward):
     assert set(checked_lengths(pieces, AWKWARD_DOCUMENTS, 64)[:-1]) == {64}
 
 
+def test_the_size_of_a_shard_and_of_a_batch_of_seeds_changes_no_piece(texts, monkeypatch):
+    documents = texts(*(prose(number % 70, 3 + number % 70, vocabulary=60) for number in range(80)))
+    monkeypatch.setattr(packing, "_NEIGHBOURS_AT_ONCE", 1024)
+    monkeypatch.setattr(packing, "_LEAST_DEPTH", 16)
+    assert_same_rows(pack_by_retrieval(documents, window=64, shard_tokens=900), pack_by_retrieval(documents, window=64))
+
+
+def test_the_query_gives_the_checksum_of_every_piece(spark):
+    folder = sample_folder("sf0.001")
+    ids = {row[0]: token_ids(row[1]) for row in rows_of(read_table(spark, folder, "documents"))}
+    pieces = packed_pieces(spark, folder).collect()
+    assert sum(it.length for it in pieces) == sum(map(len, ids.values()))
+    for it in pieces:
+        assert it.ids_crc32 == zlib.crc32(np.array(ids[it.doc_id][it.start : it.start + it.length], "<u4"))
+
+
 def test_sequence_ids_rise_with_the_phase(texts):
     documents = texts(*(prose(number, 20) for number in range(12)))
     pieces = pack_by_retrieval(documents, window=32, phase=-(F.col("doc_id") % 3))

@@ -1,57 +1,43 @@
 """Packing documents into training sequences, so that each sequence holds documents on related matters.
 
-A sequence starts with a seed document and is filled with the seed's best unused neighbours by BM25,
-whose terms are the token ids (after Staniszewski et al., "Structured Packing in LLM Training", 2023).
-The neighbour that overflows is cut, and its rest seeds a later sequence.
-
-The search is exact. A batch of seeds asks the inverted index of every shard, and the answers are merged.
-Once all that is left fits one shard, a single task finishes it. So the work grows with the square of
-the number of documents that may share a sequence.
+The first document with unused tokens is the seed of the next sequence, and its best neighbours by BM25
+among all such documents fill the window (after Staniszewski et al., "Structured Packing in LLM Training",
+2023). The neighbour that overflows is cut. Whole windows of its rest follow at once, and the remainder waits.
+
+That one rule gives the same pieces at every size. A phase that fits a shard is indexed once and packed by
+one task. In a larger one, a batch of seeds asks the index of every shard, a task deals out the merged
+answers, and a table records what is left, until that fits a shard. The search is exact, so the work grows
+with the square of a phase's documents, and only linearly with the number of phases.
 """
 
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
+from tripmart.llm.bm25 import QUERIES_AT_ONCE, Corpus, InvertedIndex, Query
 from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, map_groups, whole_text
 from tripmart.llm.tokenizing import TextEncoder
-from tripmart.llm.words import run_bounds
+from tripmart.operators.lookups import look_up
+from tripmart.operators.totals import total_before
+from tripmart.operators.unions import stack
 from tripmart.scratch import materialize
-from tripmart.session import concurrently, small_frame
 
-# The usual BM25 constants: how soon a term's frequency saturates, and how much length matters.
-K1, B = 1.2, 0.75
-_SEQUENCE_BITS = 32
+_SEQUENCE_BITS = 48
 # Choosing a neighbour scans the shard, so its documents are bounded as well as its tokens.
-_SHARD_DOCUMENTS = 1 << 14
-# A batch of seeds asks for this many neighbours in all. A seed that needs more asks again.
-_NEIGHBOURS_AT_ONCE, _LEAST_DEPTH = 1 << 19, 256
-# Terms that this share of a shard's documents hold are scored by a matrix product, which is faster.
-_DENSE_SHARE, _DENSE_TERMS, _QUERIES_AT_ONCE = 1 / 16, 512, 128
-# Multiples of this add up exactly in any order, so a score does not depend on the shard that gave it.
-_SCORE_UNIT = 2.0**-32
-_PLANNED_IN_MEMORY = 1 << 19
-_PLAN = "key bigint, start bigint, length bigint, sequence_id bigint, offset bigint, bm25 double"
-_LEFT = "key bigint, start bigint, first bigint"
-_FOUND = "seed bigint, numbers binary, scores binary"
-_PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, bm25 double, ids binary"
-
-
-@dataclass(frozen=True)
-class _Corpus:
-    """What BM25 needs to know about all documents. Its size is that of the vocabulary."""
-
-    idf: np.ndarray
-    mean_length: float
-    dtype: np.dtype
+_SHARD_TOKENS, _SHARD_DOCUMENTS = 1 << 22, 1 << 14
+# A batch of seeds asks for this many neighbours in all. A seed that needs more ends the batch and asks again.
+_NEIGHBOURS_AT_ONCE, _LEAST_DEPTH = 1 << 19, 512
+# A document's `number` is its place in its phase, and its tokens from `start` on are unused.
+_ENTRY = np.dtype([("number", "<i8"), ("start", "<i4"), ("doc_tokens", "<i4"), ("score", "<f8")])
+_STATE = _ENTRY.names[:3]
+_FOUND = "seed bigint, entries binary"
+_PLACES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, bm25 double"
 
 
 def pack_by_retrieval(
@@ -59,8 +45,10 @@ def pack_by_retrieval(
     tokenizer_file: str = "word_bpe_49k.json",
     end_id: int = 1,
     window: int = 2048,
-    shard_tokens: int = 1 << 22,
+    shard_tokens: int = _SHARD_TOKENS,
     phase: Column | None = None,
+    order: Column | None = None,
+    phase_tokens: int | None = None,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -70,243 +58,239 @@ def pack_by_retrieval(
     `offset` within the sequence, `bm25` against the seed (null for the seed), and `ids` as little-endian
     32-bit integers. Every id lies in exactly one piece, and only a phase's last sequence can be short.
 
-    A seed asks with all of its distinct terms, among all unused documents of its phase; `shard_tokens`
-    bounds only what a task indexes at once. Equal scores go to the smaller id, and a seed's exact copies
-    score 0, so they join it last. If `phase` is given, say the stage of a curriculum, no sequence mixes
-    two of its values, which should be few, and sequence ids rise with it.
+    Documents stand in `order`, and then by id. A seed asks with all of its distinct terms, among all
+    documents of its phase; `shard_tokens` bounds what a task indexes and changes no result. Equal scores go
+    to the earlier document, and a seed's exact copies score 0, so they join it last.
+
+    By default the whole table is one phase. Each value of `phase`, of which there should be few, is a phase
+    of its own. `phase_tokens` also starts a new one whenever so many tokens have gone by in that order, a
+    document counting for at least 256. No sequence mixes two phases, and sequence ids rise with them.
 
     A null or empty text is the end id alone, and a long one runs over as many sequences as it needs.
     Every row is packed, a repeated one again. Other columns are ignored, and the result does not depend
     on how the input is partitioned. A relative `tokenizer_file` is looked for in TOKENIZER_DIR.
     """
-    if min(window, shard_tokens) < 1:
-        raise ValueError("window and shard_tokens must be positive")
+    if min(window, shard_tokens, 1 if phase_tokens is None else phase_tokens) < 1:
+        raise ValueError("window, shard_tokens and phase_tokens must be positive")
     context = documents.sparkSession.sparkContext
     encoder = TextEncoder(tokenizer_file, end_id)
     shared_encoder = context.broadcast(encoder)
     texts = documents.select(
         named(doc_id).alias("doc_id"),
         F.struct((F.lit(0) if phase is None else phase).alias("value")).alias("phase"),
+        (F.lit(0) if order is None else order).alias("order"),
         whole_text(text).alias("text"),
     )
     encoded = annotate(texts, F.col("text"), "ids binary", lambda chunk: {"ids": shared_encoder.value.encode(chunk)})
     length = (F.octet_length("ids") / encoder.dtype.itemsize).cast("bigint")
-    key = F.monotonically_increasing_id().alias("key")
-    tokens = materialize(encoded.select(key, "doc_id", "phase", "ids", length.alias("doc_tokens")), "tokens")
-
-    corpus = context.broadcast(_corpus_statistics(tokens, encoder))
-    phases = _phases(tokens, max(shard_tokens, window))
-    phased = tokens.join(phases.select("phase", "first", "is_large"), "phase")
-    fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PIECES}"
-
-    def packed(shards: DataFrame) -> DataFrame:
-        shards = shards.select("first", "doc_id", "ids", "start")
-        return map_groups(shards, ["first"], fields, lambda shard: _pack(shard, corpus.value, window))
-
-    def planned(large: Row) -> tuple[list[DataFrame], DataFrame]:
-        # The range of keys lets a scan skip the files of other phases.
-        near = F.col("key").between(large["least_key"], large["last_key"])
-        plan = _Plan(phased.where(near & (F.col("first") == large["first"])), large["first"], window)
-        return _plan_in_batches(plan, tokens.where(near), corpus, max(shard_tokens, window))
-
-    small = phased.where("NOT is_large").withColumn("start", F.lit(0))
-    plans = list(concurrently(documents.sparkSession, planned, phases.where("is_large").collect(), at_once=6))
-    if not plans:
-        return packed(small)
-    plan = reduce(DataFrame.union, (part for parts, _ in plans for part in parts))
-    left = tokens.join(F.broadcast(reduce(DataFrame.union, (left for _, left in plans))), "key")
-    pieces = _cut(phased.where("is_large").join(plan, "key"), encoder.dtype)
-    return packed(small.unionByName(left, allowMissingColumns=True)).unionByName(pieces)
-
-
-def _corpus_statistics(tokens: DataFrame, encoder: TextEncoder) -> _Corpus:
-    count = partial(_document_frequencies, encoder.n_ids, encoder.dtype)
-    per_task = map_batches(tokens.select("ids"), "term bigint, documents bigint", count)
-    found = per_task.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
-    frequency = np.bincount(found["term"].to_numpy(), found["documents"].to_numpy(), encoder.n_ids)
-    documents, mean_length = tokens.agg(F.count("*"), F.avg("doc_tokens")).first()
-    return _Corpus(np.log1p((documents - frequency + 0.5) / (frequency + 0.5)), mean_length or 1.0, encoder.dtype)
-
-
-def _document_frequencies(n_ids: int, dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    frequency = np.zeros(n_ids, np.int64)
-    for batch in in_chunks(batches, "ids"):
-        for ids in batch["ids"].to_pylist():
-            # An index that repeats within one assignment is raised only once.
-            frequency[np.frombuffer(ids, dtype)] += 1
-    yield {"term": np.flatnonzero(frequency), "documents": frequency[frequency > 0]}
-
-
-def _fits_a_shard(tokens: int | Column, documents: int | Column, shard_tokens: int) -> bool | Column:
-    return (tokens <= shard_tokens) & (documents <= _SHARD_DOCUMENTS)
-
-
-def _phases(tokens: DataFrame, shard_tokens: int) -> DataFrame:
-    """For each phase, its `first` sequence id, the range of its keys, and whether it exceeds a shard."""
-    phases = tokens.groupBy("phase").agg(
-        (~_fits_a_shard(F.sum("doc_tokens"), F.count("*"), shard_tokens)).alias("is_large"),
-        F.min("key").alias("least_key"),
-        F.max("key").alias("last_key"),
-    )
-    number = F.row_number().over(Window.orderBy("phase")).cast("bigint") - 1
-    return materialize(phases.withColumn("first", F.shiftleft(number, _SEQUENCE_BITS)), "phases")
-
-
-class _Plan:
-    """How far each document of a phase has been packed. Documents are numbered in the order of their ids."""
-
-    def __init__(self, documents: DataFrame, first: int, window: int):
-        narrow = documents.select("key", "doc_tokens", "doc_id", F.xxhash64("ids").alias("content"))
-        found = narrow.orderBy("doc_id", "content").select("key", "doc_tokens").toArrow()
-        self.keys, self.lengths = found["key"].to_numpy(), found["doc_tokens"].to_numpy()
-        self.starts = np.zeros_like(self.lengths)
-        self.sequence_id, self.window, self.pieces = first, window, []
-
-    def unfinished(self) -> np.ndarray:
-        return np.flatnonzero(self.starts < self.lengths)
-
-    def seeds(self, most: int) -> np.ndarray:
-        """The rests of cut documents, then unused ones from all over the phase, which seldom compete."""
-        rests = np.flatnonzero((self.starts > 0) & (self.starts < self.lengths))[:most]
-        unused = np.flatnonzero(self.starts == 0)
-        fresh = min(most - len(rests), len(unused))
-        return np.concatenate([rests, unused[np.arange(fresh) * len(unused) // max(fresh, 1)]])
-
-    def fill(self, seed: int, neighbours: np.ndarray, scores: np.ndarray) -> bool:
-        """Pack the seed and its best unused neighbours, unless the seed is packed or too few of them are left."""
-        left = int(self.lengths[seed] - self.starts[seed])
-        is_free = (self.starts[neighbours] == 0) & (neighbours != seed)
-        neighbours, scores, offset = neighbours[is_free], scores[is_free], left % self.window
-        needed = int(np.searchsorted(np.cumsum(self.lengths[neighbours]), self.window - offset)) + 1 if offset else 0
-        if not left or needed > len(neighbours):
+    details = {"key": F.monotonically_increasing_id(), "doc_tokens": length, "content": F.xxhash64("ids")}
+    stored = materialize(encoded.drop("text").withColumns(details), "tokens")
+
+    corpus = context.broadcast(Corpus.of(stored, encoder.n_ids, encoder.dtype))
+    tokens, waiting = stored.select("key", "doc_id", "ids"), _lined_up(stored.drop("ids"), phase_tokens)
+    phases = waiting.groupBy("sequence_id").agg(_fits_a_shard(shard_tokens).alias("fits"))
+    large = [row.sequence_id for row in phases.where("NOT fits").collect()]
+    rests, plans = [waiting.where(~F.col("sequence_id").isin(large))], []
+    for first in large:
+        own = waiting.where(F.col("sequence_id") == first)
+        rest, planned = _plan_in_batches(own, tokens, corpus, window, shard_tokens)
+        rests.append(rest)
+        plans += planned
+
+    fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PLACES}, ids binary"
+    shards = tokens.join(stack(rests), "key").drop("key")
+    packed = map_groups(shards, ["sequence_id"], fields, lambda shard: _pack(shard, corpus.value, window))
+    return packed.unionByName(_cut(tokens.join(stack(plans), "key"), encoder.dtype)) if plans else packed
+
+
+class _Windows:
+    """Greedy filling. It knows some documents of a phase, as `entries` in order, and refers to them by place."""
+
+    def __init__(self, entries: np.ndarray, sequence_id: int, window: int):
+        self.entries, self.unused = entries, (entries["doc_tokens"] - entries["start"]).astype(np.int64)
+        self._sequence_id, self._window, self._pieces = sequence_id, window, []
+
+    def fill(self, seed: int, neighbours: np.ndarray, scores: np.ndarray, are_all: bool) -> bool:
+        """Pack what is left of the seed, and its best neighbours, unless it needs more and there are more."""
+        is_free = (self.unused[neighbours] > 0) & (neighbours != seed)
+        neighbours, scores, offset = neighbours[is_free], scores[is_free], int(self.unused[seed] % self._window)
+        needed = np.searchsorted(np.cumsum(self.unused[neighbours]), self._window - offset) + 1 if offset else 0
+        if needed > len(neighbours) and not are_all:
             return False
-        while self.starts[seed] < self.lengths[seed]:
+        while self.unused[seed]:
             self._place(seed, 0, None)
         for neighbour, score in zip(neighbours[:needed], scores[:needed].tolist()):
             offset += self._place(neighbour, offset, score)
-            while self.lengths[neighbour] - self.starts[neighbour] >= self.window:
+            while self.unused[neighbour] >= self._window:
                 self._place(neighbour, 0, None)
         return True
 
+    def pieces(self) -> tuple[list[int], Columns]:
+        """The document of each piece, and where the piece lies."""
+        names = ("document", "start", "length", "sequence_id", "offset", "bm25")
+        columns = {name: [piece[at] for piece in self._pieces] for at, name in enumerate(names)}
+        documents = columns.pop("document")
+        return documents, columns | {"doc_tokens": self.entries["doc_tokens"][documents]}
+
     def _place(self, document: int, offset: int, score: float | None) -> int:
-        start = int(self.starts[document])
-        length = min(int(self.lengths[document]) - start, self.window - offset)
-        self.pieces.append((int(self.keys[document]), start, length, self.sequence_id, offset, score))
-        self.starts[document] += length
-        self.sequence_id += offset + length == self.window
+        unused = int(self.unused[document])
+        start, length = int(self.entries["doc_tokens"][document]) - unused, min(unused, self._window - offset)
+        self._pieces.append((int(document), start, length, self._sequence_id, offset, score))
+        self.unused[document] -= length
+        self._sequence_id += offset + length == self._window
         return length
 
 
+def _lined_up(documents: DataFrame, phase_tokens: int | None) -> DataFrame:
+    """Store each document's `key` and state, and the `sequence_id` that its phase is to fill next."""
+    load = F.greatest("doc_tokens", F.lit(_SHARD_TOKENS // _SHARD_DOCUMENTS))
+    numbered = total_before(documents, load, "number", [F.col("order"), F.col("doc_id"), F.col("content")], ["phase"])
+    rank = F.row_number().over(Window.orderBy("phase")).cast("bigint") - 1
+    phases = documents.select("phase").distinct().withColumn("first", F.shiftleft(rank, _SEQUENCE_BITS))
+    placed = look_up(numbered, materialize(phases, "phases"), ["phase"], ["key"])
+    if phase_tokens:
+        # No phase has more sequences than tokens, so its least number leaves room for all earlier ones.
+        stretch = Window.partitionBy("first", F.call_function("div", F.col("number"), F.lit(phase_tokens)))
+        placed = placed.withColumn("first", F.col("first") + F.min("number").over(stretch))
+    waiting = placed.selectExpr("key", "first AS sequence_id", "number", "0L AS start", "doc_tokens")
+    return materialize(waiting, "waiting")
+
+
+def _fits_a_shard(shard_tokens: int) -> Column:
+    """A shard may run over by one document, however long."""
+    return (F.sum("doc_tokens") - F.max("doc_tokens") <= shard_tokens) & (F.count("*") <= _SHARD_DOCUMENTS)
+
+
+def _pack(shard: pa.Table, corpus: Corpus, window: int) -> Columns:
+    """Pack all that is left of a phase."""
+    shard = shard.sort_by("number")
+    documents = [np.frombuffer(ids, corpus.dtype) for ids in shard["ids"].to_pylist()]
+    index = InvertedIndex(documents, corpus)
+    windows = _Windows(_entries(shard), shard["sequence_id"][0].as_py(), window)
+    while len(seeds := np.flatnonzero(windows.unused)[:QUERIES_AT_ONCE]):
+        for seed, scores in zip(seeds, index.search([Query.of(documents[it]) for it in seeds])):
+            free, depth = np.flatnonzero(windows.unused), 16
+            while windows.unused[seed]:
+                best = free[_top(scores[free], free, depth)]
+                windows.fill(seed, best, scores[best], len(best) < depth)
+                depth *= 16
+    chosen, places = windows.pieces()
+    spans = zip(chosen, places["start"], places["length"])
+    ids = [documents[it][start : start + length].astype("<u4").tobytes() for it, start, length in spans]
+    return {"doc_id": shard["doc_id"].take(chosen), "ids": ids, **places}
+
+
 def _plan_in_batches(
-    plan: _Plan, tokens: DataFrame, corpus: Broadcast, shard_tokens: int
-) -> tuple[list[DataFrame], DataFrame]:
-    """Fill sequences until what is left fits a shard. Returns tables of the pieces, and one of what is left."""
-    spark, parts, depth = tokens.sparkSession, [], _LEAST_DEPTH
-    # A seed leaves at most one rest, shorter than a window, so the rests never need more than a shard.
-    most_seeds = min(shard_tokens // plan.window, _SHARD_DOCUMENTS)
-    while not _fits_a_shard((plan.lengths - plan.starts).sum(), len(plan.unfinished()), shard_tokens):
-        seeds = plan.seeds(min(most_seeds, _NEIGHBOURS_AT_ONCE // depth) or 1)
-        found, starts = _best_neighbours(plan, seeds, tokens, corpus, shard_tokens, depth), plan.starts[seeds]
-        # A seed that was cut as another's neighbour waits for the next batch.
-        filled = sum(plan.starts[it] == at and plan.fill(it, *best) for it, at, best in zip(seeds, starts, found))
-        if 4 * filled < len(seeds):
-            depth *= 4
-        elif 4 * filled > 3 * len(seeds):
-            depth = max(depth // 2, _LEAST_DEPTH)
-        if len(plan.pieces) >= _PLANNED_IN_MEMORY:
-            parts.append(materialize(small_frame(spark, plan.pieces, _PLAN), "plan"))
-            plan.pieces.clear()
-    parts.append(materialize(small_frame(spark, plan.pieces, _PLAN), "plan"))
-    left = [(int(plan.keys[it]), int(plan.starts[it]), plan.sequence_id) for it in plan.unfinished()]
-    return parts, small_frame(spark, left, _LEFT)
-
-
-def _best_neighbours(
-    plan: _Plan, seeds: np.ndarray, tokens: DataFrame, corpus: Broadcast, shard_tokens: int, depth: int
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each seed, the numbers and scores of its `depth` best among all unused documents, best first."""
-    context, keys = tokens.sparkSession.sparkContext, plan.keys[seeds].tolist()
-    asking = tokens.where(f"key IN ({', '.join(map(str, keys))})").select("key", "ids")
-    asking = asking.coalesce(context.defaultParallelism)
-    terms = map_batches(asking, "key bigint, content bigint, terms binary", partial(_terms, corpus.value.dtype))
-    queries = {it["key"]: (it["content"], it["terms"]) for it in terms.toArrow().to_pylist()}
-    unused = np.flatnonzero(plan.starts == 0)
-    unused = unused[np.argsort(plan.keys[unused])]
-    batch = context.broadcast(([queries[key] for key in keys], plan.keys[unused], unused))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        queries, keys, numbers = batch.value
-        yield _search(queries, _shards(batches, keys, numbers, corpus.value.dtype, shard_tokens), corpus.value, depth)
-
-    by_task = map_batches(tokens.select("key", "ids").coalesce(context.defaultParallelism), _FOUND, search)
-    merged = map_groups(by_task, ["seed"], _FOUND, partial(_merged, depth)).toArrow().sort_by("seed")
-    batch.destroy()
-    return list(_neighbours_in(merged))
+    waiting: DataFrame, tokens: DataFrame, corpus: Broadcast, window: int, shard_tokens: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Fill a phase's sequences until the rest fits a shard. Returns that rest, and tables of where the pieces lie.
+
+    The driver handles only the terms of a batch of seeds, whatever the size of the phase.
+    """
+    context, plans, depth, is_done = tokens.sparkSession.sparkContext, [], _LEAST_DEPTH, False
+    while not is_done:
+        seeds = waiting.orderBy("number").limit(max(_NEIGHBOURS_AT_ONCE // depth, 1)).toArrow()
+        asking = tokens.where(f"key IN ({', '.join(map(str, seeds['key'].to_pylist()))})").select("key", "ids")
+        terms = map_batches(asking, "key bigint, terms binary, checksum bigint", partial(_terms, corpus.value.dtype))
+        queries = {key: Query(np.frombuffer(it, corpus.value.dtype), checksum) for key, it, checksum in terms.collect()}
+        batch = context.broadcast([queries[key] for key in seeds["key"].to_pylist()])
+
+        candidates = tokens.join(waiting, "key").select("ids", *_STATE).coalesce(context.defaultParallelism)
+        by_task = map_batches(candidates, _FOUND, partial(_search, batch, corpus, shard_tokens, depth))
+        merged = map_groups(by_task, ["seed"], _FOUND, partial(_merged, depth)).withColumn("batch", F.lit(0))
+        deal = partial(_dealt, _entries(seeds), seeds["sequence_id"][0].as_py(), window, depth)
+        plan = materialize(map_groups(merged, ["batch"], f"number bigint, {_PLACES}", deal), "plan")
+        batch.destroy()
+        plans.append(plan.join(waiting.select("number", "key"), "number").drop("number"))
+
+        waiting = materialize(_after(waiting, plan), "waiting")
+        fits = F.coalesce(_fits_a_shard(shard_tokens), F.lit(True))
+        is_done, unserved = waiting.agg(fits, F.count_if(F.col("number") <= seeds["number"][-1].as_py())).first()
+        if 2 * unserved > len(seeds):
+            depth *= 2 if unserved < len(seeds) else 8
+        elif not unserved:
+            depth = max(3 * depth // 4, _LEAST_DEPTH)
+    return waiting, plans
+
+
+def _after(waiting: DataFrame, plan: DataFrame) -> DataFrame:
+    used = plan.groupBy("number").agg(F.sum("length").alias("used"))
+    following = plan.agg(F.max("sequence_id") + 1).scalar()
+    advanced = waiting.join(used, "number", "left").withColumns(
+        {"start": F.col("start") + F.coalesce("used", F.lit(0)), "sequence_id": F.coalesce(following, "sequence_id")}
+    )
+    return advanced.where("start < doc_tokens").select(waiting.columns)
 
 
 def _terms(dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in in_chunks(batches, "ids"):
-        documents = batch["ids"].to_pylist()
-        terms = [np.unique(np.frombuffer(ids, dtype)).tobytes() for ids in documents]
-        yield {"key": batch["key"], "content": list(map(zlib.crc32, documents)), "terms": terms}
+        terms, checksums = zip(*(Query.of(np.frombuffer(ids, dtype)) for ids in batch["ids"].to_pylist()))
+        yield {"key": batch["key"], "terms": [it.tobytes() for it in terms], "checksum": checksums}
+
+
+def _search(
+    queries: Broadcast, corpus: Broadcast, shard_tokens: int, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Each seed's `depth` best among a task's documents, which are indexed a shard at a time."""
+    best = [np.zeros(0, _ENTRY)] * len(queries.value)
+    for entries, documents in _shards(batches, corpus.value.dtype, shard_tokens):
+        for seed, scores in enumerate(InvertedIndex(documents, corpus.value).search(queries.value)):
+            rivals = np.flatnonzero(scores >= (best[seed]["score"][-1] if len(best[seed]) == depth else 0))
+            found = entries.take(rivals)
+            found["score"] = scores[rivals]
+            best[seed] = _best_of([best[seed].tobytes(), found.tobytes()], depth)
+    yield {"seed": range(len(best)), "entries": [it.tobytes() for it in best]}
 
 
 def _shards(
-    batches: Iterator[pa.RecordBatch], keys: np.ndarray, numbers: np.ndarray, dtype: np.dtype, shard_tokens: int
-) -> Iterator[dict[int, np.ndarray]]:
-    """The documents that have one of the sorted `keys`, by their numbers, a shard at a time."""
-    shard, size = {}, 0
+    batches: Iterator[pa.RecordBatch], dtype: np.dtype, shard_tokens: int
+) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    entries, documents, size = [], [], 0
     for batch in in_chunks(batches, "ids"):
-        own = batch["key"].to_numpy()
-        places = np.searchsorted(keys, own)
-        is_wanted = np.searchsorted(keys, own, "right") > places
-        for number, ids in zip(numbers[places[is_wanted]].tolist(), batch["ids"].filter(is_wanted).to_pylist()):
-            ids = np.frombuffer(ids, dtype)
-            if shard and not _fits_a_shard(size + len(ids), len(shard) + 1, shard_tokens):
-                yield shard
-                shard, size = {}, 0
-            shard[number], size = ids, size + len(ids)
-    if shard:
-        yield shard
+        for entry, ids in zip(_entries(batch).tolist(), batch["ids"].to_pylist()):
+            entries.append(entry)
+            documents.append(np.frombuffer(ids, dtype))
+            size += len(documents[-1])
+            if size >= shard_tokens or len(documents) == _SHARD_DOCUMENTS:
+                yield np.array(entries, _ENTRY), documents
+                entries, documents, size = [], [], 0
+    if documents:
+        yield np.array(entries, _ENTRY), documents
 
 
-def _search(
-    queries: Sequence[tuple[int, bytes]], shards: Iterable[dict[int, np.ndarray]], corpus: _Corpus, depth: int
-) -> Columns:
-    """The best documents of some shards for each query, which is a seed's checksum and terms."""
-    terms = [np.frombuffer(it, corpus.dtype) for _, it in queries]
-    best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
-    for shard in shards:
-        numbers, documents = np.array(list(shard)), list(shard.values())
-        contents = np.array([zlib.crc32(ids) for ids in documents])
-        for seed, scores in enumerate(_InvertedIndex(documents, corpus).search(terms)):
-            scores[contents == queries[seed][0]] = 0
-            if len(best[seed][1]) == depth:
-                least = best[seed][1][-1]
-            else:
-                least = np.partition(scores, -depth)[-depth] if len(scores) > depth else 0
-            rivals = np.flatnonzero(scores >= least)
-            best[seed] = _best_of([best[seed], (numbers[rivals], scores[rivals])], depth)
-    return _as_found(range(len(queries)), best)
+def _merged(depth: int, found: pa.Table) -> Columns:
+    return {"seed": [found["seed"][0].as_py()], "entries": [_best_of(found["entries"].to_pylist(), depth).tobytes()]}
 
 
-def _merged(depth: int, found: pa.Table) -> Columns:
-    return _as_found([found["seed"][0].as_py()], [_best_of(_neighbours_in(found), depth)])
+def _dealt(seeds: np.ndarray, sequence_id: int, window: int, depth: int, found: pa.Table) -> Columns:
+    """Serve the seeds in order, up to the first whose answers the earlier ones have used up."""
+    answers = [np.frombuffer(it, _ENTRY) for it in found.sort_by("seed")["entries"].to_pylist()]
+    known = np.concatenate([seeds, *answers])
+    numbers, firsts = np.unique(known["number"], return_index=True)
+    windows = _Windows(known[firsts], sequence_id, window)
+    for seed, best in zip(np.searchsorted(numbers, seeds["number"]), answers):
+        if not windows.fill(seed, np.searchsorted(numbers, best["number"]), best["score"], len(best) < depth):
+            break
+    chosen, places = windows.pieces()
+    return {"number": numbers[chosen], **places}
 
 
-def _best_of(lists: Iterable[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    numbers, scores = map(np.concatenate, zip(*lists))
-    order = np.lexsort((numbers, -scores))[:depth]
-    return numbers[order], scores[order]
+def _best_of(lists: Iterable[bytes], depth: int) -> np.ndarray:
+    entries = np.frombuffer(b"".join(lists), _ENTRY)
+    return entries.take(_top(entries["score"], entries["number"], depth))
 
 
-def _as_found(seeds: Sequence[int], best: Sequence[tuple[np.ndarray, np.ndarray]]) -> Columns:
-    return {"seed": seeds, "numbers": [it.tobytes() for it, _ in best], "scores": [it.tobytes() for _, it in best]}
+def _top(scores: np.ndarray, numbers: np.ndarray, depth: int) -> np.ndarray:
+    """Where the `depth` highest scores are, best first. Ties go to the lower number."""
+    rivals = np.flatnonzero(scores >= (np.partition(scores, -depth)[-depth] if len(scores) > depth else 0))
+    return rivals[np.lexsort((numbers[rivals], -scores[rivals]))[:depth]]
 
 
-def _neighbours_in(found: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for numbers, scores in zip(found["numbers"].to_pylist(), found["scores"].to_pylist()):
-        yield np.frombuffer(numbers, np.int64), np.frombuffer(scores)
+def _entries(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    entries = np.zeros(len(rows), _ENTRY)
+    for name in _STATE:
+        entries[name] = rows[name].to_numpy()
+    return entries
 
 
 def _cut(planned: DataFrame, dtype: np.dtype) -> DataFrame:
@@ -315,94 +299,5 @@ def _cut(planned: DataFrame, dtype: np.dtype) -> DataFrame:
     def widened(pieces: pa.Array) -> Columns:
         return {"ids": [np.frombuffer(ids, dtype).astype("<u4").tobytes() for ids in pieces.to_pylist()]}
 
-    own = F.substring("ids", F.col("start") * dtype.itemsize + 1, F.col("length") * dtype.itemsize).alias("ids")
-    pieces = planned.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "bm25", own)
-    return annotate(pieces, F.col("ids"), "ids binary", widened)
-
-
-class _InvertedIndex:
-    """For each term, the documents of one shard that hold it and the BM25 score that it earns them."""
-
-    def __init__(self, documents: list[np.ndarray], corpus: _Corpus):
-        lengths = np.array([len(ids) for ids in documents])
-        # A key is a term and then its holder, in as few bytes as will do; sorting them is the main cost.
-        shift = len(documents).bit_length()
-        keys = np.concatenate(documents, dtype=np.min_scalar_type(len(corpus.idf) << shift), casting="unsafe")
-        keys <<= shift
-        keys |= np.repeat(np.arange(len(lengths), dtype=keys.dtype), lengths)
-        keys.sort()
-        runs = run_bounds(keys)
-        keys, frequency = keys[runs[:-1]], np.diff(runs)
-        self.holders = (keys & ((1 << shift) - 1)).astype(np.intp)
-        self.bounds = np.searchsorted(keys, np.arange(len(corpus.idf) + 1, dtype=keys.dtype) << shift)
-        holder_counts = np.diff(self.bounds)
-        damping = K1 * (1 - B + B * lengths / corpus.mean_length)
-        self.scores = np.repeat(corpus.idf * (K1 + 1), holder_counts)
-        self.scores *= frequency
-        self.scores /= frequency + damping[self.holders]
-        np.rint(self.scores / _SCORE_UNIT, out=self.scores)
-        self.scores *= _SCORE_UNIT
-
-        frequent = np.flatnonzero(holder_counts > _DENSE_SHARE * len(documents))
-        frequent = frequent[np.argsort(-holder_counts[frequent])[:_DENSE_TERMS]]
-        self._dense = np.zeros((len(frequent), len(documents)))
-        for row, postings in zip(self._dense, map(slice, self.bounds[frequent], self.bounds[frequent + 1])):
-            row[self.holders[postings]] = self.scores[postings]
-        # The other terms get a row beyond the matrix.
-        self._rows = np.full(len(corpus.idf), len(frequent))
-        self._rows[frequent] = np.arange(len(frequent))
-        self._sparse_counts = holder_counts * (self._rows == len(frequent))
-
-    def search(self, queries: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-        """Every document's score for each query, which is a set of terms."""
-        for at in range(0, len(queries), _QUERIES_AT_ONCE):
-            block = queries[at : at + _QUERIES_AT_ONCE]
-            is_asked = np.zeros((len(block), len(self._dense) + 1))
-            for row, terms in zip(is_asked, block):
-                row[self._rows[terms]] = 1
-            for scores, terms in zip(is_asked[:, :-1] @ self._dense, block):
-                counts = self._sparse_counts[terms]
-                postings = np.repeat(self.bounds[terms] - np.cumsum(counts) + counts, counts)
-                postings += np.arange(len(postings))
-                yield scores + np.bincount(self.holders.take(postings), self.scores.take(postings), len(scores))
-
-
-def _pack(shard: pa.Table, corpus: _Corpus, window: int) -> Columns:
-    """Pack all that is left of a phase, each document from its `start`, into sequences from `first` on."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending"), ("start", "ascending")])
-    documents = [np.frombuffer(ids, corpus.dtype) for ids in shard["ids"].to_pylist()]
-    pieces = _fill_windows(documents, shard["start"].to_pylist(), _InvertedIndex(documents, corpus), window)
-    document, start, length, sequence, offset, score = zip(*pieces)
-    return {
-        "doc_id": shard["doc_id"].take(list(document)),
-        "start": start,
-        "length": length,
-        "doc_tokens": [len(documents[it]) for it in document],
-        "sequence_id": shard["first"][0].as_py() + np.array(sequence),
-        "offset": offset,
-        "bm25": score,
-        "ids": [documents[it][at : at + n].astype("<u4").tobytes() for it, at, n in zip(document, start, length)],
-    }
-
-
-def _fill_windows(
-    documents: list[np.ndarray], starts: list[int], index: _InvertedIndex, window: int
-) -> Iterator[tuple]:
-    """Yield (document, start, length, sequence, offset, score) for every piece."""
-    contents = np.array([zlib.crc32(ids) for ids in documents])
-    is_used = np.zeros(len(documents), bool)
-    sequence, offset, scores = 0, 0, None
-    for _ in documents:
-        if offset:
-            document = int(np.argmax(np.where(is_used, -1.0, scores)))
-        else:
-            document = int(np.argmin(is_used))
-        is_used[document] = True
-        ids, start = documents[document], starts[document]
-        while start < len(ids):
-            length = min(len(ids) - start, window - offset)
-            yield document, start, length, sequence, offset, scores[document] if offset else None
-            if not offset and length < window:
-                scores = next(index.search([np.unique(ids)])) * (contents != contents[document])
-            start += length
-            sequence, offset = (sequence + 1, 0) if offset + length == window else (sequence, offset + length)
+    own = F.substring("ids", F.col("start") * dtype.itemsize + 1, F.col("length") * dtype.itemsize)
+    return annotate(planned.withColumn("ids", own).drop("key"), F.col("ids"), "ids binary", widened)
