@@ -22,6 +22,8 @@ from tripmart.session import start_session
 from tripmart.sources.datasets import read_table
 
 READ_COLUMNS = ("doc_id", "source", "text")
+# Packing may move a document only within such a stretch of the training run: a batch of 2048 sequences.
+PHASE_TOKENS = 2048 * 2048
 
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +46,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the mix reads it: never, once or twice."""
+    """The documents in training order, each as often as the mix reads it: never, once or twice.
+
+    Rows that agree in id, source and text are one document. Readings that fall due together are ordered by a hash.
+    """
     sizes = curriculum.document_sizes(docs)
     targets = curriculum.source_targets(sizes, curriculum.rotating_weights(sizes))
     plan = curriculum.plan_curriculum(sizes, targets, whole_documents=True)
@@ -52,12 +57,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces that fill sequences of 2048 tokens.
+    """Pieces that fill sequences of 2048 tokens, whose ids follow the curriculum.
 
-    The mix is stored as files whose names rise with the training position. Each is packed as a phase
-    of its own, so reading the sequences by id follows the curriculum.
+    The mix is stored in training order. It is cut into phases of `PHASE_TOKENS` by position, however many
+    files it has, and a seed searches all of its phase. A repeated row is packed again, and of neighbours
+    with equal scores the earlier comes first.
     """
-    return pack_by_retrieval(docs, phase=F.input_file_name())
+    file = F.input_file_name()
+    as_stored = F.struct(F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id())
+    return pack_by_retrieval(docs, order=as_stored, phase_tokens=PHASE_TOKENS)
 
 
 STAGES = [
