@@ -6,9 +6,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import prose
-from tests.support import assert_same_rows, rows_of, values_of
+from tests.support import assert_same_rows, rows_of, sample_folder, values_of
 from tripmart.llm.tasks import tokenizer_path
 from tripmart.scratch import materialize
+from tripmart.sources.datasets import read_table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -45,11 +46,35 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, frame):
 def test_every_stage_takes_awkward_rows_and_keeps_their_columns(spark, awkward, name, stage):
     result = stage(spark, awkward, "unused")
     assert result.count() > 0
-    if name != "packing":
+    if name == "packing":
+        assert Counter(values_of(result.where("start = 0"), "doc_id")) == Counter(values_of(awkward, "doc_id"))
+        assert sum(values_of(result, "length")) == sum(values_of(result.where("start = 0"), "doc_tokens"))
+    else:
         assert result.dtypes == awkward.dtypes
         assert set(rows_of(result)) <= set(rows_of(awkward))
 
 
+def test_sequences_follow_the_curriculum_however_many_files_the_mix_has(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "PHASE_TOKENS", 300_000)
+    results = []
+    for partitions in (8, 200):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        documents = read_table(session, sample_folder("sf0.01"), "documents")
+        mix = corpus_pipeline.mix_sources(session, documents, "unused")
+        pieces = corpus_pipeline.pack(session, materialize(mix, "mix"), "unused").drop("ids")
+        results.append(sorted(pieces.collect(), key=lambda it: (it.sequence_id, it.offset)))
+    pieces, readings = results[0], values_of(mix, "doc_id")
+    assert pieces == results[1]
+    assert sum(it.length for it in pieces) > 0.99 * 2048 * len({it.sequence_id for it in pieces})
+
+    # Sequence ids are consecutive within a phase, and each phase holds exactly the next readings of the mix.
+    phases = np.cumsum(np.diff([it.sequence_id for it in pieces], prepend=0) > 1)
+    begun = [(phase, it.doc_id) for phase, it in zip(phases, pieces) if it.start == 0]
+    assert phases[-1] >= 3 and len(begun) == len(readings)
+    assert sorted(begun) == sorted((phase, doc_id) for (phase, _), doc_id in zip(begun, readings))
+
+
 def test_an_empty_table_gives_no_pieces(spark, frame, tmp_path):
     frame(SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
