@@ -1,11 +1,13 @@
 import html
+import math
 import re
 
 import pytest
 
 from tests.llm.corpus import prose
 from tests.support import assert_same_rows, rows_of, sample_folder, values_of
-from tripmart.llm.main_text import extract_main_text
+from tripmart.llm.main_text import Densities, extract_main_text
+from tripmart.llm.page_tree import parse_page
 from tripmart.llm.queries import page_texts
 from tripmart.sources.datasets import read_table
 
@@ -48,6 +50,65 @@ PAGES = {
     "null": (None, ""),
 }
 
+HEADLINE, LEAD = "<h1>A title</h1>", f"<p>{prose(20, 15)}</p>"
+ITEMS = "".join(f"<li>{prose(number, 20)}</li>" for number in range(40))
+# Articles in everyday layouts, of which every word is content.
+LAYOUTS = {
+    "uneven sections": f"<main>{HEADLINE}<section>{LEAD}</section><section>{PARAGRAPHS * 2}</section>"
+    f"<section><h2>End</h2>{LEAD}</section></main>",
+    "lead and body": f"<div>{HEADLINE}{LEAD}<div>{PARAGRAPHS * 2}</div></div>",
+    "wrapped headline": f"<div><div>{HEADLINE}</div>{LEAD}<div>{PARAGRAPHS * 2}</div>{LEAD}</div>",
+    "long list": f"<div>{HEADLINE}{LEAD * 2}<ul>{ITEMS}</ul></div>",
+    "bare long list": f"{HEADLINE}{LEAD * 2}<ul>{ITEMS}</ul>",
+    "sections named like furniture": f"<article>{HEADLINE}{PARAGRAPHS}<section id='related-work'>{LEAD}</section>"
+    f"<div id='social-impact'><h2 id='advertising'>Impact</h2>{LEAD}</div></article>",
+    "open for comments": f"{HEADLINE}<article class='post comments-open'>{PARAGRAPHS}</article>",
+    "body named like furniture": f"{HEADLINE}<div class='story social'>{PARAGRAPHS}</div>",
+    "page in a form": f"<form><h2>A title</h2>{PARAGRAPHS}</form>",
+}
+
+
+def without_markup(page):
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", page)).split())
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_no_part_of_an_article_is_lost_with_or_without_furniture_around_it(frame, name):
+    article = LAYOUTS[name]
+    framed = f"<div><ul>{LINKS}</ul></div><div class=ad>{LEAD}</div>{article}<div>(c) us</div><footer>{LEAD}</footer>"
+    commented = f"{article}<section class='reader-comments-list'><h2>Replies</h2>{CHATTER}</section>"
+    found = extract_main_text(frame("html string", article, framed, commented))
+    assert values_of(found, "text") == [without_markup(article)] * 3
+
+
+@pytest.mark.parametrize("page", [PAGES["unmarked boxes"][0], PAGES["layout table"][0], *LAYOUTS.values()], ids=len)
+def test_densities_and_the_heart_equal_a_plain_recursion(page):
+    nodes = parse_page(page)
+    children = [[at for at, node in enumerate(nodes) if node.parent == index] for index in range(len(nodes))]
+
+    def below(index):
+        return [it for child in children[index] for it in (child, *below(child))]
+
+    def is_linked(index):
+        return index > 0 and (nodes[index].is_link or is_linked(nodes[index].parent))
+
+    def characters(index, only_linked=False):
+        return sum(len(nodes[it].text.strip()) for it in (index, *below(index)) if is_linked(it) or not only_linked)
+
+    def density(index):
+        chars, linked = characters(index), characters(index, True)
+        tags = max(sum(bool(nodes[it].tag) for it in below(index)), 1)
+        links = max(sum(nodes[it].is_link for it in below(index)), 1)
+        share = max(characters(0, True), 1) / characters(0)
+        base = max(math.log(chars / max(chars - linked, 1) * linked + share * chars + math.e), math.e)
+        return chars and chars / tags * math.log(chars / max(linked, 1) * tags / links, base)
+
+    found = Densities(nodes, [1] * len(nodes))
+    sums = [sum(map(density, own)) for own in children]
+    assert found.density == pytest.approx(list(map(density, range(len(nodes))))) and found.sums == pytest.approx(sums)
+    containers = [total for total, node in zip(sums, nodes) if node.tag not in ("", "a", "p", "li", "h1", "h2")]
+    assert sums[found.heart] == max(containers)
+
 
 @pytest.mark.parametrize("name", PAGES)
 def test_the_main_text_is_extracted(frame, name):
@@ -57,8 +118,7 @@ def test_the_main_text_is_extracted(frame, name):
 
 def test_the_sample_pages_give_their_articles(spark):
     def article(page):
-        inside = re.search("(?s)<article>(.*)</article>", page)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+        return without_markup(re.search("(?s)<article>(.*)</article>", page)[1])
 
     pages = rows_of(read_table(spark, sample_folder("sf0.01"), "pages").select("page_id", "html"))
     found = page_texts(spark, sample_folder("sf0.01")).select("page_id", "text")

@@ -3,11 +3,12 @@
 Articles have many characters per tag and few of them in links; menus are the opposite. Every node gets
 such a density, and the node whose children's densities add up highest is the heart of the article. The
 lowest density on the path from there to the body is the threshold for what else counts as content.
+Headlines and short paragraphs are too thin for any threshold, so they count by standing beside that path.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from tripmart.llm.page_tree import INLINE, PARAGRAPHS, Node, parse_page
 from tripmart.llm.tasks import Columns, annotate, whole_text
 
-# Density cannot tell a wordy advert or comment from an article, so what a page itself marks as such
-# counts as empty: these elements, and those with one of these words in their class, id or role.
+# Density cannot tell a wordy advert or comment from an article, so the page's own marks count too: these
+# elements, and those with one of these words in their class, id or role.
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select textarea".split())
 FURNITURE_WORDS = frozenset(
     """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
@@ -24,14 +25,24 @@ FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# These may follow such a word and leave its sense alone: 'related-posts' is furniture, 'related-work' need not be.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content cta form icons inner item items left link
+    links list media panel posts right section slot stories text thread top unit wrap wrapper""".split()
+)
 _QUALIFIERS = frozenset({"has", "with", "no", "without", "category", "tag"})
+# In the search for the heart, such a word lowers the density of its element and all within it to this share.
+# Readers' comments are the wordiest furniture, and are lowered further.
+MARKED_WEIGHT, COMMENT_WEIGHT = 0.02, 0.001
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ARTICLES = frozenset({"article", "main"})
+# Elements that are a part of a text, and never the frame around one.
+_PROSE = PARAGRAPHS | frozenset("blockquote dl figure hgroup ol section table tbody tfoot thead ul".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
-# A subtree away from the heart is content only if its density sum is this share of the heart's, and
-# if it has several tags: a lone box of text is a notice.
-_RIVAL_SHARE = 0.25
-
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add each page's main `text` and its `n_chars` in code points, in one pass without a shuffle.
@@ -50,66 +61,28 @@ def _main_texts(pages: pa.Array) -> Columns:
     return {"text": texts, "n_chars": [len(text) for text in texts]}
 
 
-class _Page:
-    """Parents precede their children, so one backward sweep sums up subtrees and no step recurses."""
-
-    def __init__(self, nodes: list[Node]):
-        self.nodes = nodes
-        self.is_removed = self._furniture()
-        self.chars, self.link_chars = self._characters(self.is_removed)
-        self.tags = self._below([bool(node.tag) for node in nodes], own=False)
-        self.links = self._below([node.is_link for node in nodes], own=False)
-        self.density = [self._composite_density(index) for index in range(len(nodes))]
+class Densities:
+    """Each node's `density`, times its weight, and its children's `sums`. The `heart` is the container with the most.
 
-        self.density_sum = [0.0] * len(nodes)
-        for index in range(1, len(nodes)):
-            self.density_sum[nodes[index].parent] += self.density[index]
-        # The container with the greatest sum in each subtree, or None. An outer one must beat the inner.
-        self.best: list[int | None] = [None] * len(nodes)
-        for index in reversed(range(len(nodes))):
-            inner = self.best[index]
-            if self._is_container(index) and (inner is None or self.density_sum[index] > self.density_sum[inner]):
-                self.best[index] = index
-            found, rival = self.best[index], self.best[max(nodes[index].parent, 0)]
-            if index and found is not None and (rival is None or self.density_sum[found] >= self.density_sum[rival]):
-                self.best[nodes[index].parent] = found
-
-    def main_text(self) -> str:
-        if not self.chars[0]:
-            return ""
-        heart = self.best[0]
-        threshold = min(self.density[index] for index in self._path(heart))
-        # The `article` element around a subtree brings its headline and shorter sections along.
-        articles = self._enclosing_articles()
-        parts, done = [], 0
-        for root in sorted({articles[root] or root for root in self._content_roots(heart, threshold)}):
-            if root >= done:
-                parts += [*self._text_parts(root, self.density[heart]), " "]
-                done = self.nodes[root].end
-        return _WHITE_SPACE.sub(" ", "".join(parts)).strip()
-
-    def _furniture(self) -> list[bool]:
-        """A marked element is spared if it holds the headline and most of the text: it wraps the page."""
-        nodes = self.nodes
-        is_hidden = self._within([node.is_hidden for node in nodes])
-        chars, _ = self._characters(is_hidden)
-        headlines = self._below([node.tag in ("h1", "main") for node in nodes])
-        in_article = self._within([node.tag in ("article", "main") for node in nodes])
-
-        def is_furniture(index: int, node: Node) -> bool:
-            words = _name_words(node.names) if node.names else set()
-            is_page_header = (node.tag == "header" or "header" in words) and not in_article[index]
-            is_marked = node.tag in FURNITURE_TAGS or is_page_header or not words.isdisjoint(FURNITURE_WORDS)
-            return node.is_hidden or is_marked and not (headlines[index] and 2 * chars[index] > chars[0])
+    Text of weight 0 counts as empty. Parents precede their children, so sweeps do the work and no step recurses.
+    """
 
-        return self._within([is_furniture(index, node) for index, node in enumerate(nodes)])
+    def __init__(self, nodes: list[Node], weights: Sequence[float]):
+        own = [len(node.text.strip()) if weight else 0 for node, weight in zip(nodes, weights)]
+        in_link = _within(nodes, [node.is_link for node in nodes])
+        self.chars = _below(nodes, own)
+        self.link_chars = _below(nodes, [chars * linked for chars, linked in zip(own, in_link)])
+        self.tags = _below(nodes, [bool(node.tag) for node in nodes], own=False)
+        self.links = _below(nodes, [node.is_link for node in nodes], own=False)
+        self.density = [weight * self._composite(index) for index, weight in enumerate(weights)]
 
-    def _characters(self, is_left_out: list[bool]) -> tuple[list[int], list[int]]:
-        own = [0 if left_out else len(node.text.strip()) for node, left_out in zip(self.nodes, is_left_out)]
-        in_link = self._within([node.is_link for node in self.nodes])
-        return self._below(own), self._below([chars * linked for chars, linked in zip(own, in_link)])
+        self.sums = [0.0] * len(nodes)
+        for index in range(1, len(nodes)):
+            self.sums[nodes[index].parent] += self.density[index]
+        containers = (index for index, node in enumerate(nodes) if self.chars[index] and _is_container(node))
+        self.heart = max(containers, key=lambda index: (self.sums[index], -nodes[index].end, index), default=0)
 
-    def _composite_density(self, index: int) -> float:
+    def _composite(self, index: int) -> float:
         """Characters per tag, times a logarithm that falls as links take more of the characters and tags."""
         chars, link_chars, tags = self.chars[index], self.link_chars[index], max(self.tags[index], 1)
         if not chars:
@@ -120,30 +93,95 @@ class _Page:
         # On a page without links the base would near 1 for a short text, and its density explode.
         return chars / tags * math.log(plainness, max(base, math.e))
 
-    def _content_roots(self, heart: int, threshold: float) -> Iterator[int]:
-        """Descend through the nodes that reach the threshold, and take the best container of each."""
-        index = 0
+
+class _Page:
+    def __init__(self, nodes: list[Node]):
+        self.nodes = nodes
+        self.in_article = _within(nodes, [node.tag in _ARTICLES for node in nodes])
+        self.is_removed = self._furniture()
+        self.measured = Densities(nodes, [not it for it in self.is_removed])
+
+    def main_text(self) -> str:
+        for index in self._beside_the_article():
+            self.is_removed[index] = True
+        return _WHITE_SPACE.sub(" ", "".join(self._text_parts())).strip()
+
+    def _furniture(self) -> list[bool]:
+        """What is hidden or marked, but for an element that wraps the page or, in spite of its name, the heart."""
+        nodes = self.nodes
+        is_hidden = _within(nodes, [node.is_hidden for node in nodes])
+        chars = _below(nodes, [0 if hidden else len(node.text.strip()) for node, hidden in zip(nodes, is_hidden)])
+        headlines = _below(nodes, [node.tag in ("h1", "main") for node in nodes])
+
+        def own_weight(index: int, node: Node) -> float:
+            if not node.tag or is_hidden[index]:
+                return not is_hidden[index]
+            if (headlines[index] or node.tag == "form") and 2 * chars[index] > chars[0]:
+                return 1
+            if node.tag in FURNITURE_TAGS or node.tag == "header" and not self.in_article[index]:
+                # Some sites put all that a page says into a form.
+                return MARKED_WEIGHT if node.tag == "form" else 0
+            return self._weight_of_names(index) if node.names else 1
+
+        own = [own_weight(index, node) for index, node in enumerate(nodes)]
+        weights = list(own)
+        for index in range(1, len(nodes)):
+            weights[index] *= weights[nodes[index].parent]
+        # Running text in an unmarked `article` or `main` leaves no doubt that the marked elements are not the article.
+        texts = (index for index, node in enumerate(nodes) if not node.tag and nodes[node.parent].tag not in _HEADINGS)
+        is_settled = any(chars[index] and self.in_article[index] and weights[index] == 1 for index in texts)
+        if not is_settled and any(0 < weight < 1 for weight in own):
+            for index in self._path(Densities(nodes, weights).heart):
+                own[index] = 1
+        return _within(nodes, [weight < 1 for weight in own])
+
+    def _weight_of_names(self, index: int) -> float:
+        """A name such as 'has-sidebar' says nothing of the element. Of a section, only the last word does."""
+        node = self.nodes[index]
+        marks = FURNITURE_WORDS if self.in_article[index] else FURNITURE_WORDS | {"header"}
+        names = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in node.names.split())
+        names = [words for words in names if _QUALIFIERS.isdisjoint(words) and not marks.isdisjoint(words)]
+        if not names or node.tag in _HEADINGS:
+            return 1
+        opening = next((self.nodes[it].tag for it in self._children(index) if self.nodes[it].tag), "")
+        if node.tag == "section" or node.tag in _ARTICLES or opening in _HEADINGS:
+            names = [[word for word in words if word not in _LAYOUT_WORDS][-1:] for words in names]
+        found = marks.intersection(word for words in names for word in words)
+        return COMMENT_WEIGHT if found & _COMMENT_WORDS else MARKED_WEIGHT if found else 1
+
+    def _beside_the_article(self) -> Iterator[int]:
+        """Climb from the heart to the body, and name the siblings on the way that are not content."""
+        nodes, measured = self.nodes, self.measured
+        path = list(self._path(measured.heart))
+        threshold = min(measured.density[index] for index in path)
+        paragraphs = _below(nodes, [node.tag in PARAGRAPHS and chars > 0 for node, chars in zip(nodes, measured.chars)])
+        headings = ((node.tag, at) for at, node in enumerate(nodes) if node.tag in _HEADINGS and measured.chars[at])
+        _, headline = min(headings, default=("", 0))
+
+        # All within the nearest `article` is content, and so is all within an element that has the headline as a child.
+        article = next((index for index in path if nodes[index].tag == "article"), None)
+        frames = [place for place, index in enumerate(path[:-1]) if index in (article, nodes[headline].parent)]
+        for index in path[max(frames, default=0) : -1]:
+            node = nodes[index]
+            is_part = node.tag in _PROSE or nodes[node.parent].tag == "main" or not index <= headline < node.end
+            is_outside = self.in_article[measured.heart] and not self.in_article[node.parent]
+            for other in self._children(node.parent):
+                tag = nodes[other].tag
+                if other == index or other <= headline < nodes[other].end:
+                    continue
+                if not tag or tag in INLINE:
+                    is_content = is_part and node.parent > 0 and not is_outside
+                else:
+                    is_dense = measured.density[other] >= threshold and paragraphs[other] > (not is_part)
+                    is_content = is_part and tag in _PROSE or is_dense and (tag == "article" or not is_outside)
+                    is_content &= 2 * measured.link_chars[other] < measured.chars[other]
+                if not is_content:
+                    yield other
+
+    def _text_parts(self) -> Iterator[str]:
+        """The texts that remain, with a space at the edges of blocks, less thin lists of links."""
+        measured, index, ends = self.measured, 0, []
         while index < len(self.nodes):
-            root = self.best[index]
-            if root is None or self.density[index] < threshold:
-                index = self.nodes[index].end
-                continue
-            is_rival = self.tags[root] > 1 and self.density_sum[root] >= _RIVAL_SHARE * self.density_sum[heart]
-            if root == heart or is_rival:
-                yield root
-            index += 1
-
-    def _enclosing_articles(self) -> list[int]:
-        """For each node, the nearest `article` at or above it, or 0."""
-        articles = [0] * len(self.nodes)
-        for index, node in enumerate(self.nodes):
-            articles[index] = index if node.tag == "article" else articles[node.parent]
-        return articles
-
-    def _text_parts(self, root: int, density: float) -> Iterator[str]:
-        """The texts below `root` with a space at the edges of blocks, less furniture and thin lists of links."""
-        index, ends = root, []
-        while index < self.nodes[root].end:
             node = self.nodes[index]
             while ends and ends[-1] <= index:
                 ends.pop()
@@ -151,37 +189,40 @@ class _Page:
             if node.tag and node.tag not in INLINE and not node.is_hidden:
                 ends.append(node.end)
                 yield " "
-            is_link_list = self.links[index] > 1 and self.link_chars[index] > 0.8 * self.chars[index]
-            if self.is_removed[index] or is_link_list and self._is_container(index) and self.density[index] <= density:
+            is_links = measured.links[index] > 1 and measured.link_chars[index] > 0.8 * measured.chars[index]
+            is_thin = is_links and _is_container(node) and measured.density[index] <= measured.density[measured.heart]
+            if self.is_removed[index] or is_thin and not index < measured.heart < node.end:
                 index = node.end
             else:
                 yield node.text
                 index += 1
 
-    def _is_container(self, index: int) -> bool:
-        tag = self.nodes[index].tag
-        return bool(tag) and tag not in INLINE and tag not in PARAGRAPHS and self.chars[index] > 0
+    def _children(self, index: int) -> Iterator[int]:
+        child = index + 1
+        while child < self.nodes[index].end:
+            yield child
+            child = self.nodes[child].end
 
     def _path(self, index: int) -> Iterator[int]:
         while index >= 0:
             yield index
             index = self.nodes[index].parent
 
-    def _below(self, values: list[int], own: bool = True) -> list[int]:
-        """Each subtree's sum, with or without the value of its root."""
-        sums = list(values)
-        for index in range(len(sums) - 1, 0, -1):
-            sums[self.nodes[index].parent] += sums[index]
-        return sums if own else [total - value for total, value in zip(sums, values)]
 
-    def _within(self, flags: list[bool]) -> list[bool]:
-        """Whether each node or one of its ancestors is flagged."""
-        for index in range(1, len(flags)):
-            flags[index] = flags[index] or flags[self.nodes[index].parent]
-        return flags
+def _is_container(node: Node) -> bool:
+    return bool(node.tag) and node.tag not in INLINE and node.tag not in PARAGRAPHS
+
+
+def _below(nodes: list[Node], values: list[int], own: bool = True) -> list[int]:
+    """Each subtree's sum, with or without the value of its root."""
+    sums = list(values)
+    for index in range(len(sums) - 1, 0, -1):
+        sums[nodes[index].parent] += sums[index]
+    return sums if own else [total - value for total, value in zip(sums, values)]
 
 
-def _name_words(names: str) -> set[str]:
-    """The words of names such as 'cookieBar top-nav'. A name such as 'has-sidebar' says nothing of the element."""
-    split = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names.split())
-    return {word for words in split if _QUALIFIERS.isdisjoint(words) for word in words}
+def _within(nodes: list[Node], flags: list[bool]) -> list[bool]:
+    """Whether each node or one of its ancestors is flagged."""
+    for index in range(1, len(flags)):
+        flags[index] = flags[index] or flags[nodes[index].parent]
+    return flags
