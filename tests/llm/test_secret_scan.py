@@ -4,11 +4,12 @@ import base64
 import bz2
 import gzip
 import hashlib
+import json
 import lzma
 import random
 import re
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -109,6 +110,57 @@ def test_a_bomb_is_reported_and_a_damaged_stream_is_read_as_far_as_it_goes(texts
     ]
 
 
+@pytest.mark.parametrize(("width", "line_break"), [(76, "\n    "), (40, "\n"), (50, "\r\n\t"), (16, "\n  ")])
+def test_narrow_and_indented_base64_is_read_whole(texts, width, line_break):
+    packed = [b64(gzip.compress(f"{prose(length, length)} {SECRET}".encode())) for length in range(60)]
+    runs = [line_break.join(re.findall(f"[^=]{{1,{width}}}=*", it)) for it in packed]
+    found = findings(texts(*(f"data: |{line_break}{run}\nnext: 1" for run in runs)))
+    assert all(("assign", run) in [it[:2] for it in own] for run, own in zip(runs, found))
+
+
+def test_runs_that_merely_stand_below_each_other_are_read_one_by_one(texts):
+    noise, plain, packed = b64(random.Random(1).randbytes(90))[:-1], b64(SECRET), b64(gzip.compress(KEY.encode() * 9))
+    found = findings(texts(f"{noise}\n{plain}", f"{noise}\n{packed}"))
+    assert ("assign", plain, "base64") in found[0] and found[1] == [("access", packed, "base64", "gzip")]
+
+
+def test_form_fields_and_json_within_json_are_decoded(texts):
+    nested = json.dumps({"body": json.dumps({"password": "Tr0ub4dor3"})})
+    found = findings(texts(quote_plus('password = "Tr0ub4dor+3"'), nested, json.dumps(nested)))
+    assert found == [
+        [("assign", "Tr0ub4dor%2B3", "form")],
+        [("assign", "Tr0ub4dor3", "unicode")],
+        [("assign", "Tr0ub4dor3", "unicode", "unicode")],
+    ]
+
+
+def test_a_large_blob_is_read_to_its_end_and_a_bomb_hides_no_other_run(texts):
+    content, twice = b" " * 40_000_000 + SECRET.encode(), b64(b64(SECRET))
+    blob, bomb = b64(gzip.compress(content)), b64(bz2.compress(content))
+    assert findings(texts(f"{blob} {twice}", f"{bomb} {twice}")) == [
+        [("assign", blob, "base64", "gzip"), ("assign", twice, "base64", "base64")],
+        [("undecoded", bomb, "base64", "bzip2"), ("assign", twice, "base64", "base64")],
+    ]
+    assert values_of(find_secrets(texts(bomb), max_unfolded=None), "secrets.kind") == [["assign"]]
+
+
+def test_an_inner_run_across_the_border_of_two_chunks_stays_whole(texts):
+    inner = base64.encodebytes(gzip.compress(f"{prose(1, 90_000)} {SECRET}".encode()))
+    run = b64(gzip.compress(b"~ " * 1_000_000 + inner + b" ~" * 1000))
+    assert findings(texts(run)) == [[("assign", run, "base64", "gzip", "base64", "gzip")]]
+
+
+def test_escapes_in_a_very_long_line_are_decoded_without_copying_the_line():
+    text = f"{prose(1, 50_000)} token%{'25' * 20}3Dabcdefgh {prose(2, 50_000)}"
+    _, *layers = secret_scan._layers(text, secret_scan.SECRET_RULES, max_unfolded=0)
+    assert "token=abcdefgh" in layers[20].text and sum(len(layer.text) for layer in layers) < 30_000
+
+
+def test_redaction_keeps_columns_named_like_its_own_working_one(texts):
+    documents = texts(SECRET).selectExpr("text", "1 AS redacted", "2 AS _redacted")
+    assert rows_of(redact_secrets(documents)) == [("password = [SECRET]", 1, 2, 1)]
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     def endless(layer, _):
         yield layer.child("loop", layer.text, [Stretch(0, 0, len(layer.text), False)])

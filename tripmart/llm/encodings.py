@@ -7,17 +7,21 @@ import html
 import io
 import lzma
 import re
+import string
 import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import zstandard
 
 _URL = r"%[0-9A-Fa-f]{2}"
 _ESCAPE = r"\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\x[0-9A-Fa-f]{2}|%u[0-9A-Fa-f]{4}"
+_QUOTED = r"""\\["'/\\nrt]"""
 _REFERENCE = r"&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&(?:amp|quot|apos|equals|colon);"
 # Invisible characters that break a word up, and the full-width forms of ASCII.
 _DISGUISED = "[\u00ad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
@@ -28,16 +32,28 @@ _BASE64 = "[A-Za-z0-9+/_-]"
 _BASE64_LEAST = 16
 
 # Matches every text that has an inner layer.
-ENCODED = "|".join([_URL, _ESCAPE, _REFERENCE, _DISGUISED, f"{_BASE64}{{{_BASE64_LEAST}}}"])
-
-# A run on one line, or lines of 60 characters and more with a shorter last one.
-_LAST_LINE = rf"\r?\n(?={_BASE64})(?:{_BASE64}{{4}})*+(?:{_BASE64}{{2}}==|{_BASE64}{{3}}=)?(?!{_BASE64})"
-_WRAPPED = rf"{_BASE64}{{60,}}+(?:\r?\n{_BASE64}{{60,}}+)*+(?:={{1,2}}|{_LAST_LINE})?"
+ENCODED = "|".join([_URL, _ESCAPE, _QUOTED, _REFERENCE, _DISGUISED, f"{_BASE64}{{{_BASE64_LEAST}}}"])
+
+# A run on one line, or wrapped lines, perhaps indented, with a shorter last one.
+_BREAK, _LINE = r"\r?\n[ \t]{0,64}+", f"{_BASE64}{{{_BASE64_LEAST},}}+"
+_WHOLE_LINE = rf"{_BASE64}++(?:={{1,2}}|(?=\r?\n|\Z))"
+_FIRST_LINE = rf"{_BASE64}{{60,}}+|{_LINE}(?={_BREAK}(?:{_LINE}|{_WHOLE_LINE}))"
+_LAST_LINE = rf"{_WHOLE_LINE}|(?:{_BASE64}{{4}})++(?!{_BASE64}|:)"
+_WRAPPED = rf"(?:{_FIRST_LINE})(?:{_BREAK}{_LINE})*+(?:={{1,2}}|{_BREAK}(?:{_LAST_LINE}))?"
 _BASE64_RUN = re.compile(rf"(?<!{_BASE64})(?={_BASE64}{{{_BASE64_LEAST}}})(?:{_WRAPPED}|{_BASE64}++={{0,2}})")
+_BASE64_LINE = re.compile(rf"{_LINE}={{0,2}}")
 _LOOKS_ENCODED = re.compile(f"(?s).+?{_BASE64_SIGN}")
-_STANDARD_ALPHABET = str.maketrans("-_", "+/", "=\r\n")
+_STANDARD_ALPHABET = str.maketrans("-_", "+/", "=\r\n \t")
 _UNPRINTABLE = re.compile("[\x00-\x08\x0e-\x1f\udc80-\udcff]")
 
+# Escapes are decoded with this many characters of their line on either side, and then the rest of a token.
+_CONTEXT = 512
+_TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_.=-%\\&#;"
+_TOKEN_REST = re.compile(f"[{re.escape(_TOKEN_CHARACTERS)}]*+")
+# Packed data comes out in chunks that overlap. None ends within the run that this finds in its reversed bytes.
+_CHUNK_BYTES, _OVERLAP_BYTES = 2 << 20, 16 << 10
+_OPEN_RUN = re.compile(rf"(?:[{re.escape(_TOKEN_CHARACTERS)}]++|[ \t]{{0,64}}+\n\r?)*+".encode())
+
 
 class Stretch(NamedTuple):
     """From `start` on, a layer stands for `parent_start:parent_end` of its parent, verbatim or decoded."""
@@ -79,57 +95,93 @@ class Layer:
         return self.stretches[bisect_right(self.stretches, place, key=lambda stretch: stretch.start) - 1]
 
 
-def inner_layers(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """Everything that one decoding step makes of `layer`; none unpacks to over `max_bytes` without being cut."""
-    yield from _unpacked(layer, max(max_bytes, 1))
-    yield from _unescaped(layer, "url", _URL_ESCAPES, _url_character)
-    yield from _unescaped(layer, "unicode", _UNICODE_ESCAPES, _unicode_character)
+def inner_layers(layer: Layer, max_bytes: float) -> Iterator[Layer]:
+    """Everything that one decoding step makes of `layer`. Unpacking is cut at an unbroken run of `max_bytes`."""
+    yield from _unpacked(layer, max_bytes)
+    for span in _surroundings(layer.text, _URL_ESCAPES):
+        yield _unescaped(layer, span, "url", _URL_ESCAPES, _url_character)
+        if layer.text.find("+", *span) >= 0:
+            yield _unescaped(layer, span, "form", _FORM_ESCAPES, _url_character)
+    for span in _surroundings(layer.text, _UNICODE_ESCAPES):
+        yield _unescaped(layer, span, "unicode", _UNICODE_ESCAPES, _unicode_character)
     yield from _base64_payloads(layer)
 
 
 def _url_character(escape: str) -> str:
-    return _as_text(bytes.fromhex(escape[1:]))
+    return " " if escape == "+" else _as_text(bytes.fromhex(escape[1:]))
 
 
 def _unicode_character(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
-    if len(escape) > 1:
+    if len(escape) == 2:
+        return {"n": "\n", "r": "\r", "t": "\t"}.get(escape[1], escape[1])
+    if len(escape) > 2:
         return chr(int(escape[2:], 16))
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
 
 
 _URL_ESCAPES = re.compile(_URL)
-_UNICODE_ESCAPES = re.compile(f"{_ESCAPE}|{_REFERENCE}|{_DISGUISED}")
-
-
-def _unescaped(layer: Layer, encoding: str, escapes: re.Pattern, decode: Callable[[str], str]) -> Iterator[Layer]:
-    """Each line that has escapes, with these decoded in place, so that a half-escaped secret reads whole."""
-    text, end = layer.text, 0
-    while first := escapes.search(text, end):
-        done = text.rfind("\n", 0, first.start()) + 1
-        end = text.find("\n", first.end()) + 1 or len(text)
-        parts, stretches, length = [], [], 0
-        for match in escapes.finditer(text, done, end):
-            decoded, gap = decode(match[0]), match.start() - done
-            stretches += [Stretch(length, done, match.start(), True), Stretch(length + gap, *match.span(), False)]
-            parts += [text[done : match.start()], decoded]
-            length, done = length + gap + len(decoded), match.end()
-        yield layer.child(encoding, "".join(parts) + text[done:end], [*stretches, Stretch(length, done, end, True)])
+_FORM_ESCAPES = re.compile(rf"{_URL}|\+")
+_UNICODE_ESCAPES = re.compile(f"{_ESCAPE}|{_QUOTED}|{_REFERENCE}|{_DISGUISED}")
+
+
+def _surroundings(text: str, escapes: re.Pattern) -> Iterator[tuple[int, int]]:
+    """A span around each group of nearby escapes, wide enough that a half-escaped secret reads whole."""
+    end = 0
+    while escape := escapes.search(text, end):
+        near = max(escape.start() - _CONTEXT, end)
+        start = text.rfind("\n", near, escape.start()) + 1 or end + len(text[end:near].rstrip(_TOKEN_CHARACTERS))
+        while escape:
+            line_end = text.find("\n", escape.end(), escape.end() + _CONTEXT) + 1
+            end = line_end or _TOKEN_REST.match(text, max(escape.end() + _CONTEXT, end)).end()
+            escape = escapes.search(text, escape.end(), line_end or end + _CONTEXT)
+        yield start, end
+
+
+def _unescaped(
+    layer: Layer, span: tuple[int, int], encoding: str, escapes: re.Pattern, decode: Callable[[str], str]
+) -> Layer:
+    text, (done, end) = layer.text, span
+    parts, stretches, length = [], [], 0
+    for match in escapes.finditer(text, done, end):
+        decoded, gap = decode(match[0]), match.start() - done
+        stretches += [Stretch(length, done, match.start(), True), Stretch(length + gap, *match.span(), False)]
+        parts += [text[done : match.start()], decoded]
+        length, done = length + gap + len(decoded), match.end()
+    return layer.child(encoding, "".join(parts) + text[done:end], [*stretches, Stretch(length, done, end, True)])
 
 
 def _base64_payloads(layer: Layer) -> Iterator[Layer]:
-    """Runs that decode to text or packed data. A prefix may be glued on, so all four alignments are tried."""
-    for match in _BASE64_RUN.finditer(layer.text):
-        if not _LOOKS_ENCODED.match(match[0]):
+    """Runs that decode to text or packed data. Lines that only look wrapped may each be a run of their own."""
+    for run in _BASE64_RUN.finditer(layer.text):
+        if "\n" not in run[0]:
+            yield from _decoded(layer, *run.span())
             continue
-        digits = match[0].translate(_STANDARD_ALPHABET)
-        for skipped in range(4):
-            usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
-            data = base64.b64decode(digits[skipped:usable] + "==")
-            text = _as_text(data)
-            if _unpacker(data) or 3 * len(_UNPRINTABLE.findall(text)) <= len(text):
-                yield layer.child("base64", text, [Stretch(0, *match.span(), False)])
+        lines = [line.span() for line in _BASE64_LINE.finditer(layer.text, *run.span())]
+        widths = [end - start for start, end in lines]
+        # After a shorter line, a few more letters are the text that follows.
+        stop = lines[-1][1] if widths[-1] < widths[0] and not run[0].endswith("=") else run.end()
+        payloads = list(_decoded(layer, run.start(), stop))
+        yield from payloads
+        heads = (base64.b64decode(layer.text[start : start + 8].translate(_STANDARD_ALPHABET)) for start, _ in lines)
+        packed = [start for (start, _), head in zip(lines, heads) if _unpacker(head) and start > run.start()]
+        is_wrapped = payloads and len(set(widths[:-1])) <= 1 and widths[-1] <= widths[0]
+        for span in [*pairwise([*packed, stop]), *([] if is_wrapped else lines)]:
+            yield from _decoded(layer, *span)
+
+
+def _decoded(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """A prefix may be glued on, so all four alignments are tried."""
+    if not _LOOKS_ENCODED.match(layer.text, start, end):
+        return
+    digits = layer.text[start:end].translate(_STANDARD_ALPHABET)
+    for skipped in range(4):
+        usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
+        data = base64.b64decode(digits[skipped:usable] + "==")
+        text = _as_text(data)
+        if _unpacker(data) or 3 * len(_UNPRINTABLE.findall(text)) <= len(text):
+            yield layer.child("base64", text, [Stretch(0, start, end, False)])
 
 
 class _Inflating(io.BytesIO):
@@ -159,20 +211,31 @@ def _unpacker(data: bytes) -> tuple | None:
     return next((it for it in _UNPACKERS if data.startswith(it[1])), None)
 
 
-def _unpacked(layer: Layer, max_bytes: int) -> Iterator[Layer]:
-    """What a packed layer holds, as far as it is intact."""
+def _unpacked(layer: Layer, max_bytes: float) -> Iterator[Layer]:
+    """What a packed layer holds, chunk by chunk, as far as it is intact."""
     if not (unpacker := _unpacker(_as_bytes(layer.text[:8]))):
         return
     encoding, _, opened = unpacker
-    stream, data = opened(io.BytesIO(_as_bytes(layer.text))), bytearray()
-    try:
-        while len(data) <= max_bytes and (part := stream.read1(1 << 16)):
+    stream, data, due = opened(io.BytesIO(_as_bytes(layer.text))), bytearray(), _CHUNK_BYTES
+
+    def chunk(end: int, is_cut: bool = False) -> Layer:
+        return layer.child(encoding, _as_text(bytes(data[:end])), [Stretch(0, 0, len(layer.text), False)], is_cut)
+
+    with suppress(OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        while part := stream.read1(1 << 16):
             data += part
-    except (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        pass
+            if len(data) < due:
+                continue
+            open_run = _OPEN_RUN.match(data[::-1]).end()
+            if (end := len(data) - open_run) > _OVERLAP_BYTES:
+                yield chunk(end)
+                del data[: end - _OVERLAP_BYTES]
+            elif open_run > max_bytes:
+                yield chunk(0, is_cut=True)
+                return
+            due = max(2 * len(data), _CHUNK_BYTES)
     if data:
-        is_cut = len(data) > max_bytes
-        yield layer.child(encoding, _as_text(bytes(data)), [Stretch(0, 0, len(layer.text), False)], is_cut)
+        yield chunk(len(data))
 
 
 def _as_text(data: bytes) -> str:

@@ -1,8 +1,10 @@
 """Finding credentials in text, also under layers of URL, Unicode, base64 and compression encodings."""
 
+import math
 import re
-from collections import deque
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
 from tripmart.llm.encodings import ENCODED, Layer, inner_layers
-from tripmart.llm.tasks import Columns, annotate, whole_text
+from tripmart.llm.tasks import Columns, annotate, unused_name, whole_text
 
 
 class SecretRule(NamedTuple):
@@ -41,6 +43,10 @@ SECRET_RULES = (
 )
 UNDECODED = "undecoded"
 MAX_UNFOLDED = 32 << 20
+# A little more than deflate can ever achieve, so that only nested or stronger packing counts as a bomb.
+_HONEST_RATIO = 1100
+# A layer of this length is first shown to RE2, which rules it out much faster than the scan would.
+_LARGE_LAYER = 1 << 16
 
 _FIELDS = "secrets array<struct<kind: string, start: bigint, end: bigint, layers: array<string>>>"
 
@@ -48,7 +54,7 @@ _FIELDS = "secrets array<struct<kind: string, start: bigint, end: bigint, layers
 def find_secrets(
     documents: DataFrame,
     rules: Sequence[SecretRule] = SECRET_RULES,
-    max_unfolded: int = MAX_UNFOLDED,
+    max_unfolded: int | None = MAX_UNFOLDED,
     text: str = "text",
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start`, `end` and `layers` of each finding, in one pass without a shuffle.
@@ -58,66 +64,93 @@ def find_secrets(
     base64 spans the whole encoded run. `layers` names the decodings from the outside in and is empty for
     a finding in plain sight. Findings are ordered by start, then plain ones first, then by rule.
 
-    A text's layers may add up to 16 times its length plus `max_unfolded` characters. Whatever is still encoded
-    beyond that, such as a decompression bomb, is reported as a finding of kind `undecoded`, never passed.
+    Large layers are scanned in overlapping chunks. As a guard against decompression bombs, each encoded run
+    may unfold to 1100 times its own length plus `max_unfolded` characters. One that goes on is reported as a
+    finding of kind `undecoded`, never passed, and takes nothing from the other runs. None lifts the guard.
     A null or empty text has no findings, each row stands alone, and an input column `secrets` is replaced.
     """
     return annotate(documents, whole_text(text), _FIELDS, partial(_scan_all, tuple(rules), max_unfolded))
 
 
 def redact_secrets(
-    documents: DataFrame, placeholder: str = "[SECRET]", rules: Sequence[SecretRule] = SECRET_RULES, text: str = "text"
+    documents: DataFrame,
+    placeholder: str = "[SECRET]",
+    rules: Sequence[SecretRule] = SECRET_RULES,
+    max_unfolded: int | None = MAX_UNFOLDED,
+    text: str = "text",
 ) -> DataFrame:
     """Replace each finding of `find_secrets` by `placeholder`, overlapping ones together, and add `n_secrets`.
 
     A text without findings, a null one included, stays as it is. So do all rows and other columns.
     """
+    working = unused_name(documents, "redacted")
 
     def redact(texts: pa.Array) -> Columns:
-        findings = _scan_all(tuple(rules), MAX_UNFOLDED, texts)["secrets"]
+        findings = _scan_all(tuple(rules), max_unfolded, texts)["secrets"]
         cleaned = [_replaced(it.as_py(), found, placeholder) if found else None for it, found in zip(texts, findings)]
-        return {"_redacted": cleaned, "n_secrets": [len(found) for found in findings]}
+        return {working: cleaned, "n_secrets": [len(found) for found in findings]}
 
-    redacted = annotate(documents, whole_text(text), "_redacted string, n_secrets bigint", redact)
-    return redacted.withColumn(text, F.coalesce("_redacted", named(text))).drop("_redacted")
+    redacted = annotate(documents, whole_text(text), f"{working} string, n_secrets bigint", redact)
+    return redacted.withColumn(text, F.coalesce(working, named(text))).drop(working)
 
 
-def _scan_all(rules: tuple[SecretRule, ...], max_unfolded: int, texts: pa.Array) -> Columns:
-    suspect = "|".join(f"(?:{pattern})" for pattern in [ENCODED, *(rule.pattern for rule in rules)])
+def _scan_all(rules: tuple[SecretRule, ...], max_unfolded: int | None, texts: pa.Array) -> Columns:
     compiled = [(rule, re.compile(rule.pattern, re.ASCII)) for rule in rules]
     findings = [[] for _ in range(len(texts))]
-    for index in pc.indices_nonzero(pc.match_substring_regex(texts, suspect)).to_pylist():
-        findings[index] = _scan(texts[index].as_py(), compiled, max_unfolded)
+    for index in _suspects(texts, rules):
+        findings[index] = _scan(texts[index].as_py(), compiled, math.inf if max_unfolded is None else max_unfolded)
     return {"secrets": findings}
 
 
-def _scan(text: str, rules: list[tuple[SecretRule, re.Pattern]], max_unfolded: int) -> list[tuple]:
-    """Work through the layers breadth first, so that each finding is credited to its shortest path."""
-    worklist, seen = deque([Layer.whole(text)]), set()
-    allowance = 16 * len(text) + max_unfolded
+def _suspects(texts: pa.Array, rules: Iterable[SecretRule]) -> list[int]:
+    suspect = "|".join(f"(?:{pattern})" for pattern in [ENCODED, *(rule.pattern for rule in rules)])
+    return pc.indices_nonzero(pc.match_substring_regex(texts, suspect)).to_pylist()
+
+
+def _scan(text: str, rules: list[tuple[SecretRule, re.Pattern]], max_unfolded: float) -> list[tuple]:
+    """Each finding is credited to the shortest path that led to it."""
     found: dict[tuple[int, int, str], tuple] = {}
-    while worklist:
-        layer = worklist.popleft()
+
+    def note(span: tuple[int, int], kind: str, rank: int, path: tuple[str, ...]) -> None:
+        if (*span, kind) not in found or len(path) < len(found[*span, kind][1]):
+            found[*span, kind] = rank, path
+
+    for layer in _layers(text, [rule for rule, _ in rules], max_unfolded):
+        if layer.is_cut:
+            note(layer.origin(0, len(layer.text)), UNDECODED, len(rules), layer.path)
+            continue
         for rank, (rule, pattern) in enumerate(rules):
             for match in pattern.finditer(layer.text):
                 start, end = match.span(pattern.groups)
                 if end - start >= rule.min_length:
-                    found.setdefault((*layer.origin(start, end), rule.kind), (rank, layer.path))
-        for inner in inner_layers(layer, allowance):
-            origin = inner.origin(0, len(inner.text))
-            identity = origin, xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
-            if identity in seen:
-                continue
-            seen.add(identity)
-            allowance -= len(inner.text)
-            if allowance < 0 or inner.is_cut:
-                found.setdefault((*origin, UNDECODED), (len(rules), inner.path))
-            else:
-                worklist.append(inner)
+                    note(layer.origin(start, end), rule.kind, rank, layer.path)
     ordered = sorted(found.items(), key=lambda it: (it[0][0], bool(it[1][1]), it[1][0], it[0][1]))
     return [(kind, start, end, list(path)) for (start, end, kind), (_, path) in ordered]
 
 
+def _layers(text: str, rules: Sequence[SecretRule], max_unfolded: float) -> Iterator[Layer]:
+    """The text and all that decodes from it. The worklist is taken depth first, so few layers are held at once."""
+    worklist, seen, unfolded = [(None, iter([Layer.whole(text)]))], set(), Counter()
+    while worklist:
+        if (layer := next(worklist[-1][1], None)) is None:
+            worklist.pop()
+            continue
+        run = start, end = layer.origin(0, len(layer.text))
+        unfolded[run] += len(layer.text)
+        if layer.is_cut or unfolded[run] > _HONEST_RATIO * (end - start) + max_unfolded:
+            yield replace(layer, is_cut=True)
+            while len(worklist) > 2 and worklist[-1][0] == run:
+                worklist.pop()
+            continue
+        identity = run, xxhash.xxh3_128_digest(layer.text.encode(errors="surrogatepass"))
+        if identity in seen:
+            continue
+        seen.add(identity)
+        if len(layer.text) < _LARGE_LAYER or _suspects(pa.array([layer.text.encode(errors="replace")], "utf8"), rules):
+            yield layer
+            worklist.append((run, inner_layers(layer, max_unfolded)))
+
+
 def _replaced(text: str, findings: list[tuple], placeholder: str) -> str:
     parts, done = [], 0
     for _, start, end, _ in findings:
