@@ -1,16 +1,20 @@
 """Every number, date and address here is made up, or a published test value."""
 
+import hashlib
 import ipaddress
 import re
+import string
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import AWKWARD_DOCUMENTS
-from tests.support import assert_same_rows, physical_plan, rows_of, values_of
+from tests.llm.corpus import AWKWARD_DOCUMENTS, prose
+from tests.support import assert_same_rows, physical_plan, rows_of, sample_folder, values_of
 from tripmart.llm.feistel import Feistel
 from tripmart.llm.pseudonyms import pseudonymize, restore
+from tripmart.llm.queries import PSEUDONYM_KEY_VARIABLE, pseudonymous_documents
+from tripmart.sources.datasets import read_table
 
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
@@ -91,3 +95,77 @@ def test_awkward_rows_stay_and_no_python_runs(awkward, no_documents, texts):
     assert_same_rows(pseudonymize(awkward, "k").select("doc_id", "text", "source", "n_pseudonyms"), expected)
     assert pseudonymize(no_documents, "k").count() == 0
     assert not re.search("Python|Arrow|Exchange", physical_plan(pseudonymize(texts("1"), "k")))
+
+
+def test_values_are_found_in_their_usual_surroundings_also_in_a_very_long_text(texts):
+    settings = [
+        ("1-{}x12", ["212-555-0147"]),
+        ("{}T10:00:00", ["2020-02-29"]),
+        ("卡号{}。邮箱{}谢谢", ["4111111111111111", "li@example.com"]),
+        ("{}-{}", ["192.0.2.1", "192.0.2.9"]),
+        ("{}-{}", ["01.02.2020", "05.02.2020"]),
+        ("{} BIC", ["BE68 5390 0754 7034"]),
+        (f"{{}} {prose(1, 100_000)} {{}}", ["078-05-1120", "li@example.com"]),
+    ]
+    spaced = ["FR14 2004 1010 0505 0001 3M02 606", "6011 0000 0000 0000 001"]
+    plain = [setting.format(*values) for setting, values in settings] + ["4111 1111 1111 1111 123"]
+    plain += [*(it for _, values in settings for it in values), *spaced, *(it.replace(" ", "") for it in spaced)]
+    hidden = rewritten(texts(*plain))
+    new = dict(zip(plain, hidden))
+    assert all(new[it] != it for it in plain)
+    assert hidden[: len(settings)] == [setting.format(*map(new.get, values)) for setting, values in settings]
+    assert all(new[it].replace(" ", "") == new[it.replace(" ", "")] for it in spaced)
+    assert new["4111 1111 1111 1111 123"].replace(" ", "")[:16] == new["4111111111111111"]
+    assert values_of(restore(texts(*hidden), "one key").orderBy("doc_id"), "text") == plain
+
+
+def feistel_by_hand(values, radices, tweak):
+    def digest(*parts):
+        return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+    for number in range(10):
+        seed = digest("one key", tweak, radices, number, values[1 - number % 2 :: 2])
+        for place in range(number % 2, len(values), 2):
+            values[place] = (values[place] + int(digest(seed, place)[:15], 16)) % radices[place]
+    return values
+
+
+def pseudonym_by_hand(match):
+    def moved(text, tweak):
+        runs = ["àáâãäåæçèéêëìíîïðñòóôõö", "øùúûüýþÿ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖ", "ØÙÚÛÜÝÞß"]
+        runs += [string.digits, string.ascii_lowercase, string.ascii_uppercase]
+        alphabets = [next((run for run in runs if it in run), it) for it in text]
+        places = feistel_by_hand(list(map(str.index, alphabets, text)), list(map(len, alphabets)), tweak)
+        return "".join(alphabet[place] for alphabet, place in zip(alphabets, places))
+
+    def is_luhn(digits):
+        return sum(sum(divmod(int(it) * (1 + n % 2), 10)) for n, it in enumerate(digits[::-1])) % 10 == 0
+
+    digits, layout = re.sub(r"\D", "", match[0]), re.sub(r"\d", "{}", match[0])
+    if match["email"]:
+        local, domain = match[0].split("@")
+        return f"{moved(local, domain.lower())}@{domain}"
+    if match["address"]:
+        return ".".join(map(str, feistel_by_hand(list(map(int, match[0].split("."))), [256] * 4, "ipv4")))
+    if match["phone"]:
+        return layout.format(*digits[:-10], *moved(digits[-10:], "phone"))
+    body = digits[0] + moved(digits[1:-1], f"card{digits[0]}")
+    card = next(body + check for check in string.digits if is_luhn(body + check))
+    return layout.format(*card) if is_luhn(digits) else match[0]
+
+
+def test_the_query_needs_a_key_and_equals_a_network_written_in_plain_python(spark, monkeypatch):
+    folder = sample_folder("sf0.01")
+    monkeypatch.delenv(PSEUDONYM_KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret key"):
+        pseudonymous_documents(spark, folder)
+
+    monkeypatch.setenv(PSEUDONYM_KEY_VARIABLE, "one key")
+    values = re.compile(
+        r"(?P<email>\b\w[\w.]*@[\w.]*\w)|(?P<address>\b\d+(?:\.\d+){3})|\b\d{4}(?:[ -]?\d{4}){3}\b"
+        r"|(?P<phone>(?:\+1 )?(?:\(\d{3}\) |\d{3}-)\d{3}-\d{4})"
+    )
+    plain = rows_of(read_table(spark, folder, "documents").select("doc_id", "text"))
+    expected = [(doc_id, values.sub(pseudonym_by_hand, text)) for doc_id, text in plain]
+    assert len(set(expected) - set(plain)) > 20
+    assert_same_rows(pseudonymous_documents(spark, folder).select("doc_id", "text"), expected)

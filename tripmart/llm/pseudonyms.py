@@ -5,6 +5,7 @@ value gets the same pseudonym in every document, different values get different
 the key can restore them. Everything is built-in Spark expressions, in one pass without a shuffle.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ _MONTH = "(?:January|February|March|April|May|June|July|August|September|October
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _PHONE_LAYOUTS = (
-    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
+    r"(?:\+\d{1,3}[ .-]?|(?:00)?1[.-]|1(?=\())?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
     r"\+\d{8,15}",
     r"\+\d{1,3}(?:[ -]\d{1,8}){1,2}(?:[ -]\d{2,4}){0,3}",
 )
@@ -34,6 +35,28 @@ _DATE_LAYOUTS = {
     rf"{_MONTH} [1-9]\d?, {_YEAR}": "MMMM d, yyyy",
     rf"[1-9]\d? {_MONTH} {_YEAR}": "d MMMM yyyy",
 }
+# Countries by the length of their IBANs, which tells where one that is written in groups ends.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+# What makes a value part of a longer word. Scripts without case, such as Chinese, put no spaces around numbers.
+_JOINING = r"[\p{LC}\d_]"
 
 
 class Format(NamedTuple):
@@ -52,7 +75,8 @@ def pseudonymize(
 
     - `email`: the domain, and which places of the local part are letters, digits or signs;
     - `iban` (checksum valid): the country, the layout and a valid checksum;
-    - `card` (13 to 19 digits, Luhn valid): the first digit, the layout and a valid check digit;
+    - `card` (13 to 19 digits, Luhn valid): the first digit, the layout and a valid check digit. Three
+      digits after four groups of four are read as part of the card, and the last of them may change;
     - `ssn` (issuable), `ipv4` (octets up to 255), `date` (real, 1900 to 2099): validity and layout.
       A day has one pseudonym in all its layouts;
     - `phone`: the layout, and all but the last ten digits, or with fewer all but the first two.
@@ -75,9 +99,9 @@ def _rewritten(documents: DataFrame, cipher: Feistel, kinds: Sequence[str] | Non
     if unknown := set(kinds or ()) - FORMATS.keys():
         raise ValueError(f"unknown kinds {sorted(unknown)}; there are {list(FORMATS)}")
     formats = {kind: it for kind, it in FORMATS.items() if not kinds or kind in kinds}
-    # A value is not part of a longer word or number. The look-ahead spares most words all other tests.
+    # The look-ahead spares most words all other tests.
     choices = "|".join(f"(?:{it.pattern})" for it in formats.values())
-    pattern = rf"(?<![\p{{L}}\d_]|\d[.-])(?=[\d+(A-Z]|[^\s@]{{1,64}}+@)(?:{choices})(?![\p{{L}}\d_]|[.-]\d)"
+    pattern = rf"(?<!{_JOINING})(?=[\d+(A-Z]|[^\s@]{{1,64}}+@)(?:{choices})"
 
     def replacement(value: Column) -> Column:
         found = F
@@ -151,11 +175,25 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
+    """Nineteen digits may be a card of sixteen and its security code, so both of their checksums are preserved."""
+
+    def checked(body: Column, checksum: Column) -> Column:
+        return let(body, lambda it: F.concat(it, F.pmod(checksum - _luhn_sum(F.concat(it, F.lit("0"))), 10)))
+
     def rewrite(digits: Column) -> Column:
-        network, account = F.left(digits, F.lit(1)), F.substring(digits, 2, F.length(digits) - 2)
+        is_long = F.length(digits) == 19
+        head = F.when(is_long, F.substring(digits, 1, 16)).otherwise(digits)
+        network, account = F.substring(head, 1, 1), F.substring(head, 2, F.length(head) - 2)
         moved = F.concat(network, _permuted_characters(account, cipher, F.concat(F.lit("card"), network)))
-        checked = let(moved, lambda it: F.concat(it, F.pmod(-_luhn_sum(F.concat(it, F.lit("0"))), 10).cast("string")))
-        return F.when(_luhn_sum(digits) % 10 == 0, checked)
+
+        def written(sums: Column) -> Column:
+            def with_tail(new: Column) -> Column:
+                return F.when(is_long, checked(F.concat(new, F.substring(digits, 17, 2)), sums[0])).otherwise(new)
+
+            is_valid = (sums[0] == 0) | (value != digits) & (sums[1] == 0)
+            return F.when(is_valid, let(checked(moved, sums[1]), with_tail))
+
+        return let(F.transform(F.array(digits, head), lambda it: _luhn_sum(it) % 10), written)
 
     return _in_layout(value, "0-9", rewrite)
 
@@ -221,12 +259,32 @@ def _date(value: Column, cipher: Feistel) -> Column:
     return let(let(day, moved), lambda date: by_layout(lambda layout: F.date_format(date, layout)))
 
 
+def _alone(pattern: str, joiners: str = "", suffix: str = "") -> str:
+    """Not within a longer word, unless that goes on with `suffix`, nor tied to more digits by one of `joiners`."""
+    before, after = (rf"(?<!\d[{joiners}])", rf"(?![{joiners}]\d)") if joiners else ("", "")
+    ending = f"(?:(?!{_JOINING})|(?={suffix}))" if suffix else f"(?!{_JOINING})"
+    return f"{before}(?:{pattern}){after}{ending}"
+
+
+def _iban_pattern() -> str:
+    layouts = [r"[A-Z]{2}\d\d[A-Z\d]{11,30}"]
+    for length, countries in _IBAN_COUNTRIES.items():
+        rest = rf" [A-Z\d]{{{length % 4}}}" if length % 4 else ""
+        layouts.append(rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{length // 4 - 1}}}{rest}")
+    layouts.append(r"[A-Z]{2}\d\d [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?")
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(layouts)})"
+
+
+_EMAIL = r"[\p{LC}\d_][\p{LC}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}(?:\p{LC}{2,24}|\p{Lo}{2,24})"
+_GROUPED_CARD = r"\d{4}(?: \d{4}){3} \d{3}|\d{4}(?:-\d{4}){3}-\d{3}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_DATES = (_alone(it, re.sub("[^./-]", "", layout)[:1], r"T\d") for it, layout in _DATE_LAYOUTS.items())
+
 FORMATS = {
-    "email": Format(r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
-    "card": Format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
-    "ssn": Format(r"\d{3}-\d\d-\d{4}", _ssn),
-    "ipv4": Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ipv4),
-    "date": Format("|".join(_DATE_LAYOUTS), _date),
-    "phone": Format("|".join(_PHONE_LAYOUTS), _phone),
+    "email": Format(_alone(_EMAIL), _email),
+    "iban": Format(_alone(_iban_pattern()), _iban),
+    "card": Format(_alone(r"\d{13,19}", ".") + "|" + _alone(_GROUPED_CARD, ".-"), _card),
+    "ssn": Format(_alone(r"\d{3}-\d\d-\d{4}", "-"), _ssn),
+    "ipv4": Format(_alone(rf"{_OCTET}(?:\.{_OCTET}){{3}}", "."), _ipv4),
+    "date": Format("|".join(_DATES), _date),
+    "phone": Format(_alone("|".join(_PHONE_LAYOUTS), ".-", r"x\d"), _phone),
 }

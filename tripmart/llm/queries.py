@@ -1,6 +1,7 @@
 """Each corpus operator, applied with its production settings to a whole table of a data folder."""
 
 import hashlib
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tripmart.scratch import materialize
 from tripmart.sources.datasets import read_table
 
 PSEUDONYM_KEY_SETTING = "spark.tripmart.pseudonym.secret"
+PSEUDONYM_KEY_VARIABLE = "TRIPMART_PSEUDONYM_SECRET"
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +109,11 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal values.
 
-    The key is the setting `spark.tripmart.pseudonym.secret`. Without it a public example key is used,
-    which protects nothing.
+    The key is the setting `spark.tripmart.pseudonym.secret`, or else the environment variable
+    TRIPMART_PSEUDONYM_SECRET. There is no default, since whoever knows the key can restore the values.
     """
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, "public example key")
+    if not (key := spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)):
+        raise ValueError(f"pseudonyms need a secret key: set {PSEUDONYM_KEY_SETTING} or {PSEUDONYM_KEY_VARIABLE}")
     return pseudonymize(_texts(spark, data_dir), key).withColumn("pii_kinds", F.array_join("pii_kinds", ","))
 
 
