@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from tests.support import rows_of, sample_folder
+from tripmart.llm import permutation_index
 from tripmart.llm.permutation_index import build_index, measure_recall, nearest_neighbours
 from tripmart.llm.queries import embedding_neighbours
+from tripmart.llm.tasks import map_batches
 from tripmart.sources.datasets import read_table
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -44,6 +46,39 @@ def test_recall_over_shards_and_blocks_when_a_third_are_near_copies(frame):
     assert measure_recall(index, queries, found) == pytest.approx(recall, abs=0.01)
 
 
+@pytest.mark.parametrize("dimensions", [64, 384])
+def test_recall_on_shapeless_vectors(frame, dimensions):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(16_000, dimensions)).astype(np.float32)))
+    table = frame(VECTORS, *rows)
+    found = nearest_neighbours(build_index(table, shard_size=8000), table.where("vec_id % 50 = 0"))
+    assert recall_by_hand(rows_of(found.orderBy("query_id", "rank")), rows, 50) >= 0.9
+
+
+def test_a_query_among_clusters_visits_few_shards(frame, monkeypatch):
+    draw, visits = np.random.default_rng(1), []
+    vectors = draw.normal(size=(100, 32))[draw.integers(100, size=8000)] + 0.3 * draw.normal(size=(8000, 32))
+    rows = list(enumerate(vectors.astype(np.float32)))
+
+    def watched(queries, fields, compute):
+        result = map_batches(queries, fields, compute)
+        visits.append(result.count() if "shard" in fields else 0)
+        return result
+
+    table = frame(VECTORS, *rows)
+    index = build_index(table, pivots=256, prefix=16, shard_size=400)
+    monkeypatch.setattr(permutation_index, "map_batches", watched)
+    found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), min_rerank=20)
+    assert recall_by_hand(rows_of(found.orderBy("query_id", "rank")), rows, 20) >= 0.9
+    assert index.shards == 20 and 400 <= visits[-2] < 2 * 400
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(frame):
+    rows = [(number, [1.0] * length + [float(number)]) for number, length in enumerate([1, 1, 1, 2, 2, 7, 7])]
+    table = frame(VECTORS, *rows)
+    found = nearest_neighbours(build_index(table, sample=2), table).select("query_id", "vec_id")
+    assert sorted(rows_of(found)) == [(a, b) for a, u in rows for b, v in rows if a != b and len(u) == len(v)]
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(frame):
     usable = [(0, [1.0, 0.0]), (7, [1.0, 1.0]), (7, [1.0, 1.0]), (3, [2.0, 2.0]), (9, [-1e30, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]

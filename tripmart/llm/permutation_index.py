@@ -3,34 +3,49 @@
 Vectors that lie close together see the same pivots in about the same order. So each vector is posted,
 with the rank, in the inverted file of each of its nearest pivots. A query reads the files of its own
 nearest pivots, orders the vectors by Spearman's footrule, and reranks the best by their true cosine.
+
+The index is sharded by pivot: a vector lives with the nearest one, its home, and a query is sent only to
+the shards of its own nearest pivots. How many of those, and how deep to rerank, is measured on the data.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
 from tripmart.llm.tasks import Columns, map_batches
 from tripmart.llm.words import bounds_of
+from tripmart.operators.lookups import look_up
 from tripmart.scratch import materialize
+from tripmart.session import small_frame
 
 _ROWS_AT_ONCE = 1024
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_CACHED_VALUES = 1 << 15
+_ROUNDING = 1e-6
+_FOUND = {"query_id": "bigint", "vec_id": "bigint", "score": "double", "margin": "double", "share": "double"}
+_HOMES = "length int, home int, start bigint, size bigint, first_shard int, shard_size bigint"
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Unit `pivots`, and a stored `table` of `vec_id`, `vector`, `permutation` and `shard`."""
+    """Unit `pivots`, and a stored `table` of `vec_id`, `vector`, `permutation` and `shard`.
+
+    For each length of vector, `homes` has the first and the last shard of every pivot.
+    """
 
     pivots: np.ndarray
     prefix: int
     table: DataFrame
     shards: int
+    homes: Mapping[int, np.ndarray]
 
 
 def build_index(
@@ -45,63 +60,70 @@ def build_index(
     """Index every usable vector by its `prefix` nearest of `pivots` pivots, in shards of about `shard_size`.
 
     Only the pivots are fitted on a sample: the `sample` rows with the least hash. Each is the one farthest
-    from those chosen before, so a large group of near copies takes few of them.
+    from those chosen before, so a large group of near copies takes few of them. Similar pivots share a
+    shard, and one that is home to very many vectors is split over several.
 
-    A row takes no part if its id or vector is null, or if the vector is zero, holds a null or a number
-    that is not finite, or has another length than most. Repeated rows count once; other columns are ignored.
+    A row takes no part if its id or vector is null, or if the vector is zero or holds a null or a number that
+    is not finite. Each length of vector has its own shards. Repeated rows count once; other columns are ignored.
     """
     usable = _usable(vectors, vec_id, vector)
-    commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length, rows = commonest or (1, 0)
-    usable = usable.where(F.size("vector") == length)
-    drawn = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(sample).toArrow()
-    chosen = _spread_out(_unit(_matrix(drawn["vector"], length)), pivots)
-
-    shards = max(1, math.ceil(rows / shard_size))
-    table = _with_permutations(usable, chosen, prefix).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    return PermutationIndex(chosen, prefix, materialize(table, "permutations"), shards)
+    drawn = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(sample).toArrow().combine_chunks()
+    width = pc.max(pc.list_value_length(drawn["vector"])).as_py() or 1
+    points = [_fitted(matrix, width) for _, matrix in _blocks(drawn.to_batches(), sample)]
+    chosen = _in_a_chain(_spread_out(np.concatenate(points or [np.ones((1, 1), np.float32)]), pivots))
+
+    fields, prefix = "vec_id bigint, vector array<double>, permutation array<int>", min(prefix, len(chosen))
+    permute = partial(_permuted, vectors.sparkSession.sparkContext.broadcast(chosen), prefix)
+    table = materialize(map_batches(usable.distinct(), fields, permute), "permutations")
+    housed = table.withColumns({"length": F.size("vector"), "home": F.col("permutation")[0]})
+    counted = housed.groupBy("length", "home").count().toArrow()
+    lengths, pivot, count = (column.to_numpy() for column in counted.columns)
+
+    lines, homes, shards = [], {}, 0
+    for length in np.unique(lengths).tolist():
+        sizes = np.bincount(pivot[lengths == length], count[lengths == length], len(chosen)).astype(np.int64)
+        starts, total = bounds_of(sizes)[:-1], int(sizes.sum())
+        even_size = math.ceil(total / math.ceil(total / shard_size))
+        homes[length] = shards + np.minimum([starts, starts + np.maximum(sizes - 1, 0)], total - 1) // even_size
+        lines += [(length, home, starts[home], sizes[home], shards, even_size) for home in np.flatnonzero(sizes)]
+        shards += math.ceil(total / even_size)
+    placed = look_up(housed, small_frame(vectors.sparkSession, lines, _HOMES), ["length", "home"], ["vec_id"])
+    shard = F.expr("int(first_shard + (start + pmod(xxhash64(vec_id), size)) DIV shard_size) AS shard")
+    return PermutationIndex(chosen, prefix, placed.select(*table.columns, shard), max(shards, 1), homes)
 
 
 def nearest_neighbours(
     index: PermutationIndex,
     queries: DataFrame,
     k: int = 5,
-    rerank_share: float = 0.02,
+    recall: float = 0.96,
     min_rerank: int = 256,
-    block_size: int = 2048,
+    block_size: int = _ROWS_AT_ONCE,
+    trial_queries: int = 128,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """The `k` nearest vectors found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    The score is the exact cosine in double precision, and ties go to the smaller id. A query never finds
-    its own id, and finds all vectors if there are fewer than `k`. Unusable queries find nothing.
+    The score is the exact cosine in double precision, and ties go to the smaller id. A query finds only
+    vectors of its own length, never its own id, and all if there are fewer than `k`. An unusable one finds none.
 
-    Each block of `block_size` queries meets each shard in a task of its own. There a query reranks the
-    first `rerank_share` of the shard by footrule, at least `min_rerank`, and then doubles that depth for
-    as long as doing so improves its result. So dense regions, where the footrule tells little, get more.
+    First the `trial_queries` with the least hash are answered exactly. That shows how far beyond its nearest
+    pivot a query must look, and what share of a shard it must rerank, for the wanted `recall`; 1 asks for brute
+    force. Data with clusters needs little of either, and shapeless data every shard. A query reranks at least
+    `min_rerank` vectors of a shard, and doubles its depth for as long as that improves its result.
+
+    Each shard is loaded by one task, through which its queries stream, `block_size` at a time.
     """
-    usable = _usable(queries, vec_id, vector).where(F.size("vector") == index.pivots.shape[1])
-    asked = materialize(_with_permutations(usable, index.pivots, index.prefix), "queries")
-    blocks = max(1, math.ceil(asked.count() / block_size))
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    asked = asked.withColumn("shard", _each_below(index.shards)).groupBy("shard", "block")
-    indexed = index.table.withColumn("block", _each_below(blocks)).groupBy("shard", "block")
-    n_pivots, length = index.pivots.shape
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = []
-        if len(shard) and len(block):
-            files = _InvertedFiles(shard, n_pivots, length)
-            depth = max(k, min_rerank, math.ceil(rerank_share * len(shard)))
-            for query in zip(block["vec_id"].to_numpy(), _matrix(block["vector"], length), _permutations(block)):
-                found += files.search(*query, k, depth)
-        return pa.table(list(zip(*found)), schema=_FOUND) if found else _FOUND.empty_table()
-
-    found = indexed.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    asked = materialize(_usable(queries, vec_id, vector).distinct(), "queries")
+    search = partial(_search, index, k, max(k, min_rerank), block_size)
+    reach = math.inf, 1.0
+    if recall < 1:
+        truth = search(asked.orderBy(F.xxhash64("vec_id", "vector")).limit(trial_queries), *reach).toArrow()
+        # Either limit may lose half of the neighbours that can be spared.
+        if len(truth):
+            reach = [np.quantile(truth[name], (1 + recall) / 2, method="higher") for name in ("margin", "share")]
+    return search(asked, *reach).drop("margin", "share")
 
 
 def measure_recall(
@@ -111,7 +133,7 @@ def measure_recall(
 
     The truth is a search that reranks every vector, which is brute force.
     """
-    truth = nearest_neighbours(index, queries, k, rerank_share=1.0, **columns)
+    truth = nearest_neighbours(index, queries, k, recall=1.0, **columns)
     hits = truth.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
     wanted, hit = hits.agg(F.count("*"), F.count("hit")).first()
     return hit / wanted if wanted else 1.0
@@ -120,13 +142,14 @@ def measure_recall(
 class _InvertedFiles:
     """One shard's vectors, and for each pivot the vectors that have it among their nearest, with its rank."""
 
-    def __init__(self, shard: pa.Table, n_pivots: int, length: int):
+    def __init__(self, shard: pa.Table, pivots: np.ndarray):
         shard = shard.sort_by("vec_id")
-        self.ids, self.vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"], length)
+        self.ids, self.vectors = shard["vec_id"].to_numpy(), _matrix(shard["vector"].combine_chunks())
         self.norms = np.sqrt((self.vectors**2).sum(axis=1))
-        permutations = _permutations(shard)
-        self.holders, self.ranks = np.divmod(np.argsort(permutations.ravel(), kind="stable"), permutations.shape[1])
-        self.bounds = bounds_of(np.bincount(permutations.ravel(), minlength=n_pivots))
+        permutations = shard["permutation"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+        self.pivots, self.homes, self.prefix = pivots, permutations[:, 0], permutations.shape[1]
+        self.holders, self.ranks = np.divmod(np.argsort(permutations.ravel(), kind="stable"), self.prefix)
+        self.bounds = bounds_of(np.bincount(permutations.ravel(), minlength=len(pivots)))
 
     def footrules(self, permutation: np.ndarray) -> np.ndarray:
         """Each vector's summed difference in rank to the query; a pivot outside a prefix ranks just after it."""
@@ -137,20 +160,69 @@ class _InvertedFiles:
         distances = prefix * (prefix + 1) - np.bincount(self.holders[postings], saved, len(self.ids))
         return distances.astype(np.min_scalar_type(prefix * (prefix + 1)))
 
-    def search(self, query_id: int, vector: np.ndarray, permutation: np.ndarray, k: int, depth: int) -> list[tuple]:
-        order = np.argsort(self.footrules(permutation), kind="stable")
+    def search(self, query_id: int, vector: np.ndarray, k: int, depth: int) -> list[tuple]:
+        """The neighbours found, each with the margin and the share of the shard that it takes to reach it."""
+        nearness = _fitted(vector[None], self.pivots.shape[1]) @ self.pivots.T
+        order = np.argsort(self.footrules(_nearest(nearness, self.prefix)[0]), kind="stable")
         order = order[self.ids[order] != query_id]
         best, scores, done = order[:0], np.zeros(0), 0
         while done < len(order):
             rows = order[done:depth]
-            cosines = (self.vectors[rows] * vector).sum(axis=1) / (self.norms[rows] * np.sqrt((vector**2).sum()))
+            parts = np.array_split(rows, len(rows) * len(vector) // _CACHED_VALUES + 1)
+            products = [(self.vectors.take(part, axis=0) * vector).sum(axis=1) for part in parts]
+            cosines = np.concatenate(products) / (self.norms[rows] * np.sqrt((vector**2).sum()))
             rows, cosines = np.concatenate([best, rows]), np.concatenate([scores, cosines])
             contenders = np.flatnonzero(cosines >= np.sort(cosines)[-k:][0])
             top = contenders[np.lexsort((rows[contenders], -cosines[contenders]))[:k]]
             if np.array_equal(rows[top], best):
                 break
             best, scores, done, depth = rows[top], cosines[top], depth, 2 * depth
-        return [(query_id, *neighbour) for neighbour in zip(self.ids[best], scores)]
+        margins = (nearness.max() - nearness[0, self.homes[best]]).tolist()
+        shares = [(np.argmax(order == row) + 1) / len(self.ids) for row in best]
+        return [(query_id, *neighbour) for neighbour in zip(self.ids[best], scores, margins, shares)]
+
+
+def _search(
+    index: PermutationIndex, k: int, least_depth: int, block_size: int, queries: DataFrame, margin: float, share: float
+) -> DataFrame:
+    shared = queries.sparkSession.sparkContext.broadcast((index.pivots, index.homes))
+
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        indexed, files = [], None
+        for batch in batches:
+            if not files:
+                indexed.append(batch.filter(batch["permutation"].is_valid()))
+            for block, matrix in _blocks([batch.filter(batch["permutation"].is_null())], block_size):
+                if not any(map(len, indexed)):
+                    return
+                files = files or _InvertedFiles(pa.Table.from_batches(indexed), shared.value[0])
+                depth = max(least_depth, math.ceil(share * len(files.ids)))
+                found = [it for own in zip(block["vec_id"].to_numpy(), matrix) for it in files.search(*own, k, depth)]
+                yield {name: [row[at] for row in found] for at, name in enumerate(_FOUND)}
+
+    sent = map_batches(queries, "vec_id bigint, vector array<double>, shard int", partial(_routed, shared, margin))
+    both = index.table.unionByName(sent, allowMissingColumns=True).repartitionById(index.shards, "shard")
+    fields = ", ".join(f"{name} {kind}" for name, kind in _FOUND.items())
+    found = map_batches(both.sortWithinPartitions(F.col("permutation").isNull()), fields, search_shard)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), *found.columns[1:]).where(F.col("rank") <= k)
+
+
+def _routed(shared: Broadcast, margin: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each query once for every shard of the pivots whose cosine is within `margin` of its nearest one's."""
+    pivots, homes = shared.value
+    for block, matrix in _blocks(batches, 64):
+        if matrix.shape[1] not in homes:
+            continue
+        first, last = homes[matrix.shape[1]]
+        nearness = _fitted(matrix, pivots.shape[1]) @ pivots.T
+        asking, visited = np.nonzero(nearness.max(axis=1, keepdims=True) - nearness <= margin + _ROUNDING)
+        steps = np.zeros((len(block), last[-1] + 2), np.int32)
+        for edge, step in ((first, 1), (last + 1, -1)):
+            np.add.at(steps, (asking, edge[visited]), step)
+        rows, shards = np.nonzero(steps.cumsum(axis=1))
+        for part in (slice(at, at + _ROWS_AT_ONCE) for at in range(0, len(rows), _ROWS_AT_ONCE)):
+            yield {name: block[name].take(rows[part]) for name in ("vec_id", "vector")} | {"shard": shards[part]}
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -159,25 +231,26 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+def _permuted(pivots: Broadcast, prefix: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block, matrix in _blocks(batches, _ROWS_AT_ONCE):
+        nearest = _nearest(_fitted(matrix, pivots.value.shape[1]) @ pivots.value.T, prefix)
+        lists = pa.ListArray.from_arrays(np.arange(len(block) + 1) * prefix, nearest.ravel())
+        yield {"vec_id": block["vec_id"], "vector": block["vector"], "permutation": lists}
 
 
-def _with_permutations(rows: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(pivots)
-    prefix = min(prefix, len(pivots))
+def _nearest(nearness: np.ndarray, count: int) -> np.ndarray:
+    """For each line, the `count` columns with the greatest values, greatest first."""
+    nearest = np.argpartition(-nearness, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(nearest, np.take_along_axis(-nearness, nearest, 1).argsort(axis=1), 1)
 
-    def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for first in range(0, len(batch) if prefix else 0, _ROWS_AT_ONCE):
-                part = batch[first : first + _ROWS_AT_ONCE]
-                distances = -_unit(_matrix(part["vector"], shared.value.shape[1])) @ shared.value.T
-                nearest = np.argpartition(distances, prefix - 1, axis=1)[:, :prefix]
-                nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
-                lists = pa.ListArray.from_arrays(np.arange(len(part) + 1) * prefix, nearest.ravel())
-                yield {"vec_id": part["vec_id"], "vector": part["vector"], "permutation": lists}
 
-    return map_batches(rows.distinct(), "vec_id bigint, vector array<double>, permutation array<int>", permute)
+def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Up to `size` rows whose vectors have one length, and these as a matrix."""
+    for batch in batches:
+        lengths = batch["vector"].value_lengths()
+        for alike in (batch.filter(pc.equal(lengths, length)) for length in lengths.unique()):
+            for block in (alike[first : first + size] for first in range(0, len(alike), size)):
+                yield block, _matrix(block["vector"])
 
 
 def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
@@ -190,16 +263,22 @@ def _spread_out(points: np.ndarray, count: int) -> np.ndarray:
     return points[chosen]
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    """Rows scaled by a power of two, which changes no cosine and keeps squares from overflowing."""
-    matrix = pa.chunked_array(vectors if isinstance(vectors, pa.ChunkedArray) else [vectors]).combine_chunks()
-    matrix = matrix.flatten().to_numpy().reshape(-1, length)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _in_a_chain(points: np.ndarray) -> np.ndarray:
+    """Unit vectors in an order in which each is followed by the nearest of those that remain."""
+    order, taken = [0], np.zeros(len(points))
+    for _ in points[1:]:
+        taken[order[-1]] = np.inf
+        order.append(np.argmax(points @ points[order[-1]] - taken))
+    return points[order]
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Rows scaled by a power of two, which changes no cosine and keeps squares from overflowing."""
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _permutations(rows: pa.Table) -> np.ndarray:
-    return rows["permutation"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _fitted(matrix: np.ndarray, width: int) -> np.ndarray:
+    """Unit vectors, cut or padded to the `width` of the pivots. Only their permutations come from these."""
+    unit = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)[:, :width]
+    return unit if unit.shape[1] == width else np.pad(unit, ((0, 0), (0, width - unit.shape[1])))
