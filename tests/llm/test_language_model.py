@@ -85,3 +85,10 @@ def test_fitting_raises_the_likelihood_of_held_out_documents(spark):
 
     unfitted = lattice_scores(documents.where(documents.doc_id.isin(held_out)), PieceModel.from_sentencepiece())
     assert sum(values_of(scored.where("held_out"), "score")) > 0.8 * sum(values_of(unfitted, "score"))
+
+
+def test_columns_named_like_the_working_ones_are_carried_through_the_frequency_scores(texts):
+    names = [f"{mark}{name}" for name in ("known", "gain", "row", "others", "own", "filler") for mark in ("", "_")]
+    documents = texts("a b").selectExpr("text", *(f"'{name}' AS {name}" for name in names))
+    scored = word_frequency_scores(documents, count_words(documents), common_words=1)
+    assert rows_of(scored.drop("base_score")) == [(*names, 3, 3)]

@@ -2,6 +2,7 @@ from collections import Counter
 
 from tests.llm.corpus import AWKWARD_DOCUMENTS, prose, words_of
 from tests.support import assert_same_rows, physical_plan, rows_of, sample_folder
+from tripmart.llm.queries import repetition_verdicts
 from tripmart.llm.repetition import judge_repetition, repetition_coverage
 from tripmart.sources.datasets import read_table
 
@@ -40,6 +41,16 @@ def test_the_sample_is_measured_as_by_hand(spark):
     assert_same_rows(repetition_coverage(documents).select("doc_id", *MEASURES), expected)
 
 
+def test_the_query_gives_the_base_measures_and_keeps_no_document_that_fails_them(spark):
+    expected = []
+    for doc_id, text, *_ in rows_of(read_table(spark, sample_folder("sf0.001"), "documents")):
+        n_words, *counts, n_repeat_words = measured_by_hand(text)[:5]
+        expected.append((doc_id, n_words, *counts, n_repeat_words, n_words < 10 or 5 * n_repeat_words > n_words))
+    found = rows_of(repetition_verdicts(spark, sample_folder("sf0.001")))
+    assert_same_rows([row[:7] for row in found], expected)
+    assert {(True, False), (False, True)} <= {row[6:8] for row in found} and not any(all(row[6:8]) for row in found)
+
+
 def test_no_ngram_runs_from_one_text_into_the_next(texts):
     assert rows_of(repetition_coverage(texts(*["a b c d e f"] * 3)).select("n_repeat_words")) == [(0,)] * 3
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named, without
-from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, whole_text
+from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, unused_name, whole_text
 from tripmart.llm.words import Words, bounds_of
 from tripmart.scratch import materialize
 
@@ -59,24 +59,27 @@ def word_frequency_scores(
     common = short.orderBy(F.desc("times"), "word").limit(common_words).toArrow().combine_chunks()
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
-    fields = "n_tokens bigint, n_known bigint, base_score double, _others array<string>"
-    looked_up = annotate(documents, whole_text(text), fields, lambda texts: _look_up(texts, shared.value, smoothing))
-    rows = materialize(looked_up.drop(text).withColumn("_row", F.monotonically_increasing_id()), "common-words")
-    others = rows.select("_row", F.explode("_others").alias("word")).join(counts.table, "word")
-    known = others.groupBy("_row").agg(
-        F.count("*").alias("_known"), F.sum(F.log10(1 + F.col("times") / smoothing)).alias("_gain")
+    # The caller's columns travel in a struct, where no working column can clash with them.
+    kept = without(documents.columns, [text, "n_tokens", "n_known", "base_score"])
+    own = F.struct(F.lit(0).alias(unused_name(documents, "filler")), *map(named, kept))
+    texts = documents.select(own.alias("own"), whole_text(text).alias("text"))
+    fields = "n_tokens bigint, n_known bigint, base_score double, others array<string>"
+    looked_up = annotate(texts, F.col("text"), fields, lambda chunk: _look_up(chunk, shared.value, smoothing))
+    rows = materialize(looked_up.drop("text").withColumn("row", F.monotonically_increasing_id()), "common-words")
+    others = rows.select("row", F.explode("others").alias("word")).join(counts.table, "word")
+    known = others.groupBy("row").agg(
+        F.count("*").alias("known"), F.sum(F.log10(1 + F.col("times") / smoothing)).alias("gain")
     )
 
-    # Every token starts out as unknown; `base_score` and `_gain` so far hold what the known ones add.
+    # Every token starts out as unknown; `base_score` and `gain` so far hold what the known ones add.
     unknown = math.log10(smoothing / (counts.tokens + smoothing * (counts.distinct + 1)))
-    gain = F.col("base_score") + F.coalesce("_gain", F.lit(0.0)) + math.log10(1 + counts.texts / smoothing)
-    scored = rows.drop("_others").join(known, "_row", "left").withColumns(
-        {
-            "n_known": F.col("n_known") + F.coalesce("_known", F.lit(0)) + int(counts.texts > 0),
-            "base_score": F.col("n_tokens") * unknown + gain,
-        }
+    gain = F.col("base_score") + F.coalesce("gain", F.lit(0.0)) + math.log10(1 + counts.texts / smoothing)
+    return rows.drop("others").join(known, "row", "left").select(
+        *(F.col("own")[name].alias(name) for name in kept),
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("known", F.lit(0)) + int(counts.texts > 0)).alias("n_known"),
+        (F.col("n_tokens") * unknown + gain).alias("base_score"),
     )
-    return scored.select(*map(named, without(scored.columns, ["_row", "_known", "_gain"])))
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -108,5 +111,5 @@ def _look_up(texts: pa.Array, common: pa.Table, smoothing: float) -> Columns:
         "n_tokens": words.counts + 1,
         "n_known": words.counts - n_others,
         "base_score": words.totals(np.log10(1 + times / smoothing)[words.codes]),
-        "_others": pa.ListArray.from_arrays(bounds_of(n_others), words.distinct.take(words.codes[is_other])),
+        "others": pa.ListArray.from_arrays(bounds_of(n_others), words.distinct.take(words.codes[is_other])),
     }
