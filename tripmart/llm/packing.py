@@ -10,7 +10,7 @@ answers, and a table records what is left, until that fits a shard. The search i
 with the square of a phase's documents, and only linearly with the number of phases.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,13 +28,14 @@ from tripmart.operators.totals import total_before
 from tripmart.operators.unions import stack
 from tripmart.scratch import materialize
 
-_SEQUENCE_BITS = 48
+_SEQUENCE_BITS, _BLOCK_BITS = 48, 11
 # Choosing a neighbour scans the shard, so its documents are bounded as well as its tokens.
 _SHARD_TOKENS, _SHARD_DOCUMENTS = 1 << 22, 1 << 14
 # A batch of seeds asks for this many neighbours in all. A seed that needs more ends the batch and asks again.
 _NEIGHBOURS_AT_ONCE, _LEAST_DEPTH = 1 << 19, 512
 # A document's `number` is its place in its phase, and its tokens from `start` on are unused.
 _ENTRY = np.dtype([("number", "<i8"), ("start", "<i4"), ("doc_tokens", "<i4"), ("score", "<f8")])
+_ORDER = ("order", "doc_id", "content")
 _STATE = _ENTRY.names[:3]
 _FOUND = "seed bigint, entries binary"
 _PLACES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, bm25 double"
@@ -90,17 +91,21 @@ def pack_by_retrieval(
     tokens, waiting = stored.select("key", "doc_id", "ids"), _lined_up(stored.drop("ids"), phase_tokens)
     phases = waiting.groupBy("sequence_id").agg(_fits_a_shard(shard_tokens).alias("fits"))
     large = [row.sequence_id for row in phases.where("NOT fits").collect()]
-    rests, plans = [waiting.where(~F.col("sequence_id").isin(large))], []
+    fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PLACES}, ids binary"
+
+    def packed(shards: DataFrame) -> DataFrame:
+        shards = shards.select("sequence_id", "doc_id", "ids", *_STATE)
+        return map_groups(shards, ["sequence_id"], fields, lambda shard: _pack(shard, corpus.value, window))
+
+    pieces, plans = [packed(_by_phase(stored, waiting, large))], []
     for first in large:
         own = waiting.where(F.col("sequence_id") == first)
         rest, planned = _plan_in_batches(own, tokens, corpus, window, shard_tokens)
-        rests.append(rest)
+        pieces.append(packed(tokens.join(F.broadcast(rest), "key")))
         plans += planned
-
-    fields = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_PLACES}, ids binary"
-    shards = tokens.join(stack(rests), "key").drop("key")
-    packed = map_groups(shards, ["sequence_id"], fields, lambda shard: _pack(shard, corpus.value, window))
-    return packed.unionByName(_cut(tokens.join(stack(plans), "key"), encoder.dtype)) if plans else packed
+    if plans:
+        pieces.append(_cut(tokens.join(stack(plans), "key"), encoder.dtype).select(pieces[0].columns))
+    return stack(pieces)
 
 
 class _Windows:
@@ -144,7 +149,7 @@ class _Windows:
 def _lined_up(documents: DataFrame, phase_tokens: int | None) -> DataFrame:
     """Store each document's `key` and state, and the `sequence_id` that its phase is to fill next."""
     load = F.greatest("doc_tokens", F.lit(_SHARD_TOKENS // _SHARD_DOCUMENTS))
-    numbered = total_before(documents, load, "number", [F.col("order"), F.col("doc_id"), F.col("content")], ["phase"])
+    numbered = total_before(documents, load, "number", list(map(F.col, _ORDER)), ["phase"])
     rank = F.row_number().over(Window.orderBy("phase")).cast("bigint") - 1
     phases = documents.select("phase").distinct().withColumn("first", F.shiftleft(rank, _SEQUENCE_BITS))
     placed = look_up(numbered, materialize(phases, "phases"), ["phase"], ["key"])
@@ -156,6 +161,23 @@ def _lined_up(documents: DataFrame, phase_tokens: int | None) -> DataFrame:
     return materialize(waiting, "waiting")
 
 
+def _by_phase(stored: DataFrame, waiting: DataFrame, left_out: Sequence[int]) -> DataFrame:
+    """The stored documents with their state, but for some phases, in a single shuffle of their ids.
+
+    Documents that were stored side by side are mostly in one phase. So instead of being joined with
+    `waiting`, each looks its phase up among the few `turns` at which that changes within its block of keys.
+    """
+    block, sequence_id = F.shiftright("key", _BLOCK_BITS), F.col("sequence_id")
+    before = F.lag(sequence_id).over(Window.partitionBy("block").orderBy("key"))
+    turns = waiting.withColumn("block", block).withColumn("is_turn", ~sequence_id.eqNullSafe(before)).where("is_turn")
+    turns = turns.groupBy("block").agg(F.collect_list(F.struct("key", sequence_id)).alias("turns"))
+    located = look_up(stored.withColumn("block", block), materialize(turns, "turns"), ["block"], ["key"])
+    last_turn = F.array_max(F.filter("turns", lambda turn: turn["key"] <= F.col("key")))
+    phased = located.withColumn("sequence_id", last_turn["sequence_id"]).where(~sequence_id.isin(left_out))
+    number = F.row_number().over(Window.partitionBy(sequence_id).orderBy(*_ORDER))
+    return phased.withColumns({"number": number, "start": F.lit(0)})
+
+
 def _fits_a_shard(shard_tokens: int) -> Column:
     """A shard may run over by one document, however long."""
     return (F.sum("doc_tokens") - F.max("doc_tokens") <= shard_tokens) & (F.count("*") <= _SHARD_DOCUMENTS)
