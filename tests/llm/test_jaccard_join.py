@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import AWKWARD_DOCUMENTS, DOCUMENTS, lower_words_of, prose
 from tests.support import assert_same_rows, rows_of, sample_folder
 from tripmart.llm import jaccard_join
+from tripmart.llm.bundles import bundled
 from tripmart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tripmart.llm.queries import near_duplicate_components
 from tripmart.llm.shingles import PrefixFilter, ShingleSets
@@ -72,6 +73,69 @@ def test_classes_are_the_same_without_frequencies_and_broadcasts(frame, monkeypa
     assert_same_rows(found, [row[:4] for row in classes_by_hand(documents, 5, 80)])
 
 
+def stock_documents(count):
+    """Each is made of 4 of 100 paragraphs, and every tenth has a twin with one more word."""
+    draw, paragraphs = random.Random(2), [prose(1000 + number, 50, vocabulary=10**9) for number in range(100)]
+    values = [" ".join(draw.sample(paragraphs, 4)) for _ in range(count)]
+    values += [f"{text} more" for text in values[::10]]
+    return [(10_000 + number, text, "a") for number, text in enumerate(values)]
+
+
+@pytest.fixture
+def tiled_sets(monkeypatch):
+    """Gathers the numbers of whole sets that are sent into tiles."""
+    counts, map_groups = [], jaccard_join.map_groups
+
+    def counting(rows, keys, *others):
+        if "shingles" in rows.columns:
+            counts.append(rows.count())
+        return map_groups(rows, keys, *others)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("count_links", "percent"), [(False, 85), (True, 60)])
+def test_split_families_lose_no_link(frame, monkeypatch, tiled_sets, count_links, percent):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 64)
+    monkeypatch.setattr(jaccard_join, "MOST_OPEN_BLOCKS", 0)
+    documents, columns = tangled_corpus() + stock_documents(300), COLUMNS[: 4 + count_links]
+    found = similarity_classes(frame(DOCUMENTS, *documents), 4, percent / 100, count_links=count_links)
+    assert_same_rows(found.select(columns), [row[: len(columns)] for row in classes_by_hand(documents, 4, percent)])
+    assert tiled_sets[0] == 0 < tiled_sets[1]
+
+
+def test_shared_boilerplate_costs_work_in_proportion(frame, tiled_sets):
+    work = []
+    for count in (3000, 6000):
+        tiled_sets.clear()
+        found = similarity_classes(frame(DOCUMENTS, *stock_documents(count)), 4, 0.85)
+        assert found.where("component_size > 1").count() >= 2 * count // 10
+        work.append(sum(tiled_sets))
+    assert work[0] < 3000 and work[1] <= 2.5 * work[0]
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pairwise(texts, tiled_sets):
+    found = similarity_classes(texts(*(f"{prose(5, 200)} copy{number}" for number in range(3000))))
+    assert_same_rows(found.select("component_id", "component_size").distinct(), [(0, 3000)])
+    assert sum(tiled_sets) == 0
+
+
+@pytest.mark.parametrize("percent", [30, 80, 85, 100])
+def test_sets_on_the_threshold_share_the_needed_bundles(percent):
+    draw, threshold = np.random.default_rng(percent), Fraction(percent, 100)
+    for union in [*range(1, 150), 5000]:
+        hashes, unshared = draw.integers(-(2**63), 2**63, union).tolist(), union * (100 - percent) // 100
+        for own in {0, unshared // 2}:
+            sets = ShingleSets.from_lists(pa.array([hashes[: union - unshared + own], hashes[own:]]))
+            smaller, larger = {}, {}
+            for grades, needed, tokens in (bundled(sets, threshold, step) for step in (0, 1)):
+                smaller[grades[0]] = needed[0], set(tokens.hashes[: tokens.bounds[1]])
+                larger[grades[1]] = needed[1], set(tokens.hashes[tokens.bounds[1] :])
+            needs, bundles = zip(smaller[min(larger)], larger[min(larger)])
+            assert len(set.intersection(*bundles)) >= max(needs) >= min(needs) > 0
+
+
 def test_the_sample_equals_brute_force(spark):
     documents = rows_of(read_table(spark, sample_folder("sf0.01"), "documents").select("doc_id", "text"))
     found = near_duplicate_components(spark, sample_folder("sf0.01"))

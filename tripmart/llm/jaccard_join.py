@@ -3,7 +3,8 @@
 1. One pass fingerprints every set, so that copies act as one, and finds the frequent shingles.
 2. A second posts each set's prefix under several global orders. Two sets are candidates if they meet
    in a posting list under every order. A long list is not expanded: its sets are tied to one of them.
-3. Connected candidates form a family, whose sets are fetched and compared tile by tile.
+3. Connected candidates form a family, whose sets are fetched and compared tile by tile. If shared
+   boilerplate has tied many unlike sets into one, prefix filters on `bundles` of shingles split it first.
 4. The verified links are closed into components.
 
 Only the candidates' texts enter a shuffle, unless there are too many candidates to broadcast. No step
@@ -24,10 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.identifiers import named
+from tripmart.llm.bundles import bundle_candidates
 from tripmart.llm.shingles import LEVEL_SHIFT, MAX_ORDERS, PrefixFilter, ShingleSets
 from tripmart.llm.tasks import Columns, annotate, in_chunks, map_batches, map_groups, unused_name, whole_text
-from tripmart.llm.words import bounds_of, owners, run_bounds, sums_within
+from tripmart.llm.words import owners, run_bounds, sums_within
 from tripmart.operators.graphs import connected_components
+from tripmart.operators.lookups import look_up
 from tripmart.scratch import materialize
 
 # These bound memory and broadcasts. None of them can change a result.
@@ -38,6 +41,7 @@ LONGEST_EXPANDED_LIST = 256
 CROWDED_LEVEL = 5
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 20
+MOST_OPEN_BLOCKS = 4
 BROADCAST_KEYS = 500_000
 
 
@@ -264,43 +268,59 @@ def _fetched(texts: DataFrame, members: DataFrame, width: int, shared: Broadcast
     return materialize(sets.drop("doc_id", "key", "text"), "candidate-sets")
 
 
-def _verified(sets: DataFrame, shared: Broadcast, count_links: bool) -> DataFrame:
+def _verified(sets: DataFrame, shared: Broadcast, count_links: bool, may_split: bool = True) -> DataFrame:
     """Rows of `member`, a `root` that links connect it to, and a part of its number of `links`."""
+    settled = _settled(sets, shared.value, count_links)
+    marked, is_open = sets.join(settled, "member", "left"), F.col("root").isNull()
+    layout = marked.groupBy("family").agg(_blocks(is_open).alias("open"), _blocks(~is_open).alias("closed"))
+    layout = materialize(layout.where("open > 0"), "layout")
+    is_tangled = (F.col("open") > MOST_OPEN_BLOCKS) & F.lit(may_split)
+    links = _tiled(marked, layout.where(~is_tangled), shared).unionByName(settled, allowMissingColumns=True)
+    if layout.where(is_tangled).isEmpty():
+        return links
+
+    tangled = look_up(sets, layout.where(is_tangled).select("family"), ["family"], ["member"])
+    families = connected_components(bundle_candidates(tangled, shared.value.threshold, shared.value.orders))
+    families = _broadcast_if_few(materialize(families.toDF("member", "family"), "finer-families"))
+    finer = materialize(sets.drop("family").join(families, "member"), "candidate-sets")
+    return links.unionByName(_verified(finer, shared, count_links, may_split=False))
+
 
-    def blocks(is_counted: Column) -> Column:
-        load = F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES)
-        return F.ceil(F.sum(F.when(is_counted, load).otherwise(0)))
+def _blocks(is_counted: Column) -> Column:
+    load = F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES)
+    return F.ceil(F.sum(F.when(is_counted, load).otherwise(0)))
 
+
+def _settled(sets: DataFrame, prefix_filter: PrefixFilter, count_links: bool) -> DataFrame:
+    """Each `member` of a large family that links to the `root`, the family's most typical set."""
     most_typical = F.max_by("member", "typical").alias("root")
-    families = sets.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"), most_typical)
+    families = sets.groupBy("family").agg(_blocks(F.lit(True)).alias("blocks"), most_typical)
     large = materialize(families.where((F.col("blocks") > 1) & F.lit(not count_links)), "large-families")
     leaders = sets.join(large, F.col("member") == F.col("root"), "left_semi")
     leaders = leaders.selectExpr("family", "member AS root", "shingles AS root_shingles", "size AS root_size")
     overlap = F.size(F.array_intersect("shingles", "root_shingles")).cast("bigint")
-    compared = sets.join(leaders, "family").withColumn("overlap", overlap)
-    settled = compared.where(shared.value.reaches(F.col("overlap"), F.col("size") + F.col("root_size")))
-    settled = materialize(settled.select("member", "root"), "settled")
+    compared = look_up(sets, materialize(leaders, "leaders"), ["family"], ["member"]).withColumn("overlap", overlap)
+    settled = compared.where(prefix_filter.reaches(F.col("overlap"), F.col("size") + F.col("root_size")))
+    return materialize(settled.select("member", "root"), "settled")
 
-    # Open blocks come first and meet every block. Settled ones meet only those.
-    marked, is_open = sets.join(settled, "member", "left"), F.col("root").isNull()
-    layout = marked.groupBy("family").agg(blocks(is_open).alias("open"), blocks(~is_open).alias("closed"))
-    draw = F.xxhash64("member")
+
+def _tiled(marked: DataFrame, layout: DataFrame, shared: Broadcast) -> DataFrame:
+    """Compare the families of `layout`. Open blocks come first and meet every block; settled ones meet only those."""
+    is_open, draw = F.col("root").isNull(), F.xxhash64("member")
     block = F.when(is_open, F.pmod(draw, "open")).otherwise(F.col("open") + F.pmod(draw, "closed"))
     partners = F.sequence(F.lit(0), F.col("open") + F.when(is_open, F.col("closed")).otherwise(0) - 1)
-    placed = marked.join(materialize(layout.where("open > 0"), "layout"), "family").withColumn("block", block)
+    placed = look_up(marked, layout, ["family"], ["member"]).withColumn("block", block)
     tiles = placed.select("family", "member", "copies", "shingles", "block", F.explode(partners).alias("partner"))
     tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     fields = "member bigint, root bigint, links bigint"
-    linked = map_groups(tiles, ["family", "low", "high"], fields, lambda tile: _join_tile(tile, shared.value))
-    return linked.unionByName(settled, allowMissingColumns=True)
+    return map_groups(tiles, ["family", "low", "high"], fields, lambda tile: _join_tile(tile, shared.value))
 
 
 def _join_tile(tile: pa.Table, prefix_filter: PrefixFilter) -> Columns:
     """Compare one block with itself, or two with each other: intersect the filters, then verify."""
     tile = tile.sort_by("member")
     member, copies, block = (tile[name].to_numpy() for name in ("member", "copies", "block"))
-    shingles = tile["shingles"].combine_chunks()
-    sets = ShingleSets(shingles.flatten().to_numpy(), bounds_of(shingles.value_lengths().to_numpy()))
+    sets = ShingleSets.from_lists(tile["shingles"].combine_chunks())
     is_diagonal = tile["low"][0] == tile["high"][0]
     is_link = ~np.eye(len(member), dtype=bool) if is_diagonal else block[:, None] != block
     for prefix in prefix_filter.prefixes(sets):

@@ -47,6 +47,10 @@ class ShingleSets:
         is_new[bounds[:-1][words.counts > 0]] = True
         return cls(hashes[is_new], bounds_of(sums_within(is_new, bounds)))
 
+    @classmethod
+    def from_lists(cls, lists: pa.Array) -> "ShingleSets":
+        return cls(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
+
     @property
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
