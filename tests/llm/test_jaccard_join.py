@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD_DOCUMENTS, DOCUMENTS, lower_words_of, prose
 from tests.support import assert_same_rows, rows_of, sample_folder
@@ -162,6 +163,12 @@ def test_awkward_rows_get_their_classes(awkward, no_documents):
     assert similarity_classes(no_documents).count() == 0
 
 
+def test_rows_whose_keys_collide_stay_apart(texts, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_row_key", lambda doc_id, text: F.col(doc_id) % 2)
+    kept = drop_near_duplicates(texts(prose(1, 60), prose(2, 60), f"{prose(2, 60)} more", prose(3, 60), prose(1, 60)))
+    assert_same_rows(kept.select("doc_id"), [(0,), (1,), (3,)])
+
+
 def test_one_row_of_each_group_stays(awkward):
     near_copy = awkward.where("doc_id = 8").selectExpr("30L AS doc_id", "concat(text, ' more') AS text")
     kept = drop_near_duplicates(awkward.unionByName(near_copy, allowMissingColumns=True))

@@ -85,9 +85,10 @@ def drop_near_duplicates(
     """
     classes = _classes(documents, width, threshold, orders, False, doc_id, text)
     key = unused_name(documents, "key")
-    grouped = classes.where("component_size > 1").groupBy(F.col("key").alias(key))
-    grouped = materialize(grouped.agg(F.expr("count_if(key = first_key) AS first_rows")), "duplicates")
-    keyed = documents.withColumn(key, _row_key(doc_id, text))
+    grouped = classes.where("component_size > 1").groupBy(F.struct("doc_id", "key").alias(key))
+    first_rows = F.expr("count_if(doc_id <=> component_id AND key = first_key) AS first_rows")
+    grouped = materialize(grouped.agg(first_rows), "duplicates")
+    keyed = documents.withColumn(key, F.struct(named(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("key")))
     kept = keyed.join(_broadcast_if_few(grouped.where("first_rows != 1")), key, "left_anti")
     repeated = grouped.where("first_rows > 1")
     if not repeated.isEmpty():
@@ -96,11 +97,12 @@ def drop_near_duplicates(
 
 
 def _row_key(doc_id: str, text: str) -> Column:
+    """Tells the rows of one id apart. In a large corpus keys collide, so a row is found by id and key together."""
     return F.xxhash64(named(doc_id), whole_text(text))
 
 
 def _broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """For rows of a few numbers each. Beyond the limit, the join shuffles."""
+    """For rows of an id and a few numbers each. Beyond the limit, the join shuffles."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
@@ -121,7 +123,7 @@ def _classes(
     postings = orders * ((1 - threshold) * (rows.agg(F.sum("n_shingles")).first()[0] or 0) + rows.count())
     candidates = _candidates(texts, width, shared, max(1, math.ceil(postings / POSTINGS_PER_SHARD)))
     families = connected_components(candidates).toDF("member", "family")
-    members = sets.join(families, "member").select(F.col("first.key").alias("key"), "member", "family", "copies")
+    members = sets.join(families, "member").select("first", "member", "family", "copies")
     links = materialize(_verified(_fetched(texts, members, width, shared), shared, count_links), "links")
 
     labels = connected_components(links.select(F.col("member").alias("a"), F.col("root").alias("b")))
@@ -263,9 +265,11 @@ def _fetched(texts: DataFrame, members: DataFrame, width: int, shared: Broadcast
         typical = sums_within(shared.value.levels_of(sets), sets.bounds) / np.maximum(sets.sizes, 1)
         return {"shingles": pa.ListArray.from_arrays(sets.bounds, sets.hashes), "size": sets.sizes, "typical": typical}
 
-    wanted = texts.join(_broadcast_if_few(materialize(members, "members")), "key").dropDuplicates(["key"])
+    is_first = F.struct("doc_id", "key") == F.struct("first.doc_id", "first.key")
+    wanted = texts.join(_broadcast_if_few(materialize(members, "members")), is_first)
+    wanted = wanted.drop("doc_id", "key", "first").dropDuplicates(["member"])
     sets = annotate(wanted, F.col("text"), "shingles array<bigint>, size bigint, typical double", shingled)
-    return materialize(sets.drop("doc_id", "key", "text"), "candidate-sets")
+    return materialize(sets.drop("text"), "candidate-sets")
 
 
 def _verified(sets: DataFrame, shared: Broadcast, count_links: bool, may_split: bool = True) -> DataFrame:
