@@ -83,3 +83,13 @@ def test_documents_come_whole_and_in_training_order(awkward):
     expected = rows_of(plan.orderBy("position").select("doc_id", "position"))
     assert rows_of(ordered.select("doc_id", "position")) == expected
     assert set(rows_of(ordered.select("doc_id", "text", "source"))) <= set(AWKWARD_DOCUMENTS)
+
+
+def test_documents_whose_keys_collide_stay_apart(frame, monkeypatch):
+    monkeypatch.setattr(curriculum, "_key", lambda doc_id, source, text: F.col(doc_id) % 2)
+    rows = [(number, "word " * (number + 1), "ab"[number % 3 == 0]) for number in range(12)]
+    documents = frame(DOCUMENTS, *rows)
+    sizes, targets, plan = mixed(documents)
+    assert_is_the_mix_of(curriculum.mix_summary(sizes, targets, plan), rows)
+    read = curriculum.in_training_order(documents, plan)
+    assert_same_rows(read.select("doc_id", "position"), rows_of(plan.select("doc_id", "position")))

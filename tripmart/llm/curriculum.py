@@ -23,7 +23,7 @@ ROTATION = ((3.0, (1.0, 2.0, 4.0)), (1.0, (3.0, 1.0, 0.5)), (2.0, (1.0, 1.0, 1.0
 def document_sizes(
     documents: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text"
 ) -> DataFrame:
-    """A stored table of `doc_id`, `source`, `size` in words, and a `key` that finds the row again.
+    """A stored table of `doc_id`, `source`, `size` in words, and a `key` that, with the id, finds the row again.
 
     A null text has size 0, and null is a source like any other. Rows that agree in id, source and
     text are one document. No other column is read.
@@ -55,7 +55,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float = 1.5, ma
     until none does. If the sources cannot supply the budget, each gives all that it may.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _by_source(totals, weights.select("source", "weight", "schedule"), "left")
+    sources = _joined(totals, weights.select("source", "weight", "schedule"), ["source"], "left")
     sources = materialize(sources.fillna({"weight": 0}), "sources")
     weight, cap = F.col("weight"), max_epochs * F.col("source_size")
 
@@ -85,13 +85,13 @@ def plan_curriculum(sizes: DataFrame, targets: DataFrame, whole_documents: bool
     A `schedule` lists a source's relative demand at evenly spaced moments of the run, with straight lines
     between them; null means steady. Its integral, scaled to the target, is the words due by each moment,
     and `progress` (0 to 1) is the moment at which the middle of the reading falls due. `position` is the
-    number of words before the reading when all sources are merged by progress, ties by key and epoch.
+    number of words before the reading when all sources are merged by progress, ties by key, id and epoch.
     """
-    order = [F.xxhash64("key", F.lit(seed)), F.col("key")]
+    order = [F.xxhash64("key", F.lit(seed)), F.col("key"), F.col("doc_id")]
     queued = total_before(sizes.where("size > 0"), F.col("size"), "ahead", order, ["source"])
     demand = targets.where("target >= 0.5").select("source", "source_size", F.round("target").alias("due"), "schedule")
     epochs = F.sequence(F.lit(0), F.ceil(F.col("due") / F.col("source_size")).cast("int") - 1)
-    readings = _by_source(queued, _integrated(demand), "inner").withColumn("epoch", F.explode(epochs))
+    readings = _joined(queued, _integrated(demand), ["source"]).withColumn("epoch", F.explode(epochs))
 
     start = F.col("epoch") * F.col("source_size") + F.col("ahead")
     room = (F.col("due") - start).cast("bigint")
@@ -99,15 +99,15 @@ def plan_curriculum(sizes: DataFrame, targets: DataFrame, whole_documents: bool
     taken = readings.withColumn("words", words).where("words > 0")
     timed = taken.withColumn("progress", _moment(F.least(F.lit(1.0), (start + F.col("words") / 2) / F.col("due"))))
     timed = materialize(timed.select("key", "doc_id", "source", "size", "epoch", "words", "progress"), "readings")
-    return total_before(timed, F.col("words"), "position", [F.col("progress"), F.col("key"), F.col("epoch")])
+    return total_before(timed, F.col("words"), "position", list(map(F.col, ["progress", "key", "doc_id", "epoch"])))
 
 
 def mix_summary(sizes: DataFrame, targets: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document's `size`, `source_size`, `target`, words `taken` (0 if unread) and training `positions`."""
-    readings = plan.groupBy("key").agg(
+    readings = plan.groupBy("key", "doc_id").agg(
         F.sum("words").alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")
     )
-    documents = _by_source(sizes.join(readings, "key", "left"), targets, "inner").fillna({"taken": 0})
+    documents = _joined(_joined(sizes, readings, ["key", "doc_id"], "left"), targets, ["source"]).fillna({"taken": 0})
     positions = F.coalesce("positions", F.array().cast("array<bigint>")).alias("positions")
     return documents.select("doc_id", "size", "source_size", "target", "taken", "source", positions)
 
@@ -120,8 +120,9 @@ def in_training_order(
     Texts stay whole, so the plan should be one of `whole_documents`.
     """
     key = unused_name(documents, "key")
-    places = materialize(plan.select(F.col("key").alias(key), "position"), "positions")
-    read = documents.drop("position").withColumn(key, _key(doc_id, source, text)).join(places, key).drop(key)
+    places = materialize(plan.select("key", "doc_id", "position"), "positions").toDF(key, doc_id, "position")
+    keyed = documents.drop("position").withColumn(key, _key(doc_id, source, text))
+    read = _joined(keyed, places, [key, doc_id]).drop(key)
     ranges = read.repartitionByRange(shuffle_partitions(documents.sparkSession), "position")
     # Repeated input rows all meet the same readings; the window drops them within the range sort.
     numbered = ranges.withColumn(key, F.row_number().over(Window.partitionBy("position").orderBy("position")))
@@ -132,9 +133,11 @@ def _key(doc_id: str, source: str, text: str) -> Column:
     return F.xxhash64(named(doc_id), named(source).isNull(), named(source), named(text))
 
 
-def _by_source(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    right = right.withColumnRenamed("source", "_source")
-    return left.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which null equals null."""
+    others = {key: unused_name(left, key) for key in keys}
+    matches = [named(key).eqNullSafe(named(other)) for key, other in others.items()]
+    return left.join(right.withColumnsRenamed(others), matches, how).drop(*others.values())
 
 
 def _integrated(demand: DataFrame) -> DataFrame:
