@@ -123,7 +123,8 @@ def _classes(
     postings = orders * ((1 - threshold) * (rows.agg(F.sum("n_shingles")).first()[0] or 0) + rows.count())
     candidates = _candidates(texts, width, shared, max(1, math.ceil(postings / POSTINGS_PER_SHARD)))
     families = connected_components(candidates).toDF("member", "family")
-    members = sets.join(families, "member").select("first", "member", "family", "copies")
+    first = F.struct("first.doc_id", "first.key").alias("row")
+    members = sets.join(families, "member").select(first, "member", "family", "copies")
     links = materialize(_verified(_fetched(texts, members, width, shared), shared, count_links), "links")
 
     labels = connected_components(links.select(F.col("member").alias("a"), F.col("root").alias("b")))
@@ -265,11 +266,10 @@ def _fetched(texts: DataFrame, members: DataFrame, width: int, shared: Broadcast
         typical = sums_within(shared.value.levels_of(sets), sets.bounds) / np.maximum(sets.sizes, 1)
         return {"shingles": pa.ListArray.from_arrays(sets.bounds, sets.hashes), "size": sets.sizes, "typical": typical}
 
-    is_first = F.struct("doc_id", "key") == F.struct("first.doc_id", "first.key")
-    wanted = texts.join(_broadcast_if_few(materialize(members, "members")), is_first)
-    wanted = wanted.drop("doc_id", "key", "first").dropDuplicates(["member"])
+    rows = texts.select(F.struct("doc_id", "key").alias("row"), "text")
+    wanted = rows.join(_broadcast_if_few(materialize(members, "members")), "row").dropDuplicates(["row"])
     sets = annotate(wanted, F.col("text"), "shingles array<bigint>, size bigint, typical double", shingled)
-    return materialize(sets.drop("text"), "candidate-sets")
+    return materialize(sets.drop("row", "text"), "candidate-sets")
 
 
 def _verified(sets: DataFrame, shared: Broadcast, count_links: bool, may_split: bool = True) -> DataFrame:
