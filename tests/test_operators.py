@@ -1,19 +1,20 @@
 import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duckdb_over, rows_of, values_of
-from tripmart.operators import queries, values
+from tripmart.functions.times import from_epoch_micros, to_epoch_micros
+from tripmart.operators import queries, temporal, values
 from tripmart.operators.columns import nullify_empty_strings, select_star
 from tripmart.operators.deduplication import deduplicate, mark_first
 from tripmart.operators.neighbours import with_next_row
 from tripmart.operators.repetition import repeat_rows
 from tripmart.operators.reshaping import pivot, unpivot
 from tripmart.operators.series import date_spine, generate_series
-from tripmart.operators.temporal import as_of_join, covering_pairs
+from tripmart.operators.temporal import as_of_join, covering_pairs, covering_totals
 from tripmart.operators.unions import find_tables, union_by_pattern, union_relations
 from tripmart.operators.values import column_values, list_column_values, restrict_to_spans, restrict_to_values
 
@@ -269,3 +270,35 @@ def test_temporal_joins_equal_a_search_of_all_pairs(frame):
     assert_same_rows(as_of_join(asked, held, "k", "at", "since", ["n"]).select("event", "n"), latest)
     covering = [(row[1], it[1]) for row, found in earlier for it in found if it[3] and row[2] < it[3]]
     assert_same_rows(covering_pairs(asked, held, "k", "at", "since", "until").select("event", "n"), covering)
+
+
+def test_covering_totals_equal_a_search_of_all_pairs(frame, monkeypatch):
+    """Times lie around 1970 and a daylight-saving gap, from microseconds to years apart. Only key 1 is crowded."""
+    monkeypatch.setattr(temporal, "MOST_PAIRED", 20)
+    dice = random.Random(2)
+
+    def moment():
+        offset = timedelta(microseconds=dice.randint(-3, 3) * dice.choice([1, 1, 10**5, 10**9, 10**14]))
+        return dice.choice([datetime(1970, 1, 1), datetime(2024, 3, 10, 2)]) + offset if dice.random() < 0.95 else None
+
+    events = [(dice.choice([None, 1, 1, 2, 3]), moment()) for _ in range(400)]
+    spans = [(key, number, moment(), moment()) for number, key in enumerate([None, 2] * 20 + [1] * 600)]
+    found = {(key, at): [] for key, at in events if key and at}
+    for (key, at), numbers in found.items():
+        numbers += [n for own, n, since, until in spans if own == key and since and until and since <= at < until]
+    asked = frame("k int, at timestamp_ntz", *events)
+    held = frame("k int, n int, since timestamp_ntz, until timestamp_ntz", *spans)
+    totals = covering_totals(asked, held, "k", "at", "since", "until", F.col("n"))
+    assert_same_rows(totals, [(*event, len(numbers), max(numbers)) for event, numbers in found.items() if numbers])
+
+
+def test_a_key_with_ten_billion_covering_pairs_is_totalled_without_them(spark):
+    size, number = 100_000, F.col("id")
+    times = {"since": from_epoch_micros(number * 1000), "until": from_epoch_micros((number + size) * 1000)}
+    held = spark.range(size).withColumns({"k": F.lit(1), **times})
+    asked = spark.range(2 * size).select(F.lit(1).alias("k"), times["since"].alias("at"))
+    totals = covering_totals(asked, held, "k", "at", "since", "until", number)
+    step = to_epoch_micros("at") / 1000
+    expected = {"n_covering": F.least(step + 1, 2 * size - 1 - step), "greatest": F.least(step, F.lit(size - 1))}
+    right = totals.agg(*(F.count_if(F.col(name) == value) for name, value in expected.items()), F.count("*"))
+    assert_same_rows(right, [(2 * size - 1,) * 3])

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.times import to_epoch_micros
 from tripmart.identifiers import named
+from tripmart.scratch import materialize
+
+# A key with more intervals in one cell of time is never paired with its events. This cannot change a result.
+MOST_PAIRED = 64
+# Each half of a node of the interval tree is cut into 2^12 spans, which tasks sum up on their own.
+_SPAN_BITS = 12
 
 
 def as_of_join(
@@ -45,15 +52,74 @@ def covering_pairs(events: DataFrame, intervals: DataFrame, key: str, at: str, s
     Time is cut into cells of a day, 16 days, 256 days and so on. An interval goes to the one or two cells
     of the finest width that it does not exceed, and an event looks into its own cell of each width in use.
     """
+    placed = _in_cells(intervals, start, end)
+    widths = [row[0] for row in placed.select("_width").distinct().collect()]
+    probes = events.withColumn("_width", F.explode(F.lit(widths).cast("array<bigint>"))).withColumn("_cell", _cell(at))
+    pairs = probes.join(placed, [key, "_width", "_cell"]).where((named(start) <= named(at)) & (named(at) < named(end)))
+    return pairs.drop("_width", "_cell")
+
+
+def covering_totals(
+    events: DataFrame, intervals: DataFrame, key: str, at: str, start: str, end: str, value: Column
+) -> DataFrame:
+    """Each covered `key` and `at` once, with its intervals' number `n_covering` and their `greatest` `value`.
+
+    This sums up `covering_pairs` of zoneless times, but its work stays in proportion to the two tables
+    even if thousands of a key's intervals overlap: such a key goes through an interval tree instead.
+    """
+    moments = events.select(named(key).alias("key"), named(at).alias("moment")).dropna().distinct()
+    periods = intervals.select(named(key), named(start), named(end), value).toDF("key", "since", "until", "value")
+    periods = periods.where("key IS NOT NULL AND since < until")
+    cells = _in_cells(periods, "since", "until").groupBy("key", "_width", "_cell").count()
+    crowded = materialize(cells.where(F.col("count") > MOST_PAIRED).select("key").distinct(), "crowded-keys")
+
+    pairs = covering_pairs(moments, periods.join(crowded, "key", "anti"), "key", "moment", "since", "until")
+    shares = pairs.selectExpr("key", "moment", "1L AS n", "value")
+    if not crowded.isEmpty():
+        shares = shares.unionByName(_tree_shares(*(rows.join(crowded, "key", "semi") for rows in (moments, periods))))
+    return shares.groupBy("key", "moment").agg(F.sum("n"), F.max("value")).toDF(key, at, "n_covering", "greatest")
+
+
+def _in_cells(intervals: DataFrame, start: str, end: str) -> DataFrame:
     days = (F.unix_date(named(end).cast("date")) - F.unix_date(named(start).cast("date"))).cast("bigint")
     width = F.pow(16, F.ceil(F.log(16.0, F.greatest(days, F.lit(1))))).cast("bigint")
     sized = intervals.where(named(start) < named(end)).withColumn("_width", width)
-    widths = [row[0] for row in sized.select("_width").distinct().collect()]
+    return sized.withColumn("_cell", F.explode(F.sequence(_cell(start), _cell(end))))
 
-    def cell(time: str) -> Column:
-        return F.floor(F.unix_date(named(time).cast("date")) / F.col("_width"))
 
-    placed = sized.withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
-    probes = events.withColumn("_width", F.explode(F.lit(widths).cast("array<bigint>"))).withColumn("_cell", cell(at))
-    pairs = probes.join(placed, [key, "_width", "_cell"]).where((named(start) <= named(at)) & (named(at) < named(end)))
-    return pairs.drop("_width", "_cell")
+def _cell(time: str) -> Column:
+    return F.floor(F.unix_date(named(time).cast("date")) / F.col("_width"))
+
+
+def _tree_shares(moments: DataFrame, periods: DataFrame) -> DataFrame:
+    """For each moment and level of a centred interval tree, the number `n` and greatest `value` of those covering it.
+
+    Time is halved again and again, and a period belongs to the first cut that it crosses. Before that cut it
+    covers all from its start on, and after it all up to its end. So either half is a running total towards the cut.
+    """
+    ends = periods.withColumns({"first": to_epoch_micros("since"), "last": to_epoch_micros("until") - 1})
+    level = "length(bin(first ^ last)) - 1 AS level"
+    edges = ends.selectExpr("key", "value", level, "explode(array_distinct(array(first, last))) AS micros")
+    levels = [row.level for row in edges.select("level").distinct().collect()]
+    edges = edges.groupBy("key", "level", "micros").agg(F.count("*").alias("n"), F.max("value").alias("value"))
+    probes = moments.select("*", to_epoch_micros("moment").alias("micros"), F.explode(F.lit(levels)).alias("level"))
+
+    # The top bit is the sign, which is set before its cut and not after it.
+    place = "IF(getbit(micros, level) = IF(level = 63, 1, 0), micros, ~micros)"
+    both = edges.unionByName(probes, allowMissingColumns=True).selectExpr(
+        "*",
+        "shiftright(micros, level) AS half",
+        f"{place} AS place",
+        f"shiftright({place}, greatest(level - {_SPAN_BITS}, 0)) AS span",
+    )
+
+    def totals(window: Window) -> dict[str, Column]:
+        return {"n": F.sum("n").over(window), "value": F.max("value").over(window)}
+
+    half = ["key", "level", "half"]
+    spans = both.groupBy(*half, "span").agg(F.sum("n").alias("n"), F.max("value").alias("value"))
+    earlier = Window.partitionBy(*half).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    # What a span inherits has no place, and so comes first in it.
+    both = both.unionByName(spans.withColumns(totals(earlier)), allowMissingColumns=True)
+    summed = both.withColumns(totals(Window.partitionBy(*half, "span").orderBy("place")))
+    return summed.where("moment IS NOT NULL AND n > 0").select("key", "moment", "n", "value")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.urls import url_host, url_parameter
-from tripmart.operators.temporal import as_of_join, covering_pairs
+from tripmart.operators.temporal import as_of_join, covering_totals
 
 
 def campaign_attribution(ride_requests: DataFrame) -> DataFrame:
@@ -37,8 +37,7 @@ def rides_at_their_moment(requests: DataFrame, records: DataFrame, shifts: DataF
     rides = requests.select("request_id", "requested_at", "cab_id", "outcome").distinct()
     details = ["record_id", "operator_name", "licence_status"]
     versioned = as_of_join(rides, records, "cab_id", "requested_at", "updated_at", details)
-    times = shifts.select("cab_id", "shift_id", "started_at", "ended_at")
-    covered = covering_pairs(rides, times, "cab_id", "requested_at", "started_at", "ended_at").groupBy("request_id")
-    last_started = F.max(F.struct("started_at", "shift_id"))["shift_id"]
-    covered = covered.agg(last_started.alias("shift_id"), F.count("*").alias("n_shifts"))
-    return versioned.join(covered, "request_id", "left").fillna({"n_shifts": 0})
+    shift = F.struct("started_at", "shift_id")
+    covered = covering_totals(requests, shifts, "cab_id", "requested_at", "started_at", "ended_at", shift)
+    met = versioned.join(covered, ["cab_id", "requested_at"], "left")
+    return met.select(*versioned.columns, "greatest.shift_id", F.coalesce("n_covering", F.lit(0)).alias("n_shifts"))
