@@ -105,17 +105,21 @@ def _in_unequal_buckets(both: DataFrame, buckets: int) -> DataFrame:
 
     Rows that count as equal must share a bucket, whereas rows that differ in any way must differ in their hash.
     """
-    placing, telling = [F.lit(0)], [F.lit(1)]
+    placing, telling = [F.lit(0)], []
     for field in both.schema[:-1]:
         value, kind = named(field.name), field.dataType
+        is_nested = isinstance(kind, (T.ArrayType, T.MapType, T.StructType))
         if not re.search("map<|collate", kind.simpleString()):
             placing.append(value)
+        elif not is_nested:
+            telling.append(value)
         # Spark's hash passes over nulls and the borders of nested values.
-        is_nested = isinstance(kind, (T.ArrayType, T.MapType, T.StructType))
-        telling += [value.isNull(), *([F.to_json(value), value.cast("string")] if is_nested else [value])]
-    bucket = F.pmod(F.xxhash64(*placing), F.lit(buckets))
+        telling += [value.isNull(), *([F.to_json(value), value.cast("string")] if is_nested else [])]
+    place = F.xxhash64(*placing)
+    # If the bucket could be null, Spark would hash every row once more, in a filter at the scan.
+    bucket = F.coalesce(F.pmod(place, F.lit(buckets)), F.lit(0))
     sign = F.expr("IF(_is_a, 1, -1) AS sign")
-    hashed = both.select(bucket.alias("_bucket"), F.xxhash64(*telling).alias("hash"), sign)
+    hashed = both.select(bucket.alias("_bucket"), F.xxhash64(place, *telling).alias("hash"), sign)
     slices = [f"(shiftrightunsigned(hash, {at}) & {(1 << _SLICE_BITS) - 1})" for at in range(0, 64, _SLICE_BITS)]
     differs = " OR ".join(f"sum(sign * {part}) != 0" for part in slices)
     unequal = hashed.groupBy("_bucket").agg(F.expr(differs).alias("differs")).where("differs").select("_bucket")
