@@ -1,5 +1,5 @@
 import os
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -11,7 +11,15 @@ from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_
 from tripmart.reports.loads import control_totals, edition_counts
 from tripmart.sources.conforming import conform, refused_values, rejected_rows
 from tripmart.sources.landing import landing_manifest, months_between
-from tripmart.sources.loading import RAW_TRIPS, load_history, load_months, pending_files, raw_table, traced_rows
+from tripmart.sources.loading import (
+    RAW_TRIPS,
+    load_files,
+    load_history,
+    load_months,
+    pending_files,
+    raw_table,
+    traced_rows,
+)
 from tripmart.sources.seeds import load_seed, read_seed
 from tripmart.sources.warehouse import Warehouse
 
@@ -217,6 +225,46 @@ def test_odd_names_and_subfolders_load_and_every_row_leads_to_its_ledger_entry(t
     assert_same_rows(traced.select("vendorid", "file_name", "run"), expected)
 
 
+def test_a_column_that_only_later_parts_have_is_loaded(tmp_path, warehouse, load):
+    folder = tmp_path / "trips_2024-01.parquet"
+    write_records(folder / "a", [{"vendorid": 1}], "vendorid int")
+    write_records(folder / "b", [{"VendorID": 2, "tip_amount": 1.5}], "VendorID int, tip_amount double")
+    assert not load().has_errors
+    assert_same_rows(raw_table(warehouse).read().select("vendorid", "tip_amount"), [(1, None), (2, 1.5)])
+
+
+def test_parts_that_disagree_about_a_type_load_as_one_file_unless_one_is_damaged(tmp_path, warehouse, load):
+    for name in ("drift [é]", "plain", "torn"):
+        write_records(tmp_path / f"{name}_2024-01.parquet" / "a", [{"vendorid": 1}], "vendorid int")
+    for name in ("drift [é]", "torn"):
+        texts = [{"vendorid": "2"}, {"vendorid": "n/a"}]
+        write_records(tmp_path / f"{name}_2024-01.parquet" / "b", texts, "vendorid string")
+    # The damage is made up for the test.
+    (tmp_path / "torn_2024-01.parquet" / "c").write_bytes(b"not Parquet at all")
+    outcomes = [(file.rows_loaded, file.rows_rejected, bool(file.error)) for file in load().files]
+    assert outcomes == [(2, 1, False), (1, 0, False), (0, 0, True)]
+    assert sorted(values_of(raw_table(warehouse).read(), "vendorid")) == [1, 1, 2]
+
+
+def test_a_file_that_is_replaced_after_the_listing_is_loaded_once(spark, tmp_path, warehouse, land, load):
+    land("2024-01", 1.0)
+    os.utime(land("2024-02", 2.0), (1e9, 1e9))
+    manifest = landing_manifest(spark, str(tmp_path))
+    land("2024-02", 2.5)
+    assert [file.source_month for file in load_files(manifest, raw_table(warehouse)).failed] == ["2024-02"]
+    assert loaded_totals(warehouse) == [1]
+    assert not load().has_errors and loaded_totals(warehouse) == [1, 2.5]
+
+
+def test_a_delivery_that_is_under_way_waits_for_a_later_run(spark, tmp_path, warehouse, land):
+    for part in "ab":
+        write_records(tmp_path / "trips_2024-02.parquet" / part, [record(total_amount=2.0)])
+    for path in (land("2024-01", 1.0), tmp_path / "trips_2024-02.parquet" / "a"):
+        os.utime(path, (1e9, 1e9))
+    report = load_months(str(tmp_path), raw_table(warehouse), "2024-01", "2024-02", quiet=timedelta(hours=1))
+    assert rows_of(report.by_month(spark)) == [("2024-01", "loaded", 1, 0), ("2024-02", "missing", 0, 0)]
+
+
 def test_a_missing_landing_folder_is_an_error(tmp_path, warehouse):
     with pytest.raises(FileNotFoundError):
         load_months(str(tmp_path / "absent"), raw_table(warehouse))

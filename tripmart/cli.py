@@ -7,6 +7,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from importlib import import_module
 from pathlib import Path
 
@@ -55,7 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def load(spark: SparkSession, arguments: Arguments) -> bool:
     """Append new and replaced monthly files to the raw table."""
     warehouse = _warehouse(spark, arguments)
-    report = load_months(arguments.landing, raw_table(warehouse), arguments.first_month, arguments.last_month)
+    months = arguments.first_month, arguments.last_month
+    report = load_months(arguments.landing, raw_table(warehouse), *months, quiet=arguments.quiet_minutes)
     warehouse.raw.register(RAW_TRIPS)
     _show(report.by_month(spark))
     return report.has_errors
@@ -114,8 +116,8 @@ def tested_build(spark: SparkSession, arguments: Arguments) -> bool:
 
 def run(spark: SparkSession, arguments: Arguments) -> bool:
     """The scheduled run: load, refresh and test."""
-    months = arguments.first_month, arguments.last_month
-    report = build.run_from_files(arguments.landing, _warehouse(spark, arguments), *months, _assertions(arguments))
+    choices = arguments.first_month, arguments.last_month, _assertions(arguments), arguments.quiet_minutes
+    report = build.run_from_files(arguments.landing, _warehouse(spark, arguments), *choices)
     _show(report.load.by_month(spark))
     _show(report.checks.to_frame(spark))
     return report.load.has_errors or report.checks.has_errors
@@ -193,6 +195,10 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     session, store, files, source, checks, periods = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     session.add_argument("--master", help="Spark master, unless spark-submit gives one")
@@ -202,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--landing", required=True, help="folder of <anything>_<YYYY-MM>.parquet files")
     files.add_argument("--first-month", default=FIRST_MONTH)
     files.add_argument("--last-month", help="default: the current month")
+    files.add_argument("--quiet-minutes", type=_minutes, help="leave files that changed so recently to a later run")
     other_raw = source.add_mutually_exclusive_group()
     other_raw.add_argument("--raw-table", help="catalog table to read instead of the warehouse's raw table")
     other_raw.add_argument("--raw-folder", help="Parquet folder to read instead, such as the ingest stream's")

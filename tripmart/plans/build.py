@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,12 +136,13 @@ def run_from_files(
     first_month: str = FIRST_MONTH,
     last_month: str | None = None,
     assertions: Sequence[Assertion] = TRIP_ASSERTIONS,
+    quiet: timedelta | None = None,
 ) -> RunReport:
     """The scheduled run: load new monthly files, refresh the models and evaluate the assertions.
 
     Damaged files and failed assertions are reported and stop nothing. Every stage can be repeated,
     so a run that was stopped anywhere is simply started again.
     """
-    load = load_months(landing, raw_table(warehouse), first_month, last_month)
+    load = load_months(landing, raw_table(warehouse), first_month, last_month, quiet=quiet)
     models = refresh(warehouse.raw.register(RAW_TRIPS), warehouse)
     return RunReport(load, run_suite(models, assertions), models)

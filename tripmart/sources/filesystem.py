@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_URI = "_metadata.file_path"
+FILE_MODIFIED = "unix_millis(_metadata.file_modification_time) AS modified_ms"
 _SPARK_SCHEMA = "org.apache.spark.sql.parquet.row.metadata"
 
 

@@ -5,23 +5,30 @@ of parts, and a month may have several.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.scratch import materialize
-from tripmart.session import shuffle_partitions
-from tripmart.sources.filesystem import FILE_URI, Storage, listed_uris, literal_path
+from tripmart.session import concurrently, shuffle_partitions
+from tripmart.sources.filesystem import FILE_MODIFIED, FILE_URI, Storage, listed_uris, literal_path
 
 _FILE_NAME = r"^.*_([^_]+)\.parquet$"
 MONTH_TEXT = "[0-9]{4}-(0[1-9]|1[0-2])"
+# How Spark's error conditions begin when parts disagree about the type of a column.
+TYPE_DRIFT = "CANNOT_MERGE_"
 
 
 @dataclass(frozen=True, order=True)
 class LandingFile:
-    """A row of the manifest. `edition` changes when the file is replaced."""
+    """A row of the manifest. `edition` changes when the file is replaced; `modified_ms` is its newest part's time."""
 
     source_month: str
     file_name: str
@@ -30,21 +37,23 @@ class LandingFile:
     first_part: str
     parts: int
     empty_parts: int
+    modified_ms: int
 
 
-def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
+def landing_manifest(spark: SparkSession, landing: str, quiet: timedelta | None = None) -> DataFrame:
     """The monthly files that are in the folder now, as a stored table with the columns of `LandingFile`.
 
     Spark lists the parts and its tasks sum them up. An edition comes from the parts' names, sizes and
-    times, so no file is opened. A folder without any part has not arrived yet.
+    times, so no file is opened. A folder without any part has not arrived yet. Nor has a file that changed
+    within the last `quiet` period, which keeps a delivery that is still under way from being loaded by half.
     """
     storage = Storage(spark, landing)
     if not storage.exists(storage.root):
         raise FileNotFoundError(f"there is no landing folder {landing}")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(storage.root))
-    filled = scan.select(F.col(FILE_URI).alias("uri"), "length", "modificationTime").coalesce(shuffle_partitions(spark))
+    scan = _listing(spark, storage.root)
+    filled = scan.selectExpr(f"{FILE_URI} AS uri", FILE_MODIFIED, "length", "modificationTime")
     # A scan passes over parts of no bytes, which broken downloads leave. So each part also gets a row without a length.
-    parts = filled.unionByName(listed_uris(scan), allowMissingColumns=True)
+    parts = filled.coalesce(shuffle_partitions(spark)).unionByName(listed_uris(scan), allowMissingColumns=True)
     parts = parts.withColumn("part", _unescaped(F.substr("uri", F.lit(len(storage.uri(storage.root)) + 2))))
 
     listed, place = F.count_if(F.col("length").isNull()), F.lit(f"{storage.root}/")
@@ -53,7 +62,10 @@ def landing_manifest(spark: SparkSession, landing: str) -> DataFrame:
         F.concat(place, F.min("part")).alias("first_part"),
         listed.alias("parts"),
         (listed - F.count("length")).alias("empty_parts"),
+        F.coalesce(F.max("modified_ms"), F.lit(0)).alias("modified_ms"),
     )
+    if quiet:
+        files = files.where(F.timestamp_millis("modified_ms") <= datetime.now(UTC) - quiet)
     monthly = files.where(F.col("file_name").rlike(_FILE_NAME)).withColumns(
         {"source_month": _unescaped(F.regexp_extract("file_name", _FILE_NAME, 1)), "path": F.concat(place, "file_name")}
     )
@@ -65,6 +77,35 @@ def landing_files(manifest: DataFrame) -> list[LandingFile]:
     return sorted(LandingFile(**row.asDict()) for row in manifest.collect())
 
 
+def scan_files(spark: SparkSession, files: Sequence[LandingFile]) -> list[DataFrame]:
+    """One scan with the columns of all the files' parts, whose footers Spark's tasks read.
+
+    If parts disagree about a column's type, several files raise `TYPE_DRIFT`, and a single file gets a
+    scan for each layout among its parts.
+    """
+    # Whatever the session says, damage must surface, or half a file would pass for all of it.
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False, mergeSchema=True)
+    try:
+        return [reader.parquet(*(literal_path(file.path) for file in files))]
+    except (PySparkException, Py4JJavaError) as error:
+        if len(files) > 1 or TYPE_DRIFT not in str(error):
+            raise
+    storage, layouts = Storage(spark, files[0].path), defaultdict(list)
+
+    def layout_of(part: str) -> str:
+        """A part whose footer is damaged stands alone, and its scan says what is wrong."""
+        try:
+            return storage.parquet_schema(part)
+        except Py4JJavaError:
+            return part
+
+    parts = sorted(map(unquote, _listing(spark, storage.root).inputFiles()))
+    for part, layout in zip(parts, concurrently(spark, layout_of, parts)):
+        layouts[layout].append(literal_path(part))
+    reader = reader.options(basePath=storage.root, mergeSchema=False)
+    return [reader.parquet(*paths) for paths in layouts.values()]
+
+
 def months_between(first: str, last: str | None = None) -> list[str]:
     """The months from `first` through `last`, which defaults to the current one, as YYYY-MM."""
     numbers = []
@@ -75,6 +116,10 @@ def months_between(first: str, last: str | None = None) -> list[str]:
     return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in range(numbers[0], numbers[1] + 1)]
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
+
+
 def _unescaped(text: Column) -> Column:
     """Undo percent escapes. A plus stays a plus, and text with a stray percent sign stays as it is."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -10,7 +10,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from itertools import takewhile
 
@@ -21,11 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.identifiers import among, named
+from tripmart.operators.unions import stack
 from tripmart.session import concurrently, small_frame
 from tripmart.sources.conforming import conform
 from tripmart.sources.datasets import RAW_COLUMNS, RAW_SCHEMA
-from tripmart.sources.filesystem import Storage, literal_path, origin_like
-from tripmart.sources.landing import LandingFile, landing_files, landing_manifest, months_between
+from tripmart.sources.filesystem import FILE_MODIFIED, Storage, origin_like
+from tripmart.sources.landing import (
+    TYPE_DRIFT,
+    LandingFile,
+    landing_files,
+    landing_manifest,
+    months_between,
+    scan_files,
+)
 from tripmart.sources.tables import WRITE_ID, ParquetTable, Piece, are_few
 from tripmart.sources.warehouse import Warehouse
 
@@ -41,6 +49,7 @@ _DAMAGE = (
     "UNABLE_TO_INFER_SCHEMA",
     "PARQUET_TYPE_",
     "COLUMN_ALREADY_EXISTS",
+    TYPE_DRIFT,
 )
 
 
@@ -109,10 +118,14 @@ def load_months(
     first_month: str = FIRST_MONTH,
     last_month: str | None = None,
     run: str | None = None,
+    quiet: timedelta | None = None,
 ) -> LoadReport:
-    """Load the months in order, and stop at the first that has no file even if later ones do."""
+    """Load the months in order, and stop at the first that has no file even if later ones do.
+
+    With `quiet`, a file counts only once it has stayed unchanged for that long.
+    """
     months = months_between(first_month, last_month)
-    manifest = landing_manifest(raw.spark, landing)
+    manifest = landing_manifest(raw.spark, landing, quiet)
     published = set(manifest.agg(F.collect_set("source_month")).first()[0])
     reached = manifest.where(F.col("source_month").isin(list(takewhile(published.__contains__, months))))
     return replace(load_files(reached, raw, run), months=months)
@@ -122,7 +135,8 @@ def load_files(manifest: DataFrame, raw: ParquetTable, run: str | None = None) -
     """Append those files of a `landing_manifest` that are new or have been replaced, without opening the others.
 
     A row with a value that does not convert is left out. An unreadable file loads nothing, is
-    reported instead of raised, and is tried again by the next run. `run` labels this run's loads.
+    reported instead of raised, and is tried again by the next run. So is a file with a part that is newer
+    than the manifest says, whose rows would be entered under the wrong edition. `run` labels this run's loads.
     """
     run = run or f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     raw.create_if_missing(StructType.fromDDL(RAW_SCHEMA))
@@ -213,16 +227,21 @@ def _write_files(files: Sequence[LandingFile], raw: ParquetTable, run: str) -> t
     """Write files of one layout in one scan. The counts before and after it need none of the trips' columns."""
     spark, storage = raw.spark, Storage(raw.spark, files[0].path)
     uris = {file: storage.uri(file.path) for file in files}
-    # Whatever the session says, damage must surface, or half a file would pass for all of it.
-    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    scan = reader.parquet(*(literal_path(file.path) for file in files))
-    rows = scan.select(*map(named, among(scan.columns, RAW_COLUMNS)), origin_like(uris[files[0]]).alias("uri"))
-    seen = dict(rows.groupBy("uri").count().collect())
+    origin = origin_like(uris[files[0]]).alias("uri"), F.expr(FILE_MODIFIED)
+    scans = [scan.select(*map(named, among(scan.columns, RAW_COLUMNS)), *origin) for scan in scan_files(spark, files)]
+    by_file = stack([scan.select("uri", "modified_ms") for scan in scans]).groupBy("uri")
+    found = by_file.agg(F.count("*"), F.max("modified_ms")).collect()
+    seen, modified = {uri: rows for uri, rows, _ in found}, {uri: newest for uri, _, newest in found}
+    if changed := {file for file, uri in uris.items() if modified.get(uri, 0) > file.modified_ms}:
+        steady = [file for file in files if file not in changed]
+        loads, pieces = _write_files(steady, raw, run) if steady else ([], [])
+        return loads + [FileLoad.of(it, run, error="it changed after it was listed") for it in sorted(changed)], pieces
 
     labels = [(uri, file.file_name, file.source_month) for file, uri in uris.items()]
     labels = small_frame(spark, labels, "uri string, file_name string, source_month string")
-    labelled = rows.join(F.broadcast(labels) if are_few(len(files)) else labels, "uri")
-    pieces = raw.write(conform(labelled, "file_name", "source_month"), expected={file.source_month for file in files})
+    labels = F.broadcast(labels) if are_few(len(files)) else labels
+    rows = stack([conform(scan.join(labels, "uri"), "file_name", "source_month") for scan in scans])
+    pieces = raw.write(rows, expected={file.source_month for file in files})
     kept = dict(traced_rows(raw, pieces).groupBy("file_name").count().collect())
 
     def outcome(file: LandingFile) -> FileLoad:
