@@ -4,7 +4,7 @@ import math
 import operator
 import re
 import tomllib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -21,6 +21,9 @@ from tripmart.session import small_frame
 
 Models = Mapping[str, DataFrame]
 
+# A row's cost grows with the square of a scan's grouping sets, and Spark refuses more than 64.
+MAX_KEY_CHECKS_PER_SCAN = 32
+
 
 @dataclass(frozen=True)
 class Check:
@@ -218,18 +221,20 @@ def _malformed(models: Models, tasks: Mapping[int, Assertion | str]) -> dict[int
 def _measurements(models: Models, tasks: Mapping[int, Assertion | str]) -> DataFrame:
     """Union one scan per model for its row and key checks, and one for each other assertion.
 
-    A task that is a model's name counts its rows.
+    A task that is a model's name counts its rows. Key checks beyond what a scan takes start another.
     """
-    shared: dict[str, dict[int, Assertion | str]] = defaultdict(dict)
-    parts = []
+    shared: dict[tuple[str, int], dict[int, Assertion | str]] = defaultdict(dict)
+    parts, key_checks = [], Counter()
     for slot, task in tasks.items():
         if isinstance(task, str):
-            shared[task][slot] = task
+            shared[task, 0][slot] = task
         elif ((check := CHECKS[task.check]).tally or check.limit) and task.score is None:
-            shared[task.model][slot] = task
+            scan = key_checks[task.model] // MAX_KEY_CHECKS_PER_SCAN if check.limit else 0
+            shared[task.model, scan][slot] = task
+            key_checks[task.model] += bool(check.limit)
         else:
             parts.append(_slots(task.evidence(models), {slot: F.expr(task.score or check.score)}))
-    return stack(parts + [_in_one_scan(models, model, own) for model, own in shared.items()])
+    return stack(parts + [_in_one_scan(models, model, own) for (model, _), own in shared.items()])
 
 
 def _in_one_scan(models: Models, model: str, tasks: Mapping[int, Assertion | str]) -> DataFrame:
