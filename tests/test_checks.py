@@ -195,3 +195,11 @@ def test_ranges_with_null_bounds_fail_and_come_last(frame):
 def test_the_sequence_may_be_an_expression(frame):
     codes = frame("code string", "n1", "n2", "n4")
     assert rows_of(sequences.sequential_values(codes, "int(substr(code, 2))")) == [(4, 2)]
+
+
+def test_tables_are_compared_whatever_their_columns_are_called(frame):
+    schema = "count_a int, _is_a int, _bucket int, which_diff string, column_0 double"
+    rows = frame(schema, (1, 2, 3, "same", 0.5), (0, 0, 0, "mine", 0.25))
+    evidence = comparisons.equality(rows, frame(schema, (1, 2, 3, "same", 0.5001)), precision=2)
+    assert evidence.columns == ["which_diff", "count_a", "_is_a", "_bucket", "_which_diff", "column_0"]
+    assert rows_of(evidence) == [("a_minus_b", 0, 0, 0, "mine", 0.25)]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.identifiers import as_column, named, without
+from tripmart.identifiers import as_column, named, unused_name, without
 
 # The score of each check, as an aggregate over its evidence.
 EQUAL_ROWCOUNT_SCORE = "sum(diff_count)"
@@ -64,7 +64,8 @@ def equality(
     """The distinct rows that only one side has, labelled 'a_minus_b' or 'b_minus_a' in `which_diff`.
 
     The sides are sets, in which null equals null. A `precision` above 0 first rounds fractional
-    columns to that many decimals, which hides floating-point noise.
+    columns to that many decimals, which hides floating-point noise. A compared column that is itself
+    called `which_diff` gets a leading underscore.
 
     Rows are hashed into `buckets`, and a first pass shuffles only a digest of each. A second pass compares
     the rows of the buckets whose digests differ, and is skipped if none do; so both sides must read the
@@ -78,14 +79,15 @@ def equality(
     if not compare and (odd := without(names, other.columns) + without(other.columns, [*names, *exclude])):
         raise ValueError(f"only one of the tables has the columns {odd}; compare or exclude columns")
 
-    columns = [named(name) for name in names]
-    both = _tagged(rows.select(*columns), other.select(*columns))
+    columns = [f"column_{number}" for number in range(len(names))]
+    both = _tagged(*(side.select(*map(named, names)).toDF(*columns) for side in (rows, other)))
     if precision:
         fractional = [field for field in both.schema if isinstance(field.dataType, T.FractionalType)]
         both = both.withColumns({field.name: _rounded(field, precision) for field in fractional})
     label = F.when(F.col("count_b") == 0, "a_minus_b").when(F.col("count_a") == 0, "b_minus_a")
     labelled = _count_sides(_in_unequal_buckets(both, buckets), columns).select(label.alias("which_diff"), *columns)
-    return labelled.where("which_diff IS NOT NULL")
+    names = [unused_name(names, name) if name.lower() == "which_diff" else name for name in names]
+    return labelled.where("which_diff IS NOT NULL").toDF("which_diff", *names)
 
 
 def cardinality_equality(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
