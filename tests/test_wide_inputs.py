@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.records import write_records
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, values_of
 from tripmart.operators.reshaping import pivot, pivot_columns
 from tripmart.operators.unions import union_by_pattern, union_relations
 from tripmart.quality.comparisons import equality
@@ -67,6 +67,16 @@ def test_the_work_on_a_row_does_not_grow_with_the_pivoted_values(spark):
     assert found == [(0, *[10, 0] * 150, *[0] * 100)]
 
 
+@pytest.mark.parametrize("cell", ["concat('text ', id)", "date_add(DATE '2024-01-01', int(id))"])
+def test_nor_does_it_grow_for_cells_of_text_or_dates(spark, cell):
+    rows = spark.range(80).selectExpr("id DIV 40 AS record", "id % 40 AS field", f"{cell} AS value")
+    choices = {"aggregate": "max", "then_value": F.col("value"), "else_value": None}
+    few, many = (pivot(rows, ["record"], "field", range(count), **choices) for count in (10, 60))
+    assert physical_plan(many).count("max(") == physical_plan(few).count("max(")
+    values = values_of(rows, "value")
+    assert_same_rows(many, [(0, *values[:40], *[None] * 20), (1, *values[40:], *[None] * 20)])
+
+
 def test_a_thousand_like_shards_are_one_scan(spark, tmp_path, warehouse):
     schema = warehouse.raw.name
     spark.sql(f"CREATE SCHEMA {schema}")

@@ -145,7 +145,8 @@ def _pivot_in_two_phases(
 ) -> DataFrame:
     """Find each row's cell by hashing and aggregate per group and cell; then put each total in its place.
 
-    Rows with an unlisted value share a last cell, which only counts them.
+    Rows with an unlisted value share a last cell, which only counts them. A group gathers at most one total
+    per value. Spark's own pivot would not do: for texts and dates it tests each row against each value.
     """
     names, keys = cells.names(values), [f"key_{number}" for number in range(len(group_by))]
     slot, value = (unused_name(rows.columns, name) for name in ("slot", "value"))
@@ -155,18 +156,23 @@ def _pivot_in_two_phases(
     shares = shares.toDF(*keys, "slot", "share").fillna({"slot": len(values)})
 
     partials = {"own": cells.total(F.col("share")), "filled": F.count("share"), "seen": F.count(F.lit(1))}
-    slots = list(range(len(values) + 1))
-    wide = shares.groupBy(*keys).pivot("slot", slots).agg(*(it.alias(name) for name, it in partials.items()))
-    arrays = (f"array({', '.join(f'`{it}_{name}`' for it in slots)}) AS {name}" for name in partials)
-    n_rows = F.expr("aggregate(seen, 0L, (total, count) -> total + coalesce(count, 0))")
-    wide = wide.selectExpr(*keys, *arrays).withColumn("n_rows", n_rows)
-
-    def cell(own: Column, at: Column) -> Column:
-        others = F.col("n_rows") - F.coalesce(F.col("seen")[at], F.lit(0))
+    totals = shares.groupBy(*keys, "slot").agg(*(it.alias(name) for name, it in partials.items()))
+    groups = totals.groupBy(*keys).agg(
+        F.collect_list(F.struct("slot", *partials)).alias("found"), F.expr("coalesce(sum(seen), 0) AS n_rows")
+    )
+    cell_type, zero = totals.schema["own"].dataType, F.lit(0).cast("bigint")
+
+    def empty(at: Column) -> Column:
+        nothing = F.lit(None).cast(cell_type)
+        return F.struct(at.alias("slot"), nothing.alias("own"), zero.alias("filled"), zero.alias("seen"))
+
+    def cell(total: Column) -> Column:
         other_share = F.lit(cells.else_value).cast(shares.schema["share"].dataType)
-        whole = cells.completed(own, F.col("filled")[at], others, other_share)
-        return whole.cast(shares.agg(partials["own"]).schema[0].dataType)
+        whole = cells.completed(total["own"], total["filled"], F.col("n_rows") - total["seen"], other_share)
+        return whole.cast(cell_type)
 
-    done = wide.select(*keys, F.transform("own", cell).alias("cells"))
+    absent = F.array_except(F.sequence(F.lit(0), F.lit(len(values))), "found.slot")
+    in_order = F.sort_array(F.concat("found", F.transform(absent, empty)))
+    done = groups.select(*keys, F.transform(in_order, cell).alias("cells"))
     sources = [*keys, *(f"cells[{at}]" for at in range(len(values)))]
     return done.selectExpr(*(f"{source} AS {quoted(name)}" for source, name in zip(sources, [*group_by, *names])))
