@@ -20,7 +20,8 @@ from tripmart.sources.loading import (
     raw_table,
     traced_rows,
 )
-from tripmart.sources.seeds import load_seed, read_seed
+from tripmart.sources.quarantine import quarantine_month
+from tripmart.sources.seeds import load_seed, read_seed, rejected_records
 from tripmart.sources.warehouse import Warehouse
 
 
@@ -246,6 +247,12 @@ def test_parts_that_disagree_about_a_type_load_as_one_file_unless_one_is_damaged
     assert sorted(values_of(raw_table(warehouse).read(), "vendorid")) == [1, 1, 2]
 
 
+def test_the_rejected_rows_of_every_layout_of_a_file_are_quarantined(tmp_path, warehouse):
+    write_records(tmp_path / "trips_2024-01.parquet" / "a", [{"vendorid": 1}], "vendorid int")
+    write_records(tmp_path / "trips_2024-01.parquet" / "b", [{"vendorid": "n/a"}], "vendorid string")
+    assert values_of(quarantine_month(str(tmp_path), "2024-01", warehouse.raw), "raw_value") == ["n/a"]
+
+
 def test_a_file_that_is_replaced_after_the_listing_is_loaded_once(spark, tmp_path, warehouse, land, load):
     land("2024-01", 1.0)
     os.utime(land("2024-02", 2.0), (1e9, 1e9))
@@ -299,6 +306,23 @@ def test_misshapen_and_mistyped_seed_lines_are_left_out(spark, csv_file):
     assert read_seed(spark, path, {"n": "string"}).count() == 4
 
 
+def test_every_record_that_a_seed_leaves_out_is_reported_with_its_reason(spark, csv_file):
+    path = csv_file("n,name", "1,a", "2", "3,c,extra", 'four,"d, e"', "5,f", "6,g")
+    rejected = rejected_records(spark, path, tolerance=0.25)
+    assert rows_of(rejected) == [
+        ("2", "wrong number of fields"),
+        ("3,c,extra", "wrong number of fields"),
+        ('four,"d, e"', "n is not bigint"),
+    ]
+    assert rejected_records(spark, path).count() == 2
+
+
+def test_the_lines_that_an_unclosed_quote_swallows_are_reported(spark, csv_file):
+    path = csv_file("n,note,fee", "1,plain,1", '2,"open,2', "3,plain,3")
+    (swallowed,) = values_of(rejected_records(spark, path, multi_line=True), "record")
+    assert swallowed.splitlines() == ['2,"open,2', "3,plain,3"]
+
+
 @pytest.mark.parametrize("line_break", ["\n", "\r\n"])
 def test_a_quoted_line_break_stays_within_its_record_if_asked(warehouse, csv_file, line_break):
     lines = ["n,note,fee", '1,"first', "", '2,""second"",3",2.5', "3,plain,1", '4,"too', 'short"', "5,,"]

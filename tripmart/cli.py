@@ -26,7 +26,7 @@ from tripmart.sources.datasets import RAW_SCHEMA
 from tripmart.sources.landing import landing_manifest
 from tripmart.sources.loading import FIRST_MONTH, RAW_TRIPS, load_months, pending_files, raw_table
 from tripmart.sources.quarantine import quarantine_month
-from tripmart.sources.seeds import load_seed
+from tripmart.sources.seeds import load_seed, rejected_records
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.demand import maintain_zone_demand
 from tripmart.streaming.feeds import Feed
@@ -77,11 +77,14 @@ def quarantine(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def seed(spark: SparkSession, arguments: Arguments) -> None:
-    """Load a static CSV file into a table of the raw layer."""
+    """Load a static CSV file into a table of the raw layer, and keep the records that do not fit for review."""
     layer = _warehouse(spark, arguments).raw
     choices = dict(arguments.type), arguments.tolerance, arguments.multi_line
     rows = load_seed(arguments.csv, layer, arguments.name, *choices)
     print(f"{layer.qualified(arguments.name)}: {rows.count()} rows of {rows.schema.toDDL()}")
+    review = f"{arguments.name}_rejected"
+    rejected = layer.publish(review, rejected_records(spark, arguments.csv, *choices))
+    print(f"{layer.qualified(review)}: {rejected.count()} records left out")
 
 
 def refresh(spark: SparkSession, arguments: Arguments) -> None:

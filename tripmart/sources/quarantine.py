@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.identifiers import slug
 from tripmart.operators.unions import stack
 from tripmart.sources.conforming import refused_values, rejected_rows
-from tripmart.sources.filesystem import literal_path
-from tripmart.sources.landing import landing_files, landing_manifest
+from tripmart.sources.landing import landing_files, landing_manifest, scan_files
 from tripmart.sources.warehouse import Layer
 
 
@@ -17,15 +16,17 @@ def quarantine_rows(rows: DataFrame, layer: Layer, name: str) -> DataFrame:
 
 
 def quarantine_month(landing: str, month: str, layer: Layer) -> DataFrame:
-    """`quarantine_rows` for a month's files. Their layouts may differ, so each gets its own table.
+    """`quarantine_rows` for a month's files. Each layout of each file gets its own table.
 
     The refused values of all its files are stored too, as `refused_values_<month>`, and returned.
     """
     blames = []
     for file in landing_files(landing_manifest(layer.spark, landing).where(F.col("source_month") == month)):
-        rows = layer.spark.read.parquet(literal_path(file.path)).withColumn("source_month", F.lit(month))
-        blame = quarantine_rows(rows, layer, slug(f"quarantined {file.file_name.removesuffix('.parquet')}"))
-        blames.append(blame.withColumn("file_name", F.lit(file.file_name)))
+        name = slug(f"quarantined {file.file_name.removesuffix('.parquet')}")
+        for number, scan in enumerate(scan_files(layer.spark, [file])):
+            rows = scan.withColumn("source_month", F.lit(month))
+            blame = quarantine_rows(rows, layer, f"{name}_layout_{number + 1}" if number else name)
+            blames.append(blame.withColumn("file_name", F.lit(file.file_name)))
     if not blames:
         raise FileNotFoundError(f"{landing} has no file for {month}")
     return layer.publish(slug(f"refused values {month}"), stack(blames))

@@ -14,6 +14,7 @@ from tripmart.sources.warehouse import Layer
 INFERRED_TYPES = ("bigint", "double", "boolean", "date", "timestamp_ntz")
 
 _CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_AS_WRITTEN = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _MISSHAPEN = "_misshapen_line"
 
 
@@ -29,24 +30,37 @@ def read_seed(
     `column_types` overrides the type of some or all columns. Any other column gets the narrowest type
     that fits all but a share `tolerance` of its values. Values are converted from their text, so an
     override to string keeps leading zeros. Lines with too few or too many fields, or with a value that
-    does not fit its column, are left out.
+    does not fit its column, are left out; `rejected_records` has them.
 
     With `multi_line`, a quoted field may hold line breaks, which are read as line feeds. An unclosed quote
     then swallows the rest of its file instead of its line, and a file is read by one task, so a large
     seed should be a folder of files.
     """
-    texts = _read_fields(spark, path, _CSV_OPTIONS | {"multiLine": multi_line})
-    types = {name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()}
-    if unknown := without(types, texts.columns):
-        raise ValueError(f"{path} has no columns {unknown}")
-    types |= _infer_types(texts, without(texts.columns, types), tolerance)
-
-    values = {name: parse_text(named(name), types[name.lower()]) for name in texts.columns}
+    texts = _whole(_read_fields(spark, path, multi_line))
+    values = {name: parse_text(named(name), kind) for name, kind in _types(texts, column_types, tolerance).items()}
     for name, value in values.items():
         texts = texts.where(named(name).isNull() | value.isNotNull())
     return texts.withColumns(values)
 
 
+def rejected_records(
+    spark: SparkSession,
+    path: str,
+    column_types: Mapping[str, str] | None = None,
+    tolerance: float = 0.0,
+    multi_line: bool = False,
+) -> DataFrame:
+    """What `read_seed` leaves out under the same choices: each `record` as CSV text, and its first `reason`."""
+    records = _read_fields(spark, path, multi_line)
+    types = _types(_whole(records), column_types, tolerance)
+    reason = F.when(F.col(_MISSHAPEN).isNotNull(), "wrong number of fields")
+    for name, kind in types.items():
+        is_misfit = named(name).isNotNull() & parse_text(named(name), kind).isNull()
+        reason = reason.when(is_misfit, f"{name} is not {kind.simpleString()}")
+    record = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*map(named, types)), _AS_WRITTEN))
+    return records.select(record.alias("record"), reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def load_seed(
     path: str,
     layer: Layer,
@@ -59,15 +73,29 @@ def load_seed(
     return layer.publish(name, read_seed(layer.spark, path, column_types, tolerance, multi_line))
 
 
-def _read_fields(spark: SparkSession, path: str, options: Mapping[str, object]) -> DataFrame:
-    """The fields, as text, of the records that have as many as the header."""
+def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Each record's fields as text, and the record itself if it has not as many as the header."""
+    options = _CSV_OPTIONS | {"multiLine": multi_line}
     names = spark.read.options(**options).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in [*names, _MISSHAPEN]])
     lines = spark.read.options(**options, columnNameOfCorruptRecord=_MISSHAPEN).schema(schema).csv(path)
-    # Spark counts a line's fields only while every column is read, so the filter mentions them all.
-    everything = F.array(*map(named, names))
-    whole = lines.where(F.when(F.col(_MISSHAPEN).isNull(), everything).isNotNull())
-    return whole.select(*(F.nullif(named(name), F.lit("")).alias(name) for name in names))
+    # Spark counts a line's fields only while every column is read, so the condition mentions them all.
+    is_misshapen = F.when(F.col(_MISSHAPEN).isNull(), F.array(*map(named, names))).isNull()
+    fields = (F.nullif(named(name), F.lit("")).alias(name) for name in names)
+    return lines.select(*fields, F.when(is_misshapen, F.col(_MISSHAPEN)).alias(_MISSHAPEN))
+
+
+def _whole(records: DataFrame) -> DataFrame:
+    return records.where(F.col(_MISSHAPEN).isNull()).drop(_MISSHAPEN)
+
+
+def _types(texts: DataFrame, column_types: Mapping[str, str] | None, tolerance: float) -> dict[str, DataType]:
+    """Every column's type, overridden or inferred, in the order of the header."""
+    types = {name.lower(): DataType.fromDDL(kind) for name, kind in (column_types or {}).items()}
+    if unknown := without(types, texts.columns):
+        raise ValueError(f"the seed has no columns {unknown}")
+    types |= _infer_types(texts, without(texts.columns, types), tolerance)
+    return {name: types[name.lower()] for name in texts.columns}
 
 
 def _infer_types(texts: DataFrame, names: list[str], tolerance: float) -> dict[str, DataType]:
