@@ -86,6 +86,24 @@ def test_a_tolerated_share_keeps_a_long_document_with_one_quote(frame, texts):
     assert drop_contaminated(documents, index).isEmpty()
 
 
+def test_a_passage_that_many_items_share_is_not_paired_with_each_of_them(frame, texts, monkeypatch):
+    joined = []
+
+    def watched(*arguments):
+        joined.append(lookups.look_up(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(winnowing, "look_up", watched)
+    instruction = prose(1, 30)
+    items = [(f"item {number}", f"{instruction} {prose(10 + number, 12)}") for number in range(300)]
+    values = [f"{instruction} and again " * 50, items[7][1]]
+    index = index_benchmark(frame("item_id string, text string", *items))
+    assert_same_rows(found_in(texts(*values), index), try_every_place(enumerate(values), items))
+    # A few occurrences are reached from two fingerprints.
+    occurrences = 50 * (30 - 9) + (42 - 9)
+    assert occurrences <= max(rows.count() for rows in joined) < 1.1 * occurrences
+
+
 def test_about_two_in_seven_places_are_kept_as_fingerprints(frame, texts):
     index = index_benchmark(frame(ITEMS, (0, prose(1, 12))))
     chosen = winnowing._winnowed(texts(prose(2, 20_000)), index, "doc_id", "text")

@@ -32,12 +32,14 @@ _SLOT_BITS = 20
 class BenchmarkIndex:
     """The winnowed benchmark, in stored tables that any number of corpora can be checked against.
 
-    `windows` has the `digest` of each window's words and its `item_id`. `fingerprints` has each
-    `fingerprint` once, with the `shapes` of its windows: their `length`, and how many words `lead` up to it.
+    `windows` has the `digest` of each distinct window's words, and the `item_set` that holds it, whose
+    `item_ids` are in `item_sets`. `fingerprints` has each `fingerprint` once, with the `shapes` of its
+    windows: their `length`, and how many words `lead` up to it.
     `runs` tells for each k-gram length in use how many consecutive hashes the shortest window holds.
     """
 
     windows: DataFrame
+    item_sets: DataFrame
     fingerprints: DataFrame
     runs: Mapping[int, int]
     window: int
@@ -65,12 +67,16 @@ def index_benchmark(
         _place_of_least(hashes).alias("lead"),
         F.size(passage).alias("length"),
     )
-    windows = materialize(chosen.distinct(), "benchmark-windows")
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    held = chosen.groupBy("digest", "fingerprint", "lead", "length").agg(item_ids)
+    windows = materialize(held.withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256))), "benchmark-windows")
+    item_sets = materialize(windows.select("item_set", "item_ids").distinct(), "item-sets")
 
     fingerprints = windows.groupBy("fingerprint").agg(F.collect_set(F.struct("lead", "length")).alias("shapes"))
     shortest = windows.groupBy(F.least("length", F.lit(gram))).agg(F.min("length")).collect()
     runs = {k: length - k + 1 for k, length in shortest}
-    return BenchmarkIndex(windows.select("digest", "item_id"), materialize(fingerprints, "fingerprints"), runs, window)
+    fingerprints = materialize(fingerprints, "fingerprints")
+    return BenchmarkIndex(windows.select("digest", "item_set"), item_sets, fingerprints, runs, window)
 
 
 def find_contamination(
@@ -88,8 +94,11 @@ def find_contamination(
     scanned = materialize(_sifted(_winnowed(documents, index, doc_id, text), index), "likely-hits")
     hits = look_up(scanned.where("fingerprint IS NOT NULL"), index.fingerprints, ["fingerprint"], ["row"])
     occurrences = look_up(_extended(hits), index.windows, ["digest"], ["row"])
-    found = occurrences.groupBy("row").agg(
-        F.collect_set(F.struct("start", "length")).alias("windows"), F.collect_set("item_id").alias("item_ids")
+    # An instruction that thousands of items share is one set, which a document meets once however often it quotes it.
+    by_set = occurrences.groupBy("row", "item_set").agg(F.collect_set(F.struct("start", "length")).alias("windows"))
+    found = look_up(by_set, index.item_sets, ["item_set"], ["row"]).groupBy("row").agg(
+        F.flatten(F.collect_list("windows")).alias("windows"),
+        F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"),
     )
 
     places = F.transform("windows", lambda it: F.sequence(it["start"], it["start"] + it["length"] - 1))
