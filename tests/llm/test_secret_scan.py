@@ -38,7 +38,7 @@ def base_spans_by_hand(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -63,6 +63,16 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, texts, tmp_path):
         assert [it for it in spans.split(",") if it and "encoded" not in it] == base_spans_by_hand(values[doc_id])
 
 
+def test_a_listed_assignment_begins_at_its_keyword_even_in_a_very_long_text(spark, texts, tmp_path):
+    values = [f"é token = '{'ab12' * 8}' secret:{KEY}", "é " * 4_000_000 + SECRET]
+    texts(*values).write.parquet(str(tmp_path / "documents.parquet"))
+    first, second = "assign:2:43,hex:11:43,assign:45:72,access:52:72", "assign:8000000:8000022"
+    assert rows_of(secret_spans(spark, str(tmp_path)).orderBy("doc_id")) == [
+        (0, 2, 1, 1, hashlib.sha256(first.encode()).hexdigest(), first),
+        (1, 1, 0, 0, hashlib.sha256(second.encode()).hexdigest(), second),
+    ]
+
+
 def test_escapes_are_decoded_in_place_and_spans_map_back_exactly(texts):
     escaped = "".join(f"\\u{ord(it):04x}" for it in KEY)
     wide = "".join(chr(ord(it) + 0xFEE0) for it in KEY)
