@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tests.records import raw_frame, record
 from tests.support import assert_same_rows, duckdb_over, rows_of
 from tripmart.operators.graphs import connected_components, page_rank
 from tripmart.plans.duckdb_sql import STAGED_TRIPS
-from tripmart.reports import queries
+from tripmart.reports import networks, queries
+from tripmart.scratch import materialize
 
 
 def joined_up(sets):
@@ -83,3 +85,27 @@ def test_duplicate_clusters(spark, data_dir):
                 expected.append((*departure, sum(key in cluster for key, _ in records), kinds["key"], kinds["route"]))
     assert expected
     assert_same_rows(queries.duplicate_clusters(spark, data_dir), expected)
+
+
+def test_unrelated_trips_that_set_off_together_stay_out_of_the_graph(spark, monkeypatch):
+    sizes = []
+
+    def watched(rows, purpose):
+        stored = materialize(rows, purpose)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(networks, "materialize", watched)
+    unrelated = [record(seconds=60 + n, vendorid=n // 4, pulocationid=100 + n) for n in range(2000)]
+    chain = [record(), record(), record(dolocationid=None), record(dolocationid=None, trip_distance=float("nan"))]
+    clusters = networks.duplicate_clusters(raw_frame(spark, unrelated + chain))
+    assert rows_of(clusters) == [(1, record()["tpep_pickup_datetime"], 4, 2, 2)]
+    assert max(sizes) == 3
+
+
+def test_a_huge_departure_has_its_clusters_like_any_other(spark):
+    huge = [record(seconds=60 + n, pulocationid=n // 2) for n in range(600)] + [record(seconds=1, pulocationid=-1)] * 9
+    small = [record(vendorid=2), record(vendorid=2, pulocationid=11)]
+    pickup = record()["tpep_pickup_datetime"]
+    expected = [(1, pickup, 2, 2, 1)] * 300 + [(2, pickup, 2, 1, 2)]
+    assert_same_rows(networks.duplicate_clusters(raw_frame(spark, huge + small)), expected)

@@ -32,10 +32,7 @@ def mark_first(rows: DataFrame, key: Sequence[Column | str], order: Order, flag:
     heats meet. All other rows are shuffled once.
     """
     key = [as_column(part) for part in key]
-    hashes = rows.select(F.xxhash64(*key).alias("hash"))
-    sample = sample_of(hashes, 2 * _HOT_SIGHTINGS * shuffle_partitions(rows.sparkSession))
-    sightings = sample.groupBy("hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
-    if not (hot := [row[0] for row in sightings.collect()]):
+    if not (hot := hot_hashes(rows, key)):
         return rows.withColumn(flag, _leads(key, order))
 
     is_hot = F.xxhash64(*key).isin(hot)
@@ -45,6 +42,14 @@ def mark_first(rows: DataFrame, key: Sequence[Column | str], order: Order, flag:
     return rows.where(~is_hot).withColumn(flag, _leads(key, order)).union(decided)
 
 
+def hot_hashes(rows: DataFrame, key: Sequence[Column | str]) -> list[int]:
+    """The `xxhash64` of each key that, by a sample, would fill half a shuffle partition or more on its own."""
+    hashes = rows.select(F.xxhash64(*key).alias("hash"))
+    sample = sample_of(hashes, 2 * _HOT_SIGHTINGS * shuffle_partitions(rows.sparkSession))
+    sightings = sample.groupBy("hash").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    return [row[0] for row in sightings.collect()]
+
+
 def _leads(key: Sequence[Column | str], order: Order) -> Column:
     return _place(key, order) == 1
 

@@ -1,9 +1,9 @@
 """Reports that treat records or zones as a graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.keys import fingerprint
+from tripmart.operators.deduplication import hot_hashes
 from tripmart.operators.graphs import connected_components, page_rank
 from tripmart.scratch import materialize
 
@@ -21,7 +21,7 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
     Staging merges by the first and tests the second for uniqueness, so these clusters are where the
     two disagree. Only those with several duplicate keys or several routes are returned.
     """
-    variants = _with_first_of_each_link(_contested_variants(raw))
+    variants = _with_first_of_each_link(_linked_variants(raw))
     firsts = F.explode(F.array("first_of_key", "first_of_route"))
     components = connected_components(variants.select(F.col("vertex").alias("a"), firsts.alias("b")))
     clusters = variants.join(components, "vertex").groupBy("departure", "component").agg(
@@ -32,16 +32,20 @@ def duplicate_clusters(raw: DataFrame) -> DataFrame:
     return clusters.select("departure.*", "row_count", "n_duplicate_keys", "n_routes")
 
 
-def _contested_variants(raw: DataFrame) -> DataFrame:
-    """Number the distinct (duplicate key, route) pairs of the few departures that have more than one."""
-    details = [*_LINKS["key"], *_LINKS["route"]]
-    records = raw.dropna(subset=_DEPARTURE)
-    # Two numbers per departure tell whether its records differ at all.
-    prints = records.select(*_DEPARTURE, fingerprint(details).alias("print")).groupBy(*_DEPARTURE)
-    contested = prints.agg(F.expr("min(print) != max(print) AS varies")).where("varies").select(*_DEPARTURE)
-    records = records.join(materialize(contested, "departures"), _DEPARTURE, "left_semi")
-    # Grouping by a struct does not reuse the join's partitioning, which leaves Spark free to split a huge departure.
-    variants = records.groupBy(F.struct(*_DEPARTURE).alias("departure"), *details).agg(F.count("*").alias("rows"))
+def _linked_variants(raw: DataFrame) -> DataFrame:
+    """Number the distinct (duplicate key, route) pairs that may share either with another of their departure.
+
+    The busier a fleet, the more unrelated trips set off together. One shuffle by departure sorts those out,
+    so they never reach the graph. A departure too large for one task skips that test and goes on whole.
+    """
+    details, departure = [*_LINKS["key"], *_LINKS["route"]], F.struct(*_DEPARTURE).alias("departure")
+    records = raw.dropna(subset=_DEPARTURE).select(*_DEPARTURE, *details)
+    is_hot, rows = F.xxhash64(*_DEPARTURE).isin(hot_hashes(records, _DEPARTURE)), F.count("*").alias("rows")
+    ordinary = records.where(~is_hot).repartition(*_DEPARTURE).groupBy(*_DEPARTURE, *details).agg(rows)
+    sharing = (F.count("*").over(Window.partitionBy(*_DEPARTURE, *columns)) for columns in _LINKS.values())
+    linked = ordinary.withColumn("sharing", F.greatest(*sharing)).where("sharing > 1")
+    hot = records.where(is_hot).groupBy(departure, *details).agg(rows)
+    variants = linked.select(departure, *details, "rows").unionByName(hot)
     return materialize(variants.withColumn("vertex", F.monotonically_increasing_id()), "variants")
 
 
