@@ -1,13 +1,14 @@
 """The jobs that publish the models: in full, gated by assertions, from files, and batch by batch."""
 
 import random
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from tests.records import raw_frame, record, write_records
-from tests.support import assert_same_rows, rows_of, stopping_at_commit, values_of
+from tests.support import assert_same_rows, executed_plans, rows_of, stopping_at_commit, values_of
 from tripmart.plans import build, editions, queries, star
 from tripmart.plans.assertions import TRIP_ASSERTIONS, lenient
 from tripmart.plans.history import StoredHistory
@@ -162,6 +163,19 @@ def test_late_copies_rewrite_only_their_day_and_a_replay_writes_nothing(spark, w
         assert sorted(values_of(rows, "total_amount")) == [25] * 1990 + [99] * 10
 
 
+def test_a_merge_shuffles_no_column_that_can_be_derived(spark, warehouse):
+    fact = IncrementalFact(warehouse.final)
+    # New York's clocks skip this time.
+    first = [*TRIPS, record("2024-03-10 02:30:00.000001"), record("2024-03-10 09:00:00")]
+    second = [record("2024-03-10 09:00:00", total_amount=30.0), record("2024-02-01")]
+    with executed_plans(spark) as executed:
+        fact.merge(raw_frame(spark, first))
+        fact.merge(raw_frame(spark, second))
+    shuffled = re.findall(r"\) Exchange\nInput .*", "\n".join(executed))
+    assert shuffled and not any("trip_id" in columns or "day_type" in columns for columns in shuffled)
+    assert_same_rows(fact.read(), fact_trips(stage_trips(raw_frame(spark, first + second))))
+
+
 def test_a_day_before_year_one_is_restated(spark):
     long_ago = -70_000_000_000_000_000
     late = raw_frame(spark, [record(tpep_pickup_datetime=long_ago, tpep_dropoff_datetime=long_ago + 600_000_000)])

@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import from_epoch_micros, period_start
+from tripmart.functions.times import from_epoch_micros, period_start, to_epoch_micros
 from tripmart.plans.marts import daily_summary, fact_trips
 from tripmart.plans.staging import (
     DUPLICATE_KEY,
@@ -18,12 +18,13 @@ from tripmart.plans.staging import (
     IS_VALID,
     STAGED_COLUMNS,
     STAGED_NAME,
+    TYPED_COLUMNS,
     best_copies,
     copy_rank,
     staged_columns,
 )
 from tripmart.session import small_frame
-from tripmart.sources.datasets import RAW_SCHEMA
+from tripmart.sources.datasets import RAW_SCHEMA, RAW_TIME_COLUMNS
 from tripmart.sources.merging import changed_partitions, merge_rows, partition_sizes
 from tripmart.sources.warehouse import Layer
 
@@ -47,7 +48,7 @@ class IncrementalFact:
         self.table = layer.table(self._stored_name, PERIOD)
         self.grain = self.table.latest().notes.get("grain", grain)
         if not self.table.exists():
-            nothing = self._candidates(small_frame(layer.spark, [], RAW_SCHEMA))
+            nothing = _as_stored(self._candidates(small_frame(layer.spark, [], RAW_SCHEMA)))
             self.table.create_if_missing(nothing.schema, notes={"grain": grain})
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
@@ -62,7 +63,7 @@ class IncrementalFact:
         """
         key = [STAGED_NAME[name] for name in DUPLICATE_KEY]
         sizes = partition_sizes(batch.where(HAS_VALID_KEY), self._period())
-        periods = merge_rows(self.table, self._candidates(batch), key, copy_rank(staged_names=True), sizes)
+        periods = merge_rows(self.table, self._candidates(batch), key, copy_rank(staged_names=True), sizes, _as_stored)
         self.register()
         return periods
 
@@ -76,10 +77,17 @@ class IncrementalFact:
         return period_start(from_epoch_micros("tpep_pickup_datetime"), self.grain)
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's best copy of each trip that could ever be clean, as a stored row."""
+        """The batch's best copy of each trip that could ever be clean: its period and its raw columns, typed."""
         records = best_copies(batch.where(HAS_VALID_KEY)).withColumn(PERIOD, self._period())
-        staged = staged_columns(records, STAGED_COLUMNS | {WITHDRAWN: f"NOT ({IS_VALID})", PERIOD: PERIOD})
-        return fact_trips(staged, WITHDRAWN, PERIOD)
+        return staged_columns(records, {name: TYPED_COLUMNS[name] for name in STAGED_NAME.values()} | {PERIOD: PERIOD})
+
+
+def _as_stored(trips: DataFrame) -> DataFrame:
+    """Add the id, metrics and labels to candidates. They would double the size of a row in a shuffle."""
+    raw = {name: F.col(staged) for name, staged in STAGED_NAME.items()}
+    records = trips.withColumns(raw | {name: to_epoch_micros(raw[name]) for name in RAW_TIME_COLUMNS})
+    staged = staged_columns(records, STAGED_COLUMNS | {WITHDRAWN: f"NOT ({IS_VALID})", PERIOD: PERIOD})
+    return fact_trips(staged, WITHDRAWN, PERIOD)
 
 
 def update_daily_summary(fact: IncrementalFact, name: str = DAILY_TABLE) -> None:

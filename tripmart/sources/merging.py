@@ -3,7 +3,7 @@
 Rows with new keys are appended. Only a partition that holds a beaten row is written again, without it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,25 +32,33 @@ def merge_rows(
     key: Sequence[str],
     rank: Column | None = None,
     sizes: Mapping[str, int] | None = None,
+    completed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> set[str]:
     """Add the rows whose key is new, or whose `rank` beats the stored row's, and return the batch's partitions.
 
     `rows` must hold each key once, and a key must always fall in the same partition. Ties go to the stored
     row, so merging a batch again changes nothing. Only the batch's partitions are searched; pass their
     `partition_sizes`, or upper bounds, if there is a cheaper way to them.
+
+    `rows` may leave out columns that `completed` derives from the others, row by row. These are then added
+    only as the files are written, for new and rewritten rows alike, and are never shuffled.
     """
     partition, key = named(table.partition_by), [*key, table.partition_by]
     sizes = partition_sizes(rows, partition) if sizes is None else sizes
-    beaten = dict.fromkeys(sizes, 0)
-    if table.pieces(sizes):
-        winners = _winners(rows, sum(sizes.values()), table.read(sizes), key, F.lit(0) if rank is None else rank)
-        beaten = dict(winners.groupBy(partition.cast("string")).agg(F.count("_beats")).collect())
-        rewritten = table.read({name for name, count in beaten.items() if count})
+    held = {piece.partition for piece in table.pieces(sizes)}
+    beaten = dict.fromkeys(sizes.keys() - held, 0)
+    if held:
+        # The rows of a partition that is still empty have no rivals to meet.
+        has_rivals = partition.cast("string").isin(held).eqNullSafe(True) if beaten else F.lit(True)
+        rank = F.lit(0) if rank is None else rank
+        winners = _winners(rows.where(has_rivals), sum(map(sizes.get, held)), table.read(held), key, rank)
+        beaten |= dict(winners.groupBy(partition.cast("string")).agg(F.count("_beats")).collect())
+        rewritten = table.read({name for name, count in beaten.items() if count}).select(*map(named, rows.columns))
         survivors = _matched(rewritten, winners.where("_beats"), sum(beaten.values()), key, "anti")
-        rows = survivors.unionByName(winners.drop("_beats"))
+        rows = survivors.unionByName(winners.drop("_beats")).unionByName(rows.where(~has_rivals))
     if beaten:
         replaced = table.pieces({name for name, count in beaten.items() if count})
-        table.commit(table.write(laid_out(rows, table.partition_by)), replaced)
+        table.commit(table.write(completed(laid_out(rows, table.partition_by))), replaced)
     return set(sizes)
 
 
