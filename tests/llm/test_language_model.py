@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter
 from functools import cache
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import AWKWARD_DOCUMENTS, lower_words_of
-from tests.support import assert_same_rows, rows_of, sample_folder, values_of
+from tests.support import assert_same_rows, executed_plans, rows_of, sample_folder, values_of
 from tripmart.llm.lattice import PieceModel, fit_piece_probabilities, lattice_scores
 from tripmart.llm.queries import lattice_likelihood
 from tripmart.llm.word_counts import count_words, word_frequency_scores
@@ -92,3 +93,10 @@ def test_columns_named_like_the_working_ones_are_carried_through_the_frequency_s
     documents = texts("a b").selectExpr("text", *(f"'{name}' AS {name}" for name in names))
     scored = word_frequency_scores(documents, count_words(documents), common_words=1)
     assert rows_of(scored.drop("base_score")) == [(*names, 3, 3)]
+
+
+def test_no_task_of_the_query_needs_two_python_workers(spark, texts, tmp_path):
+    texts("a b", "b c", None).write.parquet(str(tmp_path / "documents.parquet"))
+    with executed_plans(spark) as executed:
+        assert len(rows_of(lattice_likelihood(spark, str(tmp_path)))) == 3
+    assert max(len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) for plan in executed) == 1

@@ -25,7 +25,8 @@ from tripmart.llm.tasks import Columns, annotate, map_batches, tokenizer_path, w
 from tripmart.llm.word_counts import END, WordCounts
 from tripmart.llm.words import Words, bounds_of, chunks, owners, run_bounds
 
-_LATTICE_BYTES = 1 << 18
+# A lattice takes some hundred times the memory of its words.
+_LATTICE_BYTES = 1 << 16
 _UNFITTED_END = 1e-3
 
 
