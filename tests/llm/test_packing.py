@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import AWKWARD_DOCUMENTS, prose
-from tests.support import assert_same_rows, rows_of, sample_folder
+from tests.support import assert_same_rows, physical_plan, rows_of, sample_folder
 from tripmart.llm import packing
 from tripmart.llm.bm25 import K1, B
 from tripmart.llm.packing import pack_by_retrieval
 from tripmart.llm.queries import packed_pieces
-from tripmart.llm.tasks import map_groups, tokenizer_path
+from tripmart.llm.tasks import map_batches, map_groups, tokenizer_path
 from tripmart.sources.datasets import read_table
 
 
@@ -131,6 +131,25 @@ def test_the_size_of_a_shard_and_of_a_batch_of_seeds_changes_no_piece(texts, mon
     assert_same_rows(pack_by_retrieval(documents, window=64, shard_tokens=900), pack_by_retrieval(documents, window=64))
 
 
+def test_batches_of_seeds_search_counted_terms_that_stay_in_place(spark, texts, monkeypatch):
+    searches, cached = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def watched(rows, fields, compute):
+        if compute.func is packing._search:
+            searches.append((rows.columns, physical_plan(rows)))
+        return map_batches(rows, fields, compute)
+
+    # The last text has a count too large for one byte.
+    values = [*(prose(number, 20, vocabulary=60) for number in range(12)), f"{prose(0, 19, vocabulary=60)} " * 300]
+    monkeypatch.setattr(packing, "map_batches", watched)
+    monkeypatch.setattr(packing, "_NEIGHBOURS_AT_ONCE", 2 * packing._LEAST_DEPTH)
+    pieces = pack_by_retrieval(texts(*values), window=64, shard_tokens=64)
+    assert len(searches) > 1 and spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+    for columns, plan in searches:
+        assert "ids" not in columns and "Exchange" not in plan.partition("InMemoryTableScan")[0]
+    assert_same_rows(pieces, pack_by_retrieval(texts(*values), window=64))
+
+
 def test_the_query_gives_the_checksum_of_every_piece(spark):
     folder = sample_folder("sf0.001")
     ids = {row[0]: token_ids(row[1]) for row in rows_of(read_table(spark, folder, "documents"))}
